@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
-from tradetally.operators import matching, staging, summaries
-from tradetally.schemas import STAGED_SCHEMA
-from tradetally.sources.feeds import read_actions, read_instruments, read_ledger, read_trades
+from tradetally.operators import (
+    ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
+)
+from tradetally.schemas import LEDGER_SCHEMA, STAGED_SCHEMA
+from tradetally.sources import feeds as sources
 from tradetally.sources.store import TableStore, new_run_dir
 
 RUN_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -43,23 +45,23 @@ class Tables:
 
     @property
     def broker_raw(self) -> DataFrame:
-        return read_trades(self.spark, self.path("broker_trades"))
+        return sources.read_trades(self.spark, self.path("broker_trades"))
 
     @property
     def exchange_raw(self) -> DataFrame:
-        return read_trades(self.spark, self.path("exchange_trades"))
+        return sources.read_trades(self.spark, self.path("exchange_trades"))
 
     @property
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.path("break_ledger"))
+        return sources.read_ledger(self.spark, self.path("break_ledger"))
 
     @property
     def actions(self) -> DataFrame:
-        return read_actions(self.spark, self.path("break_actions"))
+        return sources.read_actions(self.spark, self.path("break_actions"))
 
     @property
     def instruments(self) -> DataFrame:
-        return read_instruments(self.spark, self.path("instruments"))
+        return sources.read_instruments(self.spark, self.path("instruments"))
 
     @property
     def broker(self) -> DataFrame:
@@ -77,6 +79,12 @@ class Tables:
     def report_weighted(self) -> DataFrame:
         return matching.break_report_weighted(self.broker, self.exchange, self.config)
 
+    def feeds(self) -> dict[str, DataFrame]:
+        return {BROKER: self.broker_raw, EXCHANGE: self.exchange_raw}
+
+    def worklist(self) -> DataFrame:
+        return worklist.break_worklist(self.report(), self.ledger, self.as_of, self.config)
+
     def summary(self) -> DataFrame:
         return summaries.reconciliation_summary(self.broker, self.exchange, self.as_of,
                                                 self.config)
@@ -163,3 +171,274 @@ def missing_trades(spark: SparkSession, root: str) -> DataFrame:
 def matched_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return matching.matched_attribute_conflicts(t.broker, t.exchange)
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of both feeds that staging drops, with the reason; published."""
+    t = Tables(spark, root)
+    rejected = staging.rejected_rows(t.broker_raw, BROKER).unionByName(
+        staging.rejected_rows(t.exchange_raw, EXCHANGE))
+    return t.publish(rejected, "rejected_rows")
+
+
+def new_since(spark: SparkSession, root: str) -> DataFrame:
+    """Raw broker rows newer than the mark of the history staged before 2026-06-01."""
+    t = Tables(spark, root)
+    cutoff = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
+    history = staging.stage_trades(t.broker_raw.filter(F.col("ingested_at") < cutoff), BROKER)
+    return staging.new_since(t.broker_raw, history)
+
+
+def upsert_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the June broker loads into the history staged before them; published."""
+    t = Tables(spark, root)
+    cutoff = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
+    history = t.publish(
+        staging.stage_trades(t.broker_raw.filter(F.col("ingested_at") < cutoff), BROKER),
+        "staged_broker", STAGED_SCHEMA)
+    batch = staging.normalize_trades(
+        staging.valid_trades(t.broker_raw.filter(F.col("ingested_at") >= cutoff)), BROKER)
+    return t.publish(staging.upsert_trades(history, batch), "staged_broker", STAGED_SCHEMA)
+
+
+def land_trade_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Land the whole broker feed as one batch stamped with the run time; published."""
+    t = Tables(spark, root)
+    landed, rejected = sources.land_trades(t.broker_raw, t.as_of)
+    t.publish(rejected, "landing_quarantine")
+    return t.publish(landed, "broker_trades_landed")
+
+
+def read_trade_feed(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).broker_raw
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).ledger
+
+
+# Breakdowns ---------------------------------------------------------------------------
+
+def breaks_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.breaks_by_priority(Tables(spark, root).report_weighted())
+
+
+def breaks_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.breaks_by_type(Tables(spark, root).report_weighted())
+
+
+def breaks_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.breaks_by_symbol(t.report_weighted(), t.instruments)
+
+
+def daily_break_counts(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.daily_break_counts(Tables(spark, root).report_weighted())
+
+
+def summary_by_trade_date(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.summary_by_trade_date(t.broker, t.exchange, t.config)
+
+
+def break_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.break_amount_quantiles(Tables(spark, root).report())
+
+
+def alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return summaries.alert_digest(t.report_weighted(), t.summary(), t.as_of, t.config)
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.filter_options(Tables(spark, root).report_weighted())
+
+
+def filter_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """HIGH and MEDIUM price mismatches and missing-from-exchange breaks on the MAIN board."""
+    t = Tables(spark, root)
+    main = t.instruments.filter(F.col("board") == "MAIN")
+    return worklist.filter_breaks(t.report(), priorities=["HIGH", "MEDIUM"],
+                                  break_types=["PRICE_MISMATCH", "MISSING_FROM_EXCHANGE"],
+                                  symbols=main)
+
+
+def triage_order(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.triage_order(Tables(spark, root).report())
+
+
+def recent_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.recent_breaks(Tables(spark, root).report())
+
+
+# Worklist -----------------------------------------------------------------------------
+
+def break_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).worklist()
+
+
+def filter_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.filter_worklist(Tables(spark, root).worklist())
+
+
+def worklist_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.worklist_kpis(Tables(spark, root).worklist())
+
+
+def page_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return worklist.page_stats(t.worklist(), page_size=t.config.page_size)
+
+
+def worklist_page(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return worklist.worklist_page(t.worklist(), page=2, page_size=t.config.page_size,
+                                  config=t.config)
+
+
+def worklist_by_urgency(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.worklist_by_urgency(Tables(spark, root).worklist())
+
+
+def worklist_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.worklist_by_age(Tables(spark, root).worklist())
+
+
+def break_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Detail card of the first trade (by id) that someone is working on."""
+    t = Tables(spark, root)
+    wl = t.worklist()
+    chosen = worklist.first_in_progress_trade(wl).first()
+    if chosen is None:
+        return wl.limit(0)
+    return worklist.break_detail(wl, chosen["trade_id"])
+
+
+# Resolution ---------------------------------------------------------------------------
+
+def sla_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger break graded against its SLA; published as the SLA mart."""
+    t = Tables(spark, root)
+    return t.publish(resolution.sla_report(t.ledger, t.as_of, t.config), "sla_report")
+
+
+def resolution_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.resolution_log(t.ledger, t.as_of)
+
+
+def open_resolution_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.filter_resolution_log(resolution.resolution_log(t.ledger, t.as_of))
+
+
+def resolution_kpis(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.resolution_kpis(resolution.resolution_log(t.ledger, t.as_of))
+
+
+def resolution_time_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.resolution_time_by_type(Tables(spark, root).ledger)
+
+
+def break_aging_buckets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.break_aging_buckets(t.ledger, t.as_of)
+
+
+def sla_breach_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.sla_breach_rate_by_priority(
+        resolution.sla_report(t.ledger, t.as_of, t.config))
+
+
+def operator_workload(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.operator_workload(Tables(spark, root).ledger)
+
+
+def stale_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return resolution.stale_ledger_entries(t.ledger, t.report_weighted())
+
+
+# Ledger updates -----------------------------------------------------------------------
+
+def _next_ledger(t: Tables, new_ledger: DataFrame) -> DataFrame:
+    return t.publish(new_ledger, "break_ledger", LEDGER_SCHEMA)
+
+
+def apply_break_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the batch of operator actions and publish the next ledger snapshot."""
+    t = Tables(spark, root)
+    return _next_ledger(t, ledger_ops.apply_actions(t.ledger, t.report_weighted(), t.actions,
+                                                    t.config))
+
+
+def take_ownership(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _next_ledger(t, ledger_ops.take_ownership(t.ledger, t.report_weighted(), t.actions,
+                                                     t.config))
+
+
+def resolve_breaks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _next_ledger(t, ledger_ops.resolve_breaks(t.ledger, t.report_weighted(), t.actions,
+                                                     t.config))
+
+
+def escalate_breaks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _next_ledger(t, ledger_ops.escalate_breaks(t.ledger, t.report_weighted(), t.actions,
+                                                      t.config))
+
+
+def append_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _next_ledger(t, ledger_ops.append_ledger_rows(t.ledger, t.report_weighted(), t.as_of))
+
+
+# Quality and monitoring ---------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(Tables(spark, root).broker_raw, "trade_id")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(Tables(spark, root).broker, "trade_id")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    staged = t.broker
+    return quality.check_accepted_values(staged, "symbol", t.instruments.select("symbol")) \
+        .unionByName(quality.check_accepted_values(staged, "side", ["BUY", "SELL"]))
+
+
+def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_expression(Tables(spark, root).broker_raw, F.col("quantity") > 0)
+
+
+def check_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.check_match_rate(t.summary(), t.config.min_match_rate)
+
+
+def check_duplicate_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_duplicate_breaks(Tables(spark, root).report())
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.source_freshness(t.feeds(), t.as_of, t.config)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.late_arrivals(Tables(spark, root).feeds())
+
+
+def trade_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.trade_corrections(Tables(spark, root).feeds())
+
+
+def approx_distinct_trades_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.approx_distinct_trades_by_day(Tables(spark, root).feeds())
