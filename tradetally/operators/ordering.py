@@ -6,6 +6,10 @@ rows are range-partitioned on the sort keys and sorted within partitions;
 the per-partition row counts (one small row per partition) give each
 partition's offset, and position = offset + index + 1. The work stays spread
 over all tasks and only the per-partition counts are combined.
+
+The tagged rows are checkpointed (written once to the session's checkpoint
+folder) before they are counted and numbered: the range boundaries come from
+a sample, and two evaluations of the same plan may split it differently.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradetally.sources.store import store_root
+
 _LOCAL_BITS = 33
 
 
@@ -35,6 +41,8 @@ def with_position(df: DataFrame, order: list[Column], position: str = "position"
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    store_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over at most `n` rows.
     offsets = counts.select(
