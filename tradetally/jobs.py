@@ -23,7 +23,9 @@ from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators import (
     ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
 )
-from tradetally.schemas import LEDGER_SCHEMA, STAGED_SCHEMA
+from tradetally.plans import daily, replay
+from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA
+from tradetally.sources import sinks
 from tradetally.sources import feeds as sources
 from tradetally.sources.store import TableStore, new_run_dir
 
@@ -89,6 +91,10 @@ class Tables:
         return summaries.reconciliation_summary(self.broker, self.exchange, self.as_of,
                                                 self.config)
 
+    def inputs(self) -> daily.ReconInputs:
+        return daily.ReconInputs(self.broker_raw, self.exchange_raw, self.ledger,
+                                 self.instruments)
+
     @cached_property
     def run_store(self) -> TableStore:
         return TableStore(self.spark, new_run_dir(self.spark, "run"))
@@ -246,8 +252,10 @@ def break_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-day digest, from one pass over the feed join."""
     t = Tables(spark, root)
-    return summaries.alert_digest(t.report_weighted(), t.summary(), t.as_of, t.config)
+    counts = summaries.pair_counts(t.broker, t.exchange, t.config)
+    return summaries.digest_from_counts(counts, t.as_of, t.config)
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
@@ -442,3 +450,41 @@ def trade_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_trades_by_day(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.approx_distinct_trades_by_day(Tables(spark, root).feeds())
+
+
+# Composed runs ------------------------------------------------------------------------
+
+def end_of_day_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly run into a fresh store; returns the published summary."""
+    t = Tables(spark, root)
+    return daily.run_end_of_day(t.inputs(), t.run_store, t.as_of, t.config).summary
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Failure count per data-quality test over staged feeds, match sets and marts."""
+    t = Tables(spark, root)
+    return daily.run_end_of_day(t.inputs(), t.run_store, t.as_of, t.config) \
+        .tables["quality_results"]
+
+
+def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return daily.materialize_marts(t.inputs(), t.run_store, t.as_of, t.config)
+
+
+def replay_daily_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The summary each daily run would have published, one row per load day."""
+    t = Tables(spark, root)
+    return replay.replay_daily_summaries(t.broker_raw, t.exchange_raw, t.config)
+
+
+def latest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent of the replayed daily summaries."""
+    return summaries.latest_summary(replay_daily_summaries(spark, root))
+
+
+def export_breaks_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the break report as a dated CSV folder and read the files back."""
+    t = Tables(spark, root)
+    path = sinks.export_csv(t.report(), t.run_store.base, t.as_of)
+    return sinks.read_csv(spark, path, REPORT_SCHEMA)

@@ -65,7 +65,8 @@ def expand(df: DataFrame, weight: str = "weight") -> DataFrame:
             .drop("_copy"))
 
 
-def _report_projection(pairs: DataFrame, config: ReconConfig) -> DataFrame:
+def report_projection(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Break-report columns (plus ``weight``) of the non-matched pairs."""
     missing_ex = F.col("outcome") == MISSING_FROM_EXCHANGE
     missing_br = F.col("outcome") == MISSING_FROM_BROKER
     missing = missing_ex | missing_br
@@ -101,20 +102,29 @@ def break_report(b: DataFrame, e: DataFrame, config: ReconConfig = DEFAULT_CONFI
     as ``broker_value`` (also for a trade missing from the broker). Priority is
     HIGH for missing trades and follows the price difference otherwise.
     """
-    pairs = reconcile_pairs(b, e).filter(F.col("outcome") != MATCHED)
-    return expand(_report_projection(pairs, config)).select(*REPORT_COLUMNS)
+    return report_from_pairs(reconcile_pairs(b, e), config)
+
+
+def report_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The break report listing from reconciled pairs."""
+    rep = report_projection(pairs.filter(F.col("outcome") != MATCHED), config)
+    return expand(rep).select(*REPORT_COLUMNS)
 
 
 def break_report_weighted(b: DataFrame, e: DataFrame,
                           config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """The break report with copies collapsed: report columns plus ``weight``."""
     pairs = reconcile_pairs(b, e).filter(F.col("outcome") != MATCHED)
-    return _report_projection(pairs, config)
+    return report_projection(pairs, config)
 
 
 def matched_trades(b: DataFrame, e: DataFrame) -> DataFrame:
     """Pairs equal on trade_id, price and quantity, with the broker's columns."""
-    pairs = reconcile_pairs(b, e).filter(F.col("outcome") == MATCHED)
+    return matched_from_pairs(reconcile_pairs(b, e))
+
+
+def matched_from_pairs(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.filter(F.col("outcome") == MATCHED)
     return expand(pairs.select(
         "trade_id", F.col("b_symbol").alias("symbol"), F.col("b_side").alias("side"),
         F.col("b_quantity").alias("quantity"), F.col("b_price").alias("price"),
@@ -125,7 +135,11 @@ def matched_trades(b: DataFrame, e: DataFrame) -> DataFrame:
 def mismatched_trades(b: DataFrame, e: DataFrame,
                       config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Pairs on the same trade_id whose price or quantity differ, with both values."""
-    pairs = reconcile_pairs(b, e).filter(
+    return mismatched_from_pairs(reconcile_pairs(b, e), config)
+
+
+def mismatched_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    pairs = pairs.filter(
         F.col("b_copies").isNotNull() & F.col("e_copies").isNotNull()
         & (F.col("outcome") != MATCHED))
     diff = F.abs(F.col("b_price") - F.col("e_price")).cast("decimal(11,2)")
@@ -167,6 +181,20 @@ def missing_trades(b: DataFrame, e: DataFrame) -> DataFrame:
     return missing_from_exchange(b, e).unionByName(missing_from_broker(b, e))
 
 
+def missing_from_pairs(pairs: DataFrame) -> DataFrame:
+    """One-sided rows of reconciled pairs, in the shape of ``missing_trades``."""
+    one_sided = pairs.filter(F.col("b_copies").isNull() | F.col("e_copies").isNull())
+
+    def pick(c: str) -> Column:
+        return F.when(F.col("b_copies").isNull(), F.col("e_" + c)).otherwise(F.col("b_" + c))
+
+    return expand(one_sided.select(
+        "trade_id", *[pick(c).alias(c) for c in ("symbol", "side", "quantity", "price",
+                                                  "traded_at")],
+        F.col("outcome").alias("break_type"), F.lit("HIGH").alias("priority"), "weight",
+    )).drop("weight")
+
+
 def matched_attribute_conflicts(b: DataFrame, e: DataFrame) -> DataFrame:
     """Matched pairs whose two sides disagree on symbol or side (matching ignores both)."""
     pairs = reconcile_pairs(b, e).filter(

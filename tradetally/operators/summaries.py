@@ -17,7 +17,9 @@ from tradetally.config import (
     PRICE_MISMATCH, ReconConfig,
 )
 from tradetally.functions.arithmetic import hundredths_to_rate, rate_hundredths
-from tradetally.functions.rules import alert_level, priority_order, recon_status
+from tradetally.functions.rules import (
+    alert_level, classify_priority, priority_order, recon_status,
+)
 from tradetally.operators.matching import COUNT_KEYS, break_report_weighted, reconcile_pairs
 from tradetally.schemas import SUMMARY_COLUMNS
 
@@ -38,16 +40,33 @@ def summary_from_counts(counts: DataFrame, config: ReconConfig = DEFAULT_CONFIG)
     return _with_rate(df, config)
 
 
-def pair_counts(b: DataFrame, e: DataFrame) -> DataFrame:
-    """One row: matched pairs and breaks of the two staged feeds."""
-    pairs = reconcile_pairs(b, e, keys=COUNT_KEYS)
+def counts_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row from reconciled pairs: matched, breaks and breaks per priority."""
     matched = F.col("outcome") == MATCHED
+    missing = F.col("b_copies").isNull() | F.col("e_copies").isNull()
+    diff = F.abs(F.col("b_price") - F.col("e_price")).cast("decimal(11,2)")
+    priority = F.when(missing, F.lit("HIGH")).otherwise(classify_priority(diff, config))
+
+    def breaks_of(p: str):
+        return F.coalesce(F.sum(F.when(~matched & (priority == p), F.col("weight"))),
+                          F.lit(0)).cast("long").alias(f"{p.lower()}_count")
+
     return pairs.agg(
         F.sum(F.when(matched, F.col("weight"))).alias("matched_count"),
         F.sum(F.when(~matched, F.col("weight"))).alias("total_breaks"),
+        *[breaks_of(p) for p in ("HIGH", "MEDIUM", "LOW")],
     )
 
 
+def pair_counts(b: DataFrame, e: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row: matched pairs, breaks and breaks per priority of the staged feeds.
+
+    Copies are collapsed on (trade_id, price, quantity) only, the narrowest
+    key that decides both the outcome and the priority.
+    """
+    return counts_from_pairs(reconcile_pairs(b, e, keys=COUNT_KEYS), config)
+
+
 def reconciliation_summary(b: DataFrame, e: DataFrame, as_of: dt.datetime,
                            config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: matched count, breaks, total, match rate to 2 decimals and status.
@@ -55,7 +74,7 @@ def reconciliation_summary(b: DataFrame, e: DataFrame, as_of: dt.datetime,
     The summary covers the whole staged history; ``as_of`` only dates it.
     With no trades the rate is NULL and the status CRITICAL.
     """
-    counts = pair_counts(b, e).withColumn("summary_date", F.lit(as_of.date()))
+    counts = pair_counts(b, e, config).withColumn("summary_date", F.lit(as_of.date()))
     return summary_from_counts(counts, config).select(*SUMMARY_COLUMNS)
 
 
@@ -93,8 +112,9 @@ def breaks_by_type(report: DataFrame) -> DataFrame:
 def breaks_by_symbol(report: DataFrame, instruments: DataFrame) -> DataFrame:
     """Break counts per symbol with the instrument name (NULL if not listed).
 
-    The instrument list is a fixed-size reference table, so it is broadcast
-    into the join with the (already aggregated) counts.
+    Counts are aggregated first (a hot symbol is combined map-side); the join
+    with the instrument list is then one row per symbol on each side, and the
+    planner broadcasts whichever side its size statistics show to be small.
     """
     r = _weighted(report)
     counts = r.groupBy("symbol").agg(
@@ -107,7 +127,7 @@ def breaks_by_symbol(report: DataFrame, instruments: DataFrame) -> DataFrame:
               .otherwise(0)).cast("long").alias("missing_count"),
     )
     names = instruments.select("symbol", "instrument_name").dropDuplicates(["symbol"])
-    return (counts.join(F.broadcast(names), "symbol", "left")
+    return (counts.join(names, "symbol", "left")
             .select("symbol", "instrument_name", "total_breaks", "high_count",
                     "mismatch_count", "missing_count"))
 
@@ -161,7 +181,6 @@ def alert_digest(report: DataFrame, summary: DataFrame, as_of: dt.datetime,
     A missing summary counts as zero trades and breaks; a NULL rate reads
     ``n/a`` in the message.
     """
-    day = as_of.date()
     cols = ["match_rate", "total_trades", "total_breaks"]
     latest = (latest_summary(summary) if "summary_date" in summary.columns
               else summary.limit(1)).select(*cols)
@@ -175,6 +194,18 @@ def alert_digest(report: DataFrame, summary: DataFrame, as_of: dt.datetime,
         F.coalesce(F.max("total_trades"), F.lit(0)).cast("long").alias("total_trades"),
         F.coalesce(F.max("total_breaks"), F.lit(0)).cast("long").alias("total_breaks"),
         *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in counts.columns])
+    return _digest(df, as_of, config)
+
+
+def digest_from_counts(counts: DataFrame, as_of: dt.datetime,
+                       config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The digest from one row of ``counts_from_pairs`` (a single pass over the join)."""
+    summary = summary_from_counts(counts, config)
+    return _digest(summary, as_of, config)
+
+
+def _digest(df: DataFrame, as_of: dt.datetime, config: ReconConfig) -> DataFrame:
+    day = as_of.date()
     level = alert_level("high_count", "total_breaks", config)
     rate_text = F.coalesce(F.concat(F.col("match_rate").cast("string"), F.lit("%")), F.lit("n/a"))
     message = F.concat(

@@ -543,3 +543,54 @@ FROM (SELECT row_number() OVER (ORDER BY {_URGENCY}) AS rn, * FROM worklist
       WHERE trade_id = (SELECT min(trade_id) FROM worklist WHERE status = 'IN_PROGRESS'))
 WHERE rn = 1
 """
+
+# Daily replay: each load day's staged state computed from scratch ---------------------
+
+_REPLAY_SIDE = """
+{s}_rows AS (
+    SELECT trade_id, price, quantity, ingested_at
+    FROM {table}
+    WHERE trade_id IS NOT NULL AND symbol IS NOT NULL AND quantity > 0 AND price > 0
+      AND ingested_at IS NOT NULL
+),
+{s}_upto AS (
+    SELECT days.d, r.* FROM days JOIN {s}_rows r ON CAST(r.ingested_at AS DATE) <= days.d
+),
+{s}_last AS (SELECT d, trade_id, max(ingested_at) AS ingested_at FROM {s}_upto GROUP BY d, trade_id),
+{s} AS (SELECT u.* FROM {s}_upto u JOIN {s}_last l USING (d, trade_id, ingested_at))
+"""
+
+REPLAY_DAILY_SUMMARIES_SQL = _with("""
+days AS (
+    SELECT DISTINCT CAST(ingested_at AS DATE) AS d FROM (
+        SELECT ingested_at FROM broker_trades UNION ALL SELECT ingested_at FROM exchange_trades)
+    WHERE ingested_at IS NOT NULL
+)""", _REPLAY_SIDE.format(s="b", table="broker_trades"),
+    _REPLAY_SIDE.format(s="e", table="exchange_trades"), """
+per_day AS (
+    SELECT b.d, count(*) FILTER (WHERE b.price = e.price AND b.quantity = e.quantity) AS m,
+           count(*) FILTER (WHERE b.price <> e.price OR b.quantity <> e.quantity) AS k
+    FROM b JOIN e ON b.d = e.d AND b.trade_id = e.trade_id GROUP BY b.d
+    UNION ALL
+    SELECT d, 0, count(*) FROM b
+    WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.d = b.d AND e.trade_id = b.trade_id) GROUP BY d
+    UNION ALL
+    SELECT d, 0, count(*) FROM e
+    WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.d = e.d AND b.trade_id = e.trade_id) GROUP BY d
+),
+totals AS (
+    SELECT days.d, coalesce(sum(p.m), 0) AS m, coalesce(sum(p.k), 0) AS k
+    FROM days LEFT JOIN per_day p ON p.d = days.d GROUP BY days.d
+)""") + f"""
+SELECT d AS summary_date, CAST(m + k AS BIGINT) AS total_trades, CAST(m AS BIGINT) AS matched_count,
+       CAST(k AS BIGINT) AS total_breaks, {_rate_decimal(_rate("m", "(m + k)"))} AS match_rate,
+       {_status(_rate("m", "(m + k)"))} AS status
+FROM totals
+"""
+
+LATEST_SUMMARY_SQL = ("SELECT * FROM (" + REPLAY_DAILY_SUMMARIES_SQL
+                      + ") ORDER BY summary_date DESC LIMIT 1")
+
+END_OF_DAY_RECONCILIATION_SQL = RECONCILIATION_SUMMARY_SQL
+
+EXPORT_BREAKS_CSV_SQL = BREAK_REPORT_SQL
