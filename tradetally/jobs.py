@@ -26,6 +26,8 @@ from tradetally.operators import (
 from tradetally.plans import daily, replay
 from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA
 from tradetally.sources import sinks
+from tradetally import streaming
+from tradetally.streaming.reconcile_stream import current_breaks
 from tradetally.sources import feeds as sources
 from tradetally.sources.store import TableStore, new_run_dir
 
@@ -488,3 +490,26 @@ def export_breaks_csv(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = sinks.export_csv(t.report(), t.run_store.base, t.as_of)
     return sinks.read_csv(spark, path, REPORT_SCHEMA)
+
+
+# Streaming ----------------------------------------------------------------------------
+
+def stream_stage_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the broker feed as a file stream into a fresh store; the final staged table."""
+    t = Tables(spark, root)
+    store = t.run_store
+    q = streaming.stream_stage_trades(spark, t.path("broker_trades"), store,
+                                      f"{store.base}/_checkpoints/stage_broker", BROKER)
+    q.awaitTermination()
+    return store.read("staged_broker", STAGED_SCHEMA)
+
+
+def stream_reconcile_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile both feeds as file streams; the current break table when all arrived."""
+    t = Tables(spark, root)
+    store = t.run_store
+    q = streaming.stream_reconcile_feeds(spark, t.path("broker_trades"),
+                                         t.path("exchange_trades"), store,
+                                         f"{store.base}/_checkpoints/reconcile", t.config)
+    q.awaitTermination()
+    return current_breaks(store)

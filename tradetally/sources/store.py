@@ -105,6 +105,17 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_version_before(self, name: str, version: int,
+                            schema: T.StructType | None = None) -> DataFrame | None:
+        """The newest published version below ``version``, or None."""
+        older = [v for v in self.versions(name) if v < version]
+        if not older:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.version_path(name, older[-1]))
+
     def write(self, df: DataFrame, name: str, version: int | None = None) -> str:
         """Write ``df`` as a new version and return its path.
 

@@ -594,3 +594,6 @@ LATEST_SUMMARY_SQL = ("SELECT * FROM (" + REPLAY_DAILY_SUMMARIES_SQL
 END_OF_DAY_RECONCILIATION_SQL = RECONCILIATION_SUMMARY_SQL
 
 EXPORT_BREAKS_CSV_SQL = BREAK_REPORT_SQL
+
+STREAM_STAGE_TRADES_SQL = STAGE_BROKER_TRADES_SQL
+STREAM_RECONCILE_FEEDS_SQL = BREAK_REPORT_SQL
