@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators import (
-    ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
+    risk, ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
 )
 from tradetally.plans import daily, replay
 from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA
@@ -513,3 +513,10 @@ def stream_reconcile_feeds(spark: SparkSession, root: str) -> DataFrame:
                                          f"{store.base}/_checkpoints/reconcile", t.config)
     q.awaitTermination()
     return current_breaks(store)
+
+
+def breach_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each open ledger break breaches its SLA, learned from resolved ones."""
+    t = Tables(spark, root)
+    return risk.breach_risk_scores(t.ledger, t.report_weighted(), t.instruments, t.as_of,
+                                   t.config)
