@@ -24,7 +24,7 @@ from tradetally.operators import (
     risk, ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
 )
 from tradetally.plans import daily, replay
-from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA
+from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA, SUMMARY_COLUMNS
 from tradetally.sources import sinks
 from tradetally import streaming
 from tradetally.streaming.reconcile_stream import current_breaks
@@ -67,21 +67,56 @@ class Tables:
     def instruments(self) -> DataFrame:
         return sources.read_instruments(self.spark, self.path("instruments"))
 
+    @cached_property
+    def hot_ids(self) -> list[str]:
+        """Trade ids big enough to need the hot-key path (usually none)."""
+        return staging.hot_trade_ids([self.broker_raw, self.exchange_raw], self.config)
+
+    def staged_parts(self, raw: DataFrame, source: str) -> tuple[DataFrame, DataFrame | None]:
+        """Staged feed as (normal trades, hot trades or None).
+
+        Normal trades are staged with one shuffle on trade_id; hot trades with
+        a broadcast of their latest load times, so they never fill one task.
+        """
+        batch = staging.stage_batch(raw, source)
+        hot = self.hot_ids
+        if not hot:
+            return staging.latest_load_rows(batch).select(*STAGED_SCHEMA.names), None
+        is_hot = F.col("trade_id").isin(hot)
+        normal = staging.latest_load_rows(batch.filter(~is_hot))
+        heavy = staging.latest_load_rows_of_few_keys(batch.filter(is_hot))
+        return normal.select(*STAGED_SCHEMA.names), heavy.select(*STAGED_SCHEMA.names)
+
+    def staged(self, raw: DataFrame, source: str) -> DataFrame:
+        """A feed staged from scratch (all loads), hot trades included."""
+        normal, heavy = self.staged_parts(raw, source)
+        return normal if heavy is None else normal.unionByName(heavy)
+
     @property
     def broker(self) -> DataFrame:
         """Staged broker feed (all loads applied)."""
-        return staging.stage_trades(self.broker_raw, BROKER)
+        return self.staged(self.broker_raw, BROKER)
 
     @property
     def exchange(self) -> DataFrame:
         """Staged exchange feed (all loads applied)."""
-        return staging.stage_trades(self.exchange_raw, EXCHANGE)
+        return self.staged(self.exchange_raw, EXCHANGE)
+
+    def pairs(self, keys=matching.DETAIL_KEYS) -> DataFrame:
+        """The reconciled pairs; hot trades are matched on their own branch."""
+        bn, bh = self.staged_parts(self.broker_raw, BROKER)
+        en, eh = self.staged_parts(self.exchange_raw, EXCHANGE)
+        out = matching.reconcile_pairs(bn, en, keys)
+        if bh is not None:
+            out = out.unionByName(matching.reconcile_pairs(bh, eh, keys))
+        return out
 
     def report(self) -> DataFrame:
-        return matching.break_report(self.broker, self.exchange, self.config)
+        return matching.report_from_pairs(self.pairs(), self.config)
 
     def report_weighted(self) -> DataFrame:
-        return matching.break_report_weighted(self.broker, self.exchange, self.config)
+        return matching.report_projection(
+            self.pairs().filter(F.col("outcome") != "MATCHED"), self.config)
 
     def feeds(self) -> dict[str, DataFrame]:
         return {BROKER: self.broker_raw, EXCHANGE: self.exchange_raw}
@@ -89,9 +124,13 @@ class Tables:
     def worklist(self) -> DataFrame:
         return worklist.break_worklist(self.report(), self.ledger, self.as_of, self.config)
 
+    def counts(self) -> DataFrame:
+        """One row: matched, breaks and breaks per priority, from one pass over the join."""
+        return summaries.counts_from_pairs(self.pairs(matching.COUNT_KEYS), self.config)
+
     def summary(self) -> DataFrame:
-        return summaries.reconciliation_summary(self.broker, self.exchange, self.as_of,
-                                                self.config)
+        counts = self.counts().withColumn("summary_date", F.lit(self.as_of.date()))
+        return summaries.summary_from_counts(counts, self.config).select(*SUMMARY_COLUMNS)
 
     def inputs(self) -> daily.ReconInputs:
         return daily.ReconInputs(self.broker_raw, self.exchange_raw, self.ledger,
@@ -123,7 +162,8 @@ def stage_exchange_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def _stage_into_store(t: Tables, raw: DataFrame, source: str, name: str) -> DataFrame:
     history = t.run_store.read(name, STAGED_SCHEMA)
-    staged = staging.stage_trades(raw, source, history)
+    staged = (t.staged(raw, source) if history is None
+              else staging.stage_trades(raw, source, history))
     return t.publish(staged, name, STAGED_SCHEMA)
 
 
@@ -152,13 +192,12 @@ def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched_trades(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return matching.matched_trades(t.broker, t.exchange)
+    return matching.matched_from_pairs(Tables(spark, root).pairs())
 
 
 def mismatched_trades(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return matching.mismatched_trades(t.broker, t.exchange, t.config)
+    return matching.mismatched_from_pairs(t.pairs(), t.config)
 
 
 def missing_from_exchange(spark: SparkSession, root: str) -> DataFrame:
@@ -177,8 +216,7 @@ def missing_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return matching.matched_attribute_conflicts(t.broker, t.exchange)
+    return matching.attribute_conflicts_from_pairs(Tables(spark, root).pairs())
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +284,8 @@ def daily_break_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_by_trade_date(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return summaries.summary_by_trade_date(t.broker, t.exchange, t.config)
+    pairs = t.pairs(("traded_at",) + matching.COUNT_KEYS)
+    return summaries.summary_by_trade_date_from_pairs(pairs, t.config)
 
 
 def break_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -256,8 +295,7 @@ def break_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """End-of-day digest, from one pass over the feed join."""
     t = Tables(spark, root)
-    counts = summaries.pair_counts(t.broker, t.exchange, t.config)
-    return summaries.digest_from_counts(counts, t.as_of, t.config)
+    return summaries.digest_from_counts(t.counts(), t.as_of, t.config)
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:

@@ -197,7 +197,11 @@ def missing_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def matched_attribute_conflicts(b: DataFrame, e: DataFrame) -> DataFrame:
     """Matched pairs whose two sides disagree on symbol or side (matching ignores both)."""
-    pairs = reconcile_pairs(b, e).filter(
+    return attribute_conflicts_from_pairs(reconcile_pairs(b, e))
+
+
+def attribute_conflicts_from_pairs(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.filter(
         (F.col("outcome") == MATCHED)
         & ((F.col("b_symbol") != F.col("e_symbol")) | (F.col("b_side") != F.col("e_side"))))
     return expand(pairs.select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradetally.config import DEFAULT_CONFIG, ReconConfig
 from tradetally.schemas import STAGED_COLUMNS, TRADE_COLUMNS
 
 
@@ -98,6 +99,41 @@ def latest_load_rows(rows: DataFrame) -> DataFrame:
             .drop("_latest_load"))
 
 
+def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG) -> list[str]:
+    """Trade ids that may hold at least ``config.hot_trade_rows`` rows of a feed.
+
+    Found from a seeded sample sized so that a key at the threshold is
+    expected ``hot_sample_hits`` times; keys seen at least half that often are
+    returned, at most ``max_hot_keys`` of them (the most frequent). A missed
+    or extra key only changes which path processes it, never the result.
+    """
+    fraction = min(1.0, config.hot_sample_hits / config.hot_trade_rows)
+    min_hits = max(1, config.hot_sample_hits // 2)
+    ids = None
+    for raw in raws:
+        one = raw.select("trade_id").filter(F.col("trade_id").isNotNull())
+        if fraction < 1.0:
+            one = one.sample(fraction=fraction, seed=17)
+        ids = one if ids is None else ids.unionByName(one)
+    hot = (ids.groupBy("trade_id").agg(F.count(F.lit(1)).alias("hits"))
+           .filter(F.col("hits") >= min_hits)
+           .orderBy(F.col("hits").desc(), "trade_id").limit(config.max_hot_keys))
+    return [r["trade_id"] for r in hot.collect()]
+
+
+def latest_load_rows_of_few_keys(rows: DataFrame) -> DataFrame:
+    """``latest_load_rows`` for rows of a few, very large trades.
+
+    The greatest load time per trade is a map-side-combined aggregate with one
+    row per trade, broadcast back into the rows (its size is bounded by the
+    number of keys), so no trade's rows are ever gathered in one task.
+    """
+    latest = rows.groupBy("trade_id").agg(F.max("ingested_at").alias("_latest_load"))
+    return (rows.join(F.broadcast(latest), "trade_id")
+            .filter(F.col("ingested_at") == F.col("_latest_load"))
+            .drop("_latest_load"))
+
+
 def upsert_trades(staged: DataFrame, batch: DataFrame, key: str = "trade_id") -> DataFrame:
     """Replace staged rows whose key occurs in the batch and add the batch rows.
 

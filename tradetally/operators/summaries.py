@@ -85,7 +85,13 @@ def summary_by_trade_date(b: DataFrame, e: DataFrame,
     A matched pair or a mismatch is dated by the broker row's trade time, a
     missing row by its own.
     """
-    pairs = reconcile_pairs(b, e, keys=("traded_at",) + COUNT_KEYS)
+    return summary_by_trade_date_from_pairs(
+        reconcile_pairs(b, e, keys=("traded_at",) + COUNT_KEYS), config)
+
+
+def summary_by_trade_date_from_pairs(pairs: DataFrame,
+                                     config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per trade date counts from pairs carrying ``traded_at``, ``price``, ``quantity``."""
     day = F.to_date(F.coalesce("b_traded_at", "e_traded_at"))
     matched = F.col("outcome") == MATCHED
     counts = (pairs.groupBy(day.alias("traded_date"))
