@@ -56,13 +56,21 @@ def reconcile_pairs(b: DataFrame, e: DataFrame, keys=DETAIL_KEYS) -> DataFrame:
     weight = (F.when(~e_present, F.col("b_copies"))
               .when(~b_present, F.col("e_copies"))
               .otherwise(F.col("b_copies") * F.col("e_copies")))
-    return j.withColumn("outcome", outcome).withColumn("weight", weight)
+    return j.select("*", outcome.alias("outcome"), weight.alias("weight"))
 
 
-def expand(df: DataFrame, weight: str = "weight") -> DataFrame:
-    """Repeat each row ``weight`` times (the rows a collapsed pair stands for)."""
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))))
-            .drop("_copy"))
+def copies(weight: str = "weight") -> Column:
+    """Generator of ``weight`` rows per input row, for use inside a ``select``."""
+    return F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))).alias("_copy")
+
+
+def expand(df: DataFrame, weight: str = "weight", columns=None) -> DataFrame:
+    """Repeat each row ``weight`` times (the rows a collapsed pair stands for).
+
+    ``columns`` are the columns kept; by default all but the weight.
+    """
+    cols = columns or [c for c in df.columns if c != weight]
+    return df.select(*cols, copies(weight)).select(*cols)
 
 
 def report_projection(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -108,7 +116,7 @@ def break_report(b: DataFrame, e: DataFrame, config: ReconConfig = DEFAULT_CONFI
 def report_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """The break report listing from reconciled pairs."""
     rep = report_projection(pairs.filter(F.col("outcome") != MATCHED), config)
-    return expand(rep).select(*REPORT_COLUMNS)
+    return expand(rep, columns=REPORT_COLUMNS)
 
 
 def break_report_weighted(b: DataFrame, e: DataFrame,
@@ -129,7 +137,7 @@ def matched_from_pairs(pairs: DataFrame) -> DataFrame:
         "trade_id", F.col("b_symbol").alias("symbol"), F.col("b_side").alias("side"),
         F.col("b_quantity").alias("quantity"), F.col("b_price").alias("price"),
         F.col("b_traded_at").alias("traded_at"), F.lit(MATCHED).alias("status"), "weight",
-    )).drop("weight")
+    ))
 
 
 def mismatched_trades(b: DataFrame, e: DataFrame,
@@ -152,7 +160,7 @@ def mismatched_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG
         F.abs(F.col("b_quantity") - F.col("e_quantity")).cast("int").alias("qty_diff"),
         F.col("outcome").alias("break_type"),
         classify_priority(diff, config).alias("priority"), "weight",
-    )).drop("weight")
+    ))
 
 
 MISSING_COLUMNS = ["trade_id", "symbol", "side", "quantity", "price", "traded_at",
@@ -192,7 +200,7 @@ def missing_from_pairs(pairs: DataFrame) -> DataFrame:
         "trade_id", *[pick(c).alias(c) for c in ("symbol", "side", "quantity", "price",
                                                   "traded_at")],
         F.col("outcome").alias("break_type"), F.lit("HIGH").alias("priority"), "weight",
-    )).drop("weight")
+    ))
 
 
 def matched_attribute_conflicts(b: DataFrame, e: DataFrame) -> DataFrame:
@@ -208,4 +216,4 @@ def attribute_conflicts_from_pairs(pairs: DataFrame) -> DataFrame:
         "trade_id", F.col("b_price").alias("price"), F.col("b_quantity").alias("quantity"),
         F.col("b_symbol").alias("broker_symbol"), F.col("e_symbol").alias("exchange_symbol"),
         F.col("b_side").alias("broker_side"), F.col("e_side").alias("exchange_side"), "weight",
-    )).drop("weight")
+    ))

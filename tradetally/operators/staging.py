@@ -94,24 +94,48 @@ def latest_load_rows(rows: DataFrame) -> DataFrame:
     following join or aggregate keyed on ``trade_id`` needs no new exchange.
     """
     latest = F.max("ingested_at").over(Window.partitionBy("trade_id"))
-    return (rows.withColumn("_latest_load", latest)
-            .filter(F.col("ingested_at") == F.col("_latest_load"))
-            .drop("_latest_load"))
+    cols = rows.columns
+    return (rows.select(*cols, latest.alias("_latest_load"))
+            .filter(F.col("ingested_at") == F.col("_latest_load")).select(*cols))
+
 
+def _sample_source(raw: DataFrame, max_files: int) -> tuple[DataFrame, float]:
+    """``raw`` or, for a scan of very many files, the same scan over an evenly
+    spaced subset of them; returns it with the share of files it covers."""
+    files = raw.inputFiles()
+    if len(files) <= max_files:
+        return raw, 1.0
+    step = len(files) / max_files
+    chosen = [files[int(i * step)] for i in range(max_files)]
+    subset = raw.sparkSession.read.schema(raw.schema).parquet(*chosen)
+    return subset, len(chosen) / len(files)
 
-def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG) -> list[str]:
+
+def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG,
+                  max_files: int = 2000) -> list[str]:
     """Trade ids that may hold at least ``config.hot_trade_rows`` rows of a feed.
 
-    Found from a seeded sample sized so that a key at the threshold is
-    expected ``hot_sample_hits`` times; keys seen at least half that often are
-    returned, at most ``max_hot_keys`` of them (the most frequent). A missed
-    or extra key only changes which path processes it, never the result.
+    When the feeds together hold fewer rows than the threshold no key can be
+    hot, and nothing is sampled. Otherwise the ids are found from a seeded
+    sample sized so that a key at the threshold is expected
+    ``hot_sample_hits`` times; keys seen at least half that often are returned,
+    at most ``max_hot_keys`` of them (the most frequent). For scans of very
+    many files only an evenly spaced subset of files is sampled: a key large
+    enough to matter spans many files. A missed or extra key only changes
+    which path processes it, never the result.
     """
-    fraction = min(1.0, config.hot_sample_hits / config.hot_trade_rows)
+    total = None
+    for raw in raws:
+        one = raw.select(F.lit(1).alias("_one"))
+        total = one if total is None else total.unionByName(one)
+    if total.count() < config.hot_trade_rows:
+        return []
     min_hits = max(1, config.hot_sample_hits // 2)
     ids = None
     for raw in raws:
-        one = raw.select("trade_id").filter(F.col("trade_id").isNotNull())
+        source, share = _sample_source(raw, max_files)
+        fraction = min(1.0, config.hot_sample_hits / (config.hot_trade_rows * share))
+        one = source.select("trade_id").filter(F.col("trade_id").isNotNull())
         if fraction < 1.0:
             one = one.sample(fraction=fraction, seed=17)
         ids = one if ids is None else ids.unionByName(one)
@@ -146,7 +170,7 @@ def upsert_trades(staged: DataFrame, batch: DataFrame, key: str = "trade_id") ->
 
 def stage_batch(raw: DataFrame, source: str) -> DataFrame:
     """Valid, normalised rows of a batch that belong to a load (non-NULL load time)."""
-    return normalize_trades(valid_trades(raw), source).filter(F.col("ingested_at").isNotNull())
+    return normalize_trades(raw.filter(is_valid() & F.col("ingested_at").isNotNull()), source)
 
 
 def stage_trades(raw: DataFrame, source: str, staged: DataFrame | None = None) -> DataFrame:
