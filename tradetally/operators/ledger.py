@@ -32,6 +32,7 @@ from tradetally.config import (
     DEFAULT_CONFIG, ESCALATE, RESOLVE, TAKE_OWNERSHIP, ReconConfig,
 )
 from tradetally.operators.ordering import with_position
+from tradetally.sources.store import store_root
 from tradetally.schemas import LEDGER_COLUMNS
 
 
@@ -161,7 +162,10 @@ def apply_actions(ledger: DataFrame, report: DataFrame, actions: DataFrame,
     are unchanged. New rows get consecutive ids after the greatest existing one.
     """
     led = ledger.select(*LEDGER_COLUMNS)
-    new_vals = _new_values(_effects(report, led, actions, config), config)
+    # One row per acted-on trade. Checkpointed once (in the session's
+    # checkpoint folder) because both the updates and the inserts read it.
+    store_root(ledger.sparkSession)
+    new_vals = _new_values(_effects(report, led, actions, config), config).checkpoint(eager=True)
     updates = new_vals.filter(F.col("break_id").isNotNull())
     upd = updates.select("break_id", *[F.col(c).alias(f"u_{c}") for c in LEDGER_COLUMNS
                                        if c not in ("break_id", "trade_id")])
