@@ -32,6 +32,8 @@ from tradetally.sources import feeds as sources
 from tradetally.sources.store import TableStore, new_run_dir
 
 RUN_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+# Boundary between staged history and the new batch in the incremental-load jobs.
+HISTORY_UNTIL = dt.datetime(2026, 6, 1)
 
 
 class Tables:
@@ -192,30 +194,36 @@ def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matched_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of staged trades that agree on trade_id, price and quantity."""
     return matching.matched_from_pairs(Tables(spark, root).pairs())
 
 
 def mismatched_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs on the same trade_id whose price or quantity differ, with both values."""
     t = Tables(spark, root)
     return matching.mismatched_from_pairs(t.pairs(), t.config)
 
 
 def missing_from_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Staged broker rows whose trade_id never occurs on the exchange side."""
     t = Tables(spark, root)
     return matching.missing_from_exchange(t.broker, t.exchange)
 
 
 def missing_from_broker(spark: SparkSession, root: str) -> DataFrame:
+    """Staged exchange rows whose trade_id never occurs on the broker side."""
     t = Tables(spark, root)
     return matching.missing_from_broker(t.broker, t.exchange)
 
 
 def missing_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Both kinds of one-sided trades in one set."""
     t = Tables(spark, root)
     return matching.missing_trades(t.broker, t.exchange)
 
 
 def matched_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Matched pairs whose two sides disagree on symbol or side."""
     return matching.attribute_conflicts_from_pairs(Tables(spark, root).pairs())
 
 
@@ -230,7 +238,7 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
 def new_since(spark: SparkSession, root: str) -> DataFrame:
     """Raw broker rows newer than the mark of the history staged before 2026-06-01."""
     t = Tables(spark, root)
-    cutoff = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
+    cutoff = F.lit(HISTORY_UNTIL).cast("timestamp_ntz")
     history = staging.stage_trades(t.broker_raw.filter(F.col("ingested_at") < cutoff), BROKER)
     return staging.new_since(t.broker_raw, history)
 
@@ -238,7 +246,7 @@ def new_since(spark: SparkSession, root: str) -> DataFrame:
 def upsert_trades(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the June broker loads into the history staged before them; published."""
     t = Tables(spark, root)
-    cutoff = F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz")
+    cutoff = F.lit(HISTORY_UNTIL).cast("timestamp_ntz")
     history = t.publish(
         staging.stage_trades(t.broker_raw.filter(F.col("ingested_at") < cutoff), BROKER),
         "staged_broker", STAGED_SCHEMA)
@@ -256,39 +264,47 @@ def land_trade_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_trade_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw broker feed read with its fixed schema."""
     return Tables(spark, root).broker_raw
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The resolution ledger read with its fixed schema (empty if absent)."""
     return Tables(spark, root).ledger
 
 
 # Breakdowns ---------------------------------------------------------------------------
 
 def breaks_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Break counts per priority, with the priority's rank."""
     return summaries.breaks_by_priority(Tables(spark, root).report_weighted())
 
 
 def breaks_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Break counts per break type."""
     return summaries.breaks_by_type(Tables(spark, root).report_weighted())
 
 
 def breaks_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Break counts per symbol with the instrument name."""
     t = Tables(spark, root)
     return summaries.breaks_by_symbol(t.report_weighted(), t.instruments)
 
 
 def daily_break_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Break counts per trade date and break type."""
     return summaries.daily_break_counts(Tables(spark, root).report_weighted())
 
 
 def summary_by_trade_date(spark: SparkSession, root: str) -> DataFrame:
+    """Match statistics per trade date."""
     t = Tables(spark, root)
     pairs = t.pairs(("traded_at",) + matching.COUNT_KEYS)
     return summaries.summary_by_trade_date_from_pairs(pairs, t.config)
 
 
 def break_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of price differences per priority."""
     return summaries.break_amount_quantiles(Tables(spark, root).report())
 
 
@@ -299,6 +315,7 @@ def alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """The break types and symbols offered as filter choices."""
     return summaries.filter_options(Tables(spark, root).report_weighted())
 
 
@@ -312,43 +329,52 @@ def filter_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_order(spark: SparkSession, root: str) -> DataFrame:
+    """The break report with positions: most urgent first, then oldest trade."""
     return worklist.triage_order(Tables(spark, root).report())
 
 
 def recent_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The break report with positions: newest trade first."""
     return worklist.recent_breaks(Tables(spark, root).report())
 
 
 # Worklist -----------------------------------------------------------------------------
 
 def break_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Every reported break joined to its ledger entries, with SLA hours left."""
     return Tables(spark, root).worklist()
 
 
 def filter_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """The worklist narrowed to the default statuses (unassigned, in progress)."""
     return worklist.filter_worklist(Tables(spark, root).worklist())
 
 
 def worklist_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts of the whole worklist."""
     return worklist.worklist_kpis(Tables(spark, root).worklist())
 
 
 def page_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows shown, rows in all and pages of the default-filtered worklist."""
     t = Tables(spark, root)
     return worklist.page_stats(t.worklist(), page_size=t.config.page_size)
 
 
 def worklist_page(spark: SparkSession, root: str) -> DataFrame:
+    """Page 2 of the default-filtered worklist in urgency order, with SLA bands."""
     t = Tables(spark, root)
     return worklist.worklist_page(t.worklist(), page=2, page_size=t.config.page_size,
                                   config=t.config)
 
 
 def worklist_by_urgency(spark: SparkSession, root: str) -> DataFrame:
+    """The whole worklist with positions in urgency order."""
     return worklist.worklist_by_urgency(Tables(spark, root).worklist())
 
 
 def worklist_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """The whole worklist with positions: priority, then oldest trade."""
     return worklist.worklist_by_age(Tables(spark, root).worklist())
 
 
@@ -371,40 +397,48 @@ def sla_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolution_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger row with the hours it has been open or took to resolve."""
     t = Tables(spark, root)
     return resolution.resolution_log(t.ledger, t.as_of)
 
 
 def open_resolution_log(spark: SparkSession, root: str) -> DataFrame:
+    """The resolution log limited to OPEN and IN_PROGRESS rows."""
     t = Tables(spark, root)
     return resolution.filter_resolution_log(resolution.resolution_log(t.ledger, t.as_of))
 
 
 def resolution_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Counts by status and mean resolution hours of the resolution log."""
     t = Tables(spark, root)
     return resolution.resolution_kpis(resolution.resolution_log(t.ledger, t.as_of))
 
 
 def resolution_time_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mean resolution hours and count of resolved breaks per break type."""
     return resolution.resolution_time_by_type(Tables(spark, root).ledger)
 
 
 def break_aging_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved ledger breaks counted by priority and age band."""
     t = Tables(spark, root)
     return resolution.break_aging_buckets(t.ledger, t.as_of)
 
 
 def sla_breach_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """SLA outcome counts and breach rate per priority."""
     t = Tables(spark, root)
     return resolution.sla_breach_rate_by_priority(
         resolution.sla_report(t.ledger, t.as_of, t.config))
 
 
 def operator_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignee: open, in-progress and resolved counts and mean resolution hours."""
     return resolution.operator_workload(Tables(spark, root).ledger)
 
 
 def stale_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved ledger rows whose trade is no longer a break."""
     t = Tables(spark, root)
     return resolution.stale_ledger_entries(t.ledger, t.report_weighted())
 
@@ -423,24 +457,28 @@ def apply_break_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def take_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """Apply only the take-ownership presses; publish the next ledger snapshot."""
     t = Tables(spark, root)
     return _next_ledger(t, ledger_ops.take_ownership(t.ledger, t.report_weighted(), t.actions,
                                                      t.config))
 
 
 def resolve_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Apply only the resolve presses; publish the next ledger snapshot."""
     t = Tables(spark, root)
     return _next_ledger(t, ledger_ops.resolve_breaks(t.ledger, t.report_weighted(), t.actions,
                                                      t.config))
 
 
 def escalate_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Apply only the escalate presses; publish the next ledger snapshot."""
     t = Tables(spark, root)
     return _next_ledger(t, ledger_ops.escalate_breaks(t.ledger, t.report_weighted(), t.actions,
                                                       t.config))
 
 
 def append_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Log every unlogged reported break as OPEN; publish the next ledger snapshot."""
     t = Tables(spark, root)
     return _next_ledger(t, ledger_ops.append_ledger_rows(t.ledger, t.report_weighted(), t.as_of))
 
@@ -448,14 +486,17 @@ def append_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
 # Quality and monitoring ---------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null check on the raw broker trade_id: the offending rows."""
     return quality.check_not_null(Tables(spark, root).broker_raw, "trade_id")
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness check on the staged broker trade_id: repeated ids with counts."""
     return quality.check_unique(Tables(spark, root).broker, "trade_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged broker symbols outside the instrument list and sides other than BUY/SELL."""
     t = Tables(spark, root)
     staged = t.broker
     return quality.check_accepted_values(staged, "symbol", t.instruments.select("symbol")) \
@@ -463,32 +504,39 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Raw broker rows whose quantity is not positive."""
     return quality.check_expression(Tables(spark, root).broker_raw, F.col("quantity") > 0)
 
 
 def check_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The summary row when the match rate is below the minimum."""
     t = Tables(spark, root)
     return quality.check_match_rate(t.summary(), t.config.min_match_rate)
 
 
 def check_duplicate_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Trades reported as a break more than once, with counts."""
     return quality.check_duplicate_breaks(Tables(spark, root).report())
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of each raw feed's newest load, graded pass, warn or error."""
     t = Tables(spark, root)
     return quality.source_freshness(t.feeds(), t.as_of, t.config)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per feed and days between trade date and load date."""
     return monitoring.late_arrivals(Tables(spark, root).feeds())
 
 
 def trade_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Trades re-sent in several loads of a feed, and what changed."""
     return monitoring.trade_corrections(Tables(spark, root).feeds())
 
 
 def approx_distinct_trades_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and approximate distinct trade ids per feed and load date."""
     return monitoring.approx_distinct_trades_by_day(Tables(spark, root).feeds())
 
 
@@ -508,6 +556,7 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts as tables and the match sets as views; row count of each."""
     t = Tables(spark, root)
     return daily.materialize_marts(t.inputs(), t.run_store, t.as_of, t.config)
 
