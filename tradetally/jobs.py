@@ -551,8 +551,7 @@ def end_of_day_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """Failure count per data-quality test over staged feeds, match sets and marts."""
     t = Tables(spark, root)
-    return daily.run_end_of_day(t.inputs(), t.run_store, t.as_of, t.config) \
-        .tables["quality_results"]
+    return daily.run_quality_suite(t.inputs(), t.run_store, t.as_of, t.config)
 
 
 def materialize_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -61,20 +61,18 @@ class RunResult:
     checks_passed: bool
 
 
-def run_end_of_day(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
-                   config: ReconConfig = DEFAULT_CONFIG) -> RunResult:
-    """The nightly job; every output is published in ``store`` and returned read back."""
-    out: dict[str, DataFrame] = {}
-    fresh = quality.source_freshness({BROKER: inputs.broker_raw, EXCHANGE: inputs.exchange_raw},
-                                     as_of, config)
-    store.write(fresh, "source_freshness")
-    out["source_freshness"] = store.read("source_freshness")
+def publish_marts(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
+                  config: ReconConfig = DEFAULT_CONFIG) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Stage both feeds, publish the join once, then the three marts.
 
+    Returns the published tables (read back) and the one-row counts.
+    """
+    out: dict[str, DataFrame] = {}
     b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker")
     e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange")
     out["staged_broker"], out["staged_exchange"] = b, e
-
     pairs = publish_pairs(store, b, e)
+    out["reconciled_pairs"] = pairs
     counts = summaries.counts_from_pairs(pairs, config)
     summary = (summaries.summary_from_counts(counts.withColumn("summary_date",
                                                                F.lit(as_of.date())), config)
@@ -89,18 +87,44 @@ def run_end_of_day(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
     for name, df in marts.items():
         store.write(df, name)
         out[name] = store.read(name)
-
-    sets = match_sets(pairs, config)
-    suite = quality.reconciliation_suite(inputs.instruments.select("symbol"))
-    tables = {"staged_broker": b, "staged_exchange": e, **sets,
-              "reconciliation_summary": out["reconciliation_summary"],
-              "break_report": out["break_report"]}
+    return out, counts
+
+
+def quality_results(published: dict[str, DataFrame], instruments: DataFrame,
+                    config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The standard suite over staged feeds, match sets and marts, plus the two
+    business assertions (minimum match rate, no trade reported twice)."""
+    sets = match_sets(published["reconciled_pairs"], config)
+    suite = quality.reconciliation_suite(instruments.select("symbol"))
+    tables = {"staged_broker": published["staged_broker"],
+              "staged_exchange": published["staged_exchange"], **sets,
+              "reconciliation_summary": published["reconciliation_summary"],
+              "break_report": published["break_report"]}
     extra = {
         "match_rate_at_least_minimum": quality.check_match_rate(
-            out["reconciliation_summary"], config.min_match_rate),
-        "no_duplicate_breaks": quality.check_duplicate_breaks(out["break_report"]),
+            published["reconciliation_summary"], config.min_match_rate),
+        "no_duplicate_breaks": quality.check_duplicate_breaks(published["break_report"]),
     }
-    store.write(quality.run_checks(tables, suite, extra), "quality_results")
+    return quality.run_checks(tables, suite, extra)
+
+
+def run_quality_suite(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
+                      config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish staging and marts, run the suite, publish and return its results."""
+    published, _ = publish_marts(inputs, store, as_of, config)
+    store.write(quality_results(published, inputs.instruments, config), "quality_results")
+    return store.read("quality_results")
+
+
+def run_end_of_day(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
+                   config: ReconConfig = DEFAULT_CONFIG) -> RunResult:
+    """The nightly job; every output is published in ``store`` and returned read back."""
+    fresh = quality.source_freshness({BROKER: inputs.broker_raw, EXCHANGE: inputs.exchange_raw},
+                                     as_of, config)
+    store.write(fresh, "source_freshness")
+    out, counts = publish_marts(inputs, store, as_of, config)
+    out["source_freshness"] = store.read("source_freshness")
+    store.write(quality_results(out, inputs.instruments, config), "quality_results")
     out["quality_results"] = store.read("quality_results")
     passed = out["quality_results"].filter(~F.col("passed")).limit(1).count() == 0
     if passed:
