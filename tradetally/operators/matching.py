@@ -24,6 +24,7 @@ from tradetally.config import (
     CATEGORY_MISMATCH, CATEGORY_MISSING, DEFAULT_CONFIG, MATCHED, MISSING_FROM_BROKER,
     MISSING_FROM_EXCHANGE, ReconConfig,
 )
+from tradetally.functions.arithmetic import idiv
 from tradetally.functions.rules import classify_break, classify_priority, priority_order
 from tradetally.schemas import REPORT_COLUMNS
 
@@ -59,18 +60,27 @@ def reconcile_pairs(b: DataFrame, e: DataFrame, keys=DETAIL_KEYS) -> DataFrame:
     return j.select("*", outcome.alias("outcome"), weight.alias("weight"))
 
 
-def copies(weight: str = "weight") -> Column:
-    """Generator of ``weight`` rows per input row, for use inside a ``select``."""
-    return F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int"))).alias("_copy")
+# Rows generated per chunk when a collapsed pair is expanded back into rows.
+EXPAND_CHUNK = 100_000
 
 
 def expand(df: DataFrame, weight: str = "weight", columns=None) -> DataFrame:
     """Repeat each row ``weight`` times (the rows a collapsed pair stands for).
 
-    ``columns`` are the columns kept; by default all but the weight.
+    Rows are generated in two levels (chunks of ``EXPAND_CHUNK``, then rows
+    within a chunk), so even a pair standing for billions of rows never
+    builds a large array in memory. ``columns`` are the columns kept; by
+    default all but the weight.
     """
     cols = columns or [c for c in df.columns if c != weight]
-    return df.select(*cols, copies(weight)).select(*cols)
+    w = F.col(weight)
+    chunks = F.explode(F.sequence(F.lit(0).cast("long"), idiv(w - 1, F.lit(EXPAND_CHUNK))))
+    in_chunk = F.least(F.lit(EXPAND_CHUNK).cast("long"),
+                       F.col("_w") - F.col("_chunk") * EXPAND_CHUNK)
+    return (df.select(*cols, w.alias("_w"), chunks.alias("_chunk"))
+            .select(*cols, F.explode(F.array_repeat(F.lit(1), in_chunk.cast("int")))
+                    .alias("_copy"))
+            .select(*cols))
 
 
 def report_projection(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
