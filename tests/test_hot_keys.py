@@ -76,3 +76,18 @@ def test_hot_and_normal_paths_agree(spark, hot_root):
     plain = jobs.Tables(spark, hot_root)
     assert plain.hot_ids == []
     assert rows_of(hot.pairs()) == rows_of(plain.pairs())
+
+
+def test_nightly_run_with_hot_key(spark, hot_root):
+    from tradetally.plans import daily
+    from tradetally.sources.store import TableStore
+
+    t = jobs.Tables(spark, hot_root, config=CONFIG)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="hot-nightly-"))
+    result = daily.run_end_of_day(t.inputs(), store, jobs.RUN_AS_OF, CONFIG)
+    con = duck(hot_root)
+    for name, df in (("reconciliation_summary", result.summary),
+                     ("break_report", result.tables["break_report"]),
+                     ("stage_broker_trades", result.tables["staged_broker"])):
+        got, want = rows_of(df), sql_rows(con, getattr(sqlspec, name.upper() + "_SQL"))
+        assert got == want, (name, diff(got, want))

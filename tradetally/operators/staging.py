@@ -173,15 +173,23 @@ def stage_batch(raw: DataFrame, source: str) -> DataFrame:
     return normalize_trades(raw.filter(is_valid() & F.col("ingested_at").isNotNull()), source)
 
 
-def stage_trades(raw: DataFrame, source: str, staged: DataFrame | None = None) -> DataFrame:
+def stage_trades(raw: DataFrame, source: str, staged: DataFrame | None = None,
+                 hot_ids: list[str] | tuple = ()) -> DataFrame:
     """One staging run of a feed.
 
     Without history, every load of ``raw`` is applied. With history, only
     loads after the staged high-water mark are applied, the newest per trade
-    winning, and the result is upserted into the history.
+    winning, and the result is upserted into the history. Trades listed in
+    ``hot_ids`` (see ``hot_trade_ids``) are staged without a shuffle on their id.
     """
     batch = stage_batch(new_since(raw, staged), source)
-    latest = latest_load_rows(batch).select(*STAGED_COLUMNS)
+    if hot_ids:
+        is_hot = F.col("trade_id").isin(list(hot_ids))
+        latest = (latest_load_rows(batch.filter(~is_hot)).select(*STAGED_COLUMNS)
+                  .unionByName(latest_load_rows_of_few_keys(batch.filter(is_hot))
+                               .select(*STAGED_COLUMNS)))
+    else:
+        latest = latest_load_rows(batch).select(*STAGED_COLUMNS)
     if staged is None:
         return latest
     return upsert_trades(staged.select(*STAGED_COLUMNS), latest)

@@ -34,10 +34,11 @@ class ReconInputs:
     instruments: DataFrame
 
 
-def stage_into(store: TableStore, raw: DataFrame, source: str, name: str) -> DataFrame:
+def stage_into(store: TableStore, raw: DataFrame, source: str, name: str,
+               hot_ids: list[str] | tuple = ()) -> DataFrame:
     """Stage a raw feed on top of the store's latest staged version and publish it."""
     history = store.read(name, STAGED_SCHEMA)
-    store.write(staging.stage_trades(raw, source, history), name)
+    store.write(staging.stage_trades(raw, source, history, hot_ids), name)
     return store.read(name, STAGED_SCHEMA)
 
 
@@ -68,8 +69,9 @@ def publish_marts(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
     Returns the published tables (read back) and the one-row counts.
     """
     out: dict[str, DataFrame] = {}
-    b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker")
-    e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange")
+    hot = staging.hot_trade_ids([inputs.broker_raw, inputs.exchange_raw], config)
+    b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker", hot)
+    e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange", hot)
     out["staged_broker"], out["staged_exchange"] = b, e
     pairs = publish_pairs(store, b, e)
     out["reconciled_pairs"] = pairs

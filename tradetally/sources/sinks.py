@@ -1,4 +1,4 @@
-"""Sinks: the dated CSV export of the break report."""
+"""Sinks: publishing results as views or replaced tables, and the dated CSV export."""
 
 from __future__ import annotations
 
@@ -28,6 +28,20 @@ _NULL_MARKER = "\u0000null\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": _NULL_MARKER, "emptyValue": ""}
 
 
+def materialize(df: DataFrame, name: str, kind: str, store=None) -> DataFrame:
+    """Publish ``df`` as a session view (``kind="view"``) or as a fully replaced
+    table version in ``store`` (``kind="table"``); returns what readers see."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if store is None:
+            raise ValueError("a table needs a TableStore")
+        store.write(df, name)
+        return store.read(name, df.schema)
+    raise ValueError(f"unknown kind {kind!r}; use 'view' or 'table'")
+
+
 def export_folder_name(as_of: dt.datetime, prefix: str = "break_report") -> str:
     return f"{prefix}_{as_of.strftime('%Y%m%d')}"
 
