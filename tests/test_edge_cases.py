@@ -1,4 +1,7 @@
-"""Edge cases of matching, rates, SLA grading, landing and risk scoring on hand-built rows."""
+"""Edge cases of matching, rates, SLA grading, landing and risk scoring on hand-built rows.
+
+All trade ids, symbols, ledger rows and histories here are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal as D

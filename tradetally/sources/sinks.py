@@ -48,9 +48,12 @@ def export_folder_name(as_of: dt.datetime, prefix: str = "break_report") -> str:
 
 def export_csv(df: DataFrame, parent: str, as_of: dt.datetime,
                prefix: str = "break_report") -> str:
-    """Write ``df`` as a dated CSV folder with a header; returns the folder path."""
+    """Write ``df`` as a dated CSV folder with a header; returns the folder path.
+
+    An existing folder of that name is an error, never overwritten.
+    """
     path = f"{parent.rstrip('/')}/{export_folder_name(as_of, prefix)}"
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 

@@ -72,8 +72,7 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Published version numbers of a table, oldest first."""
+    def _version_dirs(self, name: str, published_only: bool) -> list[int]:
         tdir = self._Path(self.table_dir(name))
         if not self._fs.exists(tdir):
             return []
@@ -81,10 +80,15 @@ class TableStore:
         for status in self._fs.listStatus(tdir):
             fname = status.getPath().getName()
             if status.isDirectory() and fname.startswith("v") and fname[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                if not published_only or self._fs.exists(
+                        self._Path(status.getPath(), "_SUCCESS")):
                     out.append(int(fname[1:]))
         return sorted(out)
 
+    def versions(self, name: str) -> list[int]:
+        """Published version numbers of a table, oldest first."""
+        return self._version_dirs(name, published_only=True)
+
     def version_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v{version:010d}"
 
@@ -120,12 +124,18 @@ class TableStore:
         """Write ``df`` as a new version and return its path.
 
         The version is published by Spark's commit marker only after every
-        task has finished. An explicit ``version`` (for example a streaming
-        batch id) makes a replayed write land in the same place.
+        task has finished. A new version never replaces an existing folder.
+        An explicit ``version`` (a streaming batch id) rewrites that version,
+        which only this store's own earlier attempt at the same batch can
+        have created, so a replayed batch lands in the same place.
         """
         if version is None:
-            vs = self.versions(name)
+            # Past every folder, also one left unpublished by a failed write.
+            vs = self._version_dirs(name, published_only=False)
             version = (vs[-1] + 1) if vs else 1
+            mode = "errorifexists"
+        else:
+            mode = "overwrite"
         path = self.version_path(name, version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode(mode).parquet(path)
         return path
