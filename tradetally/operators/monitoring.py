@@ -49,14 +49,17 @@ def trade_corrections(feeds: dict[str, DataFrame]) -> DataFrame:
     return per_trade.filter(F.col("loads") >= 2)
 
 
-def approx_distinct_trades_by_day(feeds: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
+def approx_distinct_trades_by_day(feeds: dict[str, DataFrame], lg_k: int = 16) -> DataFrame:
     """Per feed and load date: exact row count and approximate distinct trade ids.
 
-    HyperLogLog++ sketches are merged across partitions; ``rsd`` is the
-    relative standard deviation of the estimate.
+    Each task builds a HyperLogLog sketch per group (``hll_sketch_agg``, 2^lg_k
+    buckets, about 0.4% standard error at lg_k=16, exact while a group is
+    small) and only the sketches are shuffled and merged, so the cost does not
+    grow with the number of distinct ids.
     """
     rows = (tagged_feeds(feeds, "trade_id", "ingested_at")
             .filter(F.col("ingested_at").isNotNull()))
     return (rows.groupBy("feed", F.to_date("ingested_at").alias("load_date"))
             .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.approx_count_distinct("trade_id", rsd).alias("distinct_trade_ids")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_k))
+                 .alias("distinct_trade_ids")))
