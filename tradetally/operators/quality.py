@@ -103,11 +103,52 @@ def _row_check_columns(checks: TableChecks) -> list[tuple[str, str, Column]]:
     return out
 
 
+def _grouped_checks(tname: str, df: DataFrame, checks: TableChecks) -> DataFrame | None:
+    """Uniqueness and accepted-value checks of one table in one grouped pass.
+
+    The checked columns are unpivoted to (column, value) pairs and counted
+    per pair once; each check then reads those counts. Values accepted from a
+    table are matched with a join on the (small) counted pairs.
+    """
+    cols = list(dict.fromkeys(list(checks.unique) + list(checks.accepted)))
+    if not cols:
+        return None
+    pairs = (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
+             .unpivot([], cols, "column", "value")
+             .filter(F.col("value").isNotNull())
+             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    verdicts = []
+    for c in checks.unique:
+        verdicts.append((F.lit("unique"), c, (F.col("column") == c) & (F.col("cnt") > 1)))
+    table_lists = {}
+    for c, values in checks.accepted.items():
+        if isinstance(values, DataFrame):
+            table_lists[c] = values
+            verdicts.append((F.lit("accepted_values"), c,
+                             (F.col("column") == c) & F.col(f"_ok_{c}").isNull()))
+        else:
+            verdicts.append((F.lit("accepted_values"), c,
+                             (F.col("column") == c) & ~F.col("value").isin(list(values))))
+    for c, values in table_lists.items():
+        ok = (values.select(F.col(values.columns[0]).cast("string").alias("value")).distinct()
+              .select("value", F.lit(c).alias("column"), F.lit(True).alias(f"_ok_{c}")))
+        pairs = pairs.join(ok, ["column", "value"], "left")
+    agg = pairs.agg(*[F.count_if(cond).alias(f"g{i}") for i, (_, _, cond) in enumerate(verdicts)])
+    stack = F.explode(F.array(*[
+        F.struct(kind.alias("check"), F.lit(c).alias("column"),
+                 F.col(f"g{i}").cast("long").alias("failures"))
+        for i, (kind, c, _) in enumerate(verdicts)]))
+    return agg.select(stack.alias("r")).select(F.lit(tname).alias("table"), "r.check",
+                                               "r.column", "r.failures")
+
+
 def run_checks(tables: dict[str, DataFrame], suite: dict[str, TableChecks],
                extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run a suite: one row per check with ``table, check, column, failures, passed``.
 
-    ``failures`` is the number of rows the check would return. ``extra`` adds
+    ``failures`` is the number of rows the check would return. Each table is
+    read twice at most: once for its row checks (not-null, expressions) and
+    once for its grouped checks (uniqueness, accepted values). ``extra`` adds
     ready-made checks (name -> offending rows), reported under table ``custom``.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -123,16 +164,9 @@ def run_checks(tables: dict[str, DataFrame], suite: dict[str, TableChecks],
                 for i, (kind, col, _) in enumerate(row_checks)]))
             parts.append(agg.select(stack.alias("r")).select(
                 F.lit(tname).alias("table"), "r.check", "r.column", "r.failures"))
-        for col in checks.unique:
-            parts.append(check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-                         .select(F.lit(tname).alias("table"), F.lit("unique").alias("check"),
-                                 F.lit(col).alias("column"), "failures"))
-        for col, values in checks.accepted.items():
-            parts.append(check_accepted_values(df, col, values)
-                         .agg(F.count(F.lit(1)).alias("failures"))
-                         .select(F.lit(tname).alias("table"),
-                                 F.lit("accepted_values").alias("check"),
-                                 F.lit(col).alias("column"), "failures"))
+        grouped = _grouped_checks(tname, df, checks)
+        if grouped is not None:
+            parts.append(grouped)
     for name, offending in (extra or {}).items():
         parts.append(offending.agg(F.count(F.lit(1)).alias("failures"))
                      .select(F.lit("custom").alias("table"), F.lit(name).alias("check"),
