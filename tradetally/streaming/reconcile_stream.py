@@ -39,19 +39,25 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     try:
         touched = None
         staged = {}
+        first = True
         for feed in (BROKER, EXCHANGE):
             name = f"staged_{feed}"
             old = store.read_version_before(name, version, STAGED_SCHEMA)
+            first = first and old is None
             rows = stage_batch(batch.filter(F.col("feed") == feed).drop("feed"), feed)
             store.write(merge_staged(old, rows), name, version)
             staged[feed] = store.read(name, STAGED_SCHEMA)
             ids = rows.select("trade_id")
             touched = ids if touched is None else touched.unionByName(ids)
+        old_breaks = store.read_version_before(BREAKS, version, REPORT_SCHEMA)
+        if first and old_breaks is None:
+            # Nothing staged before this batch: every trade is new.
+            store.write(break_report(staged[BROKER], staged[EXCHANGE], config), BREAKS, version)
+            return
         touched = touched.distinct()
         b = staged[BROKER].join(touched, "trade_id", "left_semi")
         e = staged[EXCHANGE].join(touched, "trade_id", "left_semi")
         fresh = break_report(b, e, config)
-        old_breaks = store.read_version_before(BREAKS, version, REPORT_SCHEMA)
         if old_breaks is None:
             old_breaks = _empty(store, REPORT_SCHEMA)
         kept = old_breaks.join(touched, "trade_id", "left_anti")
