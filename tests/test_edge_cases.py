@@ -224,3 +224,15 @@ def test_breach_risk_held_out(spark):
     brier_base = sum((base_rate - t) ** 2 for t in truth.values()) / len(truth)
     assert brier < brier_base * 0.7
     assert all(0.0 <= v <= 1.0 for v in scores.values())
+
+
+def test_materialize_view_and_table(spark):
+    import tempfile
+    from tradetally.sources.sinks import materialize
+    from tradetally.sources.store import TableStore
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert materialize(df, "made_up_view", "view").count() == 2
+    store = TableStore(spark, tempfile.mkdtemp(prefix="materialize-"))
+    first = materialize(df, "t", "table", store).collect()
+    second = materialize(df.filter("k = 1"), "t", "table", store).collect()
+    assert len(first) == 2 and len(second) == 1 and store.versions("t") == [1, 2]

@@ -22,7 +22,7 @@ from tradetally.sources.store import store_root
 _LOCAL_BITS = 33
 
 
-def _sort_columns(df: DataFrame, keys: list[Column], tail_exclude=()) -> list[Column]:
+def sort_columns(df: DataFrame, keys: list[Column], tail_exclude=()) -> list[Column]:
     """Given keys first, then every other column ascending with NULLs last."""
     return keys + [F.col(c).asc_nulls_last() for c in df.columns if c not in tail_exclude]
 
@@ -57,7 +57,7 @@ def with_position(df: DataFrame, order: list[Column], position: str = "position"
 
 def sorted_listing(df: DataFrame, keys: list[Column], position: str = "position") -> DataFrame:
     """Listing sorted by ``keys`` then by every column, with a position column."""
-    return with_position(df, _sort_columns(df, keys), position)
+    return with_position(df, sort_columns(df, keys), position)
 
 
 def paginate(df: DataFrame, order: list[Column], page: int, page_size: int = 20,

@@ -20,7 +20,7 @@ from tradetally.functions.arithmetic import hundredths_to_rate, rate_hundredths
 from tradetally.functions.rules import (
     alert_level, classify_priority, priority_order, recon_status,
 )
-from tradetally.operators.matching import COUNT_KEYS, break_report_weighted, reconcile_pairs
+from tradetally.operators.matching import COUNT_KEYS, reconcile_pairs
 from tradetally.schemas import SUMMARY_COLUMNS
 
 
@@ -236,9 +236,3 @@ def filter_options(report: DataFrame, columns=("break_type", "symbol")) -> DataF
     """Distinct non-NULL values of the filter columns, as (column_name, value) rows."""
     long = report.select(*columns).unpivot([], list(columns), "column_name", "value")
     return long.filter(F.col("value").isNotNull()).distinct()
-
-
-def break_report_counts(b: DataFrame, e: DataFrame,
-                        config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The collapsed break report (rows with a ``weight``), for counting without expansion."""
-    return break_report_weighted(b, e, config)

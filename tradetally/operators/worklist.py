@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradetally.config import DEFAULT_CONFIG, PRIORITIES, UNASSIGNED, ReconConfig
 from tradetally.functions.arithmetic import hours_open, sla_remaining_hours
 from tradetally.functions.rules import priority_rank, sla_band, sla_target_hours
-from tradetally.operators.ordering import paginate, sorted_listing, _sort_columns
+from tradetally.operators.ordering import paginate, sorted_listing, sort_columns
 from tradetally.schemas import WORKLIST_COLUMNS
 
 DEFAULT_WORKLIST_STATUSES = (UNASSIGNED, "IN_PROGRESS")
@@ -36,11 +36,14 @@ def break_worklist(report: DataFrame, ledger: DataFrame, as_of: dt.datetime,
     j = report.join(led, "trade_id", "left")
     sla_hours = sla_target_hours("priority", config)
     hours = hours_open("detected_at", None, F.lit(as_of).cast("timestamp_ntz"))
-    return (j.withColumn("status", F.coalesce("_ledger_status", F.lit(UNASSIGNED)))
-            .withColumn("sla_hours", sla_hours)
-            .withColumn("hours_open", hours)
-            .withColumn("sla_remaining_hours", sla_remaining_hours("sla_hours", "hours_open"))
-            .select(*WORKLIST_COLUMNS))
+    derived = {
+        "status": F.coalesce("_ledger_status", F.lit(UNASSIGNED)),
+        "sla_hours": sla_hours,
+        "hours_open": hours,
+        "sla_remaining_hours": sla_remaining_hours(sla_hours, hours),
+    }
+    return j.select(*[derived[c].alias(c) if c in derived else F.col(c)
+                      for c in WORKLIST_COLUMNS])
 
 
 def _in(col: str, values) -> Column | None:
@@ -132,7 +135,7 @@ def worklist_page(worklist: DataFrame, page: int = 2, page_size: int = 20,
                   config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One page of the default-filtered worklist in urgency order, with SLA bands."""
     shown = filter_worklist(worklist)
-    order = _sort_columns(shown, urgency_keys())
+    order = sort_columns(shown, urgency_keys())
     return (paginate(shown, order, page, page_size)
             .withColumn("sla_band", sla_band("sla_remaining_hours", config)))
 
@@ -142,7 +145,7 @@ def break_detail(worklist: DataFrame, trade_id: str | Column) -> DataFrame:
     rows = worklist.filter(F.col("trade_id") == trade_id)
     keys = [priority_rank("priority").asc(), F.col("sla_remaining_hours").asc_nulls_last(),
             F.col("break_id").asc_nulls_last()]
-    return rows.orderBy(*_sort_columns(rows, keys)).limit(1)
+    return rows.orderBy(*sort_columns(rows, keys)).limit(1)
 
 
 def first_in_progress_trade(worklist: DataFrame) -> DataFrame:
@@ -166,7 +169,3 @@ def recent_breaks(report: DataFrame) -> DataFrame:
     """The report with the newest trades first, with positions."""
     return sorted_listing(report, [F.col("traded_at").desc_nulls_last(),
                                    F.col("trade_id").asc_nulls_last()])
-
-
-def sla_bands(worklist: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    return worklist.withColumn("sla_band", sla_band("sla_remaining_hours", config))

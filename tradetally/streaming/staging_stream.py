@@ -15,7 +15,6 @@ input instead of applying itself twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetally.operators.staging import latest_load_rows, stage_batch
@@ -84,10 +83,3 @@ def stream_stage_trades(spark: SparkSession, landing: str, store: TableStore, ch
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
-
-
-def staged_from_store(store: TableStore, name: str) -> DataFrame:
-    df = store.read(name, STAGED_SCHEMA)
-    if df is None:
-        return store.spark.createDataFrame([], STAGED_SCHEMA)
-    return df.select(*STAGED_COLUMNS).filter(F.lit(True))
