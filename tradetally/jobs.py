@@ -574,7 +574,7 @@ def latest_summary(spark: SparkSession, root: str) -> DataFrame:
 def export_breaks_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the break report as a dated CSV folder and read the files back."""
     t = Tables(spark, root)
-    path = sinks.export_csv(t.report(), t.run_store.base, t.as_of)
+    path = sinks.export_breaks_csv(t.report(), t.run_store.base, t.as_of)
     return sinks.read_csv(spark, path, REPORT_SCHEMA)
 
 

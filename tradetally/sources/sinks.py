@@ -57,6 +57,11 @@ def export_csv(df: DataFrame, parent: str, as_of: dt.datetime,
     return path
 
 
+def export_breaks_csv(report: DataFrame, folder: str, as_of: dt.datetime) -> str:
+    """Export a (possibly filtered) break report as ``break_report_YYYYMMDD``."""
+    return export_csv(report, folder, as_of, prefix="break_report")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its schema (no inference)."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
