@@ -33,13 +33,15 @@ def late_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:
 def trade_corrections(feeds: dict[str, DataFrame]) -> DataFrame:
     """Trades sent in more than one load of a feed, and whether price or quantity changed.
 
-    More than one distinct non-NULL value is the same as least != greatest,
-    so only the load count needs a distinct aggregate.
+    More than one distinct non-NULL value is the same as least != greatest.
+    The loads of one trade are counted as the size of its set of load times:
+    the set is bounded by the number of loads (not rows), merges map-side, and
+    needs one shuffle instead of the two of a distinct count.
     """
     rows = (tagged_feeds(feeds, "trade_id", "ingested_at", "price", "quantity")
             .filter(F.col("trade_id").isNotNull() & F.col("ingested_at").isNotNull()))
     per_trade = rows.groupBy("feed", "trade_id").agg(
-        F.count_distinct("ingested_at").alias("loads"),
+        F.size(F.collect_set("ingested_at")).cast("long").alias("loads"),
         F.min("ingested_at").alias("first_loaded_at"),
         F.max("ingested_at").alias("last_loaded_at"),
         F.coalesce(F.min("price") != F.max("price"), F.lit(False)).alias("price_changed"),
