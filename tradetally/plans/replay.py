@@ -19,20 +19,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.config import DEFAULT_CONFIG, ReconConfig
-from tradetally.operators.staging import normalize_trades, valid_trades
+from tradetally.operators.staging import valid_trades
 from tradetally.operators.summaries import summary_from_counts
 from tradetally.schemas import SUMMARY_COLUMNS
 
 
-def _versions(raw: DataFrame, side: str) -> DataFrame:
-    """Per (trade, load day): counts per (price, quantity) of the day's latest load."""
-    rows = (normalize_trades(valid_trades(raw), side)
-            .filter(F.col("ingested_at").isNotNull())
-            .groupBy("trade_id", "ingested_at", "price", "quantity")
-            .agg(F.count(F.lit(1)).alias("n")))
-    rows = rows.withColumn("day", F.to_date("ingested_at"))
-    latest = (rows.groupBy("trade_id", "day").agg(F.max("ingested_at").alias("ingested_at")))
-    return (rows.join(latest, ["trade_id", "day", "ingested_at"], "left_semi")
+def _versions(raw: DataFrame) -> DataFrame:
+    """Per (trade, load day): counts per (price, quantity) of the day's latest load.
+
+    Rows are first counted per (trade, load, price, quantity) map-side, so the
+    window over a trade's loads of one day only sees those few distinct rows.
+    """
+    counted = (valid_trades(raw).filter(F.col("ingested_at").isNotNull())
+               .groupBy("trade_id", "ingested_at", "price", "quantity")
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("day", F.to_date("ingested_at")))
+    latest = F.max("ingested_at").over(Window.partitionBy("trade_id", "day"))
+    return (counted.select("*", latest.alias("_latest"))
+            .filter(F.col("ingested_at") == F.col("_latest"))
             .select("trade_id", "day", "price", "quantity", "n"))
 
 
@@ -49,8 +53,8 @@ def load_days(*raws: DataFrame) -> DataFrame:
 def replay_daily_summaries(broker_raw: DataFrame, exchange_raw: DataFrame,
                            config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One summary row per load day, as that day's run would have published it."""
-    vb = _versions(broker_raw, "broker")
-    ve = _versions(exchange_raw, "exchange")
+    vb = _versions(broker_raw)
+    ve = _versions(exchange_raw)
     # Change days of each trade, and the version of each side in force on them.
     marks = (vb.select("trade_id", "day", F.lit(True).alias("has_b"), F.lit(False).alias("has_e"))
              .unionByName(ve.select("trade_id", "day", F.lit(False).alias("has_b"),
