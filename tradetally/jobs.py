@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
+from tradetally.functions.rules import classify_priority
 from tradetally.operators import (
     risk, ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
 )
@@ -126,6 +127,17 @@ class Tables:
     def worklist(self) -> DataFrame:
         return worklist.break_worklist(self.report(), self.ledger, self.as_of, self.config)
 
+    def break_kinds(self) -> DataFrame:
+        """Break type, priority and weight of every collapsed break, from the
+        narrowest join (price and quantity only)."""
+        pairs = self.pairs(matching.COUNT_KEYS).filter(F.col("outcome") != "MATCHED")
+        missing = F.col("b_copies").isNull() | F.col("e_copies").isNull()
+        diff = F.abs(F.col("b_price") - F.col("e_price")).cast("decimal(11,2)")
+        priority = F.when(missing, F.lit("HIGH")).otherwise(
+            classify_priority(diff, self.config))
+        return pairs.select(F.col("outcome").alias("break_type"),
+                            priority.alias("priority"), "weight")
+
     def counts(self) -> DataFrame:
         """One row: matched, breaks and breaks per priority, from one pass over the join."""
         return summaries.counts_from_pairs(self.pairs(matching.COUNT_KEYS), self.config)
@@ -277,12 +289,12 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def breaks_by_priority(spark: SparkSession, root: str) -> DataFrame:
     """Break counts per priority, with the priority's rank."""
-    return summaries.breaks_by_priority(Tables(spark, root).report_weighted())
+    return summaries.breaks_by_priority(Tables(spark, root).break_kinds())
 
 
 def breaks_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Break counts per break type."""
-    return summaries.breaks_by_type(Tables(spark, root).report_weighted())
+    return summaries.breaks_by_type(Tables(spark, root).break_kinds())
 
 
 def breaks_by_symbol(spark: SparkSession, root: str) -> DataFrame:
