@@ -27,9 +27,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # White space beside a space, a space at either end, or the mark used for cutting.
 _UNSAFE_SPACE = r"(\x00|^ | $|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}])"
 # Bytes of text encoded together; bounds the memory of one step.
-_STEP_BYTES = 3_000_000
-# Ids of remembered pieces per worker; with the pieces about 100 MB.
-_MEMO_PIECES = 400_000
+_STEP_BYTES = 6_000_000
+# Pieces a worker remembers before it forgets those not in use; about 150 MB.
+_MEMO_PIECES = 450_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,6 +56,7 @@ class PieceEncoder:
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self._memo_pieces = memo_pieces
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yields ``(ids, ends)`` for consecutive runs of texts.
@@ -83,26 +84,34 @@ class PieceEncoder:
         words = pc.dictionary_encode(cut.flatten())
         which = words.indices.to_numpy(zero_copy_only=False)
         ids, lengths = self._piece_ids(words.dictionary.to_pylist())
-        starts = (np.cumsum(lengths) - lengths)[which]
+        starts = (np.cumsum(lengths, dtype=np.int32) - lengths)[which]
         lengths = lengths[which]
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int32)
         take = np.repeat(starts - (ends - lengths), lengths)
-        take += np.arange(len(take))
-        return ids[take], ends[last - 1]
+        take += np.arange(len(take), dtype=np.int32)
+        return ids[take], ends[last - 1].astype(np.int64)
 
     def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pieces one after the other, and how many each has."""
         memo = self._memo
         if len(memo) > self._memo_pieces:
-            memo.clear()
-        new = [piece for piece in pieces if piece not in memo]
+            # Pieces that were in use lately move on, the others are forgotten.
+            self._older, memo = memo, {}
+            self._memo = memo
+        older, new = self._older, []
+        for piece in pieces:
+            if piece not in memo:
+                if piece in older:
+                    memo[piece] = older[piece]
+                else:
+                    new.append(piece)
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             for piece, encoding in zip(
                     part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 memo[piece] = array("I", encoding.ids).tobytes()
         found = list(map(memo.__getitem__, pieces))
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = np.fromiter(map(len, found), np.int32, len(found)) // 4
         return np.frombuffer(b"".join(found), np.uint32), lengths
 
 
