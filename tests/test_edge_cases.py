@@ -10,8 +10,8 @@ import pytest
 
 from tradetally.config import BROKER, EXCHANGE
 from tradetally.operators import matching, quality, resolution, risk, staging, summaries, worklist
-from tradetally.schemas import INSTRUMENT_SCHEMA, LEDGER_SCHEMA, TRADE_SCHEMA
-from tradetally.sources.feeds import land_trades
+from tradetally.schemas import LEDGER_SCHEMA, TRADE_SCHEMA
+from tradetally.sources.feeds import land_trades, read_trades
 
 AS_OF = dt.datetime(2024, 2, 1)
 T = dt.datetime(2024, 1, 31, 10, 0, 0)
@@ -214,10 +214,8 @@ def test_breach_risk_held_out(spark):
     fresh = [(r[0], r[1], r[2], r[3], AS_OF - dt.timedelta(minutes=30), None, None, None, "OPEN")
              for r in held]
     led = spark.createDataFrame(train + fresh, LEDGER_SCHEMA)
-    report = spark.createDataFrame([], "trade_id string, symbol string")
-    inst = spark.createDataFrame([], INSTRUMENT_SCHEMA)
     scores = {r["break_id"]: float(r["breach_probability"])
-              for r in risk.breach_risk_scores(led, report, inst, AS_OF).collect()}
+              for r in risk.breach_risk_scores(led, AS_OF).collect()}
     truth = {r[0]: (r[5] - r[4]) > dt.timedelta(hours=4 if r[3] == "HIGH" else 72) for r in held}
     brier = sum((scores[k] - truth[k]) ** 2 for k in truth) / len(truth)
     base_rate = sum(truth.values()) / len(truth)
@@ -226,6 +224,56 @@ def test_breach_risk_held_out(spark):
     assert all(0.0 <= v <= 1.0 for v in scores.values())
 
 
+def test_sparse_kinds_lean_on_their_target(spark):
+    """A kind without history takes over what its SLA target and then all breaks show."""
+    done = [(k, f"S{k}", "PRICE_MISMATCH", "HIGH" if k < 50 else "LOW", AS_OF - 900 * H,
+             AS_OF - (890 if k < 50 else 899) * H, "ops", "done", "RESOLVED") for k in range(100)]
+    fresh = [(900 + k, f"N{k}", "QTY_MISMATCH", priority, AS_OF, None, None, None, "OPEN")
+             for k, priority in enumerate(("HIGH", "LOW"))]
+    rows = risk.breach_risk_scores(spark.createDataFrame(done + fresh, LEDGER_SCHEMA), AS_OF).collect()
+    scores = {r["priority"]: float(r["breach_probability"]) for r in rows}
+    assert scores["HIGH"] > 0.9 and scores["LOW"] < 0.1
+    assert {r["history_size"] for r in rows} == {0}
+
+
+def test_landing_quarantines_values_that_do_not_cast(spark):
+    # Made-up text input, partly broken.
+    rows = [("T1", "WD", "BUY", "100", "20.00", "2026-06-01 10:00:00"), ("T2", "WD", "BUY", "abc", "20.00", "2026-06-01 10:00:00"),
+            ("T3", "WD", "BUY", "100", "dear", "2026-06-01 10:00:00"), ("T4", "WD", "BUY", "100", "20.00", "yesterday"),
+            ("T5", "WD", "BUY", None, "20.00", "2026-06-01 10:00:00")]
+    raw = spark.createDataFrame(rows, "trade_id string, symbol string, side string, quantity string, price string, traded_at string")
+    landed, rejected = land_trades(raw, AS_OF)
+    assert [r["trade_id"] for r in landed.collect()] == ["T1"]
+    assert {r["trade_id"]: r["reason"] for r in rejected.collect()} == {
+        "T2": "invalid quantity", "T3": "invalid price", "T4": "invalid traded_at", "T5": "null quantity"}
+
+
+@pytest.mark.parametrize("column,kind", [
+    ("traded_at", "date"), ("ingested_at", "timestamp"), ("quantity", "smallint"), ("price", "decimal(8,2)")])
+def test_feed_of_another_type_is_refused(spark, tmp_path, column, kind):
+    rows = spark.createDataFrame([trade("L1")], TRADE_SCHEMA)
+    rows.withColumn(column, rows[column].cast(kind)).write.parquet(str(tmp_path / "feed"))
+    with pytest.raises(ValueError, match=column):
+        read_trades(spark, str(tmp_path / "feed"))
+
+
+def test_many_versions_of_a_trade_are_counted_without_pairs(spark):
+    from pyspark.sql import functions as F
+    side = spark.range(20_000).select(F.lit("V1").alias("trade_id"), (F.col("id") / 100).cast("decimal(10,2)").alias("price"),
+                                      F.lit(100).alias("quantity"))
+    row = summaries.reconciliation_summary(side, side, AS_OF).first()
+    assert (row["matched_count"], row["total_breaks"]) == (20_000, 20_000 ** 2 - 20_000)
+
+
+def test_breakdowns_come_in_order(spark, data_root):
+    import os
+    from tradetally import jobs
+    root = os.path.join(data_root, "sf0.001")
+    assert [r["priority_order"] for r in jobs.breaks_by_priority(spark, root).collect()] == [1, 2, 3]
+    types = [(-r["break_count"], r["break_type"]) for r in jobs.breaks_by_type(spark, root).collect()]
+    assert len(types) > 2 and types == sorted(types)
+
+
 def test_materialize_view_and_table(spark):
     import tempfile
     from tradetally.sources.sinks import materialize

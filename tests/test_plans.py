@@ -20,9 +20,9 @@ def test_break_report_shuffles_each_feed_once(spark, data_root):
     assert text.count("SortMergeJoin FullOuter") == 1, text
 
 
-def test_summary_has_one_join(spark, data_root):
+def test_summary_needs_no_join(spark, data_root):
     text = _formatted(_tables(spark, data_root).summary())
-    assert text.count("Join FullOuter") == 1, text
+    assert "Join" not in text, text
     assert text.count("hashpartitioning(trade_id") == 2, text
 
 

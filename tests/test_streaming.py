@@ -39,8 +39,11 @@ def _split_by_load(spark, src, out_dir):
 
 
 def _drop(files, landing):
-    for f in files:
-        shutil.copy(f, os.path.join(landing, os.path.basename(f)))
+    """Every other file looks weeks older than the rest."""
+    for k, f in enumerate(files):
+        to = shutil.copy(f, os.path.join(landing, os.path.basename(f)))
+        if k % 2:
+            os.utime(to, (1_600_000_000, 1_600_000_000))
 
 
 def test_stream_staging_equals_batch_staging(spark, data_root):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.functions.rules import classify_priority
 from tradetally.operators import (
-    risk, ledger as ledger_ops, matching, monitoring, quality, resolution, staging, summaries, worklist,
+    risk, ledger as ledger_ops, matching, monitoring, positions, quality, resolution, staging, summaries, worklist,
 )
 from tradetally.plans import daily, replay
 from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA, SUMMARY_COLUMNS
@@ -143,8 +143,7 @@ class Tables:
         return summaries.counts_from_pairs(self.pairs(matching.COUNT_KEYS), self.config)
 
     def summary(self) -> DataFrame:
-        counts = self.counts().withColumn("summary_date", F.lit(self.as_of.date()))
-        return summaries.summary_from_counts(counts, self.config).select(*SUMMARY_COLUMNS)
+        return summaries.reconciliation_summary(self.broker, self.exchange, self.as_of, self.config)
 
     def inputs(self) -> daily.ReconInputs:
         return daily.ReconInputs(self.broker_raw, self.exchange_raw, self.ledger,
@@ -414,6 +413,29 @@ def resolution_log(spark: SparkSession, root: str) -> DataFrame:
     return resolution.resolution_log(t.ledger, t.as_of)
 
 
+def sla_tracker(spark: SparkSession, root: str) -> DataFrame:
+    """The SLA report, most urgent priority first, then newest detection."""
+    t = Tables(spark, root)
+    return resolution.sla_tracker(resolution.sla_report(t.ledger, t.as_of, t.config))
+
+
+def resolution_log_newest_first(spark: SparkSession, root: str) -> DataFrame:
+    """The resolution log with the newest detections first."""
+    t = Tables(spark, root)
+    return resolution.resolution_log_newest_first(resolution.resolution_log(t.ledger, t.as_of))
+
+
+def worklist_kpis_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts of the worklist for every symbol on it."""
+    return worklist.worklist_kpis_by_symbol(Tables(spark, root).worklist())
+
+
+def position_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Net positions of both books by symbol and trade date, and their differences."""
+    t = Tables(spark, root)
+    return positions.position_differences(t.broker, t.exchange)
+
+
 def open_resolution_log(spark: SparkSession, root: str) -> DataFrame:
     """The resolution log limited to OPEN and IN_PROGRESS rows."""
     t = Tables(spark, root)
@@ -579,8 +601,15 @@ def replay_daily_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The most recent of the replayed daily summaries."""
-    return summaries.latest_summary(replay_daily_summaries(spark, root))
+    """The summary the latest run published: all loads applied, dated by the newest one.
+
+    No row when there are no loads.
+    """
+    t = Tables(spark, root)
+    loads = t.broker_raw.select("ingested_at").unionByName(t.exchange_raw.select("ingested_at"))
+    newest = loads.agg(F.max("ingested_at")).first()[0]
+    latest = summaries.reconciliation_summary(t.broker, t.exchange, newest or t.as_of, t.config)
+    return latest if newest else latest.limit(0)
 
 
 def export_breaks_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -616,5 +645,4 @@ def stream_reconcile_feeds(spark: SparkSession, root: str) -> DataFrame:
 def breach_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each open ledger break breaches its SLA, learned from resolved ones."""
     t = Tables(spark, root)
-    return risk.breach_risk_scores(t.ledger, t.report_weighted(), t.instruments, t.as_of,
-                                   t.config)
+    return risk.breach_risk_scores(t.ledger, t.as_of, t.config)

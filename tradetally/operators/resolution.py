@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.config import DEFAULT_CONFIG, ReconConfig
@@ -18,7 +18,8 @@ from tradetally.functions.arithmetic import (
     MICROS_PER_HOUR, MICROS_PER_TENTH_HOUR, hours_open, micros_between, rate_hundredths,
     hundredths_to_rate, round_div, sla_status, tenths_to_hours,
 )
-from tradetally.functions.rules import sla_target_hours
+from tradetally.functions.rules import priority_rank, sla_target_hours
+from tradetally.operators.ordering import sorted_listing
 from tradetally.schemas import LEDGER_COLUMNS, SLA_REPORT_COLUMNS
 
 
@@ -48,6 +49,20 @@ def resolution_log(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
                          hours_open("detected_at", "resolved_at", _ts(as_of)).alias("hours_open"))
 
 
+def sla_tracker(report: DataFrame) -> DataFrame:
+    """The SLA report by urgency of its priority, then newest detection, with positions."""
+    return sorted_listing(report, [priority_rank("priority").asc(), *_newest_first()])
+
+
+def resolution_log_newest_first(log: DataFrame) -> DataFrame:
+    """The resolution log with the newest detections first, with positions."""
+    return sorted_listing(log, _newest_first())
+
+
+def _newest_first() -> list[Column]:
+    return [F.col("detected_at").desc_nulls_first(), F.col("trade_id").asc(), F.col("break_id").asc()]
+
+
 def filter_resolution_log(log: DataFrame, statuses=("OPEN", "IN_PROGRESS")) -> DataFrame:
     """Log rows whose status is in ``statuses`` (exact; NULL never matches)."""
     return log.filter(F.col("status").isin(list(statuses)))

@@ -7,11 +7,9 @@ breaks of the same kind that took longer than ``h`` hours. A break already
 past its target scores 1.
 
 Kinds are (SLA target, break type). Sparse kinds are smoothed towards the
-per-target estimate, and that towards the overall one (additive smoothing
-with ``prior_weight`` pseudo-observations). Resolution times are counted in
-whole-hour buckets up to a horizon, so the learned table is one small row
-per (kind, hour) however long the history is; scoring is an equi-join of
-each open break with that table.
+estimate of their target, and that towards the overall one. Resolution times are
+counted in whole hours, so the history is one small row per kind and hour however
+long it is; scoring joins each open break with it.
 """
 
 from __future__ import annotations
@@ -27,96 +25,61 @@ from tradetally.functions.arithmetic import (
 )
 from tradetally.functions.rules import sla_target_hours
 
-HORIZON_HOURS = 24 * 14
-
 
 def _target(config: ReconConfig) -> Column:
     return F.coalesce(sla_target_hours("priority", config),
-                      F.lit(config.unknown_priority_sla_hours))
+                      F.lit(config.unknown_priority_sla_hours)).cast("int")
+
+
+def _whole_hours(us: Column) -> Column:
+    return F.greatest(idiv(us, F.lit(MICROS_PER_HOUR)), F.lit(0)).cast("long")
 
 
-def _bucket(us: Column) -> Column:
-    return F.least(F.greatest(idiv(us, F.lit(MICROS_PER_HOUR)), F.lit(0)),
-                   F.lit(HORIZON_HOURS)).cast("int")
+def resolved_history(ledger: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per SLA target, break type and whole hours taken: resolved breaks and breaches."""
+    took = micros_between("detected_at", "resolved_at")
+    return (ledger.filter((F.col("status") == "RESOLVED") & (took >= 0))
+            .select(_target(config).alias("target"), "break_type", took.alias("us"))
+            .groupBy("target", "break_type", _whole_hours(F.col("us")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("us") > F.col("target").cast("long") * MICROS_PER_HOUR).alias("breached")))
 
 
-def survival_table(ledger: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per kind and hour h: resolved breaks that took at least h hours, and breaches.
+def still_open_after(history: DataFrame, asked: DataFrame, keys: list[str], level: str) -> DataFrame:
+    """For every kind and hour in ``asked``: resolved breaks that took as long, and breaches.
 
-    Columns: ``target``, ``break_type`` (NULL for the per-target level, and
-    both NULL overall), ``hour``, ``at_least`` and ``breached``.
+    A kind is a combination of ``keys``. Both inputs hold one row per kind and hour.
     """
-    hist = (ledger.filter((F.col("status") == "RESOLVED") & F.col("detected_at").isNotNull()
-                          & F.col("resolved_at").isNotNull())
-            .select(_target(config).alias("target"), "break_type",
-                    micros_between("detected_at", "resolved_at").alias("us"))
-            .filter(F.col("us") >= 0)
-            .select("target", "break_type", _bucket(F.col("us")).alias("hour"),
-                    (F.col("us") > F.col("target").cast("long") * MICROS_PER_HOUR)
-                    .cast("int").alias("breach")))
-    # grouping_id bits (target, break_type, hour): 0 = per kind, 2 = per target,
-    # 6 = overall; each level still per hour.
-    levels = hist.cube("target", "break_type", "hour").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("breach").alias("breached"),
-        F.grouping_id().alias("_gid"))
-    counts = (levels.filter(F.col("_gid").isin(0, 2, 6))
-              .select("target", "break_type", "hour", "n", "breached"))
-    kinds = counts.select("target", "break_type").distinct()
-    grid = kinds.select("*", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS))).alias("hour"))
-    dense = grid.join(counts, ["target", "break_type", "hour"], "left").fillna(
-        0, subset=["n", "breached"])
-    # Small table (kinds x horizon): running sums from the longest hour down.
-    down = (Window.partitionBy("target", "break_type").orderBy(F.col("hour").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total_breached = Window.partitionBy("target", "break_type")
-    return dense.select("target", "break_type", "hour",
-                        F.sum("n").over(down).alias("at_least"),
-                        F.sum("breached").over(total_breached).alias("breached"))
-
-
-def breach_risk_scores(ledger: DataFrame, report: DataFrame, instruments: DataFrame,
-                       as_of: dt.datetime, config: ReconConfig = DEFAULT_CONFIG,
+    points = (history.select(*keys, "hour", "n", "breached")
+              .unionByName(asked.select(*keys, "hour", F.lit(0).alias("n"), F.lit(0).alias("breached")))
+              .groupBy(*keys, "hour").agg(F.sum("n").alias("n"), F.sum("breached").alias("breached")))
+    longest_first = Window.partitionBy(*keys).orderBy(F.desc("hour"))
+    return points.select(*keys, "hour", F.sum("n").over(longest_first).alias(f"{level}_n"),
+                         F.sum("breached").over(longest_first).alias(f"{level}_breached"))
+
+
+def breach_risk_scores(ledger: DataFrame, as_of: dt.datetime, config: ReconConfig = DEFAULT_CONFIG,
                        prior_weight: float = 5.0) -> DataFrame:
     """Score every open ledger break with the probability that it breaches its SLA."""
     now = F.lit(as_of).cast("timestamp_ntz")
-    table = survival_table(ledger, config)
-    open_rows = (ledger.filter(~F.coalesce(F.col("status") == "RESOLVED", F.lit(False))
-                               & F.col("detected_at").isNotNull())
-                 .withColumn("target", _target(config))
-                 .withColumn("age_us", micros_between("detected_at", now))
-                 .withColumn("hour", _bucket(F.col("age_us"))))
-    symbols = report.groupBy("trade_id").agg(F.min("symbol").alias("symbol"))
-    boards = instruments.select("symbol", "board").dropDuplicates(["symbol"])
-    rows = open_rows.join(symbols, "trade_id", "left").join(boards, "symbol", "left")
-
-    def level(keys, prefix):
-        t = table
-        for k in ("target", "break_type"):
-            if k not in keys:
-                t = t.filter(F.col(k).isNull()).drop(k)
-        return t.select(*keys, "hour", F.col("at_least").alias(f"{prefix}_n"),
-                        F.col("breached").alias(f"{prefix}_k"))
-
-    scored = (rows.join(level(["target", "break_type"], "kind"), ["target", "break_type", "hour"],
-                        "left")
-              .join(level(["target"], "tgt"), ["target", "hour"], "left")
-              .join(level([], "all"), ["hour"], "left"))
-    a = F.lit(prior_weight)
-
-    def rate(k, n, prior):
-        return (F.coalesce(F.col(k), F.lit(0)) + a * prior) / (F.coalesce(F.col(n), F.lit(0)) + a)
-
-    base = F.coalesce(F.col("all_k") / F.when(F.col("all_n") > 0, F.col("all_n")), F.lit(0.5))
-    p_target = rate("tgt_k", "tgt_n", base)
-    p_kind = rate("kind_k", "kind_n", p_target)
+    scored = (ledger.filter(~F.coalesce(F.col("status") == "RESOLVED", F.lit(False))
+                            & F.col("detected_at").isNotNull())
+              .withColumn("target", _target(config))
+              .withColumn("age_us", micros_between("detected_at", now))
+              .withColumn("hour", _whole_hours(F.col("age_us"))))
+    history, asked = resolved_history(ledger, config), scored.select("target", "break_type", "hour").distinct()
+    estimate = F.lit(0.5)
+    for level, keys in (("all", []), ("target", ["target"]), ("kind", ["target", "break_type"])):
+        scored = scored.join(still_open_after(history, asked, keys, level), [*keys, "hour"], "left")
+        n, breached = (F.coalesce(f"{level}_{name}", F.lit(0)) for name in ("n", "breached"))
+        # Each level leans on the one above it as if that had been seen prior_weight times.
+        estimate = (breached + prior_weight * estimate) / (n + prior_weight)
     past_due = F.col("age_us") > F.col("target").cast("long") * MICROS_PER_HOUR
-    p = F.when(past_due, F.lit(1.0)).otherwise(F.least(p_kind, F.lit(1.0)))
-    prob = p.cast("decimal(5,4)")
+    prob = F.when(past_due, F.lit(1.0)).otherwise(estimate).cast("decimal(5,4)")
     band = (F.when(prob >= 0.7, F.lit("HIGH")).when(prob >= 0.3, F.lit("MEDIUM"))
             .otherwise(F.lit("LOW")))
     return scored.select(
-        "break_id", "trade_id", "symbol", "board", "break_type", "priority", "status",
-        "detected_at", hours_open("detected_at", None, now).alias("age_hours"),
-        F.col("target").cast("int").alias("sla_target_hours"),
+        "break_id", "trade_id", "break_type", "priority", "status", "detected_at",
+        hours_open("detected_at", None, now).alias("age_hours"), F.col("target").alias("sla_target_hours"),
         prob.alias("breach_probability"), band.alias("risk_band"),
-        F.coalesce(F.col("kind_n"), F.lit(0)).cast("long").alias("history_size"))
+        F.coalesce("kind_n", F.lit(0)).cast("long").alias("history_size"))

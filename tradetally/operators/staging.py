@@ -111,57 +111,12 @@ def _sample_source(raw: DataFrame, max_files: int) -> tuple[DataFrame, float]:
     return subset, len(chosen) / len(files)
 
 
-def _footer_row_count(raw: DataFrame, max_files: int = 200) -> int | None:
-    """Rows in the Parquet files under ``raw``, from file footers only.
-
-    An upper bound of ``raw``'s rows (filters only remove rows). None when
-    ``raw`` does not read Parquet files directly or reads too many to open
-    on the driver.
-    """
-    files = raw.inputFiles()
-    if not files or len(files) > max_files:
-        return None
-    sc = raw.sparkSession.sparkContext
-    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-    total = 0
-    try:
-        for f in files:
-            src = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
-                jvm.org.apache.hadoop.fs.Path(f), conf)
-            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(src)
-            try:
-                total += reader.getRecordCount()
-            finally:
-                reader.close()
-    except Exception:
-        return None
-    return total
-
-
-def _row_bound(raws: list[DataFrame]) -> int:
-    """An upper bound of the rows of all ``raws`` (footers, else a count)."""
-    bound, rest = 0, []
-    for raw in raws:
-        n = _footer_row_count(raw)
-        if n is None:
-            rest.append(raw.select(F.lit(1).alias("_one")))
-        else:
-            bound += n
-    if rest:
-        union = rest[0]
-        for r in rest[1:]:
-            union = union.unionByName(r)
-        bound += union.count()
-    return bound
-
-
 def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG,
                   max_files: int = 2000) -> list[str]:
     """Trade ids that may hold at least ``config.hot_trade_rows`` rows of a feed.
 
     When the feeds together hold fewer rows than the threshold no key can be
-    hot, and nothing is sampled (the row count comes from Parquet footers
-    where possible). Otherwise the ids are found from a seeded
+    hot, and nothing is sampled. Otherwise the ids are found from a seeded
     sample sized so that a key at the threshold is expected
     ``hot_sample_hits`` times; keys seen at least half that often are returned,
     at most ``max_hot_keys`` of them (the most frequent). For scans of very
@@ -169,7 +124,7 @@ def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG,
     enough to matter spans many files. A missed or extra key only changes
     which path processes it, never the result.
     """
-    if _row_bound(raws) < config.hot_trade_rows:
+    if sum(raw.count() for raw in raws) < config.hot_trade_rows:
         return []
     min_hits = max(1, config.hot_sample_hits // 2)
     ids = None

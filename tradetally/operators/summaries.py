@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.config import (
-    CATEGORY_MISMATCH, CATEGORY_MISSING, DEFAULT_CONFIG, MATCHED, PRICE_AND_QTY_MISMATCH,
+    BROKER, CATEGORY_MISMATCH, CATEGORY_MISSING, DEFAULT_CONFIG, EXCHANGE, MATCHED, PRICE_AND_QTY_MISMATCH,
     PRICE_MISMATCH, ReconConfig,
 )
 from tradetally.functions.arithmetic import hundredths_to_rate, rate_hundredths
@@ -67,6 +67,26 @@ def pair_counts(b: DataFrame, e: DataFrame, config: ReconConfig = DEFAULT_CONFIG
     return counts_from_pairs(reconcile_pairs(b, e, keys=COUNT_KEYS), config)
 
 
+def match_counts(b: DataFrame, e: DataFrame) -> DataFrame:
+    """One row: matched pairs and breaks of the staged feeds, counted without forming pairs.
+
+    A trade with rows on both sides has as many pairs as the product of their
+    numbers; those that share price and quantity match, the others are breaks.
+    """
+    side = [F.when(F.col("source") == feed, 1).otherwise(0) for feed in (BROKER, EXCHANGE)]
+    versions = (b.select("trade_id", *COUNT_KEYS, F.lit(BROKER).alias("source"))
+                .unionByName(e.select("trade_id", *COUNT_KEYS, F.lit(EXCHANGE).alias("source")))
+                .groupBy("trade_id", *COUNT_KEYS)
+                .agg(F.sum(side[0]).alias("b"), F.sum(side[1]).alias("e")))
+    trades = versions.groupBy("trade_id").agg(
+        F.sum("b").alias("b"), F.sum("e").alias("e"), F.sum(F.col("b") * F.col("e")).alias("matched"))
+    one_sided = (F.col("b") == 0) | (F.col("e") == 0)
+    return trades.agg(
+        F.sum("matched").alias("matched_count"),
+        F.sum(F.when(one_sided, F.col("b") + F.col("e")).otherwise(F.col("b") * F.col("e") - F.col("matched")))
+        .alias("total_breaks"))
+
+
 def reconciliation_summary(b: DataFrame, e: DataFrame, as_of: dt.datetime,
                            config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: matched count, breaks, total, match rate to 2 decimals and status.
@@ -74,7 +94,7 @@ def reconciliation_summary(b: DataFrame, e: DataFrame, as_of: dt.datetime,
     The summary covers the whole staged history; ``as_of`` only dates it.
     With no trades the rate is NULL and the status CRITICAL.
     """
-    counts = pair_counts(b, e, config).withColumn("summary_date", F.lit(as_of.date()))
+    counts = match_counts(b, e).withColumn("summary_date", F.lit(as_of.date()))
     return summary_from_counts(counts, config).select(*SUMMARY_COLUMNS)
 
 
@@ -102,17 +122,18 @@ def summary_by_trade_date_from_pairs(pairs: DataFrame,
 
 
 def breaks_by_priority(report: DataFrame) -> DataFrame:
-    """Break count per priority present, with its rank."""
+    """Break count per priority present, in rank order."""
     return (_weighted(report).groupBy("priority")
             .agg(F.sum("weight").cast("long").alias("break_count"))
             .select("priority", priority_order("priority").alias("priority_order"),
-                    "break_count"))
+                    "break_count").orderBy("priority_order"))
 
 
 def breaks_by_type(report: DataFrame) -> DataFrame:
-    """Break count per break type present."""
+    """Break count per break type present, largest first."""
     return (_weighted(report).groupBy("break_type")
-            .agg(F.sum("weight").cast("long").alias("break_count")))
+            .agg(F.sum("weight").cast("long").alias("break_count"))
+            .orderBy(F.desc("break_count"), "break_type"))
 
 
 def breaks_by_symbol(report: DataFrame, instruments: DataFrame) -> DataFrame:

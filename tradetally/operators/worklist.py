@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradetally.config import DEFAULT_CONFIG, PRIORITIES, UNASSIGNED, ReconConfig
@@ -89,7 +89,7 @@ def filter_breaks(report: DataFrame, priorities=None, break_types=None,
     return out.select(*report.columns)
 
 
-def worklist_kpis(worklist: DataFrame) -> DataFrame:
+def worklist_kpis(worklist: DataFrame | GroupedData) -> DataFrame:
     """One row: unassigned, in progress, resolved and SLA-breached row counts."""
     return worklist.agg(
         F.count_if(F.col("status") == UNASSIGNED).alias("unassigned"),
@@ -99,6 +99,11 @@ def worklist_kpis(worklist: DataFrame) -> DataFrame:
     )
 
 
+def worklist_kpis_by_symbol(worklist: DataFrame) -> DataFrame:
+    """The counts of ``worklist_kpis`` for every symbol on the worklist."""
+    return worklist_kpis(worklist.groupBy("symbol"))
+
+
 def page_stats(worklist: DataFrame, predicate: Column | None = None,
                page_size: int = 20) -> DataFrame:
     """One row: rows shown by the filter, rows in all, page size and page count."""

@@ -33,7 +33,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:
-    """One raw trade feed (broker or exchange) with the fixed trade schema."""
+    """One raw trade feed (broker or exchange) with the fixed trade schema.
+
+    Raises ValueError when the feed's own schema, as its first file footer states
+    it, has a column of another type: Spark would convert some of them silently.
+    """
+    own = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    wrong = [f"{field.name} is {own[field.name].simpleString()}, not {field.dataType.simpleString()}"
+             for field in TRADE_SCHEMA if own.get(field.name, field.dataType) != field.dataType]
+    if wrong:
+        raise ValueError(f"{path}: {'; '.join(wrong)}")
     return read_table(spark, path, TRADE_SCHEMA)
 
 
@@ -63,21 +72,28 @@ _REQUIRED = ["trade_id", "symbol", "side", "quantity", "price", "traded_at"]
 def landing_violation(df: DataFrame) -> Column:
     """Name of the first landing rule a row breaks, or NULL when it conforms."""
     expr = None
-    rules = [(F.col(c).isNull(), f"null {c}") for c in _REQUIRED] + [
-        (F.char_length("trade_id") > TRADE_ID_MAX_CHARS, "trade_id too long"),
-        (F.char_length("symbol") > SYMBOL_MAX_CHARS, "symbol too long"),
-        (F.char_length("side") > SIDE_MAX_CHARS, "side too long"),
+    rules = [(F.col("_uncast").isNotNull(), F.col("_uncast"))] + [
+        (F.col(c).isNull(), F.lit(f"null {c}")) for c in _REQUIRED] + [
+        (F.char_length("trade_id") > TRADE_ID_MAX_CHARS, F.lit("trade_id too long")),
+        (F.char_length("symbol") > SYMBOL_MAX_CHARS, F.lit("symbol too long")),
+        (F.char_length("side") > SIDE_MAX_CHARS, F.lit("side too long")),
     ]
     for cond, name in rules:
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
     return expr
 
 
 def conform_trades(df: DataFrame) -> DataFrame:
-    """Cast a batch to the fixed trade schema and tag each row's first broken rule."""
-    cast = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in TRADE_SCHEMA.fields if f.name != "ingested_at"])
-    return cast.withColumn("violation", landing_violation(cast))
+    """Cast a batch to the fixed trade schema and tag each row's first broken rule.
+
+    A value that does not cast, such as a word for a quantity, is a broken rule too.
+    """
+    fields = [f for f in TRADE_SCHEMA.fields if f.name != "ingested_at"]
+    uncast = F.coalesce(*[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f"invalid {f.name}"))
+        for f in fields])
+    cast = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields], uncast.alias("_uncast"))
+    return cast.withColumn("violation", landing_violation(cast)).drop("_uncast")
 
 
 def land_trades(df: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:

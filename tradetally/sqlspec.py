@@ -597,3 +597,36 @@ EXPORT_BREAKS_CSV_SQL = BREAK_REPORT_SQL
 
 STREAM_STAGE_TRADES_SQL = STAGE_BROKER_TRADES_SQL
 STREAM_RECONCILE_FEEDS_SQL = BREAK_REPORT_SQL
+
+SLA_TRACKER_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_RANK.format(p="priority")}, detected_at DESC NULLS FIRST,
+                          trade_id, break_id) AS position, *
+FROM ({SLA_REPORT_SQL})
+"""
+
+RESOLUTION_LOG_NEWEST_FIRST_SQL = f"""
+SELECT row_number() OVER (ORDER BY detected_at DESC NULLS FIRST, trade_id, break_id) AS position, *
+FROM ({RESOLUTION_LOG_SQL})
+"""
+
+WORKLIST_KPIS_BY_SYMBOL_SQL = _with(STAGED, REPORT, WORKLIST) + """
+SELECT symbol, count(*) FILTER (WHERE status = 'UNASSIGNED') AS unassigned,
+       count(*) FILTER (WHERE status = 'IN_PROGRESS') AS in_progress,
+       count(*) FILTER (WHERE status = 'RESOLVED') AS resolved,
+       count(*) FILTER (WHERE sla_remaining_hours < 0) AS breached
+FROM worklist GROUP BY symbol
+"""
+
+POSITION_DIFFERENCES_SQL = _with(STAGED) + """
+SELECT symbol, trade_date, bq, eq, bq - eq, CAST(bv AS DECIMAL(38,2)), CAST(ev AS DECIMAL(38,2)),
+       CAST(bv - ev AS DECIMAL(38,2)), unsided
+FROM (SELECT symbol, CAST(traded_at AS DATE) AS trade_date,
+             coalesce(sum(s * quantity) FILTER (WHERE source = 'broker'), 0) AS bq,
+             coalesce(sum(s * quantity) FILTER (WHERE source = 'exchange'), 0) AS eq,
+             coalesce(sum(s * quantity * price) FILTER (WHERE source = 'broker'), 0) AS bv,
+             coalesce(sum(s * quantity * price) FILTER (WHERE source = 'exchange'), 0) AS ev,
+             count(*) FILTER (WHERE s IS NULL) AS unsided
+      FROM (SELECT *, CASE side WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END AS s
+            FROM (SELECT * FROM b UNION ALL SELECT * FROM e))
+      GROUP BY 1, 2)
+"""

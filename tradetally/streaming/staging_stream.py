@@ -21,6 +21,9 @@ from tradetally.operators.staging import latest_load_rows, stage_batch
 from tradetally.schemas import STAGED_COLUMNS, STAGED_SCHEMA, TRADE_SCHEMA
 from tradetally.sources.store import TableStore
 
+# Spark skips files this much older than the newest one it has seen.
+NEVER_TOO_OLD = "36500d"
+
 
 def merge_staged(staged: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     """Merge staged-form rows into a staged table, newest load per trade winning.
@@ -49,9 +52,12 @@ def stage_micro_batch(store: TableStore, name: str, source: str, batch: DataFram
 def read_landing(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landing folder (or one file) with the trade schema.
 
-    A single file is read as a one-file pattern rooted at its folder.
+    A single file is read as a one-file pattern rooted at its folder. Files load
+    whatever their modification time. A file is known by its path: the same path
+    loads once, while a copy under another name is a new delivery whose rows count
+    again, as rows of one load may rightly repeat.
     """
-    reader = spark.readStream.schema(TRADE_SCHEMA)
+    reader = spark.readStream.schema(TRADE_SCHEMA).option("maxFileAge", NEVER_TOO_OLD)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
