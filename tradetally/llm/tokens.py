@@ -27,9 +27,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # White space beside a space, a space at either end, or the mark used for cutting.
 _UNSAFE_SPACE = r"(\x00|^ | $|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}])"
 # Bytes of text encoded together; bounds the memory of one step.
-_STEP_BYTES = 6_000_000
-# Pieces a worker remembers before it forgets those not in use; about 150 MB.
-_MEMO_PIECES = 450_000
+_STEP_BYTES = 4_000_000
+# Pieces a worker remembers before it forgets those not in use; about 100 MB.
+_MEMO_PIECES = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
