@@ -76,13 +76,14 @@ def record_at(file: BinaryIO, offset: int) -> tuple[int | None, np.ndarray, int]
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
-                  records_per_file: int = 50_000) -> DataFrame:
+                  records_per_file: int = 10_000) -> DataFrame:
     """Encode the ``text`` of ``docs`` and write record files and index to ``folder``.
 
     Every document ends with ``end_id``. Null and empty texts become records of
     that one id; null document ids come first; repeated rows give repeated
-    records; other columns are ignored; no rows give no records. Returns the
-    index read back from ``folder``.
+    records; other columns are ignored; no rows give no records. A file holds at
+    most ``records_per_file`` records, as a task reads one whole. Returns the index
+    read back from ``folder``.
     """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
