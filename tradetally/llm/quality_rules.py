@@ -79,15 +79,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                     count(r"[A-Z]").alias("n_upper"), count(r"[!?;:=_/\\(){}\[\]]").alias("n_marks")))
 
 
-# What rules may compare with a threshold.
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
+
+
+def _share(part: str, whole: str) -> Callable[[Column], Column]:
+    return lambda counts: counts[part] / F.greatest(counts[whole], F.lit(1))
+
+
+# What rules may compare with a threshold, from a struct of the counts.
 MEASURES = {
-    "n_words": "n_words",
-    "mean_word": "word_chars / greatest(n_words, 1)",
-    "symbol_share": "n_symbols / greatest(word_chars, 1)",
-    "upper_share": "n_upper / greatest(word_chars, 1)",
-    "mark_share": "n_marks / greatest(word_chars, 1)",
-    "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "n_words": lambda counts: counts["n_words"],
+    "mean_word": _share("word_chars", "n_words"),
+    "symbol_share": _share("n_symbols", "word_chars"),
+    "upper_share": _share("n_upper", "word_chars"),
+    "mark_share": _share("n_marks", "word_chars"),
+    "dup_lines_per_word": _share("n_dup_lines", "n_words"),
+    "repeat_share": _share("n_repeat_words", "n_words"),
 }
 
 
@@ -100,8 +107,8 @@ class Condition:
     cut: int
     threshold: float
 
-    def column(self) -> Column:
-        measure = F.expr(MEASURES[self.measure])
+    def column(self, counts: Column) -> Column:
+        measure = MEASURES[self.measure](counts)
         return measure > self.threshold if self.above else measure <= self.threshold
 
 
@@ -183,7 +190,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
     measured = saved(text_statistics(known).select("doc.doc_id", "*").join(F.broadcast(sample), "doc_id").select(
         "bad", (F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0).alias("held_out"),
-        *(F.expr(value).cast("double").alias(name) for name, value in MEASURES.items())), "measured")
+        *(measure(F.struct(*COUNTS)).cast("double").alias(name) for name, measure in MEASURES.items())), "measured")
     steps = [k / (cuts + 1) for k in range(1, cuts + 1)]
     quantiles = measured.groupBy("bad").agg(
         *(F.percentile_approx(name, steps).alias(name) for name in MEASURES)).collect()
@@ -206,13 +213,13 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     return learn_rules(cells, thresholds)
 
 
-def rule_number(rules: list[list[Condition]]) -> Column:
-    """The number of the first rule that rejects a row of statistics, null for none."""
+def rule_number(rules: list[list[Condition]], counts: Column) -> Column:
+    """The number of the first rule that rejects a struct of counts, null for none."""
     verdict = F.lit(None).cast("int")
     for number, rule in reversed(list(enumerate(rules, 1))):
-        together = rule[0].column()
+        together = rule[0].column(counts)
         for condition in rule[1:]:
-            together &= condition.column()
+            together &= condition.column(counts)
         verdict = F.when(together, number).otherwise(verdict)
     return verdict
 
@@ -228,11 +235,17 @@ def grade_documents(docs: DataFrame, labels: DataFrame, least_words: int = 20,
     give no rows.
     """
     rules = fit_rules(docs, labels, sample_rows)
-    return (text_statistics(docs)
-            .withColumn("base_failed", (F.col("n_words") < least_words)
-                        | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-            .withColumn("rejected_by", rule_number(rules))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()))
+
+    def verdict(counts: Column) -> Column:
+        base_failed = ((counts["n_words"] < least_words)
+                       | (100 * counts["n_repeat_words"] > most_repeated * counts["n_words"]))
+        rejected_by = rule_number(rules, counts)
+        return F.struct(base_failed.alias("base_failed"), rejected_by.alias("rejected_by"),
+                        (~base_failed & rejected_by.isNull()).alias("kept"))
+
+    # A filter on the verdict evaluates the counts once, however often the rules use them.
+    return (text_statistics(docs).withColumn("verdict", _let(F.struct(*COUNTS), verdict))
+            .select("doc", *COUNTS, "verdict.*"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
