@@ -1,9 +1,8 @@
-"""A trade id holding a large share of all rows goes through the hot-key path unchanged.
+"""A trade id holding a large share of all rows is staged and matched like any other.
 
 The input is the small table set plus one made-up trade id repeated in many
 rows: verbatim copies, corrections in later loads and differing prices on
-both feeds. With a low hot-key threshold it is split off; results must equal
-the cross-check SQL, which knows nothing about hot keys.
+both feeds. Results must equal the cross-check SQL.
 """
 
 import datetime as dt
@@ -13,10 +12,10 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import diff, duck, rows_of, sql_rows
 from tradetally import jobs, sqlspec
-from tradetally.config import ReconConfig
 from tradetally.schemas import TRADE_SCHEMA
 
 HOT = "HOT-TRADE-0001"
@@ -50,41 +49,31 @@ def hot_root(spark, data_root):
     return root
 
 
-CONFIG = ReconConfig(hot_trade_rows=200, hot_sample_hits=200)
-
-
-def test_hot_key_is_detected(spark, hot_root):
-    t = jobs.Tables(spark, hot_root, config=CONFIG)
-    assert t.hot_ids == [HOT]
-
-
 @pytest.mark.parametrize("name,build", [
     ("break_report", lambda t: t.report()),
     ("reconciliation_summary", lambda t: t.summary()),
     ("stage_broker_trades", lambda t: t.broker),
     ("stage_exchange_trades", lambda t: t.exchange),
 ])
-def test_hot_path_matches_sql(spark, hot_root, name, build):
-    t = jobs.Tables(spark, hot_root, config=CONFIG)
+def test_hot_trade_matches_sql(spark, hot_root, name, build):
+    t = jobs.Tables(spark, hot_root)
     got = rows_of(build(t))
     want = sql_rows(duck(hot_root), getattr(sqlspec, name.upper() + "_SQL"))
     assert got == want, diff(got, want)
 
 
-def test_hot_and_normal_paths_agree(spark, hot_root):
-    hot = jobs.Tables(spark, hot_root, config=CONFIG)
-    plain = jobs.Tables(spark, hot_root)
-    assert plain.hot_ids == []
-    assert rows_of(hot.pairs()) == rows_of(plain.pairs())
+def test_copies_reach_the_matching_as_few_rows(spark, hot_root):
+    rows = jobs.Tables(spark, hot_root).broker_versions.filter(F.col("trade_id") == HOT).collect()
+    assert len(rows) == 6 and sum(row.copies for row in rows) == 400
 
 
 def test_nightly_run_with_hot_key(spark, hot_root):
     from tradetally.plans import daily
     from tradetally.sources.store import TableStore
 
-    t = jobs.Tables(spark, hot_root, config=CONFIG)
+    t = jobs.Tables(spark, hot_root)
     store = TableStore(spark, tempfile.mkdtemp(prefix="hot-nightly-"))
-    result = daily.run_end_of_day(t.inputs(), store, jobs.RUN_AS_OF, CONFIG)
+    result = daily.run_end_of_day(t.inputs(), store, jobs.RUN_AS_OF)
     con = duck(hot_root)
     for name, df in (("reconciliation_summary", result.summary),
                      ("break_report", result.tables["break_report"]),

@@ -1,6 +1,7 @@
 """Physical plans: no Python UDFs, one exchange per feed for the report, pushed-down filters."""
 
 import os
+import re
 
 from tradetally import jobs
 
@@ -14,16 +15,24 @@ def _tables(spark, data_root):
     return jobs.Tables(spark, os.path.join(data_root, "sf0.001"))
 
 
+def _shuffles_on_trade_id(text) -> int:
+    return len(re.findall(r"hashpartitioning\(trade_id#\d+, \d+\)", text))
+
+
 def test_break_report_shuffles_each_feed_once(spark, data_root):
     text = _formatted(_tables(spark, data_root).report())
-    assert text.count("hashpartitioning(trade_id") == 2, text
+    assert _shuffles_on_trade_id(text) == 2, text
+    # The only other exchanges combine equal rows of each feed.
+    assert text.count("Arguments: hashpartitioning(") == 4, text
     assert text.count("SortMergeJoin FullOuter") == 1, text
 
 
 def test_summary_needs_no_join(spark, data_root):
     text = _formatted(_tables(spark, data_root).summary())
     assert "Join" not in text, text
-    assert text.count("hashpartitioning(trade_id") == 2, text
+    assert _shuffles_on_trade_id(text) == 2, text
+    # The only other exchanges combine equal rows of each feed.
+    assert text.count("Arguments: hashpartitioning(") == 4, text
 
 
 def test_no_python_udfs(spark, data_root):

@@ -42,13 +42,6 @@ class ReconConfig:
     page_size: int = 20
     # Note tag appended by an escalation.
     escalation_tag: str = "[ESCALATED]"
-    # A trade_id that may hold at least this many rows of a feed is a hot key:
-    # it is staged and matched on a path that never gathers its rows in one task.
-    hot_trade_rows: int = 1_000_000
-    # Expected sample hits of a key exactly at the threshold (sets the sample rate).
-    hot_sample_hits: int = 20
-    # At most this many hot keys are split off; others take the normal, exact path.
-    max_hot_keys: int = 10_000
 
     def __hash__(self) -> int:
         return hash((self.high_price_diff, self.medium_price_diff, self.good_rate,

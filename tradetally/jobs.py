@@ -70,49 +70,29 @@ class Tables:
     def instruments(self) -> DataFrame:
         return sources.read_instruments(self.spark, self.path("instruments"))
 
-    @cached_property
-    def hot_ids(self) -> list[str]:
-        """Trade ids big enough to need the hot-key path (usually none)."""
-        return staging.hot_trade_ids([self.broker_raw, self.exchange_raw], self.config)
-
-    def staged_parts(self, raw: DataFrame, source: str) -> tuple[DataFrame, DataFrame | None]:
-        """Staged feed as (normal trades, hot trades or None).
-
-        Normal trades are staged with one shuffle on trade_id; hot trades with
-        a broadcast of their latest load times, so they never fill one task.
-        """
-        batch = staging.stage_batch(raw, source)
-        hot = self.hot_ids
-        if not hot:
-            return staging.latest_load_rows(batch).select(*STAGED_SCHEMA.names), None
-        is_hot = F.col("trade_id").isin(hot)
-        normal = staging.latest_load_rows(batch.filter(~is_hot))
-        heavy = staging.latest_load_rows_of_few_keys(batch.filter(is_hot))
-        return normal.select(*STAGED_SCHEMA.names), heavy.select(*STAGED_SCHEMA.names)
-
-    def staged(self, raw: DataFrame, source: str) -> DataFrame:
-        """A feed staged from scratch (all loads), hot trades included."""
-        normal, heavy = self.staged_parts(raw, source)
-        return normal if heavy is None else normal.unionByName(heavy)
+    @property
+    def broker_versions(self) -> DataFrame:
+        """Staged broker feed with equal rows counted as ``copies``."""
+        return staging.latest_versions(staging.stage_batch(self.broker_raw, BROKER))
+
+    @property
+    def exchange_versions(self) -> DataFrame:
+        """Staged exchange feed with equal rows counted as ``copies``."""
+        return staging.latest_versions(staging.stage_batch(self.exchange_raw, EXCHANGE))
 
     @property
     def broker(self) -> DataFrame:
         """Staged broker feed (all loads applied)."""
-        return self.staged(self.broker_raw, BROKER)
+        return staging.stage_trades(self.broker_raw, BROKER)
 
     @property
     def exchange(self) -> DataFrame:
         """Staged exchange feed (all loads applied)."""
-        return self.staged(self.exchange_raw, EXCHANGE)
+        return staging.stage_trades(self.exchange_raw, EXCHANGE)
 
     def pairs(self, keys=matching.DETAIL_KEYS) -> DataFrame:
-        """The reconciled pairs; hot trades are matched on their own branch."""
-        bn, bh = self.staged_parts(self.broker_raw, BROKER)
-        en, eh = self.staged_parts(self.exchange_raw, EXCHANGE)
-        out = matching.reconcile_pairs(bn, en, keys)
-        if bh is not None:
-            out = out.unionByName(matching.reconcile_pairs(bh, eh, keys))
-        return out
+        """The reconciled pairs of the staged feeds."""
+        return matching.reconcile_pairs(self.broker_versions, self.exchange_versions, keys)
 
     def report(self) -> DataFrame:
         return matching.report_from_pairs(self.pairs(), self.config)
@@ -127,6 +107,10 @@ class Tables:
     def worklist(self) -> DataFrame:
         return worklist.break_worklist(self.report(), self.ledger, self.as_of, self.config)
 
+    def worklist_weighted(self) -> DataFrame:
+        """The worklist with equal rows collapsed into a ``weight``, for counting."""
+        return worklist.break_worklist(self.report_weighted(), self.ledger, self.as_of, self.config)
+
     def break_kinds(self) -> DataFrame:
         """Break type, priority and weight of every collapsed break, from the
         narrowest join (price and quantity only)."""
@@ -143,7 +127,8 @@ class Tables:
         return summaries.counts_from_pairs(self.pairs(matching.COUNT_KEYS), self.config)
 
     def summary(self) -> DataFrame:
-        return summaries.reconciliation_summary(self.broker, self.exchange, self.as_of, self.config)
+        return summaries.reconciliation_summary(self.broker_versions, self.exchange_versions,
+                                                self.as_of, self.config)
 
     def inputs(self) -> daily.ReconInputs:
         return daily.ReconInputs(self.broker_raw, self.exchange_raw, self.ledger,
@@ -174,10 +159,7 @@ def stage_exchange_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stage_into_store(t: Tables, raw: DataFrame, source: str, name: str) -> DataFrame:
-    history = t.run_store.read(name, STAGED_SCHEMA)
-    staged = (t.staged(raw, source) if history is None
-              else staging.stage_trades(raw, source, history))
-    return t.publish(staged, name, STAGED_SCHEMA)
+    return t.publish(staging.stage_trades(raw, source), name, STAGED_SCHEMA)
 
 
 def normalize_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -229,8 +211,7 @@ def missing_from_broker(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_trades(spark: SparkSession, root: str) -> DataFrame:
     """Both kinds of one-sided trades in one set."""
-    t = Tables(spark, root)
-    return matching.missing_trades(t.broker, t.exchange)
+    return matching.missing_from_pairs(Tables(spark, root).pairs())
 
 
 def matched_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -363,13 +344,13 @@ def filter_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 def worklist_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts of the whole worklist."""
-    return worklist.worklist_kpis(Tables(spark, root).worklist())
+    return worklist.worklist_kpis(Tables(spark, root).worklist_weighted())
 
 
 def page_stats(spark: SparkSession, root: str) -> DataFrame:
     """Rows shown, rows in all and pages of the default-filtered worklist."""
     t = Tables(spark, root)
-    return worklist.page_stats(t.worklist(), page_size=t.config.page_size)
+    return worklist.page_stats(t.worklist_weighted(), page_size=t.config.page_size)
 
 
 def worklist_page(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +408,7 @@ def resolution_log_newest_first(spark: SparkSession, root: str) -> DataFrame:
 
 def worklist_kpis_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts of the worklist for every symbol on it."""
-    return worklist.worklist_kpis_by_symbol(Tables(spark, root).worklist())
+    return worklist.worklist_kpis_by_symbol(Tables(spark, root).worklist_weighted())
 
 
 def position_differences(spark: SparkSession, root: str) -> DataFrame:
@@ -550,7 +531,7 @@ def check_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def check_duplicate_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Trades reported as a break more than once, with counts."""
-    return quality.check_duplicate_breaks(Tables(spark, root).report())
+    return quality.check_duplicate_breaks(Tables(spark, root).report_weighted())
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -608,7 +589,8 @@ def latest_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     loads = t.broker_raw.select("ingested_at").unionByName(t.exchange_raw.select("ingested_at"))
     newest = loads.agg(F.max("ingested_at")).first()[0]
-    latest = summaries.reconciliation_summary(t.broker, t.exchange, newest or t.as_of, t.config)
+    latest = summaries.reconciliation_summary(t.broker_versions, t.exchange_versions,
+                                              newest or t.as_of, t.config)
     return latest if newest else latest.limit(0)
 
 

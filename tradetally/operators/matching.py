@@ -33,7 +33,8 @@ COUNT_KEYS = ("price", "quantity")
 
 
 def _collapse(df: DataFrame, prefix: str, keys) -> DataFrame:
-    agg = df.groupBy("trade_id", *keys).agg(F.count(F.lit(1)).alias("copies"))
+    copies = F.sum("copies") if "copies" in df.columns else F.count(F.lit(1))
+    agg = df.groupBy("trade_id", *keys).agg(copies.alias("copies"))
     return agg.select("trade_id", *[F.col(k).alias(prefix + k) for k in keys],
                       F.col("copies").alias(prefix + "copies"))
 
@@ -41,6 +42,7 @@ def _collapse(df: DataFrame, prefix: str, keys) -> DataFrame:
 def reconcile_pairs(b: DataFrame, e: DataFrame, keys=DETAIL_KEYS) -> DataFrame:
     """The single join of the two feeds, one row per distinct pair or one-sided row.
 
+    The feeds may carry ``copies``, the number of rows that each row stands for.
     Columns: ``trade_id``, ``b_<key>`` and ``e_<key>`` for each of ``keys``,
     ``outcome`` (MATCHED or a break type) and ``weight`` (rows it stands for).
     """
@@ -129,13 +131,6 @@ def report_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) ->
     return expand(rep, columns=REPORT_COLUMNS)
 
 
-def break_report_weighted(b: DataFrame, e: DataFrame,
-                          config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The break report with copies collapsed: report columns plus ``weight``."""
-    pairs = reconcile_pairs(b, e).filter(F.col("outcome") != MATCHED)
-    return report_projection(pairs, config)
-
-
 def matched_trades(b: DataFrame, e: DataFrame) -> DataFrame:
     """Pairs equal on trade_id, price and quantity, with the broker's columns."""
     return matched_from_pairs(reconcile_pairs(b, e))
@@ -196,7 +191,7 @@ def missing_from_broker(b: DataFrame, e: DataFrame) -> DataFrame:
 
 def missing_trades(b: DataFrame, e: DataFrame) -> DataFrame:
     """Both kinds of one-sided trade in one set, nothing deduplicated."""
-    return missing_from_exchange(b, e).unionByName(missing_from_broker(b, e))
+    return missing_from_pairs(reconcile_pairs(b, e))
 
 
 def missing_from_pairs(pairs: DataFrame) -> DataFrame:

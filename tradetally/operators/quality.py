@@ -56,8 +56,12 @@ def check_match_rate(summary: DataFrame, minimum: int = 90) -> DataFrame:
 
 
 def check_duplicate_breaks(report: DataFrame) -> DataFrame:
-    """Trades that appear in more than one break report row, with counts."""
-    return (report.groupBy("trade_id").agg(F.count(F.lit(1)).alias("cnt"))
+    """Trades that appear in more than one break report row, with counts.
+
+    A report may carry ``weight``, the number of rows that each row stands for.
+    """
+    rows = F.sum("weight") if "weight" in report.columns else F.count(F.lit(1))
+    return (report.groupBy("trade_id").agg(rows.alias("cnt"))
             .filter(F.col("cnt") > 1))
 
 

@@ -3,9 +3,9 @@
 A load is the set of rows sharing one ``ingested_at``. Applying loads in
 increasing order, where each load's valid rows replace every staged row with
 the same ``trade_id``, leaves for each trade exactly the valid rows of the
-latest load that holds one. ``latest_load_rows`` computes that in one pass
-(one shuffle on ``trade_id``), so a first run over months of history and a
-daily run over one new load are the same operation.
+latest load that holds one. ``latest_load_rows`` computes that in one pass, so a
+first run over months of history and a daily run over one new load are the same
+operation.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetally.config import DEFAULT_CONFIG, ReconConfig
+from tradetally.operators.matching import expand
 from tradetally.schemas import STAGED_COLUMNS, TRADE_COLUMNS
 
 
@@ -87,71 +87,24 @@ def new_since(raw: DataFrame, staged: DataFrame | None) -> DataFrame:
     return raw.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
 
 
-def latest_load_rows(rows: DataFrame) -> DataFrame:
-    """For each trade_id, every row of its latest load; repeated rows stay repeated.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Every distinct row of each trade's latest load, with its number as ``copies``.
 
-    One hash shuffle on ``trade_id``; the result stays partitioned on it, so a
-    following join or aggregate keyed on ``trade_id`` needs no new exchange.
+    Equal rows are first counted, which starts before the shuffle. So a trade that was
+    sent a great many times reaches the task that compares its loads as few rows.
+    The result is partitioned on ``trade_id``; a join or aggregate keyed on it needs no
+    new exchange.
     """
-    latest = F.max("ingested_at").over(Window.partitionBy("trade_id"))
     cols = rows.columns
-    return (rows.select(*cols, latest.alias("_latest_load"))
-            .filter(F.col("ingested_at") == F.col("_latest_load")).select(*cols))
-
-
-def _sample_source(raw: DataFrame, max_files: int) -> tuple[DataFrame, float]:
-    """``raw`` or, for a scan of very many files, the same scan over an evenly
-    spaced subset of them; returns it with the share of files it covers."""
-    files = raw.inputFiles()
-    if len(files) <= max_files:
-        return raw, 1.0
-    step = len(files) / max_files
-    chosen = [files[int(i * step)] for i in range(max_files)]
-    subset = raw.sparkSession.read.schema(raw.schema).parquet(*chosen)
-    return subset, len(chosen) / len(files)
-
-
-def hot_trade_ids(raws: list[DataFrame], config: ReconConfig = DEFAULT_CONFIG,
-                  max_files: int = 2000) -> list[str]:
-    """Trade ids that may hold at least ``config.hot_trade_rows`` rows of a feed.
-
-    When the feeds together hold fewer rows than the threshold no key can be
-    hot, and nothing is sampled. Otherwise the ids are found from a seeded
-    sample sized so that a key at the threshold is expected
-    ``hot_sample_hits`` times; keys seen at least half that often are returned,
-    at most ``max_hot_keys`` of them (the most frequent). For scans of very
-    many files only an evenly spaced subset of files is sampled: a key large
-    enough to matter spans many files. A missed or extra key only changes
-    which path processes it, never the result.
-    """
-    if sum(raw.count() for raw in raws) < config.hot_trade_rows:
-        return []
-    min_hits = max(1, config.hot_sample_hits // 2)
-    ids = None
-    for raw in raws:
-        source, share = _sample_source(raw, max_files)
-        fraction = min(1.0, config.hot_sample_hits / (config.hot_trade_rows * share))
-        one = source.select("trade_id").filter(F.col("trade_id").isNotNull())
-        if fraction < 1.0:
-            one = one.sample(fraction=fraction, seed=17)
-        ids = one if ids is None else ids.unionByName(one)
-    hot = (ids.groupBy("trade_id").agg(F.count(F.lit(1)).alias("hits"))
-           .filter(F.col("hits") >= min_hits)
-           .orderBy(F.col("hits").desc(), "trade_id").limit(config.max_hot_keys))
-    return [r["trade_id"] for r in hot.collect()]
-
-
-def latest_load_rows_of_few_keys(rows: DataFrame) -> DataFrame:
-    """``latest_load_rows`` for rows of a few, very large trades.
-
-    The greatest load time per trade is a map-side-combined aggregate with one
-    row per trade, broadcast back into the rows (its size is bounded by the
-    number of keys), so no trade's rows are ever gathered in one task.
-    """
-    latest = rows.groupBy("trade_id").agg(F.max("ingested_at").alias("_latest_load"))
-    return (rows.join(F.broadcast(latest), "trade_id")
-            .filter(F.col("ingested_at") == F.col("_latest_load"))
-            .drop("_latest_load"))
+    latest = F.max("ingested_at").over(Window.partitionBy("trade_id"))
+    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+            .select("*", latest.alias("_latest_load"))
+            .filter(F.col("ingested_at") == F.col("_latest_load")).select(*cols, "copies"))
+
+
+def latest_load_rows(rows: DataFrame) -> DataFrame:
+    """For each trade_id, every row of its latest load; repeated rows stay repeated."""
+    return expand(latest_versions(rows), "copies")
 
 
 def upsert_trades(staged: DataFrame, batch: DataFrame, key: str = "trade_id") -> DataFrame:
@@ -169,23 +122,14 @@ def stage_batch(raw: DataFrame, source: str) -> DataFrame:
     return normalize_trades(raw.filter(is_valid() & F.col("ingested_at").isNotNull()), source)
 
 
-def stage_trades(raw: DataFrame, source: str, staged: DataFrame | None = None,
-                 hot_ids: list[str] | tuple = ()) -> DataFrame:
+def stage_trades(raw: DataFrame, source: str, staged: DataFrame | None = None) -> DataFrame:
     """One staging run of a feed.
 
     Without history, every load of ``raw`` is applied. With history, only
     loads after the staged high-water mark are applied, the newest per trade
-    winning, and the result is upserted into the history. Trades listed in
-    ``hot_ids`` (see ``hot_trade_ids``) are staged without a shuffle on their id.
+    winning, and the result is upserted into the history.
     """
-    batch = stage_batch(new_since(raw, staged), source)
-    if hot_ids:
-        is_hot = F.col("trade_id").isin(list(hot_ids))
-        latest = (latest_load_rows(batch.filter(~is_hot)).select(*STAGED_COLUMNS)
-                  .unionByName(latest_load_rows_of_few_keys(batch.filter(is_hot))
-                               .select(*STAGED_COLUMNS)))
-    else:
-        latest = latest_load_rows(batch).select(*STAGED_COLUMNS)
+    latest = latest_load_rows(stage_batch(new_since(raw, staged), source)).select(*STAGED_COLUMNS)
     if staged is None:
         return latest
     return upsert_trades(staged.select(*STAGED_COLUMNS), latest)

@@ -71,11 +71,15 @@ def match_counts(b: DataFrame, e: DataFrame) -> DataFrame:
     """One row: matched pairs and breaks of the staged feeds, counted without forming pairs.
 
     A trade with rows on both sides has as many pairs as the product of their
-    numbers; those that share price and quantity match, the others are breaks.
+    numbers; those that share price and quantity match, the others are breaks. The
+    feeds may carry ``copies``, the number of rows that each row stands for.
     """
-    side = [F.when(F.col("source") == feed, 1).otherwise(0) for feed in (BROKER, EXCHANGE)]
-    versions = (b.select("trade_id", *COUNT_KEYS, F.lit(BROKER).alias("source"))
-                .unionByName(e.select("trade_id", *COUNT_KEYS, F.lit(EXCHANGE).alias("source")))
+    def rows(feed: DataFrame, source: str) -> DataFrame:
+        copies = F.col("copies") if "copies" in feed.columns else F.lit(1).cast("long")
+        return feed.select("trade_id", *COUNT_KEYS, copies.alias("copies"), F.lit(source).alias("source"))
+
+    side = [F.when(F.col("source") == feed, F.col("copies")).otherwise(0) for feed in (BROKER, EXCHANGE)]
+    versions = (rows(b, BROKER).unionByName(rows(e, EXCHANGE))
                 .groupBy("trade_id", *COUNT_KEYS)
                 .agg(F.sum(side[0]).alias("b"), F.sum(side[1]).alias("e")))
     trades = versions.groupBy("trade_id").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.config import DEFAULT_CONFIG, PRIORITIES, UNASSIGNED, ReconConfig
@@ -29,7 +29,8 @@ def break_worklist(report: DataFrame, ledger: DataFrame, as_of: dt.datetime,
     Several ledger rows for one trade multiply its report rows. A trade with no
     ledger row (or a NULL status) is UNASSIGNED and has no remaining hours.
     The planner broadcasts the ledger only when its statistics show it is
-    small; otherwise both sides are shuffled on ``trade_id``.
+    small; otherwise both sides are shuffled on ``trade_id``. A report that carries
+    ``weight``, the number of rows each row stands for, keeps it.
     """
     led = ledger.select("trade_id", "break_id", "resolved_by", "resolution_note",
                         "detected_at", F.col("status").alias("_ledger_status"))
@@ -43,7 +44,13 @@ def break_worklist(report: DataFrame, ledger: DataFrame, as_of: dt.datetime,
         "sla_remaining_hours": sla_remaining_hours(sla_hours, hours),
     }
     return j.select(*[derived[c].alias(c) if c in derived else F.col(c)
-                      for c in WORKLIST_COLUMNS])
+                      for c in WORKLIST_COLUMNS + [c for c in report.columns if c == "weight"]])
+
+
+def _count_where(condition: Column, worklist: DataFrame) -> Column:
+    """How many rows meet a condition, each counted as often as its weight says."""
+    weight = F.col("weight") if "weight" in worklist.columns else F.lit(1)
+    return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0)).cast("long")
 
 
 def _in(col: str, values) -> Column | None:
@@ -89,27 +96,27 @@ def filter_breaks(report: DataFrame, priorities=None, break_types=None,
     return out.select(*report.columns)
 
 
-def worklist_kpis(worklist: DataFrame | GroupedData) -> DataFrame:
-    """One row: unassigned, in progress, resolved and SLA-breached row counts."""
-    return worklist.agg(
-        F.count_if(F.col("status") == UNASSIGNED).alias("unassigned"),
-        F.count_if(F.col("status") == "IN_PROGRESS").alias("in_progress"),
-        F.count_if(F.col("status") == "RESOLVED").alias("resolved"),
-        F.count_if(F.col("sla_remaining_hours") < 0).alias("breached"),
+def worklist_kpis(worklist: DataFrame, *by: str) -> DataFrame:
+    """Unassigned, in progress, resolved and SLA-breached row counts: one row, or one per group."""
+    return worklist.groupBy(*by).agg(
+        _count_where(F.col("status") == UNASSIGNED, worklist).alias("unassigned"),
+        _count_where(F.col("status") == "IN_PROGRESS", worklist).alias("in_progress"),
+        _count_where(F.col("status") == "RESOLVED", worklist).alias("resolved"),
+        _count_where(F.col("sla_remaining_hours") < 0, worklist).alias("breached"),
     )
 
 
 def worklist_kpis_by_symbol(worklist: DataFrame) -> DataFrame:
     """The counts of ``worklist_kpis`` for every symbol on the worklist."""
-    return worklist_kpis(worklist.groupBy("symbol"))
+    return worklist_kpis(worklist, "symbol")
 
 
 def page_stats(worklist: DataFrame, predicate: Column | None = None,
                page_size: int = 20) -> DataFrame:
     """One row: rows shown by the filter, rows in all, page size and page count."""
     pred = predicate if predicate is not None else worklist_predicate()
-    agg = worklist.agg(F.count_if(pred).alias("rows_shown"),
-                       F.count(F.lit(1)).alias("rows_total"))
+    agg = worklist.agg(_count_where(pred, worklist).alias("rows_shown"),
+                       _count_where(F.lit(True), worklist).alias("rows_total"))
     return agg.select(
         "rows_shown", "rows_total", F.lit(page_size).cast("int").alias("page_size"),
         F.greatest(F.lit(1), F.ceil(F.col("rows_shown") / F.lit(page_size))).cast("long")

@@ -34,11 +34,10 @@ class ReconInputs:
     instruments: DataFrame
 
 
-def stage_into(store: TableStore, raw: DataFrame, source: str, name: str,
-               hot_ids: list[str] | tuple = ()) -> DataFrame:
+def stage_into(store: TableStore, raw: DataFrame, source: str, name: str) -> DataFrame:
     """Stage a raw feed on top of the store's latest staged version and publish it."""
     history = store.read(name, STAGED_SCHEMA)
-    store.write(staging.stage_trades(raw, source, history, hot_ids), name)
+    store.write(staging.stage_trades(raw, source, history), name)
     return store.read(name, STAGED_SCHEMA)
 
 
@@ -69,9 +68,8 @@ def publish_marts(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
     Returns the published tables (read back) and the one-row counts.
     """
     out: dict[str, DataFrame] = {}
-    hot = staging.hot_trade_ids([inputs.broker_raw, inputs.exchange_raw], config)
-    b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker", hot)
-    e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange", hot)
+    b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker")
+    e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange")
     out["staged_broker"], out["staged_exchange"] = b, e
     pairs = publish_pairs(store, b, e)
     out["reconciled_pairs"] = pairs
@@ -143,22 +141,10 @@ def materialize_marts(inputs: ReconInputs, store: TableStore, as_of: dt.datetime
     Returns one row per published object with the row count read back from it.
     """
     spark = inputs.broker_raw.sparkSession
-    b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker")
-    e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange")
-    pairs = publish_pairs(store, b, e)
-    counts = summaries.counts_from_pairs(pairs, config)
-    marts = {
-        "reconciliation_summary": summaries.summary_from_counts(
-            counts.withColumn("summary_date", F.lit(as_of.date())), config).select(
-            "summary_date", "total_trades", "matched_count", "total_breaks", "match_rate",
-            "status"),
-        "break_report": matching.report_from_pairs(pairs, config),
-        "sla_report": resolution.sla_report(inputs.ledger, as_of, config),
-    }
-    rows = []
-    for name, df in marts.items():
-        store.write(df, name)
-        rows.append((name, "table", store.read(name).count()))
+    published, _ = publish_marts(inputs, store, as_of, config)
+    rows = [(name, "table", published[name].count())
+            for name in ("reconciliation_summary", "break_report", "sla_report")]
+    pairs = published["reconciled_pairs"]
     for name, df in match_sets(pairs, config).items():
         df.createOrReplaceTempView(name)
         rows.append((name, "view", spark.table(name).count()))

@@ -96,9 +96,6 @@ class TableStore:
         vs = self.versions(name)
         return self.version_path(name, vs[-1]) if vs else None
 
-    def has_version(self, name: str, version: int) -> bool:
-        return version in self.versions(name)
-
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest published version, or None when the table has none."""
         path = self.latest_path(name)
