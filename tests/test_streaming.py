@@ -19,7 +19,7 @@ from tradetally.config import BROKER
 from tradetally.operators import matching, staging
 from tradetally.sources.store import TableStore
 from tradetally.streaming import stream_reconcile_feeds, stream_stage_trades
-from tradetally.streaming.reconcile_stream import current_breaks
+from tradetally.streaming.reconcile_stream import current_breaks, current_summary
 
 
 def _split_by_load(spark, src, out_dir):
@@ -93,6 +93,7 @@ def test_stream_reconcile_equals_break_report(spark, data_root):
                            max_files_per_batch=10).awaitTermination()
     t = jobs.Tables(spark, root)
     assert rows_of(current_breaks(store)) == rows_of(t.report())
+    assert rows_of(current_summary(store, t.as_of)) == rows_of(t.summary())
 
 
 def test_incremental_runs_equal_one_run(spark, data_root):

@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
-from tradetally.functions.rules import classify_priority
 from tradetally.operators import (
-    risk, ledger as ledger_ops, matching, monitoring, positions, quality, resolution, staging, summaries, worklist,
+    causes, risk, ledger as ledger_ops, matching, monitoring, positions, quality, resolution, staging, summaries, worklist,
 )
 from tradetally.plans import daily, replay
 from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA, SUMMARY_COLUMNS
 from tradetally.sources import sinks
 from tradetally import streaming
-from tradetally.streaming.reconcile_stream import current_breaks
+from tradetally.streaming.reconcile_stream import current_breaks, current_summary
 from tradetally.sources import feeds as sources
 from tradetally.sources.store import TableStore, new_run_dir
 
@@ -115,12 +114,8 @@ class Tables:
         """Break type, priority and weight of every collapsed break, from the
         narrowest join (price and quantity only)."""
         pairs = self.pairs(matching.COUNT_KEYS).filter(F.col("outcome") != "MATCHED")
-        missing = F.col("b_copies").isNull() | F.col("e_copies").isNull()
-        diff = F.abs(F.col("b_price") - F.col("e_price")).cast("decimal(11,2)")
-        priority = F.when(missing, F.lit("HIGH")).otherwise(
-            classify_priority(diff, self.config))
         return pairs.select(F.col("outcome").alias("break_type"),
-                            priority.alias("priority"), "weight")
+                            matching.pair_priority(self.config).alias("priority"), "weight")
 
     def counts(self) -> DataFrame:
         """One row: matched, breaks and breaks per priority, from one pass over the join."""
@@ -214,6 +209,14 @@ def missing_trades(spark: SparkSession, root: str) -> DataFrame:
     return matching.missing_from_pairs(Tables(spark, root).pairs())
 
 
+def explain_missing_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The likely cause of every one-sided trade, with the trade that points to it."""
+    t = Tables(spark, root)
+    # Read several times below, so the feeds are joined once and published.
+    pairs = t.publish(t.pairs(), "reconciled_pairs")
+    return causes.explain_missing_trades(pairs, t.broker_raw, t.exchange_raw)
+
+
 def matched_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Matched pairs whose two sides disagree on symbol or side."""
     return matching.attribute_conflicts_from_pairs(Tables(spark, root).pairs())
@@ -581,6 +584,12 @@ def replay_daily_summaries(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_daily_summaries(t.broker_raw, t.exchange_raw, t.config)
 
 
+def break_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each trade became a break and when that cleared, over the daily loads."""
+    t = Tables(spark, root)
+    return replay.break_history(t.broker_raw, t.exchange_raw, t.config)
+
+
 def latest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The summary the latest run published: all loads applied, dated by the newest one.
 
@@ -613,15 +622,24 @@ def stream_stage_trades(spark: SparkSession, root: str) -> DataFrame:
     return store.read("staged_broker", STAGED_SCHEMA)
 
 
+def _reconcile_streams(t: Tables) -> TableStore:
+    """Reconcile both feeds as file streams until every file is in; the store of the results."""
+    store = t.run_store
+    streaming.stream_reconcile_feeds(
+        t.spark, t.path("broker_trades"), t.path("exchange_trades"), store,
+        f"{store.base}/_checkpoints/reconcile", t.config).awaitTermination()
+    return store
+
+
 def stream_reconcile_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile both feeds as file streams; the current break table when all arrived."""
+    return current_breaks(_reconcile_streams(Tables(spark, root)))
+
+
+def stream_reconcile_feeds_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile both feeds as file streams; the running summary when all arrived."""
     t = Tables(spark, root)
-    store = t.run_store
-    q = streaming.stream_reconcile_feeds(spark, t.path("broker_trades"),
-                                         t.path("exchange_trades"), store,
-                                         f"{store.base}/_checkpoints/reconcile", t.config)
-    q.awaitTermination()
-    return current_breaks(store)
+    return current_summary(_reconcile_streams(t), t.as_of, t.config)
 
 
 def breach_risk_scores(spark: SparkSession, root: str) -> DataFrame:

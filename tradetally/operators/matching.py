@@ -39,6 +39,22 @@ def _collapse(df: DataFrame, prefix: str, keys) -> DataFrame:
                       F.col("copies").alias(prefix + "copies"))
 
 
+def pair_outcome() -> Column:
+    """MATCHED or the break type of a joined pair; a side without ``copies`` is absent."""
+    agree = (F.col("b_price") == F.col("e_price")) & (F.col("b_quantity") == F.col("e_quantity"))
+    return (F.when(F.col("e_copies").isNull(), F.lit(MISSING_FROM_EXCHANGE))
+            .when(F.col("b_copies").isNull(), F.lit(MISSING_FROM_BROKER))
+            .when(agree, F.lit(MATCHED))
+            .otherwise(classify_break("b_price", "e_price", "b_quantity", "e_quantity")))
+
+
+def pair_priority(config: ReconConfig = DEFAULT_CONFIG) -> Column:
+    """Priority of a pair that is a break: HIGH if one-sided, else by price difference."""
+    missing = F.col("b_copies").isNull() | F.col("e_copies").isNull()
+    diff = F.abs(F.col("b_price") - F.col("e_price")).cast("decimal(11,2)")
+    return F.when(missing, F.lit("HIGH")).otherwise(classify_priority(diff, config))
+
+
 def reconcile_pairs(b: DataFrame, e: DataFrame, keys=DETAIL_KEYS) -> DataFrame:
     """The single join of the two feeds, one row per distinct pair or one-sided row.
 
@@ -49,17 +65,10 @@ def reconcile_pairs(b: DataFrame, e: DataFrame, keys=DETAIL_KEYS) -> DataFrame:
     bc = _collapse(b, "b_", keys)
     ec = _collapse(e, "e_", keys)
     j = bc.join(ec, "trade_id", "full_outer")
-    b_present = F.col("b_copies").isNotNull()
-    e_present = F.col("e_copies").isNotNull()
-    agree = (F.col("b_price") == F.col("e_price")) & (F.col("b_quantity") == F.col("e_quantity"))
-    outcome = (F.when(~e_present, F.lit(MISSING_FROM_EXCHANGE))
-               .when(~b_present, F.lit(MISSING_FROM_BROKER))
-               .when(agree, F.lit(MATCHED))
-               .otherwise(classify_break("b_price", "e_price", "b_quantity", "e_quantity")))
-    weight = (F.when(~e_present, F.col("b_copies"))
-              .when(~b_present, F.col("e_copies"))
+    weight = (F.when(F.col("e_copies").isNull(), F.col("b_copies"))
+              .when(F.col("b_copies").isNull(), F.col("e_copies"))
               .otherwise(F.col("b_copies") * F.col("e_copies")))
-    return j.select("*", outcome.alias("outcome"), weight.alias("weight"))
+    return j.select("*", pair_outcome().alias("outcome"), weight.alias("weight"))
 
 
 # Rows generated per chunk when a collapsed pair is expanded back into rows.
@@ -196,16 +205,21 @@ def missing_trades(b: DataFrame, e: DataFrame) -> DataFrame:
 
 def missing_from_pairs(pairs: DataFrame) -> DataFrame:
     """One-sided rows of reconciled pairs, in the shape of ``missing_trades``."""
+    return expand(missing_weighted(pairs))
+
+
+def missing_weighted(pairs: DataFrame) -> DataFrame:
+    """``missing_from_pairs`` with equal rows collapsed into a ``weight``."""
     one_sided = pairs.filter(F.col("b_copies").isNull() | F.col("e_copies").isNull())
 
     def pick(c: str) -> Column:
         return F.when(F.col("b_copies").isNull(), F.col("e_" + c)).otherwise(F.col("b_" + c))
 
-    return expand(one_sided.select(
+    return one_sided.select(
         "trade_id", *[pick(c).alias(c) for c in ("symbol", "side", "quantity", "price",
                                                   "traded_at")],
         F.col("outcome").alias("break_type"), F.lit("HIGH").alias("priority"), "weight",
-    ))
+    )
 
 
 def matched_attribute_conflicts(b: DataFrame, e: DataFrame) -> DataFrame:

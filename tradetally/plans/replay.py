@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetally.config import DEFAULT_CONFIG, ReconConfig
+from tradetally.config import DEFAULT_CONFIG, MATCHED, ReconConfig
+from tradetally.functions.rules import priority_order
+from tradetally.operators.matching import pair_outcome, pair_priority
 from tradetally.operators.staging import valid_trades
 from tradetally.operators.summaries import summary_from_counts
 from tradetally.schemas import SUMMARY_COLUMNS
@@ -40,6 +42,21 @@ def _versions(raw: DataFrame) -> DataFrame:
             .select("trade_id", "day", "price", "quantity", "n"))
 
 
+def _changes(vb: DataFrame, ve: DataFrame) -> DataFrame:
+    """Change days of each trade, and the day of each side's version in force on them."""
+    marks = (vb.select("trade_id", "day", F.lit(True).alias("has_b"), F.lit(False).alias("has_e"))
+             .unionByName(ve.select("trade_id", "day", F.lit(False).alias("has_b"),
+                                    F.lit(True).alias("has_e")))
+             .groupBy("trade_id", "day").agg(F.max("has_b").alias("has_b"),
+                                             F.max("has_e").alias("has_e")))
+    upto = (Window.partitionBy("trade_id").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return marks.select(
+        "trade_id", "day",
+        F.last(F.when(F.col("has_b"), F.col("day")), ignorenulls=True).over(upto).alias("b_day"),
+        F.last(F.when(F.col("has_e"), F.col("day")), ignorenulls=True).over(upto).alias("e_day"))
+
+
 def load_days(*raws: DataFrame) -> DataFrame:
     """Distinct dates of non-NULL load times across the raw feeds (any row)."""
     out = None
@@ -55,18 +72,7 @@ def replay_daily_summaries(broker_raw: DataFrame, exchange_raw: DataFrame,
     """One summary row per load day, as that day's run would have published it."""
     vb = _versions(broker_raw)
     ve = _versions(exchange_raw)
-    # Change days of each trade, and the version of each side in force on them.
-    marks = (vb.select("trade_id", "day", F.lit(True).alias("has_b"), F.lit(False).alias("has_e"))
-             .unionByName(ve.select("trade_id", "day", F.lit(False).alias("has_b"),
-                                    F.lit(True).alias("has_e")))
-             .groupBy("trade_id", "day").agg(F.max("has_b").alias("has_b"),
-                                             F.max("has_e").alias("has_e")))
-    upto = (Window.partitionBy("trade_id").orderBy("day")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    changes = marks.select(
-        "trade_id", "day",
-        F.last(F.when(F.col("has_b"), F.col("day")), ignorenulls=True).over(upto).alias("b_day"),
-        F.last(F.when(F.col("has_e"), F.col("day")), ignorenulls=True).over(upto).alias("e_day"))
+    changes = _changes(vb, ve)
     b_rows = (changes.join(vb.withColumnRenamed("day", "b_day"), ["trade_id", "b_day"])
               .select("trade_id", "day", "price", "quantity", F.col("n").alias("nb"),
                       F.lit(0).cast("long").alias("ne")))
@@ -99,3 +105,47 @@ def replay_daily_summaries(broker_raw: DataFrame, exchange_raw: DataFrame,
         F.sum(F.coalesce("dm", F.lit(0))).over(running).alias("matched_count"),
         F.sum(F.coalesce("dk", F.lit(0))).over(running).alias("total_breaks"))
     return summary_from_counts(counts, config).select(*SUMMARY_COLUMNS)
+
+
+def _states(broker_raw: DataFrame, exchange_raw: DataFrame, config: ReconConfig) -> DataFrame:
+    """Each trade's most urgent break on its change days, null on days without one."""
+    vb, ve = _versions(broker_raw), _versions(exchange_raw)
+    changes = _changes(vb, ve)
+
+    def in_force(versions: DataFrame, prefix: str) -> DataFrame:
+        side = versions.select("trade_id", F.col("day").alias(f"{prefix}day"), F.col("price").alias(f"{prefix}price"),
+                               F.col("quantity").alias(f"{prefix}quantity"), F.col("n").alias(f"{prefix}copies"))
+        return changes.select("trade_id", "day", f"{prefix}day").join(side, ["trade_id", f"{prefix}day"])
+
+    pairs = in_force(vb, "b_").join(in_force(ve, "e_"), ["trade_id", "day"], "full_outer").select(
+        "trade_id", "day", pair_outcome().alias("break_type"), pair_priority(config).alias("priority"))
+    urgency = F.struct(priority_order("priority").alias("rank"), "break_type", "priority")
+    return pairs.groupBy("trade_id", "day").agg(
+        F.min(F.when(F.col("break_type") != MATCHED, urgency)).alias("worst"))
+
+
+def break_history(broker_raw: DataFrame, exchange_raw: DataFrame,
+                  config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each trade's spells as a break: one row per unbroken run of load days.
+
+    ``cleared_on`` is the first load day on which the trade is no break any more, null
+    for a break that still stands. Break types are those of the trade's most urgent
+    break on the first and last day; ``top_priority`` is the most urgent of the spell.
+    """
+    # One row per load day, so numbering them in one task is cheap.
+    days = load_days(broker_raw, exchange_raw).select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("number"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("last_number"))
+    order = Window.partitionBy("trade_id").orderBy("day")
+    broken = F.col("worst").isNotNull()
+    states = _states(broker_raw, exchange_raw, config).join(days, "day").select(
+        "*", F.lead("day").over(order).alias("next_day"),
+        F.coalesce(F.lead("number").over(order), F.col("last_number") + 1).alias("next_number"),
+        # Days without a break separate the spells.
+        F.sum(F.when(broken, 0).otherwise(1)).over(order).alias("spell"))
+    return (states.filter(broken).groupBy("trade_id", "spell").agg(
+        F.min("day").alias("opened_on"), F.max_by("next_day", "day").alias("cleared_on"),
+        (F.max("next_number") - F.min("number")).cast("long").alias("load_days"),
+        F.min_by("worst.break_type", "day").alias("first_break_type"),
+        F.max_by("worst.break_type", "day").alias("last_break_type"),
+        F.min("worst")["priority"].alias("top_priority")).drop("spell"))

@@ -630,3 +630,66 @@ FROM (SELECT symbol, CAST(traded_at AS DATE) AS trade_date,
             FROM (SELECT * FROM b UNION ALL SELECT * FROM e))
       GROUP BY 1, 2)
 """
+
+STREAM_RECONCILE_FEEDS_SUMMARY_SQL = RECONCILIATION_SUMMARY_SQL
+
+# Likely causes of one-sided trades: one subquery per cause.
+_SAME_DEAL = "o.symbol = m.symbol AND o.side = m.side AND o.quantity = m.quantity AND o.price = m.price"
+EXPLAIN_MISSING_TRADES_SQL = _with(STAGED, "missing AS (" + _MISSING_EX + " UNION ALL " + _MISSING_BR + ")", f"""
+own AS (
+    SELECT 'MISSING_FROM_EXCHANGE' AS break_type, * FROM b
+    UNION ALL SELECT 'MISSING_FROM_BROKER', * FROM e
+),
+found AS (
+    SELECT m.*,
+           CASE m.break_type WHEN 'MISSING_FROM_EXCHANGE'
+                THEN m.trade_id IN (SELECT trade_id FROM exchange_trades WHERE trade_id IS NOT NULL)
+                ELSE m.trade_id IN (SELECT trade_id FROM broker_trades WHERE trade_id IS NOT NULL) END AS sent,
+           (SELECT min(o.trade_id) FROM missing o WHERE {_SAME_DEAL} AND o.break_type <> m.break_type
+              AND abs(epoch_us(o.traded_at) - epoch_us(m.traded_at)) <= 1000000) AS other_id,
+           (SELECT min(o.trade_id) FROM own o WHERE {_SAME_DEAL} AND o.break_type = m.break_type
+              AND o.traded_at = m.traded_at AND o.trade_id <> m.trade_id) AS copy_id
+    FROM missing m
+)""") + """
+SELECT trade_id, symbol, side, quantity, price, traded_at, break_type,
+       CASE WHEN sent THEN 'NOT_STAGED' WHEN other_id IS NOT NULL THEN 'OTHER_ID'
+            WHEN copy_id IS NOT NULL THEN 'DUPLICATE' ELSE 'UNEXPLAINED' END AS cause,
+       CASE WHEN sent THEN trade_id ELSE coalesce(other_id, copy_id) END AS related_trade_id
+FROM found
+"""
+
+# Spells as a break, from each load day's report computed from scratch.
+BREAK_HISTORY_SQL = _with("""
+days AS (
+    SELECT d, row_number() OVER (ORDER BY d) AS k FROM (
+        SELECT DISTINCT CAST(ingested_at AS DATE) AS d FROM (
+            SELECT ingested_at FROM broker_trades UNION ALL SELECT ingested_at FROM exchange_trades)
+        WHERE ingested_at IS NOT NULL)
+)""", _REPLAY_SIDE.format(s="b", table="broker_trades").replace("SELECT days.d, r.*", "SELECT days.d, days.k, r.*"),
+    _REPLAY_SIDE.format(s="e", table="exchange_trades").replace("SELECT days.d, r.*", "SELECT days.d, days.k, r.*"), """
+breaks AS (
+    SELECT b.k, b.trade_id,
+           CASE WHEN abs(b.price - e.price) > 1.00 THEN 1 WHEN abs(b.price - e.price) > 0.10 THEN 2 ELSE 3 END AS p,
+           CASE WHEN b.price = e.price THEN 'QTY_MISMATCH' WHEN b.quantity = e.quantity THEN 'PRICE_MISMATCH'
+                ELSE 'PRICE_AND_QTY_MISMATCH' END AS t
+    FROM b JOIN e ON b.k = e.k AND b.trade_id = e.trade_id
+    WHERE b.price <> e.price OR b.quantity <> e.quantity
+    UNION ALL
+    SELECT k, trade_id, 1, 'MISSING_FROM_EXCHANGE' FROM b ANTI JOIN e USING (k, trade_id)
+    UNION ALL
+    SELECT k, trade_id, 1, 'MISSING_FROM_BROKER' FROM e ANTI JOIN b USING (k, trade_id)
+),
+daily AS (
+    SELECT k, trade_id, min(p) AS p, min(p || t) AS pt FROM breaks GROUP BY k, trade_id
+),
+runs AS (SELECT *, k - row_number() OVER (PARTITION BY trade_id ORDER BY k) AS run FROM daily),
+spells AS (
+    SELECT trade_id, min(k) AS first_k, max(k) AS last_k, min(p) AS p,
+           arg_min(pt, k) AS first_pt, arg_max(pt, k) AS last_pt
+    FROM runs GROUP BY trade_id, run
+)""") + """
+SELECT trade_id, o.d AS opened_on, c.d AS cleared_on, last_k - first_k + 1 AS load_days,
+       substr(first_pt, 2) AS first_break_type, substr(last_pt, 2) AS last_break_type,
+       CASE p WHEN 1 THEN 'HIGH' WHEN 2 THEN 'MEDIUM' ELSE 'LOW' END AS top_priority
+FROM spells JOIN days o ON o.k = first_k LEFT JOIN days c ON c.k = last_k + 1
+"""

@@ -5,7 +5,8 @@ is merged into the two staged tables (see ``merge_staged``); then only the
 trades the batch touched are re-matched, and their rows in the current break
 table are replaced. A break cleared by a correction or by the late arrival of
 the other side therefore disappears, and a new one appears, without
-recomputing untouched trades.
+recomputing untouched trades. The match counts behind the running summary move by the
+difference between what these trades counted before and after the batch.
 
 Tables are versioned by batch id and each batch reads the newest versions
 below its own, so a replayed batch rebuilds exactly the same versions.
@@ -13,6 +14,8 @@ below its own, so a replayed batch rebuilds exactly the same versions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators.matching import break_report
 from tradetally.operators.staging import stage_batch
-from tradetally.schemas import REPORT_SCHEMA, STAGED_SCHEMA
+from tradetally.operators.summaries import match_counts, summary_from_counts
+from tradetally.schemas import REPORT_SCHEMA, STAGED_SCHEMA, SUMMARY_COLUMNS
 from tradetally.sources.store import TableStore
 from tradetally.streaming.staging_stream import merge_staged, read_landing
 
 BREAKS = "current_breaks"
+COUNTS = "match_counts"
 
 
 def _empty(store: TableStore, schema) -> DataFrame:
@@ -38,12 +43,13 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     batch = batch.persist()
     try:
         touched = None
-        staged = {}
+        staged, before = {}, {}
         first = True
         for feed in (BROKER, EXCHANGE):
             name = f"staged_{feed}"
             old = store.read_version_before(name, version, STAGED_SCHEMA)
             first = first and old is None
+            before[feed] = _empty(store, STAGED_SCHEMA) if old is None else old
             rows = stage_batch(batch.filter(F.col("feed") == feed).drop("feed"), feed)
             store.write(merge_staged(old, rows), name, version)
             staged[feed] = store.read(name, STAGED_SCHEMA)
@@ -52,11 +58,17 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         old_breaks = store.read_version_before(BREAKS, version, REPORT_SCHEMA)
         if first and old_breaks is None:
             # Nothing staged before this batch: every trade is new.
+            store.write(match_counts(staged[BROKER], staged[EXCHANGE]), COUNTS, version)
             store.write(break_report(staged[BROKER], staged[EXCHANGE], config), BREAKS, version)
             return
         touched = touched.distinct()
         b = staged[BROKER].join(touched, "trade_id", "left_semi")
         e = staged[EXCHANGE].join(touched, "trade_id", "left_semi")
+        was = match_counts(*[before[feed].join(touched, "trade_id", "left_semi") for feed in (BROKER, EXCHANGE)])
+        moved = (match_counts(b, e)
+                 .unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
+                 .unionByName(store.read_version_before(COUNTS, version)))
+        store.write(moved.agg(*[F.sum(c).alias(c) for c in was.columns]), COUNTS, version)
         fresh = break_report(b, e, config)
         if old_breaks is None:
             old_breaks = _empty(store, REPORT_SCHEMA)
@@ -91,3 +103,13 @@ def stream_reconcile_feeds(spark: SparkSession, broker_landing: str, exchange_la
 def current_breaks(store: TableStore) -> DataFrame:
     df = store.read(BREAKS, REPORT_SCHEMA)
     return df if df is not None else _empty(store, REPORT_SCHEMA)
+
+
+def current_summary(store: TableStore, as_of: dt.datetime,
+                    config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The one-row match summary of everything that has arrived, dated ``as_of``."""
+    counts = store.read(COUNTS)
+    if counts is None:
+        counts = match_counts(_empty(store, STAGED_SCHEMA), _empty(store, STAGED_SCHEMA))
+    return summary_from_counts(counts.withColumn("summary_date", F.lit(as_of.date())), config).select(
+        *SUMMARY_COLUMNS)
