@@ -7,11 +7,11 @@ stay vowels of the same script and case, a card keeps a valid check digit, a giv
 becomes another one of the same gender and script.
 
 A surrogate depends only on the entity and a secret key, so an entity has the same
-surrogate wherever it occurs. Characters are exchanged by a keyed permutation of all
-strings of the same form, which gives different entities different surrogates. Before
-anything is replaced, the distinct entities of the whole corpus are checked for
-collisions and for surrogates that equal an entity; if there are any, the key is varied
-and the check repeated.
+surrogate wherever it occurs. All strings of the same form stand in a keyed cyclic order,
+and each is replaced by the next. So different entities get different surrogates, and none
+stays as it is, however many there are. Before anything is replaced, the distinct entities
+of the whole corpus are checked for that; should any collide, the key is varied and the
+check repeated.
 """
 
 from __future__ import annotations
@@ -32,8 +32,13 @@ ALPHABETS = (
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
     "àáâäèéêëìíîïòóôöùúûü", "çñß", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "ÇÑ",
+    "ąęěőůű", "ćčďğłńňřśšťźżž", "ĄĘĚŐŮŰ", "ĆČĎĞŁŃŇŘŚŠŤŹŻŽ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    # Letters of Hebrew, Arabic, Thai, Japanese, Chinese and Korean.
+    *("".join(map(chr, range(first, last + 1))) for first, last in (
+        (0x5D0, 0x5EA), (0x627, 0x64A), (0xE01, 0xE2E), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FFF),
+        (0xAC00, 0xD7A3))),
 )
 _HEX = ("0123456789abcdef",)
 # Given names that are replaced by each other: by script and gender.
@@ -58,11 +63,11 @@ _PATTERNS = {
     "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)"
                          r"(?P<secret>[A-Za-z0-9+/_.~-]{8,})"),
     "email": re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"),
-    "card": re.compile(r"(?<![\d.-])(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"),
-    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?P<phone>\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\d)"
-                        r"|(?<![\w.])\+\d{1,3}[ .-](?P<phone2>\d{2,4}(?:[ .-]?\d{2,4}){2,4})(?!\d)"
-                        r"|(?<![\w.-])(?P<phone3>\d{3}[.-]\d{3}[.-]\d{4})(?![\d-])"),
-    "address": re.compile(r"(?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)"),
+    "card": re.compile(r"(?<![0-9.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9-])"),
+    "phone": re.compile(r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?P<phone>\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4})(?![0-9])"
+                        r"|(?<![\w.])\+[0-9]{1,3}[ .-](?P<phone2>[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
+                        r"|(?<![\w.-])(?P<phone3>[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9-])"),
+    "address": re.compile(r"(?<![\w.])(?P<address>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])"),
     "name": re.compile(r"(?P<name>[A-ZÀ-ÞΆΑ-ΩА-Я](?<!\w\w)[^\W\d_A-Z]+ [A-ZÀ-ÞΆΑ-ΩА-Я][^\W\d_A-Z]+)\b"),
 }
 # Cheap signs without which a pattern cannot match.
@@ -73,42 +78,53 @@ _HINTS: dict[str, Callable[[str], object]] = {
 }
 
 
-def permuted(values: list[int], sizes: list[int], tweak: bytes, key: bytes) -> list[int]:
-    """A keyed permutation of all lists whose k-th value is below ``sizes[k]``."""
+def next_in_order(values: list[int], sizes: list[int], tweak: bytes, key: bytes) -> list[int]:
+    """What follows ``values`` in a keyed cyclic order of all lists whose k-th value is below ``sizes[k]``."""
     def number(part: slice) -> tuple[int, int]:
         total, limit = 0, 1
         for value, size in zip(values[part], sizes[part]):
             total, limit = total * size + value, limit * size
         return total, limit
 
-    (left, left_limit), (right, right_limit) = number(slice(0, None, 2)), number(slice(1, None, 2))
-    for turn in range(4):
-        for side in (0, 1):
-            # Each half moves by a keyed hash of the other, which can be undone.
-            other = right if side == 0 else left
-            digest = blake2b(b"%d %d %d " % (turn, side, other) + tweak, key=key, digest_size=32).digest()
-            if side == 0:
-                left = (left + int.from_bytes(digest)) % left_limit
-            else:
-                right = (right + int.from_bytes(digest)) % right_limit
+    halves, limits = map(list, zip(number(slice(0, None, 2)), number(slice(1, None, 2))))
+
+    def move(turn: int, sign: int) -> None:
+        # Each half moves by a keyed hash of the other, which can be undone.
+        side = turn % 2
+        digest = blake2b(b"%d %d " % (turn, halves[1 - side]) + tweak, key=key, digest_size=32).digest()
+        halves[side] = (halves[side] + sign * int.from_bytes(digest)) % limits[side]
+
+    # Mix to find the place in the order, go on by one place, and undo the mixing.
+    for turn in range(8):
+        move(turn, 1)
+    carry, halves[0] = divmod(halves[0] + 1, limits[0])
+    halves[1] = (halves[1] + carry) % limits[1]
+    for turn in reversed(range(8)):
+        move(turn, -1)
     result = [0] * len(values)
-    for start, total in ((0, left), (1, right)):
+    for start, total in enumerate(halves):
         for place in reversed(range(start, len(values), 2)):
             total, result[place] = divmod(total, sizes[place])
     return result
 
 
-def exchanged(text: str, tweak: str, key: bytes, alphabets: tuple[str, ...] = ALPHABETS) -> str:
-    """``text`` with its characters exchanged within their alphabets, others kept."""
+def exchanged(text: str, tweak: str, key: bytes, alphabets: tuple[str, ...] = ALPHABETS,
+              is_alike: Callable[[str], bool] = lambda text: True) -> str:
+    """``text`` with its characters exchanged within their alphabets, others kept.
+
+    Texts that are not alike are passed over, so that those that are stay among themselves.
+    """
     places = [(k, alphabet) for k, char in enumerate(text) for alphabet in alphabets if char in alphabet]
-    # Texts of another form are permuted in another way.
+    # Texts of another form have an order of their own.
     form = "".join(alphabet[0] for _, alphabet in places)
-    values = permuted([alphabet.index(text[k]) for k, alphabet in places],
-                      [len(alphabet) for _, alphabet in places], f"{tweak} {form}".encode(), key)
-    chars = list(text)
-    for (k, alphabet), value in zip(places, values):
-        chars[k] = alphabet[value]
-    return "".join(chars)
+    values, chars = [alphabet.index(text[k]) for k, alphabet in places], list(text)
+    while True:
+        values = next_in_order(values, [len(alphabet) for _, alphabet in places], f"{tweak} {form}".encode(), key)
+        for (k, alphabet), value in zip(places, values):
+            chars[k] = alphabet[value]
+        # The order is a cycle, so at the latest the text itself ends the search.
+        if is_alike(found := "".join(chars)) or found == text:
+            return found
 
 
 def _check_digit(digits: str) -> str:
@@ -135,20 +151,33 @@ def _card(value: str, key: bytes) -> str:
 
 
 def _address(value: str, key: bytes) -> str:
-    return ".".join(map(str, permuted(list(map(int, value.split("."))), [256] * 4, b"address", key)))
+    return ".".join(map(str, next_in_order(list(map(int, value.split("."))), [256] * 4, b"address", key)))
 
 
 def _name(value: str, key: bytes) -> str:
     given, _, family = value.partition(" ")
     # Every given name is followed by the next in a keyed order of its list.
     order = sorted(_NAMES_BY_NAME[given], key=lambda name: blake2b(name.encode(), key=key).digest())
+    stem = _stem(family)
+    # A family name without such an ending does not get one, and so never meets one that has it.
+    other = exchanged(stem, "family", key, is_alike=lambda name: stem != family or _stem(name) == name)
+    return f"{order[(order.index(given) + 1) % len(order)]} {other}{family[len(stem):]}"
+
+
+def _stem(family: str) -> str:
+    """A family name without an ending that shows the gender."""
     ending = _GENDERED.search(family)
-    cut = ending.start() if ending and ending.start() > 1 else len(family)
-    return f"{order[(order.index(given) + 1) % len(order)]} {exchanged(family[:cut], 'family', key)}{family[cut:]}"
+    return family[:ending.start()] if ending and ending.start() > 1 else family
 
 
 def _secret(value: str, key: bytes) -> str:
-    return exchanged(value, "secret", key, _HEX if re.fullmatch("[0-9a-f]+", value) else ALPHABETS)
+    if _is_hex(value):
+        return exchanged(value, "hex", key, _HEX)
+    return exchanged(value, "secret", key, is_alike=lambda text: not _is_hex(text))
+
+
+def _is_hex(text: str) -> bool:
+    return re.fullmatch("[0-9a-f]+", text) is not None
 
 
 _SURROGATES: dict[str, Callable[[str, bytes], str]] = {
@@ -163,7 +192,11 @@ def _is_entity(kind: str, value: str) -> bool:
         return _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
     if kind == "address":
         return all(int(part) < 256 for part in value.split("."))
-    return kind != "name" or value.partition(" ")[0] in _NAMES_BY_NAME
+    if kind == "name":
+        return value.partition(" ")[0] in _NAMES_BY_NAME
+    # A row of dashes or underscores to fill in hides nothing.
+    private = value.lower().rpartition(".")[0] if kind == "email" else value
+    return any(char in alphabet for char in private for alphabet in ALPHABETS)
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -190,6 +223,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
 
 def _canonical(kind: str, value: str) -> str:
     """The same for all spellings of an entity that get the same surrogate."""
+    if kind == "address":
+        return ".".join(str(int(part)) for part in value.split("."))
     return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind == "email" else value
 
 
