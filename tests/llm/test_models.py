@@ -32,7 +32,8 @@ def test_scores_match_word_counts_and_beat_them(spark, odd):
 def test_tree_probabilities_add_up():
     grams = np.array([1 << 20 | 0, 1 << 20 | 2, 2 << 20 | 1, 2 << 20 | 2])
     tree = suffix_tree.SuffixTree(np.array([0.5, 0.3, 0.2]))
-    tree.add_level(1, grams, np.array([90, 5, 60, 3]), divergence=1.0)
+    # After the second context a third of the places hold symbols too rare to be listed.
+    tree.add_level(1, grams, np.array([90, 5, 60, 3]), np.array([95, 95, 93, 93]), divergence=1.0)
     for context in (1, 2, 3):
         assert math.isclose(tree.probability(np.array([context << 20 | k for k in range(3)])).sum(), 1)
     assert tree.levels

@@ -60,18 +60,26 @@ class SuffixTree:
         result[open_] *= self.root[codes[open_] & ((1 << _BITS) - 1)]
         return result
 
-    def add_level(self, length: int, grams: np.ndarray, counts: np.ndarray, divergence: float) -> None:
-        """Keep the contexts of ``length`` words after which symbols diverge from shorter ones."""
+    def add_level(self, length: int, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray,
+                  divergence: float) -> None:
+        """Keep the contexts of ``length`` words after which symbols diverge from shorter ones.
+
+        ``totals`` has how often each gram's context occurs; what exceeds the counts of its
+        grams is left to shorter contexts.
+        """
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order].astype(float)
-        contexts, which = np.unique(grams >> _BITS, return_inverse=True)
-        total, kinds = np.bincount(which, counts), np.bincount(which)
+        contexts, first, which = np.unique(grams >> _BITS, return_index=True, return_inverse=True)
+        total, kinds = totals[order][first].astype(float), np.bincount(which)
         shorter = self.probability(grams)
         ratio = np.bincount(which, counts * np.log(counts / total[which] / shorter))
+        others = total - np.bincount(which, counts)
+        expected = np.maximum(1 - np.bincount(which, shorter), 1e-12)
+        ratio = ratio + others * np.log(np.maximum(others, 1) / total / expected)
         # The likelihood ratio must exceed what as many free choices give by chance.
         kept = ratio > divergence * kinds
         if kept.any():
-            left = _DISCOUNT * kinds / total
+            left = (others + _DISCOUNT * kinds) / total
             chance = (counts - _DISCOUNT) / total[which] + left[which] * shorter
             self.levels.insert(0, (length, contexts[kept], left[kept], grams[kept[which]], chance[kept[which]]))
 
@@ -120,11 +128,13 @@ def count_words(marked: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def fit_tree(marked: DataFrame, common: pa.Array, least_share: float, divergence: float) -> SuffixTree:
+def fit_tree(marked: DataFrame, common: pa.Array, context_share: float, gram_share: float,
+             divergence: float) -> SuffixTree:
     """Learn from the rows of ``marked`` that are not ``held_out``.
 
-    Contexts before less than ``least_share`` of all words are left out, which bounds the
-    tree whatever the size of the corpus.
+    Contexts before less than ``context_share`` of all words are left out, and so are
+    symbols that follow one in less than ``gram_share`` of all places. As shares add up to
+    one at most, this bounds the tree whatever the size of the corpus.
     """
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,9 +157,10 @@ def fit_tree(marked: DataFrame, common: pa.Array, least_share: float, divergence
     for length in range(1, LONGEST_CONTEXT + 1):
         grams = shorter(length).withColumn("context", F.shiftright("gram", _BITS))
         frequent = grams.groupBy("context").agg(F.sum("n").alias("all")).where(
-            F.col("all") >= least_share * root.sum())
-        kept = grams.join(frequent, "context").select("gram", "n").toArrow()
-        tree.add_level(length, kept["gram"].to_numpy(), kept["n"].to_numpy(), divergence)
+            F.col("all") >= context_share * root.sum())
+        kept = (grams.where(F.col("n") >= gram_share * root.sum()).join(frequent, "context")
+                .select("gram", "n", "all").toArrow())
+        tree.add_level(length, *(kept[name].to_numpy() for name in ("gram", "n", "all")), divergence)
     return tree
 
 
@@ -185,7 +196,7 @@ def _text_sums(marked: DataFrame, tree: SuffixTree, common: pa.Array, frequent:
 
 
 def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, common_share: float = 1e-4,
-                context_share: float = 1e-5, divergence: float = 2.0) -> DataFrame:
+                context_share: float = 1e-5, gram_share: float = 1e-7, divergence: float = 2.0) -> DataFrame:
     """Score the ``text`` of all ``docs`` with a model of those that are not ``held_out``.
 
     One row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens`` (words and the
@@ -194,7 +205,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
 
     A share bounds how many words or contexts can reach it. ``frequent_share`` of the
     training tokens makes a word one that is sent to every task, ``common_share`` one
-    that the tree tells apart, and ``context_share`` is the least for a context.
+    that the tree tells apart, ``context_share`` is the least for a context, and
+    ``gram_share`` the least for a context with the word after it.
 
     Null texts score like empty ones. Rows for which ``held_out`` is null are trained on.
     Repeated rows count and score repeatedly; other columns are ignored; no rows give no
@@ -206,7 +218,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     common = counts.where((F.col("n") > 0) & (F.col("n") >= common_share * total)).select("word", "n").toArrow()
     words = common["word"].combine_chunks() if len(common) else pa.array([], pa.string())
-    tree = fit_tree(marked, words, context_share, divergence)
+    tree = fit_tree(marked, words, context_share, gram_share, divergence)
 
     # How the other words share their symbol: by counts, a part of each left to unseen words.
     rest, kinds = total - sum(common["n"].to_pylist()), distinct - len(common)
