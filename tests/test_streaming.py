@@ -17,6 +17,8 @@ from tests.compare import rows_of
 from tradetally import jobs
 from tradetally.config import BROKER
 from tradetally.operators import matching, staging
+from tradetally.sources import changes
+from tradetally.sources.changes import staged_trades
 from tradetally.sources.store import TableStore
 from tradetally.streaming import stream_reconcile_feeds, stream_stage_trades
 from tradetally.streaming.reconcile_stream import current_breaks, current_summary
@@ -63,12 +65,30 @@ def test_stream_staging_equals_batch_staging(spark, data_root):
         q = stream_stage_trades(spark, landing, store, os.path.join(work, "ckpt"), BROKER,
                                 max_files_per_batch=7)
         q.awaitTermination()
-    got = rows_of(store.read("staged_broker"))
+    got = rows_of(staged_trades(store, "staged_broker").current())
     want = rows_of(jobs.Tables(spark, root).broker)
     assert got == want
 
 
-def test_stream_reconcile_equals_break_report(spark, data_root):
+def test_a_batch_leaves_what_is_staged_in_place(spark, data_root):
+    raw = jobs.Tables(spark, os.path.join(data_root, "sf0.001")).broker_raw
+    store = TableStore(spark, tempfile.mkdtemp(prefix="additions-"))
+    table = staged_trades(store, "staged")
+    rows = staging.stage_batch(raw, BROKER)
+    table.add(rows.filter("ingested_at <= '2026-06-29'"))
+    before = {path: sorted(os.listdir(path)) for path in store.parts("staged")}
+    for _ in range(2):
+        # The same batch again takes its own place.
+        table.add(rows.filter("ingested_at > '2026-06-29'"), 2)
+    old, new = store.parts("staged")
+    assert {old: sorted(os.listdir(old))} == before
+    assert spark.read.parquet(new).count() < 0.1 * spark.read.parquet(old).count()
+    assert rows_of(table.current()) == rows_of(staging.stage_trades(raw, BROKER))
+
+
+def test_stream_reconcile_equals_break_report(spark, data_root, monkeypatch):
+    # Write the tables whole every few batches.
+    monkeypatch.setattr(changes, "COMPACT_AFTER", 4)
     root = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="stream-recon-test-")
     b_parts = _split_by_load(spark, os.path.join(root, "broker_trades.parquet"),

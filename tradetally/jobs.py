@@ -29,6 +29,7 @@ from tradetally.sources import sinks
 from tradetally import streaming
 from tradetally.streaming.reconcile_stream import current_breaks, current_summary
 from tradetally.sources import feeds as sources
+from tradetally.sources.changes import staged_trades
 from tradetally.sources.store import TableStore, new_run_dir
 
 RUN_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -619,7 +620,7 @@ def stream_stage_trades(spark: SparkSession, root: str) -> DataFrame:
     q = streaming.stream_stage_trades(spark, t.path("broker_trades"), store,
                                       f"{store.base}/_checkpoints/stage_broker", BROKER)
     q.awaitTermination()
-    return store.read("staged_broker", STAGED_SCHEMA)
+    return staged_trades(store, "staged_broker").current()
 
 
 def _reconcile_streams(t: Tables) -> TableStore:

@@ -87,24 +87,26 @@ def new_since(raw: DataFrame, staged: DataFrame | None) -> DataFrame:
     return raw.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
     """Every distinct row of each trade's latest load, with its number as ``copies``.
 
+    ``order`` names the column by which a load is later than another.
+
     Equal rows are first counted, which starts before the shuffle. So a trade that was
     sent a great many times reaches the task that compares its loads as few rows.
     The result is partitioned on ``trade_id``; a join or aggregate keyed on it needs no
     new exchange.
     """
     cols = rows.columns
-    latest = F.max("ingested_at").over(Window.partitionBy("trade_id"))
+    latest = F.max(order).over(Window.partitionBy("trade_id"))
     return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .select("*", latest.alias("_latest_load"))
-            .filter(F.col("ingested_at") == F.col("_latest_load")).select(*cols, "copies"))
+            .filter(F.col(order) == F.col("_latest_load")).select(*cols, "copies"))
 
 
-def latest_load_rows(rows: DataFrame) -> DataFrame:
+def latest_load_rows(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
     """For each trade_id, every row of its latest load; repeated rows stay repeated."""
-    return expand(latest_versions(rows), "copies")
+    return expand(latest_versions(rows, order), "copies")
 
 
 def upsert_trades(staged: DataFrame, batch: DataFrame, key: str = "trade_id") -> DataFrame:

@@ -7,9 +7,9 @@ quality suite, and publish the alert digest only when every check passes.
 
 The feed join is written to the store and read back, which cuts the lineage
 and lets every mart and check reuse it instead of joining the feeds again.
-Each table is published as a new version (see ``TableStore``), so a rerun for
-the same day reads its own previous staging, finds no new loads, and
-republishes the same content.
+Only new loads are added to the staged feeds; every other table is published
+as a new version (see ``TableStore``). So a rerun for the same day reads its own
+previous staging, finds no new loads, and republishes the same content.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators import matching, quality, resolution, staging, summaries
-from tradetally.schemas import LEDGER_SCHEMA, STAGED_SCHEMA
+from tradetally.schemas import LEDGER_SCHEMA
+from tradetally.sources.changes import staged_trades
 from tradetally.sources.store import TableStore
 
 
@@ -35,10 +36,11 @@ class ReconInputs:
 
 
 def stage_into(store: TableStore, raw: DataFrame, source: str, name: str) -> DataFrame:
-    """Stage a raw feed on top of the store's latest staged version and publish it."""
-    history = store.read(name, STAGED_SCHEMA)
-    store.write(staging.stage_trades(raw, source, history), name)
-    return store.read(name, STAGED_SCHEMA)
+    """Add the loads of a raw feed that are new to the store; the staged feed with them."""
+    staged = staged_trades(store, name)
+    new = staging.new_since(raw, staged.rows() if staged.exists() else None)
+    staged.add(staging.stage_batch(new, source))
+    return staged.current()
 
 
 def publish_pairs(store: TableStore, b: DataFrame, e: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ written to its own directory ``<table>/v<NNNNNNNNNN>``. A version counts as
 published only once Spark's job commit has written its ``_SUCCESS`` marker,
 so readers never see a half-written table. One writer per table is assumed.
 
+A table can also grow by additions, ``<table>/a<NNNNNNNNNN>``, each published in
+the same way. It then consists of its newest whole version and all additions with
+greater numbers. Nothing is ever deleted here: whole versions but the newest, and
+additions up to its number, may be removed once no reader uses them.
+
 The store lives in a shared folder: by default under the session's
 ``spark.checkpoint.dir``, which on a cluster names a location every executor
 can reach.
@@ -72,14 +77,14 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def _version_dirs(self, name: str, published_only: bool) -> list[int]:
+    def _version_dirs(self, name: str, published_only: bool, kind: str = "v") -> list[int]:
         tdir = self._Path(self.table_dir(name))
         if not self._fs.exists(tdir):
             return []
         out = []
         for status in self._fs.listStatus(tdir):
             fname = status.getPath().getName()
-            if status.isDirectory() and fname.startswith("v") and fname[1:].isdigit():
+            if status.isDirectory() and fname.startswith(kind) and fname[1:].isdigit():
                 if not published_only or self._fs.exists(
                         self._Path(status.getPath(), "_SUCCESS")):
                     out.append(int(fname[1:]))
@@ -117,6 +122,29 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(name, older[-1]))
 
+    def parts(self, name: str, before: int | None = None) -> list[str]:
+        """Folders that make up a growing table, or made it up before a version."""
+        def published(kind: str) -> list[int]:
+            return [v for v in self._version_dirs(name, True, kind) if before is None or v < before]
+
+        whole = published("v")[-1:]
+        return [self.version_path(name, v) for v in whole] + [
+            f"{self.table_dir(name)}/a{v:010d}" for v in published("a") if not whole or v > whole[0]]
+
+    def _next_version(self, name: str) -> int:
+        # Past every folder, also one left unpublished by a failed write.
+        return 1 + max([0, *self._version_dirs(name, False), *self._version_dirs(name, False, "a")])
+
+    def add(self, df: DataFrame, name: str, version: int | None = None) -> int:
+        """Write ``df`` as an addition to a growing table and return its version.
+
+        An explicit ``version`` works as in ``write``.
+        """
+        mode = "errorifexists" if version is None else "overwrite"
+        version = version or self._next_version(name)
+        df.write.mode(mode).parquet(f"{self.table_dir(name)}/a{version:010d}")
+        return version
+
     def write(self, df: DataFrame, name: str, version: int | None = None) -> str:
         """Write ``df`` as a new version and return its path.
 
@@ -127,9 +155,7 @@ class TableStore:
         have created, so a replayed batch lands in the same place.
         """
         if version is None:
-            # Past every folder, also one left unpublished by a failed write.
-            vs = self._version_dirs(name, published_only=False)
-            version = (vs[-1] + 1) if vs else 1
+            version = self._next_version(name)
             mode = "errorifexists"
         else:
             mode = "overwrite"

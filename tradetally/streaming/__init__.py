@@ -1,6 +1,6 @@
 """Structured Streaming jobs: staging and reconciliation as files arrive."""
 
-from tradetally.streaming.staging_stream import merge_staged, stream_stage_trades
+from tradetally.streaming.staging_stream import stream_stage_trades
 from tradetally.streaming.reconcile_stream import stream_reconcile_feeds
 
-__all__ = ["merge_staged", "stream_stage_trades", "stream_reconcile_feeds"]
+__all__ = ["stream_stage_trades", "stream_reconcile_feeds"]

@@ -1,15 +1,14 @@
 """Reconcile both feeds continuously as their files arrive.
 
-Both landing folders are read as one stream, tagged by feed. Each micro-batch
-is merged into the two staged tables (see ``merge_staged``); then only the
-trades the batch touched are re-matched, and their rows in the current break
-table are replaced. A break cleared by a correction or by the late arrival of
-the other side therefore disappears, and a new one appears, without
-recomputing untouched trades. The match counts behind the running summary move by the
+Both landing folders are read as one stream, tagged by feed. Each micro-batch is added to
+the two staged tables; then only the trades the batch touched are matched again, and what
+they are now is added to the break table (see ``ChangeTable``). A break cleared by a
+correction or by the late arrival of the other side is added as a row without a break
+type, which takes it out. The match counts behind the running summary move by the
 difference between what these trades counted before and after the batch.
 
-Tables are versioned by batch id and each batch reads the newest versions
-below its own, so a replayed batch rebuilds exactly the same versions.
+Additions are numbered by batch id and each batch compares with what lies below its own
+number, so a replayed batch leaves exactly the same tables.
 """
 
 from __future__ import annotations
@@ -18,22 +17,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators.matching import break_report
-from tradetally.operators.staging import stage_batch
+from tradetally.operators.staging import is_valid, stage_batch
 from tradetally.operators.summaries import match_counts, summary_from_counts
-from tradetally.schemas import REPORT_SCHEMA, STAGED_SCHEMA, SUMMARY_COLUMNS
+from tradetally.schemas import REPORT_SCHEMA, SUMMARY_COLUMNS
+from tradetally.sources.changes import ChangeTable, staged_trades
 from tradetally.sources.store import TableStore
-from tradetally.streaming.staging_stream import merge_staged, read_landing
+from tradetally.streaming.staging_stream import read_landing
 
-BREAKS = "current_breaks"
 COUNTS = "match_counts"
 
 
-def _empty(store: TableStore, schema) -> DataFrame:
-    return store.spark.createDataFrame([], schema)
+def break_table(store: TableStore) -> ChangeTable:
+    """Breaks by the batch that last touched their trade; cleared ones have no break type."""
+    return ChangeTable(store, "current_breaks", T.StructType([*REPORT_SCHEMA, T.StructField("batch", T.LongType())]),
+                       "batch")
 
 
 def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
@@ -42,38 +44,23 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     version = batch_id + 1
     batch = batch.persist()
     try:
-        touched = None
-        staged, before = {}, {}
-        first = True
-        for feed in (BROKER, EXCHANGE):
-            name = f"staged_{feed}"
-            old = store.read_version_before(name, version, STAGED_SCHEMA)
-            first = first and old is None
-            before[feed] = _empty(store, STAGED_SCHEMA) if old is None else old
-            rows = stage_batch(batch.filter(F.col("feed") == feed).drop("feed"), feed)
-            store.write(merge_staged(old, rows), name, version)
-            staged[feed] = store.read(name, STAGED_SCHEMA)
-            ids = rows.select("trade_id")
-            touched = ids if touched is None else touched.unionByName(ids)
-        old_breaks = store.read_version_before(BREAKS, version, REPORT_SCHEMA)
-        if first and old_breaks is None:
-            # Nothing staged before this batch: every trade is new.
-            store.write(match_counts(staged[BROKER], staged[EXCHANGE]), COUNTS, version)
-            store.write(break_report(staged[BROKER], staged[EXCHANGE], config), BREAKS, version)
-            return
-        touched = touched.distinct()
-        b = staged[BROKER].join(touched, "trade_id", "left_semi")
-        e = staged[EXCHANGE].join(touched, "trade_id", "left_semi")
-        was = match_counts(*[before[feed].join(touched, "trade_id", "left_semi") for feed in (BROKER, EXCHANGE)])
-        moved = (match_counts(b, e)
-                 .unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
-                 .unionByName(store.read_version_before(COUNTS, version)))
-        store.write(moved.agg(*[F.sum(c).alias(c) for c in was.columns]), COUNTS, version)
-        fresh = break_report(b, e, config)
-        if old_breaks is None:
-            old_breaks = _empty(store, REPORT_SCHEMA)
-        kept = old_breaks.join(touched, "trade_id", "left_anti")
-        store.write(kept.unionByName(fresh), BREAKS, version)
+        staged = {feed: staged_trades(store, f"staged_{feed}") for feed in (BROKER, EXCHANGE)}
+        for feed, table in staged.items():
+            table.add(stage_batch(batch.filter(F.col("feed") == feed).drop("feed"), feed), version)
+        # With nothing staged before this batch, it touched every trade.
+        first = not any(table.exists(before=version) for table in staged.values())
+        touched = None if first else batch.filter(is_valid()).select("trade_id").distinct()
+        now = [table.current(trades=touched) for table in staged.values()]
+        counts, breaks = match_counts(*now), break_report(*now, config)
+        if not first:
+            was = match_counts(*[table.current(version, touched) for table in staged.values()])
+            counts = (counts.unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
+                      .unionByName(store.read_version_before(COUNTS, version))
+                      .agg(*[F.sum(c).alias(c) for c in was.columns]))
+            old = break_table(store).rows(version).join(touched, "trade_id", "left_semi")
+            breaks = breaks.join(old.select("trade_id").distinct(), "trade_id", "full_outer")
+        store.write(counts, COUNTS, version)
+        break_table(store).add(breaks.withColumn("batch", F.lit(version).cast("long")), version)
     finally:
         batch.unpersist()
 
@@ -82,7 +69,7 @@ def stream_reconcile_feeds(spark: SparkSession, broker_landing: str, exchange_la
                            store: TableStore, checkpoint: str,
                            config: ReconConfig = DEFAULT_CONFIG,
                            max_files_per_batch: int | None = None) -> StreamingQuery:
-    """Start the continuous reconciliation; the break table is ``current_breaks``.
+    """Start the continuous reconciliation; read the breaks with ``current_breaks``.
 
     Runs with ``trigger(availableNow=True)`` and resumes from ``checkpoint``.
     """
@@ -101,8 +88,7 @@ def stream_reconcile_feeds(spark: SparkSession, broker_landing: str, exchange_la
 
 
 def current_breaks(store: TableStore) -> DataFrame:
-    df = store.read(BREAKS, REPORT_SCHEMA)
-    return df if df is not None else _empty(store, REPORT_SCHEMA)
+    return break_table(store).current().filter(F.col("break_type").isNotNull()).select(*REPORT_SCHEMA.names)
 
 
 def current_summary(store: TableStore, as_of: dt.datetime,
@@ -110,6 +96,6 @@ def current_summary(store: TableStore, as_of: dt.datetime,
     """The one-row match summary of everything that has arrived, dated ``as_of``."""
     counts = store.read(COUNTS)
     if counts is None:
-        counts = match_counts(_empty(store, STAGED_SCHEMA), _empty(store, STAGED_SCHEMA))
+        counts = match_counts(*[staged_trades(store, f"staged_{feed}").current() for feed in (BROKER, EXCHANGE)])
     return summary_from_counts(counts.withColumn("summary_date", F.lit(as_of.date())), config).select(
         *SUMMARY_COLUMNS)

@@ -1,15 +1,12 @@
 """Keep a staged feed current from trade files arriving in a landing folder.
 
-Each micro-batch's valid, normalised rows are merged into the staged table:
-for every trade in the batch, the rows of its greatest load time win, across
-what was staged and what arrived. So a file that arrives late never replaces
-newer rows, and two files of the same load add up. Trades absent from the
-batch are copied unchanged.
+Each micro-batch's valid, normalised rows are added to the staged table, in which the
+rows of a trade's greatest load time count (see ``ChangeTable``). So a file that arrives
+late never replaces newer rows, two files of the same load add up, and nothing already
+staged is written again.
 
-Progress is kept in the query checkpoint; the staged table is versioned by
-batch id (version ``batch_id + 1`` is built from the newest version below it),
-so a batch replayed after a failure rewrites the same version from the same
-input instead of applying itself twice.
+Progress is kept in the query checkpoint; additions are numbered by batch id, so a batch
+replayed after a failure replaces its own addition instead of applying itself twice.
 """
 
 from __future__ import annotations
@@ -17,38 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradetally.operators.staging import latest_load_rows, stage_batch
-from tradetally.schemas import STAGED_COLUMNS, STAGED_SCHEMA, TRADE_SCHEMA
+from tradetally.operators.staging import stage_batch
+from tradetally.schemas import TRADE_SCHEMA
+from tradetally.sources.changes import staged_trades
 from tradetally.sources.store import TableStore
 
 # Spark skips files this much older than the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
 
 
-def merge_staged(staged: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Merge staged-form rows into a staged table, newest load per trade winning.
-
-    Only the batch's trades are re-evaluated; the rest pass through.
-    """
-    batch_rows = batch_rows.select(*STAGED_COLUMNS)
-    if staged is None:
-        return latest_load_rows(batch_rows).select(*STAGED_COLUMNS)
-    ids = batch_rows.select("trade_id").distinct()
-    untouched = staged.join(ids, "trade_id", "left_anti")
-    touched = staged.join(ids, "trade_id", "left_semi").unionByName(batch_rows)
-    return untouched.unionByName(latest_load_rows(touched).select(*STAGED_COLUMNS))
-
-
-def stage_micro_batch(store: TableStore, name: str, source: str, batch: DataFrame,
-                      batch_id: int) -> DataFrame:
-    """Apply one micro-batch of raw rows to the versioned staged table."""
-    version = batch_id + 1
-    staged = store.read_version_before(name, version, STAGED_SCHEMA)
-    merged = merge_staged(staged, stage_batch(batch, source))
-    store.write(merged, name, version)
-    return store.read(name, STAGED_SCHEMA)
-
-
 def read_landing(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landing folder (or one file) with the trade schema.
 
@@ -82,7 +56,7 @@ def stream_stage_trades(spark: SparkSession, landing: str, store: TableStore, ch
     table = name or f"staged_{source}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stage_micro_batch(store, table, source, batch, batch_id)
+        staged_trades(store, table).add(stage_batch(batch, source), batch_id + 1)
 
     return (read_landing(spark, landing, max_files_per_batch).writeStream
             .foreachBatch(apply)
