@@ -35,6 +35,11 @@ def test_summary_needs_no_join(spark, data_root):
     assert text.count("Arguments: hashpartitioning(") == 4, text
 
 
+def test_replay_shuffles_the_feeds_on_trade_id_once(spark, data_root):
+    text = _formatted(jobs.replay_daily_summaries(spark, os.path.join(data_root, "sf0.001")))
+    assert _shuffles_on_trade_id(text) == 1, text
+
+
 def test_no_python_udfs(spark, data_root):
     t = _tables(spark, data_root)
     for df in (t.report(), t.summary(), t.worklist()):

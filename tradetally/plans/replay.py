@@ -9,16 +9,18 @@ difference to the previous change day is emitted, the differences are summed
 per day, and a running sum over the (few) load days yields every day's
 counts. Each day's state thus builds on the previous day's, without a loop.
 
-Everything up to the per-day sums is grouped on ``trade_id``; only one row
-per day reaches the final running sum.
+Both feeds are shuffled together on ``trade_id``, once, after equal rows have been
+counted. Everything up to the per-day sums keeps that partitioning; only one row per
+day reaches the final running sum.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from tradetally.config import DEFAULT_CONFIG, MATCHED, ReconConfig
+from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, MATCHED, ReconConfig
 from tradetally.functions.rules import priority_order
 from tradetally.operators.matching import pair_outcome, pair_priority
 from tradetally.operators.staging import valid_trades
@@ -26,35 +28,31 @@ from tradetally.operators.summaries import summary_from_counts
 from tradetally.schemas import SUMMARY_COLUMNS
 
 
-def _versions(raw: DataFrame) -> DataFrame:
-    """Per (trade, load day): counts per (price, quantity) of the day's latest load.
+def _in_force(broker_raw: DataFrame, exchange_raw: DataFrame) -> DataFrame:
+    """What each feed holds of a trade on every day on which either feed changes it.
 
-    Rows are first counted per (trade, load, price, quantity) map-side, so the
-    window over a trade's loads of one day only sees those few distinct rows.
+    Columns: ``trade_id``, ``day``, ``source``, ``price``, ``quantity`` and ``copies``, the
+    number of rows alike. A feed's latest load of a day holds until its next such day.
     """
-    counted = (valid_trades(raw).filter(F.col("ingested_at").isNotNull())
-               .groupBy("trade_id", "ingested_at", "price", "quantity")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("day", F.to_date("ingested_at")))
-    latest = F.max("ingested_at").over(Window.partitionBy("trade_id", "day"))
-    return (counted.select("*", latest.alias("_latest"))
-            .filter(F.col("ingested_at") == F.col("_latest"))
-            .select("trade_id", "day", "price", "quantity", "n"))
-
-
-def _changes(vb: DataFrame, ve: DataFrame) -> DataFrame:
-    """Change days of each trade, and the day of each side's version in force on them."""
-    marks = (vb.select("trade_id", "day", F.lit(True).alias("has_b"), F.lit(False).alias("has_e"))
-             .unionByName(ve.select("trade_id", "day", F.lit(False).alias("has_b"),
-                                    F.lit(True).alias("has_e")))
-             .groupBy("trade_id", "day").agg(F.max("has_b").alias("has_b"),
-                                             F.max("has_e").alias("has_e")))
-    upto = (Window.partitionBy("trade_id").orderBy("day")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return marks.select(
-        "trade_id", "day",
-        F.last(F.when(F.col("has_b"), F.col("day")), ignorenulls=True).over(upto).alias("b_day"),
-        F.last(F.when(F.col("has_e"), F.col("day")), ignorenulls=True).over(upto).alias("e_day"))
+    def rows(raw: DataFrame, source: str) -> DataFrame:
+        return valid_trades(raw).filter(F.col("ingested_at").isNotNull()).select(
+            "trade_id", F.lit(source).alias("source"), "ingested_at", "price", "quantity")
+
+    def over(*keys: str) -> WindowSpec:
+        return Window.partitionBy("trade_id", *keys)
+
+    both = rows(broker_raw, BROKER).unionByName(rows(exchange_raw, EXCHANGE))
+    counted = both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # A trade has at most as many days as there are load days.
+    versions = (counted.withColumn("loaded", F.to_date("ingested_at"))
+                .withColumn("trade_days", F.collect_set("loaded").over(over()))
+                .withColumn("own_days", F.collect_set("loaded").over(over("source")))
+                .withColumn("latest", F.max("ingested_at").over(over("source", "loaded")))
+                .filter(F.col("ingested_at") == F.col("latest"))
+                .withColumn("until", F.array_min(F.filter("own_days", lambda day: day > F.col("loaded")))))
+    holds = F.filter("trade_days", lambda day: (day >= F.col("loaded")) & (
+        F.col("until").isNull() | (day < F.col("until"))))
+    return versions.select("trade_id", F.explode(holds).alias("day"), "source", "price", "quantity", "copies")
 
 
 def load_days(*raws: DataFrame) -> DataFrame:
@@ -70,18 +68,9 @@ def load_days(*raws: DataFrame) -> DataFrame:
 def replay_daily_summaries(broker_raw: DataFrame, exchange_raw: DataFrame,
                            config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One summary row per load day, as that day's run would have published it."""
-    vb = _versions(broker_raw)
-    ve = _versions(exchange_raw)
-    changes = _changes(vb, ve)
-    b_rows = (changes.join(vb.withColumnRenamed("day", "b_day"), ["trade_id", "b_day"])
-              .select("trade_id", "day", "price", "quantity", F.col("n").alias("nb"),
-                      F.lit(0).cast("long").alias("ne")))
-    e_rows = (changes.join(ve.withColumnRenamed("day", "e_day"), ["trade_id", "e_day"])
-              .select("trade_id", "day", "price", "quantity", F.lit(0).cast("long").alias("nb"),
-                      F.col("n").alias("ne")))
-    per_key = (b_rows.unionByName(e_rows)
-               .groupBy("trade_id", "day", "price", "quantity")
-               .agg(F.sum("nb").alias("nb"), F.sum("ne").alias("ne")))
+    copies = [F.sum(F.when(F.col("source") == feed, F.col("copies")).otherwise(0)) for feed in (BROKER, EXCHANGE)]
+    per_key = (_in_force(broker_raw, exchange_raw).groupBy("trade_id", "day", "price", "quantity")
+               .agg(copies[0].alias("nb"), copies[1].alias("ne")))
     per_trade = per_key.groupBy("trade_id", "day").agg(
         F.sum("nb").alias("tb"), F.sum("ne").alias("te"),
         F.sum(F.col("nb") * F.col("ne")).alias("m"))
@@ -109,15 +98,13 @@ def replay_daily_summaries(broker_raw: DataFrame, exchange_raw: DataFrame,
 
 def _states(broker_raw: DataFrame, exchange_raw: DataFrame, config: ReconConfig) -> DataFrame:
     """Each trade's most urgent break on its change days, null on days without one."""
-    vb, ve = _versions(broker_raw), _versions(exchange_raw)
-    changes = _changes(vb, ve)
+    rows = _in_force(broker_raw, exchange_raw)
 
-    def in_force(versions: DataFrame, prefix: str) -> DataFrame:
-        side = versions.select("trade_id", F.col("day").alias(f"{prefix}day"), F.col("price").alias(f"{prefix}price"),
-                               F.col("quantity").alias(f"{prefix}quantity"), F.col("n").alias(f"{prefix}copies"))
-        return changes.select("trade_id", "day", f"{prefix}day").join(side, ["trade_id", f"{prefix}day"])
+    def side(feed: str, prefix: str) -> DataFrame:
+        return rows.filter(F.col("source") == feed).select(
+            "trade_id", "day", *[F.col(c).alias(prefix + c) for c in ("price", "quantity", "copies")])
 
-    pairs = in_force(vb, "b_").join(in_force(ve, "e_"), ["trade_id", "day"], "full_outer").select(
+    pairs = side(BROKER, "b_").join(side(EXCHANGE, "e_"), ["trade_id", "day"], "full_outer").select(
         "trade_id", "day", pair_outcome().alias("break_type"), pair_priority(config).alias("priority"))
     urgency = F.struct(priority_order("priority").alias("rank"), "break_type", "priority")
     return pairs.groupBy("trade_id", "day").agg(
