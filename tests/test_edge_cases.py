@@ -257,6 +257,16 @@ def test_feed_of_another_type_is_refused(spark, tmp_path, column, kind):
         read_trades(spark, str(tmp_path / "feed"))
 
 
+def test_one_file_of_another_type_among_many_is_noticed(spark, tmp_path):
+    rows = spark.createDataFrame([], TRADE_SCHEMA)
+    for _ in range(3):
+        rows.write.mode("append").parquet(str(tmp_path / "feed"))
+    assert read_trades(spark, str(tmp_path / "feed")).schema == TRADE_SCHEMA
+    rows.withColumn("quantity", rows.quantity.cast("long")).write.mode("append").parquet(str(tmp_path / "feed"))
+    with pytest.raises(ValueError, match="differ"):
+        read_trades(spark, str(tmp_path / "feed"))
+
+
 def test_many_versions_of_a_trade_are_counted_without_pairs(spark):
     from pyspark.sql import functions as F
     side = spark.range(20_000).select(F.lit("V1").alias("trade_id"), (F.col("id") / 100).cast("decimal(10,2)").alias("price"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +36,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 def read_trades(spark: SparkSession, path: str) -> DataFrame:
     """One raw trade feed (broker or exchange) with the fixed trade schema.
 
-    Raises ValueError when the feed's own schema, as its first file footer states
-    it, has a column of another type: Spark would convert some of them silently.
+    Raises ValueError when a file has a column of another type, as Spark would
+    convert some of them silently. Spark's tasks compare the footers of all files.
     """
-    own = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise ValueError(f"{path}: its files differ in the type of a column") from error
+    own = {field.name: field.dataType for field in merged}
     wrong = [f"{field.name} is {own[field.name].simpleString()}, not {field.dataType.simpleString()}"
              for field in TRADE_SCHEMA if own.get(field.name, field.dataType) != field.dataType]
     if wrong:
