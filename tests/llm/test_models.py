@@ -1,7 +1,7 @@
 """Text scores, toxicity grades and exact search on small rows."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,14 +29,60 @@ def test_scores_match_word_counts_and_beat_them(spark, odd):
             assert row.base_score < row.score < 0
 
 
-def test_tree_probabilities_add_up():
-    grams = np.array([1 << 20 | 0, 1 << 20 | 2, 2 << 20 | 1, 2 << 20 | 2])
-    tree = suffix_tree.SuffixTree(np.array([0.5, 0.3, 0.2]))
-    # After the second context a third of the places hold symbols too rare to be listed.
-    tree.add_level(1, grams, np.array([90, 5, 60, 3]), np.array([95, 95, 93, 93]), divergence=1.0)
-    for context in (1, 2, 3):
-        assert math.isclose(tree.probability(np.array([context << 20 | k for k in range(3)])).sum(), 1)
-    assert tree.levels
+def plain_tree(texts, context_count=16, gram_count=2, divergence=2.0):
+    """The chance of a word after the words before it, by plain Python."""
+    texts = [[None, *text.split(), None] for text in texts]
+    seen = [Counter(tuple(text[k - length:k + 1]) for text in texts for k in range(max(length, 1), len(text)))
+            for length in range(suffix_tree.LONGEST_CONTEXT + 1)]
+    total, left = sum(seen[0].values()), {}
+
+    def chance(word, context):
+        if not context:
+            n = seen[0][word,]
+            return (n - 0.75 if n else 0.75 * len(seen[0])) / total
+        shorter = chance(word, context[1:])
+        if context not in left:
+            return shorter
+        n = seen[len(context)][*context, word]
+        return left[context][0] * shorter + (max(n - 0.75, 0) / left[context][1] if n >= gram_count else 0)
+
+    for length in range(1, suffix_tree.LONGEST_CONTEXT + 1):
+        after = defaultdict(dict)
+        for gram, n in seen[length].items():
+            after[gram[:-1]][gram[-1]] = n
+        for context, words in after.items():
+            all_, words = sum(words.values()), {word: n for word, n in words.items() if n >= gram_count}
+            others, less = all_ - sum(words.values()), {word: chance(word, context[1:]) for word in words}
+            ratio = sum(n * math.log(n / all_ / less[word]) for word, n in words.items())
+            ratio += others * math.log(max(others, 1) / all_ / max(1 - sum(less.values()), 1e-12))
+            if words and all_ >= context_count and ratio > divergence * len(words):
+                left[context] = (others + 0.75 * len(words)) / all_, all_
+    return chance, left, [word for word, in seen[0]]
+
+
+def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark):
+    texts = [prose(k, 40 + k) + " ab cd ef" * (k % 3) for k in range(150)]
+    chance, left, words = plain_tree(texts)
+    assert {len(context) for context in left} == set(range(1, suffix_tree.LONGEST_CONTEXT + 1))
+    for context in left:
+        assert math.isclose(sum(chance(word, context) for word in [*words, "never seen"]), 1)
+    docs = spark.createDataFrame([(k, text, *[None] * 6) for k, text in enumerate([*texts, "ab cd unseen ab cd ef"])], SCHEMA)
+    # Looked up with a join or sent to the tasks, the same words and contexts give the same scores.
+    for share in (0.0, 1e-3, 1.0):
+        for row in suffix_tree.score_texts(docs, F.col("doc_id") == len(texts), frequent_share=share).collect():
+            text = [None, *[*texts, "ab cd unseen ab cd ef"][row.doc_id].split(), None]
+            assert math.isclose(row.score, sum(
+                math.log10(chance(text[k], tuple(text[max(k - suffix_tree.LONGEST_CONTEXT, 0):k])))
+                for k in range(1, len(text))), rel_tol=1e-9)
+
+
+def test_contexts_stay_however_large_the_corpus(spark):
+    # "left" and "right" tell what follows, but are a tiny share of all words.
+    rare = spark.createDataFrame(enumerate(["left alpha", "right beta"] * 40), "doc_id long, text string")
+    docs = rare.union(spark.range(100, 190).select("id", F.repeat(F.lit("filler "), 100_000)))
+    scores = {row.doc_id: row.score for row in suffix_tree.score_texts(docs, F.lit(False)).where("doc_id < 80").collect()}
+    # Half of the rare texts begin with either word, and the rest follows from that.
+    assert all(score > math.log10(0.2) for score in scores.values())
 
 
 def test_scores_without_training_or_rows(odd, empty):

@@ -1,23 +1,24 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree's states are contexts of varying length: nothing, the last word, or the last
-two. A longer context is kept only if the words after it diverge from what the longest
+few. A longer context is kept only if the words after it diverge from what the longest
 kept shorter one predicts, and its distribution is smoothed with that of the shorter
-one. Each word is scored in the state of the longest kept context before it.
+one. Each word is scored in the state of the longest kept context before it. Words never
+seen in training are one word, as in the plain word-count score.
 
-The tree tells the most common words apart; all other words are one symbol to it, which
-their overall counts then divide. As contexts, less common words stand for all that
-end alike. Words never seen in training are one word, as in the plain word-count score.
+A gram is a context with the word after it, and the context of the word that follows if
+one does. So the tree is a table with one value per gram: what the gram adds to the log
+probability of a text wherever it occurs, as a word in its context and as a context.
+A text's score is the sum over its words and grams.
 
-Corpus counts grow with the corpus, so they stay in tables. Only what a share of the
-corpus bounds is sent to every task: words and contexts that are frequent enough. All
-other words are looked up with a join.
+What is worth keeping depends on counts and not on shares, so the tree grows with the
+corpus and stays a table. Only the grams and words that hold a share of the corpus are
+sent to every task, which bounds them. All others are looked up with a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -31,57 +32,9 @@ from tradetally.llm.tables import saved, table
 LONGEST_CONTEXT = 2
 # Stands for a text's end; no word can contain it.
 END = "\n"
-# A code holds a symbol in its lowest bits and the context before it above them.
-_BITS = 20
-_ENDINGS = 1 << 19
 _DISCOUNT = 0.75
-
-
-@dataclass
-class SuffixTree:
-    """The probability of each symbol without context, and for every kept context, longest
-    first: what is left to shorter contexts, and the probabilities of symbols seen in it."""
-
-    root: np.ndarray
-    levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def probability(self, codes: np.ndarray) -> np.ndarray:
-        """Probability of each code's symbol in the longest kept context it holds."""
-        result, open_ = np.ones(len(codes)), np.arange(len(codes))
-        for length, contexts, left, grams, chance in self.levels:
-            known = codes[open_] & ((1 << _BITS * (length + 1)) - 1)
-            at = np.minimum(np.searchsorted(grams, known), len(grams) - 1)
-            hit = grams[at] == known
-            result[open_[hit]] *= chance[at[hit]]
-            open_, known = open_[~hit], known[~hit] >> _BITS
-            at = np.minimum(np.searchsorted(contexts, known), len(contexts) - 1)
-            hit = contexts[at] == known
-            result[open_[hit]] *= left[at[hit]]
-        result[open_] *= self.root[codes[open_] & ((1 << _BITS) - 1)]
-        return result
-
-    def add_level(self, length: int, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray,
-                  divergence: float) -> None:
-        """Keep the contexts of ``length`` words after which symbols diverge from shorter ones.
-
-        ``totals`` has how often each gram's context occurs; what exceeds the counts of its
-        grams is left to shorter contexts.
-        """
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(float)
-        contexts, first, which = np.unique(grams >> _BITS, return_index=True, return_inverse=True)
-        total, kinds = totals[order][first].astype(float), np.bincount(which)
-        shorter = self.probability(grams)
-        ratio = np.bincount(which, counts * np.log(counts / total[which] / shorter))
-        others = total - np.bincount(which, counts)
-        expected = np.maximum(1 - np.bincount(which, shorter), 1e-12)
-        ratio = ratio + others * np.log(np.maximum(others, 1) / total / expected)
-        # The likelihood ratio must exceed what as many free choices give by chance.
-        kept = ratio > divergence * kinds
-        if kept.any():
-            left = (others + _DISCOUNT * kinds) / total
-            chance = (counts - _DISCOUNT) / total[which] + left[which] * shorter
-            self.levels.insert(0, (length, contexts[kept], left[kept], grams[kept[which]], chance[kept[which]]))
+# A set of grams is sent to tasks as this many bits, which a gram's highest bits choose from.
+_PLACE_BITS = 27
 
 
 class Words:
@@ -100,72 +53,138 @@ class Words:
         self.which = np.insert(encoded.indices.to_numpy(), ends, len(self.distinct) - 1)
         self.text = np.insert(owner, ends, np.arange(len(texts)))
 
-    def codes(self, common: pa.Array) -> np.ndarray:
-        """Every word's symbol with the context before it; symbol 0 is any uncommon word."""
-        symbols = pc.index_in(self.distinct, value_set=common).fill_null(-1).to_numpy() + 1
-        offsets = np.frombuffer(self.distinct.buffers()[1], np.int32)[:len(self.distinct) + 1]
-        letters = np.frombuffer(self.distinct.buffers()[2], np.uint8).astype(np.int64)
-        endings = _ENDINGS + letters[offsets[1:] - 1] + (letters[np.maximum(offsets[1:] - 2, offsets[:-1])] << 8)
-        contexts = np.where(symbols > 0, symbols, endings)[self.which]
-        # A text's first word follows an end, and nothing before that counts.
-        last = np.concatenate([contexts[-1:], contexts[:-1]])
-        first = np.concatenate([[True], self.text[1:] != self.text[:-1]])
-        before = np.where(first, 0, np.concatenate([last[-1:], last[:-1]]))
-        longer = (last < _ENDINGS) & (before < _ENDINGS)
-        return symbols[self.which] | last << _BITS | np.where(longer, before, 0) << 2 * _BITS
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        from xxhash import xxh64_intdigest
+
+        return np.array([xxh64_intdigest(word) for word in self.distinct.to_pylist()], np.uint64)
+
+    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For contexts of one word, two words and so on: where such a context exists, and
+        hashes of the gram there, of its context, and of the gram without its first word.
+
+        A text's first word follows an end, and nothing before that counts.
+        """
+        words = self.hashes()[self.which]
+        first = np.flatnonzero(np.diff(self.text, prepend=-1))
+        place = np.arange(len(words)) - first[self.text]
+        shorter = words
+        for length in range(1, LONGEST_CONTEXT + 1):
+            context = np.roll(shorter, 1)
+            gram = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + words
+            gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            gram ^= gram >> np.uint64(32)
+            at = np.flatnonzero(place >= length - 1)
+            yield at, *(values[at].view(np.int64) for values in (gram, context, shorter))
+            shorter = gram
 
 
 def count_words(marked: DataFrame) -> DataFrame:
-    """``word`` and ``n``, its count in the rows that are not ``held_out``; 0 if only in others."""
+    """``word``, its hash ``gram``, and ``n``, its count in the rows that are not ``held_out``; 0 if only in others."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learn = ~batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             words = Words(batch.column(0))
             n = np.bincount(words.which, learn[words.text], len(words.distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([words.distinct, pa.array(n)], ["word", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [words.distinct, pa.array(words.hashes().view(np.int64)), pa.array(n)], ["word", "gram", "n"])
+
+    return (marked.select("text", "held_out").mapInArrow(counts, "word string, gram long, n long")
+            .groupBy("word", "gram").agg(F.sum("n").alias("n")))
 
-    return (marked.select("text", "held_out").mapInArrow(counts, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
 
+def _places(grams: DataFrame) -> np.ndarray:
+    """The set of ``gram`` as bits. Few others look like members, more as the set grows."""
+    place = F.shiftrightunsigned("gram", 64 - _PLACE_BITS) + 1
+    buckets = (grams.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    places = np.zeros(1 << _PLACE_BITS - 3, np.uint8)
+    for bucket, bits in buckets.toLocalIterator():
+        places[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return places
 
-def fit_tree(marked: DataFrame, common: pa.Array, context_share: float, gram_share: float,
-             divergence: float) -> SuffixTree:
-    """Learn from the rows of ``marked`` that are not ``held_out``.
 
-    Contexts before less than ``context_share`` of all words are left out, and so are
-    symbols that follow one in less than ``gram_share`` of all places. As shares add up to
-    one at most, this bounds the tree whatever the size of the corpus.
+def _may_hold(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    at = grams.view(np.uint64) >> np.uint64(64 - _PLACE_BITS)
+    return (places[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _longer_grams(marked: DataFrame, shorter: DataFrame, length: int, context_count: int, gram_count: int,
+                  divergence: float) -> tuple[DataFrame, DataFrame]:
+    """The grams with contexts of ``length`` words, and the kept ones of these contexts.
+
+    ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n`` and
+    ``chance``, the log10 probability of its last word after the others. The new grams have
+    these too, and ``value``, by how much a kept context changes it. Contexts have ``gram``,
+    ``n`` and ``value``, the log10 of what is left to shorter contexts.
     """
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    contexts = shorter.where(F.col("n") >= context_count).select(F.col("gram").alias("context"), F.col("n").alias("total"))
+    places = _places(contexts.select(F.col("context").alias("gram")))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, counts = np.unique(Words(batch.column(0)).codes(common), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["code", "n"])
-
-    deepest = saved(marked.where("not held_out").select("text").mapInArrow(codes, "code long, n long")
-                    .groupBy("code").agg(F.sum("n").alias("n")), "contexts")
-
-    def shorter(length: int) -> DataFrame:
-        mask = (1 << _BITS * (length + 1)) - 1
-        grams = deepest.groupBy(F.col("code").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-        return grams.where(F.shiftright("gram", _BITS * length) > 0) if length else grams
-
-    # Half a word more for each symbol, so that none is impossible.
-    root = np.full(len(common) + 1, 0.5)
-    for row in shorter(0).collect():
-        root[row.gram] += row.n
-    tree = SuffixTree(root / root.sum())
+            *_, (_, grams, before, after) = (level for level, _ in zip(Words(batch.column(0)).grams(), range(length)))
+            open_ = np.flatnonzero(_may_hold(places, before))
+            distinct, first, counts = np.unique(grams[open_], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct), pa.array(before[open_[first]]), pa.array(after[open_[first]]), pa.array(counts)],
+                ["gram", "context", "shorter", "n"])
+
+    counted = (marked.where("not held_out").select("text")
+               .mapInArrow(found, "gram long, context long, shorter long, n long")
+               .groupBy("gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= gram_count))
+    grams = saved(counted.join(contexts, "context").join(
+        shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter").drop("shorter"), "grams")
+
+    # What exceeds the counts of a context's grams is left to shorter contexts.
+    others = F.col("total") - F.col("listed")
+    expected = F.greatest(1 - F.col("mass"), F.lit(1e-12))
+    ratio = F.col("ratio") + others * F.log(F.greatest(others, F.lit(1)) / F.col("total") / expected)
+    # The likelihood ratio must exceed what as many free choices give by chance.
+    kept = saved(
+        grams.groupBy("context", "total").agg(
+            F.count("*").alias("kinds"), F.sum("n").alias("listed"), F.sum(F.pow(F.lit(10.0), "less")).alias("mass"),
+            F.sum(F.col("n") * (F.log(F.col("n") / F.col("total")) - F.col("less") * float(np.log(10)))).alias("ratio"))
+        .where(ratio > divergence * F.col("kinds"))
+        .select("context", "total", ((others + _DISCOUNT * F.col("kinds")) / F.col("total")).alias("left")), "contexts")
+    chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
+    longer = grams.join(kept.drop("total"), "context", "left").select(
+        "gram", "n", F.coalesce(chance, "less").alias("chance"),
+        (chance - F.col("less") - F.log10("left")).alias("value"))
+    return saved(longer, "longer"), kept.select(
+        F.col("context").alias("gram"), F.col("total").alias("n"), F.log10("left").alias("value"))
+
+
+def fit_tree(marked: DataFrame, words: DataFrame, context_count: int, gram_count: int,
+             divergence: float) -> tuple[DataFrame, DataFrame]:
+    """Learn from the rows of ``marked`` that are not ``held_out``: values of words as contexts, and of grams.
+
+    ``words`` has ``gram``, ``n`` and ``chance`` of all words in these rows. Both results
+    have ``gram``, ``n`` and ``value``.
+    """
+    shorter, parts = words, []
     for length in range(1, LONGEST_CONTEXT + 1):
-        grams = shorter(length).withColumn("context", F.shiftright("gram", _BITS))
-        frequent = grams.groupBy("context").agg(F.sum("n").alias("all")).where(
-            F.col("all") >= context_share * root.sum())
-        kept = (grams.where(F.col("n") >= gram_share * root.sum()).join(frequent, "context")
-                .select("gram", "n", "all").toArrow())
-        tree.add_level(length, *(kept[name].to_numpy() for name in ("gram", "n", "all")), divergence)
-    return tree
+        shorter, contexts = _longer_grams(marked, shorter, length, context_count, gram_count, divergence)
+        parts += contexts, shorter.where("value is not null").select("gram", "n", "value")
+    of_words, grams = parts[0], parts[1]
+    for part in parts[2:]:
+        grams = grams.union(part)
+    return of_words, saved(grams.groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "tree")
+
+
+def _listed(owner: np.ndarray, size: int, values: pa.Array) -> pa.Array:
+    """A list for each of ``size`` texts with the values that it owns, which are in order of owners."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
 
+def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray) -> DataFrame:
+    """Sums over each text's frequent words and grams, and its other words and grams with their counts."""
+    order = np.argsort(frequent_grams["gram"].to_numpy())
+    # The last place is for grams that are not frequent.
+    grams = np.append(frequent_grams["gram"].to_numpy()[order], np.iinfo(np.int64).max)
+    gram_values = np.append(frequent_grams["value"].to_numpy()[order], 0.0)
 
-def _text_sums(marked: DataFrame, tree: SuffixTree, common: pa.Array, frequent: pa.Table) -> DataFrame:
-    """Sums over each text's frequent words, and its other words with their counts."""
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
         known = frequent["word"].combine_chunks()
@@ -174,39 +193,48 @@ def _text_sums(marked: DataFrame, tree: SuffixTree, common: pa.Array, frequent:
             size, words = len(batch), Words(batch.column(2))
             place = pc.index_in(words.distinct, value_set=known).fill_null(len(known)).to_numpy()
             seen, base, score = (np.bincount(words.text, value[place][words.which], size) for value in values)
-            in_context = np.log10(tree.probability(words.codes(common)))
-            score += np.bincount(words.text, in_context, size)
             # Distinct pairs of text and rare word, in order of texts.
             rare = place[words.which] == len(known)
             pairs, counts = np.unique(words.text[rare] * len(words.distinct) + words.which[rare],
                                       return_counts=True)
             owner, word = np.divmod(pairs, len(words.distinct))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])
-            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            others = _listed(owner, size, pa.StructArray.from_arrays(
                 [words.distinct.take(pa.array(word)), pa.array(counts)], ["word", "times"]))
+            owners, rest = [], []
+            for at, found, _, _ in words.grams():
+                at = at[open_ := _may_hold(places, found)]
+                found = found[open_]
+                spot = np.searchsorted(grams, found)
+                hit = grams[spot] == found
+                score += np.bincount(words.text[at[hit]], gram_values[spot[hit]], size)
+                owners.append(words.text[at[~hit]])
+                rest.append(found[~hit])
+            owner, found = np.concatenate(owners), np.concatenate(rest)
+            by_text = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + size)), batch.column(0), batch.column(1),
-                 pa.array(np.bincount(words.text, minlength=size)), *map(pa.array, (seen, base, score)), others],
-                ["row", "doc_id", "held_out", "n_tokens", "seen", "base", "score", "others"])
+                 pa.array(np.bincount(words.text, minlength=size)), *map(pa.array, (seen, base, score)), others,
+                 _listed(owner, size, pa.array(found[by_text]))],
+                ["row", "doc_id", "held_out", "n_tokens", "seen", "base", "score", "others", "grams"])
             row += size
 
     return marked.select("doc_id", "held_out", "text").mapInArrow(
         summed, "row long, doc_id long, held_out boolean, n_tokens long, seen double, base double, "
-                "score double, others array<struct<word: string, times: long>>")
+                "score double, others array<struct<word: string, times: long>>, grams array<long>")
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, common_share: float = 1e-4,
-                context_share: float = 1e-5, gram_share: float = 1e-7, divergence: float = 2.0) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, context_count: int = 16,
+                gram_count: int = 2, divergence: float = 2.0) -> DataFrame:
     """Score the ``text`` of all ``docs`` with a model of those that are not ``held_out``.
 
     One row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens`` (words and the
     end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (log10
     probability by word counts, 0.1 added to each) and ``score`` (by the suffix tree).
 
-    A share bounds how many words or contexts can reach it. ``frequent_share`` of the
-    training tokens makes a word one that is sent to every task, ``common_share`` one
-    that the tree tells apart, ``context_share`` is the least for a context, and
-    ``gram_share`` the least for a context with the word after it.
+    The tree has the contexts seen ``context_count`` times or more that pass the test of
+    ``divergence``, and the words seen ``gram_count`` times or more after them.
+    ``frequent_share`` of the training tokens makes a word or gram one that is sent to
+    every task; it does not change the scores.
 
     Null texts score like empty ones. Rows for which ``held_out`` is null are trained on.
     Repeated rows count and score repeatedly; other columns are ignored; no rows give no
@@ -215,26 +243,28 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = saved(count_words(marked), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    common = counts.where((F.col("n") > 0) & (F.col("n") >= common_share * total)).select("word", "n").toArrow()
-    words = common["word"].combine_chunks() if len(common) else pa.array([], pa.string())
-    tree = fit_tree(marked, words, context_share, gram_share, divergence)
-
-    # How the other words share their symbol: by counts, a part of each left to unseen words.
-    rest, kinds = total - sum(common["n"].to_pylist()), distinct - len(common)
-    share = F.when(F.col("n") > 0, F.col("n") - _DISCOUNT).otherwise(_DISCOUNT * kinds) / F.lit(float(max(rest, 1)))
-    told_apart = (F.col("n") > 0) & (F.col("n") >= common_share * total)
-    lexicon = saved(counts.select(
+    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    # A part of each word's count is left to unseen words.
+    share = F.when(F.col("n") > 0, F.col("n") - _DISCOUNT).otherwise(_DISCOUNT * kinds) / F.lit(float(max(total, 1)))
+    words = counts.withColumn("chance", F.log10(share) if total else F.lit(0.0))
+    contexts, tree = fit_tree(marked, words.where("n > 0").select("gram", "n", "chance"), context_count, gram_count,
+                              divergence)
+
+    lexicon = saved(words.join(contexts.select("gram", "value"), "gram", "left").select(
         "word", "n", (F.col("n") > 0).cast("double").alias("seen"),
-        F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (distinct + 1))).alias("base"),
-        F.when(told_apart | F.lit(not kinds), 0.0).otherwise(F.log10(share)).alias("score")), "lexicon")
-    frequent = lexicon.where((F.col("n") > 0) & (F.col("n") >= frequent_share * total)).select(
-        "word", "seen", "base", "score").toArrow()
-    texts = saved(_text_sums(marked, tree, words, frequent), "texts")
-    others = (texts.select("row", F.explode("others").alias("other")).select("row", "other.*")
-              .join(lexicon, "word").groupBy("row")
-              .agg(*(F.sum(F.col("times") * F.col(name)).alias(f"other_{name}")
-                     for name in ("seen", "base", "score"))))
+        F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (kinds + 1))).alias("base"),
+        (F.col("chance") + F.coalesce("value", F.lit(0.0))).alias("score")), "lexicon")
+    is_frequent = (F.col("n") > 0) & (F.col("n") >= frequent_share * total)
+    frequent = lexicon.where(is_frequent).select("word", "seen", "base", "score").toArrow()
+    frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
+    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree)), "texts")
+    other_words = (texts.select("row", F.explode("others").alias("other")).select("row", "other.*")
+                   .join(lexicon, "word")
+                   .select("row", *(F.col("times") * F.col(name) for name in ("seen", "base", "score"))))
+    other_grams = (texts.select("row", F.explode("grams").alias("gram")).join(tree, "gram")
+                   .select("row", F.lit(0.0), F.lit(0.0), "value"))
+    others = (other_words.union(other_grams).toDF("row", "seen", "base", "score").groupBy("row")
+              .agg(*(F.sum(name).alias(f"other_{name}") for name in ("seen", "base", "score"))))
 
     def both(name: str) -> Column:
         return F.col(name) + F.coalesce(f"other_{name}", F.lit(0.0))
