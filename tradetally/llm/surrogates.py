@@ -58,6 +58,10 @@ GIVEN_NAMES = (
 _GENDERED = re.compile(r"(?:ова|ева|ина|ая|ов|ев|ин|ий|ska|ski|ópoulos|όπουλος|οπούλου)$")
 _NAMES_BY_NAME = {name: names for names in GIVEN_NAMES for name in names}
 
+_CAPITAL = "[" + "".join(char for char in map(chr, range(0x530)) if char.isupper()) + "]"
+# Also names such as O'Neil, Smith-Jones and McDonald, and initials.
+_CAPITALISED = rf"{_CAPITAL}(?<!\w\w)(?:(?:[^\W\d_]|['’-](?={_CAPITAL}))++|\.(?= {_CAPITAL}))"
+
 _PATTERNS = {
     "key": re.compile(r"\b(?:AKIA|ASIA)(?P<key>[0-9A-Z]{16})\b|\b(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)(?P<key2>[\w-]{16,})"),
     "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)"
@@ -68,7 +72,8 @@ _PATTERNS = {
                         r"|(?<![\w.])\+[0-9]{1,3}[ .-](?P<phone2>[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
                         r"|(?<![\w.-])(?P<phone3>[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9-])"),
     "address": re.compile(r"(?<![\w.])(?P<address>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])"),
-    "name": re.compile(r"(?P<name>[A-ZÀ-ÞΆΑ-ΩА-Я](?<!\w\w)[^\W\d_A-Z]+ [A-ZÀ-ÞΆΑ-ΩА-Я][^\W\d_A-Z]+)\b"),
+    # Capitalised words in a row, in which a name may begin at any.
+    "name": re.compile(rf"(?P<name>{_CAPITALISED}(?: {_CAPITALISED})+)"),
 }
 # Cheap signs without which a pattern cannot match.
 _HINTS: dict[str, Callable[[str], object]] = {
@@ -155,13 +160,19 @@ def _address(value: str, key: bytes) -> str:
 
 
 def _name(value: str, key: bytes) -> str:
-    given, _, family = value.partition(" ")
-    # Every given name is followed by the next in a keyed order of its list.
-    order = sorted(_NAMES_BY_NAME[given], key=lambda name: blake2b(name.encode(), key=key).digest())
-    stem = _stem(family)
+    return " ".join(_name_part(part, key) for part in value.split(" "))
+
+
+def _name_part(part: str, key: bytes) -> str:
+    if part in _NAMES_BY_NAME:
+        # Every given name is followed by the next in a keyed order of its list.
+        order = sorted(_NAMES_BY_NAME[part], key=lambda name: blake2b(name.encode(), key=key).digest())
+        return order[(order.index(part) + 1) % len(order)]
+    stem = _stem(part)
+    ending = part[len(stem):]
     # A family name without such an ending does not get one, and so never meets one that has it.
-    other = exchanged(stem, "family", key, is_alike=lambda name: stem != family or _stem(name) == name)
-    return f"{order[(order.index(given) + 1) % len(order)]} {other}{family[len(stem):]}"
+    return exchanged(stem, "family", key, is_alike=lambda name: name + ending not in _NAMES_BY_NAME and (
+        stem != part or _stem(name) == name)) + ending
 
 
 def _stem(family: str) -> str:
@@ -192,8 +203,6 @@ def _is_entity(kind: str, value: str) -> bool:
         return _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
     if kind == "address":
         return all(int(part) < 256 for part in value.split("."))
-    if kind == "name":
-        return value.partition(" ")[0] in _NAMES_BY_NAME
     # A row of dashes or underscores to fill in hides nothing.
     private = value.lower().rpartition(".")[0] if kind == "email" else value
     return any(char in alphabet for char in private for alphabet in ALPHABETS)
@@ -207,6 +216,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             continue
         for match in pattern.finditer(text):
             begin, end = match.span(match.lastgroup)
+            if kind == "name":
+                # The name begins with the first given name that another word follows.
+                words = text[begin:end].split(" ")
+                known = next((k for k, word in enumerate(words[:-1]) if word in _NAMES_BY_NAME), None)
+                if known is None:
+                    continue
+                begin += sum(len(word) + 1 for word in words[:known])
             if _is_entity(kind, text[begin:end]) and all(end <= a or b <= begin for a, b, _ in found):
                 found.append((begin, end, kind))
     return sorted(found)
