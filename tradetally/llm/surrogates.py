@@ -64,7 +64,7 @@ _CAPITALISED = rf"{_CAPITAL}(?<!\w\w)(?:(?:[^\W\d_]|['’-](?={_CAPITAL}))++|\.(
 
 _PATTERNS = {
     "key": re.compile(r"\b(?:AKIA|ASIA)(?P<key>[0-9A-Z]{16})\b|\b(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)(?P<key2>[\w-]{16,})"),
-    "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)"
+    "secret": re.compile(r"(?i:(?:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)"
                          r"(?P<secret>[A-Za-z0-9+/_.~-]{8,})"),
     "email": re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"),
     "card": re.compile(r"(?<![0-9.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9-])"),
