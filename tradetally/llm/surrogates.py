@@ -70,7 +70,12 @@ _PATTERNS = {
     "card": re.compile(r"(?<![0-9.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9-])"),
     "phone": re.compile(r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?P<phone>\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4})(?![0-9])"
                         r"|(?<![\w.])\+[0-9]{1,3}[ .-](?P<phone2>[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
-                        r"|(?<![\w.-])(?P<phone3>[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9-])"),
+                        r"|(?<![\w.-])(?P<phone3>[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9-])"
+                        # Without a separator only the known country codes tell where the number begins.
+                        r"|(?<![\w.])\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+                        r"(?P<phone4>[0-9]{2,12}(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
+                        # National numbers after their leading zero, 9 to 12 digits with it.
+                        r"|(?<![\w.,+-])0(?=(?: ?[0-9]){8,11}(?! ?[0-9]))(?P<phone5>[0-9]{1,4}(?: [0-9]{2,8}){1,5})(?![0-9])"),
     "address": re.compile(r"(?<![\w.])(?P<address>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])"),
     # Capitalised words in a row, in which a name may begin at any.
     "name": re.compile(rf"(?P<name>{_CAPITALISED}(?: {_CAPITALISED})+)"),
