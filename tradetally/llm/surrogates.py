@@ -1,10 +1,11 @@
 """Replacing personal data and secrets by surrogates of the same kind.
 
 Detected entities are e-mail addresses, telephone numbers, payment card numbers with a
-valid check digit, IPv4 addresses, passwords and keys, and full names with a known given
-name. Each is replaced by a made-up entity that looks alike: digits stay digits, vowels
-stay vowels of the same script and case, a card keeps a valid check digit, a given name
-becomes another one of the same gender and script.
+valid check digit, IPv4 addresses, passwords and keys, full names with a known given name,
+and any names after a title or after "name:". Each is replaced by a made-up entity that looks alike: digits stay digits, vowels
+stay vowels of the same script and case, a card keeps a valid check digit, a known
+given name becomes another one of the same gender and script. All other names become
+made-up words, which have no gender but for their endings.
 
 A surrogate depends only on the entity and a secret key, so an entity has the same
 surrogate wherever it occurs. All strings of the same form stand in a keyed cyclic order,
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradetally.llm.given_names import GIVEN_NAMES
 from tradetally.llm.tables import saved, table
 
 # Characters are exchanged only within a line.
@@ -41,19 +43,6 @@ ALPHABETS = (
         (0xAC00, 0xD7A3))),
 )
 _HEX = ("0123456789abcdef",)
-# Given names that are replaced by each other: by script and gender.
-GIVEN_NAMES = (
-    ("Alice", "Anna", "Barbara", "Carmen", "Charlotte", "Claire", "Elena", "Elizabeth", "Emily", "Emma",
-     "Hannah", "Isabel", "Jennifer", "Julia", "Laura", "Linda", "Lucía", "Maria", "Mary", "Patricia", "Sarah",
-     "Sofia", "Sophie", "Susan"),
-    ("Alexander", "Andrew", "Antonio", "Carlos", "Charles", "Daniel", "David", "François", "Hans", "James",
-     "John", "José", "Juan", "Klaus", "Lukas", "Michael", "Paul", "Peter", "Pierre", "Richard", "Robert",
-     "Stefan", "Thomas", "William"),
-    ("Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна", "Юлия"),
-    ("Александр", "Алексей", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"),
-    ("Αικατερίνη", "Άννα", "Ελένη", "Μαρία", "Σοφία"),
-    ("Ανδρέας", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος"),
-)
 # Endings of surnames that show the gender and are kept.
 _GENDERED = re.compile(r"(?:ова|ева|ина|ая|ов|ев|ин|ий|ska|ski|ópoulos|όπουλος|οπούλου)$")
 _NAMES_BY_NAME = {name: names for names in GIVEN_NAMES for name in names}
@@ -61,6 +50,7 @@ _NAMES_BY_NAME = {name: names for names in GIVEN_NAMES for name in names}
 _CAPITAL = "[" + "".join(char for char in map(chr, range(0x530)) if char.isupper()) + "]"
 # Also names such as O'Neil, Smith-Jones and McDonald, and initials.
 _CAPITALISED = rf"{_CAPITAL}(?<!\w\w)(?:(?:[^\W\d_]|['’-](?={_CAPITAL}))++|\.(?= {_CAPITAL}))"
+_TITLED = rf"(?P<titled>{_CAPITALISED}(?: {_CAPITALISED})*)"
 
 _PATTERNS = {
     "key": re.compile(r"\b(?:AKIA|ASIA)(?P<key>[0-9A-Z]{16})\b|\b(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)(?P<key2>[\w-]{16,})"),
@@ -77,6 +67,8 @@ _PATTERNS = {
                         # National numbers after their leading zero, 9 to 12 digits with it.
                         r"|(?<![\w.,+-])0(?=(?: ?[0-9]){8,11}(?! ?[0-9]))(?P<phone5>[0-9]{1,4}(?: [0-9]{2,8}){1,5})(?![0-9])"),
     "address": re.compile(r"(?<![\w.])(?P<address>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])"),
+    "titled": re.compile(rf"\b(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Frau|Mme|Madame|Monsieur|Señora?|Sra?)\b\.? )++{_TITLED}"
+                         rf"|(?:(?<![A-Za-z])[Nn]ame|(?<=[a-z])Name|NAME)[\"']?[ \t]*[:=][ \t]*[\"']?{_TITLED.replace('titled', 'titled2')}"),
     # Capitalised words in a row, in which a name may begin at any.
     "name": re.compile(rf"(?P<name>{_CAPITALISED}(?: {_CAPITALISED})+)"),
 }
@@ -84,7 +76,8 @@ _PATTERNS = {
 _HINTS: dict[str, Callable[[str], object]] = {
     **dict.fromkeys(("card", "phone", "address"), re.compile(r"\d").search),
     "key": re.compile(r"AKIA|ASIA|gh[pousr]_|sk-|sk_|xox").search,
-    "secret": re.compile(r"[:=]").search, "email": re.compile("@").search, "name": lambda text: True,
+    "secret": re.compile(r"[:=]").search, "email": re.compile("@").search,
+    "titled": re.compile(r"[Nn]ame|NAME|M[rsm]|Miss|Dr|Prof|Herr|Frau|Mad|Mons|Señ|Sr").search, "name": lambda text: True,
 }
 
 
@@ -183,7 +176,12 @@ def _name_part(part: str, key: bytes) -> str:
 def _stem(family: str) -> str:
     """A family name without an ending that shows the gender."""
     ending = _GENDERED.search(family)
-    return family[:ending.start()] if ending and ending.start() > 1 else family
+    stem = family[:ending.start()] if ending and ending.start() > 1 else family
+    return stem if _can_change(stem) else family
+
+
+def _can_change(text: str) -> bool:
+    return any(char in alphabet for char in text for alphabet in ALPHABETS)
 
 
 def _secret(value: str, key: bytes) -> str:
@@ -197,7 +195,7 @@ def _is_hex(text: str) -> bool:
 
 
 _SURROGATES: dict[str, Callable[[str, bytes], str]] = {
-    "key": _secret, "secret": _secret, "email": _email, "card": _card, "address": _address, "name": _name,
+    "key": _secret, "secret": _secret, "email": _email, "card": _card, "address": _address, "titled": _name, "name": _name,
     "phone": lambda value, key: _like(value, exchanged(re.sub(r"\D", "", value), "phone", key)),
 }
 
@@ -210,7 +208,7 @@ def _is_entity(kind: str, value: str) -> bool:
         return all(int(part) < 256 for part in value.split("."))
     # A row of dashes or underscores to fill in hides nothing.
     private = value.lower().rpartition(".")[0] if kind == "email" else value
-    return any(char in alphabet for char in private for alphabet in ALPHABETS)
+    return _can_change(private)
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
