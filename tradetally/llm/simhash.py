@@ -124,13 +124,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Rows count by their texts alone: they may lack an id or share it with other texts.
     """
-    first = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    return (docs.join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")))
+    # Saved, so that every row keeps its number.
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
+    first = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+             .select("first._row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
