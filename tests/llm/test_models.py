@@ -29,11 +29,10 @@ def test_scores_match_word_counts_and_beat_them(spark, odd):
             assert row.base_score < row.score < 0
 
 
-def plain_tree(texts, context_count=16, gram_count=2, divergence=2.0):
+def plain_tree(texts, longest=4, context_count=16, gram_count=2, divergence=2.0):
     """The chance of a word after the words before it, by plain Python."""
     texts = [[None, *text.split(), None] for text in texts]
-    seen = [Counter(tuple(text[k - length:k + 1]) for text in texts for k in range(max(length, 1), len(text)))
-            for length in range(suffix_tree.LONGEST_CONTEXT + 1)]
+    seen = [Counter((word,) for text in texts for word in text[1:])]
     total, left = sum(seen[0].values()), {}
 
     def chance(word, context):
@@ -46,24 +45,36 @@ def plain_tree(texts, context_count=16, gram_count=2, divergence=2.0):
         n = seen[len(context)][*context, word]
         return left[context][0] * shorter + (max(n - 0.75, 0) / left[context][1] if n >= gram_count else 0)
 
-    for length in range(1, suffix_tree.LONGEST_CONTEXT + 1):
-        after = defaultdict(dict)
+    open_ = {word for word, n in seen[0].items() if n >= context_count}
+    while open_ and len(seen) <= longest:
+        length, after = len(seen), defaultdict(dict)
+        seen.append(Counter(tuple(text[k - length:k + 1]) for text in texts for k in range(length, len(text))))
         for gram, n in seen[length].items():
-            after[gram[:-1]][gram[-1]] = n
+            if gram[:-1] in open_:
+                after[gram[:-1]][gram[-1]] = n
         for context, words in after.items():
             all_, words = sum(words.values()), {word: n for word, n in words.items() if n >= gram_count}
             others, less = all_ - sum(words.values()), {word: chance(word, context[1:]) for word in words}
             ratio = sum(n * math.log(n / all_ / less[word]) for word, n in words.items())
             ratio += others * math.log(max(others, 1) / all_ / max(1 - sum(less.values()), 1e-12))
-            if words and all_ >= context_count and ratio > divergence * len(words):
+            if words and ratio > divergence * len(words):
                 left[context] = (others + 0.75 * len(words)) / all_, all_
+        # A kept context may grow by the word before it.
+        open_ = {(*context, word) for context, words in after.items() for word, n in words.items()
+                 if n >= context_count and (*context, word)[1:] in left}
     return chance, left, [word for word, in seen[0]]
 
 
-def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark):
+def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark, monkeypatch):
+    # Few bits and short steps, so that grams share places and texts are cut in several parts.
+    monkeypatch.setattr(suffix_tree, "_ONCE_BITS", 12)
+    monkeypatch.setattr(suffix_tree, "_STEP_BYTES", 500)
+    monkeypatch.setattr(suffix_tree, "_MANY_GRAMS", 0.0)
     texts = [prose(k, 40 + k) + " ab cd ef" * (k % 3) for k in range(150)]
+    # What follows "x" depends on the word three before it.
+    texts += [f"{first} x x x {then}" for first, then in (("p", "q"), ("r", "s")) for _ in range(60)]
     chance, left, words = plain_tree(texts)
-    assert {len(context) for context in left} == set(range(1, suffix_tree.LONGEST_CONTEXT + 1))
+    assert {len(context) for context in left} == {1, 2, 3, 4}
     for context in left:
         assert math.isclose(sum(chance(word, context) for word in [*words, "never seen"]), 1)
     docs = spark.createDataFrame([(k, text, *[None] * 6) for k, text in enumerate([*texts, "ab cd unseen ab cd ef"])], SCHEMA)
@@ -71,8 +82,9 @@ def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark):
     for share in (0.0, 1e-3, 1.0):
         for row in suffix_tree.score_texts(docs, F.col("doc_id") == len(texts), frequent_share=share).collect():
             text = [None, *[*texts, "ab cd unseen ab cd ef"][row.doc_id].split(), None]
+            longest = max(map(len, left))
             assert math.isclose(row.score, sum(
-                math.log10(chance(text[k], tuple(text[max(k - suffix_tree.LONGEST_CONTEXT, 0):k])))
+                math.log10(chance(text[k], tuple(text[max(k - longest, 0):k])))
                 for k in range(1, len(text))), rel_tol=1e-9)
 
 

@@ -9,11 +9,15 @@ seen in training are one word, as in the plain word-count score.
 A gram is a context with the word after it, and the context of the word that follows if
 one does. So the tree is a table with one value per gram: what the gram adds to the log
 probability of a text wherever it occurs, as a word in its context and as a context.
-A text's score is the sum over its words and grams.
+A text's score is the sum over its words and grams. Words and grams are known by 64-bit
+hashes.
 
 What is worth keeping depends on counts and not on shares, so the tree grows with the
 corpus and stays a table. Only the grams and words that hold a share of the corpus are
 sent to every task, which bounds them. All others are looked up with a join.
+
+Most grams occur once and say nothing. So before grams are counted, tasks exchange only
+where in a large row of bits each gram falls; grams that are alone there are left out.
 """
 
 from __future__ import annotations
@@ -27,70 +31,93 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetally.llm.tables import saved, table
+from tradetally.llm.tables import WORD_BREAKS, saved, table
 
-LONGEST_CONTEXT = 2
-# Stands for a text's end; no word can contain it.
-END = "\n"
 _DISCOUNT = 0.75
 # A set of grams is sent to tasks as this many bits, which a gram's highest bits choose from.
 _PLACE_BITS = 27
+# The bits that tell grams seen once from others, and in how many parts they are worked out.
+_ONCE_BITS, _PART_BITS = 29, 6
+# They are told apart if the contexts make up this share of all words.
+_MANY_GRAMS = 0.1
+# Bytes of text that are cut into words at once, which bounds the memory for it.
+_STEP_BYTES = 2_000_000
+
+_LETTER = np.array([byte + 33 if 65 <= byte <= 90 else byte + 1 for byte in range(256)], np.uint64)
+_BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Stands for a text's end.
+_END = np.uint64(0x2545F4914F6CDD1D)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Hashes whose bits all depend on all bits of the numbers."""
+    numbers = (numbers ^ numbers >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return numbers ^ numbers >> np.uint64(32)
+
+
+def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in the bytes of some texts, A-Z as a-z, and how many each text has."""
+    inside = ~_BREAK[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    borders = ends[:-1][ends[:-1] < len(data)]
+    first[borders] = inside[borders]
+    starts = np.flatnonzero(first)
+    counts = np.diff(np.searchsorted(starts, ends), prepend=0)
+    if not len(starts):
+        return np.zeros(0, np.uint64), counts
+    letters = _LETTER[data[inside]]
+    begins = np.cumsum(inside, dtype=np.int32)[starts] - 1
+    sizes = np.diff(begins, append=len(letters))
+    powers = np.cumprod(np.full(sizes.max(), _FACTOR))
+    letters *= powers[np.arange(len(letters), dtype=np.int32) - np.repeat(begins, sizes)]
+    return _mixed(np.add.reduceat(letters, begins)), counts
 
 
 class Words:
-    """The words of a batch of texts, lower-cased, each text followed by its end."""
+    """The words of a batch of texts as hashes, each text followed by its end."""
 
     def __init__(self, texts: pa.Array):
-        cut = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(cut).to_numpy(zero_copy_only=False))
-        words = cut.flatten()
-        real = pc.greater(pc.binary_length(words), 0)
-        encoded = pc.dictionary_encode(words.filter(real))
-        owner = owner[real.to_numpy(zero_copy_only=False)]
-        ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
-        self.distinct = pa.concat_arrays([encoded.dictionary, pa.array([END])])
-        # For each word its place in ``distinct``, and the number of its text.
-        self.which = np.insert(encoded.indices.to_numpy(), ends, len(self.distinct) - 1)
-        self.text = np.insert(owner, ends, np.arange(len(texts)))
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        from xxhash import xxh64_intdigest
-
-        return np.array([xxh64_intdigest(word) for word in self.distinct.to_pylist()], np.uint64)
-
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[:len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        parts, counts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _STEP_BYTES, side="right")) - 1)
+            words, numbers = _word_hashes(data[offsets[at]:offsets[end]], offsets[at + 1:end + 1] - offsets[at])
+            parts.append(words)
+            counts.append(numbers)
+            at = end
+        counts = np.concatenate(counts)
+        self.hashes = np.insert(np.concatenate(parts), np.cumsum(counts), _END)
+        # For each word and end the number of its text, and its place there.
+        self.text = np.repeat(np.arange(len(texts)), counts + 1)
+        self.place = np.arange(len(self.text)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
+
+    def grams(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For contexts of one word, two words and so on: where such a context exists, and
         hashes of the gram there, of its context, and of the gram without its first word.
 
         A text's first word follows an end, and nothing before that counts.
         """
-        words = self.hashes()[self.which]
-        first = np.flatnonzero(np.diff(self.text, prepend=-1))
-        place = np.arange(len(words)) - first[self.text]
-        shorter = words
-        for length in range(1, LONGEST_CONTEXT + 1):
+        shorter = self.hashes
+        for length in range(1, longest + 1):
             context = np.roll(shorter, 1)
-            gram = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + words
-            gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-            gram ^= gram >> np.uint64(32)
-            at = np.flatnonzero(place >= length - 1)
+            gram = _mixed((context ^ context >> np.uint64(32)) * _FACTOR + self.hashes)
+            at = np.flatnonzero(self.place >= length - 1)
             yield at, *(values[at].view(np.int64) for values in (gram, context, shorter))
             shorter = gram
 
 
-def count_words(marked: DataFrame) -> DataFrame:
-    """``word``, its hash ``gram``, and ``n``, its count in the rows that are not ``held_out``; 0 if only in others."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``gram``, the hash of each word of the column ``text`` and of their ends, and its count ``n``."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            learn = ~batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            words = Words(batch.column(0))
-            n = np.bincount(words.which, learn[words.text], len(words.distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [words.distinct, pa.array(words.hashes().view(np.int64)), pa.array(n)], ["word", "gram", "n"])
+            words, n = np.unique(Words(batch.column(0)).hashes.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["gram", "n"])
 
-    return (marked.select("text", "held_out").mapInArrow(counts, "word string, gram long, n long")
-            .groupBy("word", "gram").agg(F.sum("n").alias("n")))
+    return texts.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _places(grams: DataFrame) -> np.ndarray:
@@ -99,42 +126,99 @@ def _places(grams: DataFrame) -> np.ndarray:
     buckets = (grams.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
                .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
     places = np.zeros(1 << _PLACE_BITS - 3, np.uint8)
-    for bucket, bits in buckets.toLocalIterator():
+    for bucket, bits in buckets.collect():
         places[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return places
 
 
 def _may_hold(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = grams.view(np.uint64) >> np.uint64(64 - _PLACE_BITS)
+    at = grams.view(np.uint64) >> np.uint64(62 - len(places).bit_length())
     return (places[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _longer_grams(marked: DataFrame, shorter: DataFrame, length: int, context_count: int, gram_count: int,
-                  divergence: float) -> tuple[DataFrame, DataFrame]:
+def _open_grams(texts: pa.Array, length: int, contexts: np.ndarray) -> list[np.ndarray]:
+    """The grams with contexts of ``length`` words that may be in the set, these contexts, and the shorter grams."""
+    *_, (_, grams, before, after) = Words(texts).grams(length)
+    open_ = np.flatnonzero(_may_hold(contexts, before))
+    return [grams[open_], before[open_], after[open_]]
+
+
+def _repeated(texts: DataFrame, length: int, contexts: np.ndarray) -> np.ndarray:
+    """Bits that are set for all grams which occur more than once, and for few others.
+
+    A task writes for each part of the bits where its grams fall, as steps from one to the
+    next, so a gram takes four bytes. Each part is then put together in one task, which
+    keeps only its bits. With far more grams than bits more single grams look repeated,
+    which costs time but changes no result.
+    """
+    part_size = 1 << _ONCE_BITS - _PART_BITS
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, *_ = _open_grams(batch.column(0), length, contexts)
+            places, times = np.unique(grams.view(np.uint64) >> np.uint64(64 - _ONCE_BITS), return_counts=True)
+            places = np.repeat(places.astype(np.int64), np.minimum(times, 2))
+            cuts = np.searchsorted(places, np.arange(1, 1 << _PART_BITS) * part_size)
+            steps = [np.diff(part % part_size, prepend=0).astype(np.uint32).tobytes() for part in np.split(places, cuts)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(steps))), pa.array(steps, pa.binary())], ["part", "steps"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once = again = part = None
+        for batch in batches:
+            for number, steps in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if number != part:
+                    if part is not None:
+                        yield bits(part, again)
+                    once, again, part = np.zeros(part_size, bool), np.zeros(part_size, bool), number
+                places = np.cumsum(np.frombuffer(steps.as_buffer(), np.uint32), dtype=np.int64)
+                repeat = np.diff(places, prepend=-1) == 0
+                again[places[repeat]] = True
+                again[places] |= once[places]
+                once[places] = True
+        if part is not None:
+            yield bits(part, again)
+
+    def bits(part: int, again: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(again, bitorder="little").tobytes()])],
+                                          ["part", "bits"])
+
+    found = np.zeros(1 << _ONCE_BITS - 3, np.uint8)
+    parts = (texts.mapInArrow(placed, "part long, steps binary").repartition(1 << _PART_BITS, "part")
+             .sortWithinPartitions("part").mapInArrow(merged, "part long, bits binary"))
+    for part, values in parts.collect():
+        found[part * len(values):(part + 1) * len(values)] = np.frombuffer(values, np.uint8)
+    return found
+
+
+def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, context_count: int,
+                  gram_count: int, divergence: float) -> tuple[DataFrame, DataFrame]:
     """The grams with contexts of ``length`` words, and the kept ones of these contexts.
 
-    ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n`` and
-    ``chance``, the log10 probability of its last word after the others. The new grams have
-    these too, and ``value``, by how much a kept context changes it. Contexts have ``gram``,
-    ``n`` and ``value``, the log10 of what is left to shorter contexts.
+    ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n``,
+    ``chance``, the log10 probability of its last word after the others, and ``grows``,
+    whether it may be a context here. The new grams have these too, and ``value``, by how
+    much a kept context changes it. Contexts have ``gram``, ``n`` and ``value``, the log10 of
+    what is left to shorter contexts.
     """
-    contexts = shorter.where(F.col("n") >= context_count).select(F.col("gram").alias("context"), F.col("n").alias("total"))
+    contexts = shorter.where(f"grows and n >= {context_count}").select(F.col("gram").alias("context"), F.col("n").alias("total"))
     places = _places(contexts.select(F.col("context").alias("gram")))
+    # Few grams need no telling apart before they are counted.
+    many = gram_count > 1 and contexts.agg(F.sum("total")).first()[0] > _MANY_GRAMS * n_words
+    repeated = _repeated(texts, length, places) if many else np.full(1, 255, np.uint8)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *_, (_, grams, before, after) = (level for level, _ in zip(Words(batch.column(0)).grams(), range(length)))
-            open_ = np.flatnonzero(_may_hold(places, before))
-            distinct, first, counts = np.unique(grams[open_], return_index=True, return_counts=True)
+            grams, before, after = _open_grams(batch.column(0), length, places)
+            more = np.flatnonzero(_may_hold(repeated, grams))
+            distinct, first, counts = np.unique(grams[more], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct), pa.array(before[open_[first]]), pa.array(after[open_[first]]), pa.array(counts)],
+                [pa.array(distinct), pa.array(before[more[first]]), pa.array(after[more[first]]), pa.array(counts)],
                 ["gram", "context", "shorter", "n"])
 
-    counted = (marked.where("not held_out").select("text")
-               .mapInArrow(found, "gram long, context long, shorter long, n long")
+    counted = (texts.mapInArrow(found, "gram long, context long, shorter long, n long")
                .groupBy("gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= gram_count))
     grams = saved(counted.join(contexts, "context").join(
-        shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter").drop("shorter"), "grams")
+        shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter"), "grams")
 
     # What exceeds the counts of a context's grams is left to shorter contexts.
     others = F.col("total") - F.col("listed")
@@ -148,28 +232,32 @@ def _longer_grams(marked: DataFrame, shorter: DataFrame, length: int, context_co
         .where(ratio > divergence * F.col("kinds"))
         .select("context", "total", ((others + _DISCOUNT * F.col("kinds")) / F.col("total")).alias("left")), "contexts")
     chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
-    longer = grams.join(kept.drop("total"), "context", "left").select(
-        "gram", "n", F.coalesce(chance, "less").alias("chance"),
+    # A gram may become a context if it is a kept context with one more word before it.
+    suffixes = kept.select(F.col("context").alias("shorter"), F.lit(True).alias("suffix"))
+    longer = grams.join(kept.drop("total"), "context", "left").join(suffixes, "shorter", "left").select(
+        "gram", "n", F.coalesce(chance, "less").alias("chance"), F.coalesce("suffix", F.lit(False)).alias("grows"),
         (chance - F.col("less") - F.log10("left")).alias("value"))
     return saved(longer, "longer"), kept.select(
         F.col("context").alias("gram"), F.col("total").alias("n"), F.log10("left").alias("value"))
 
 
-def fit_tree(marked: DataFrame, words: DataFrame, context_count: int, gram_count: int,
-             divergence: float) -> tuple[DataFrame, DataFrame]:
-    """Learn from the rows of ``marked`` that are not ``held_out``: values of words as contexts, and of grams.
+def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, context_count: int,
+             gram_count: int, divergence: float) -> tuple[DataFrame, DataFrame, int]:
+    """Learn from the column ``text``: values of words as contexts, of grams, and the longest context's length.
 
-    ``words`` has ``gram``, ``n`` and ``chance`` of all words in these rows. Both results
-    have ``gram``, ``n`` and ``value``.
+    ``words`` has ``gram``, ``n`` and ``chance`` of the different words among the texts'
+    ``n_words``. Both results have ``gram``, ``n`` and ``value``. Contexts grow as long as
+    any can be kept, at most to ``longest`` words.
     """
-    shorter, parts = words, []
-    for length in range(1, LONGEST_CONTEXT + 1):
-        shorter, contexts = _longer_grams(marked, shorter, length, context_count, gram_count, divergence)
+    shorter, parts, length = words.withColumn("grows", F.lit(True)), [], 0
+    while not length or length < longest and not shorter.where(f"grows and n >= {context_count}").isEmpty():
+        length += 1
+        shorter, contexts = _longer_grams(texts, shorter, length, n_words, context_count, gram_count, divergence)
         parts += contexts, shorter.where("value is not null").select("gram", "n", "value")
     of_words, grams = parts[0], parts[1]
     for part in parts[2:]:
         grams = grams.union(part)
-    return of_words, saved(grams.groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "tree")
+    return of_words, saved(grams.groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "tree"), length
 
 
 def _listed(owner: np.ndarray, size: int, values: pa.Array) -> pa.Array:
@@ -178,30 +266,30 @@ def _listed(owner: np.ndarray, size: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray) -> DataFrame:
-    """Sums over each text's frequent words and grams, and its other words and grams with their counts."""
-    order = np.argsort(frequent_grams["gram"].to_numpy())
-    # The last place is for grams that are not frequent.
-    grams = np.append(frequent_grams["gram"].to_numpy()[order], np.iinfo(np.int64).max)
-    gram_values = np.append(frequent_grams["value"].to_numpy()[order], 0.0)
+def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray, longest: int) -> DataFrame:
+    """Sums over each text's frequent words and grams, and its other words and grams."""
+    def lookup(found: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        order = np.argsort(found["gram"].to_numpy())
+        # The last place is for what is not frequent.
+        return (np.append(found["gram"].to_numpy()[order], np.iinfo(np.int64).max),
+                [np.append(found[name].to_numpy()[order], 0.0) for name in names])
+
+    known, known_values = lookup(frequent, ["base", "score"])
+    grams, (gram_values,) = lookup(frequent_grams, ["value"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        known = frequent["word"].combine_chunks()
-        values = [np.append(frequent[name].to_numpy(), 0.0) for name in ("seen", "base", "score")]
         for batch in batches:
             size, words = len(batch), Words(batch.column(2))
-            place = pc.index_in(words.distinct, value_set=known).fill_null(len(known)).to_numpy()
-            seen, base, score = (np.bincount(words.text, value[place][words.which], size) for value in values)
-            # Distinct pairs of text and rare word, in order of texts.
-            rare = place[words.which] == len(known)
-            pairs, counts = np.unique(words.text[rare] * len(words.distinct) + words.which[rare],
-                                      return_counts=True)
-            owner, word = np.divmod(pairs, len(words.distinct))
-            others = _listed(owner, size, pa.StructArray.from_arrays(
-                [words.distinct.take(pa.array(word)), pa.array(counts)], ["word", "times"]))
+            distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
+            spot = np.searchsorted(known, distinct)
+            spot[known[spot] != distinct] = len(known) - 1
+            spot = spot[which]
+            base, score = (np.bincount(words.text, value[spot], size) for value in known_values)
+            rare = np.flatnonzero(spot == len(known) - 1)
+            seen = np.bincount(words.text, minlength=size) - np.bincount(words.text[rare], minlength=size)
             owners, rest = [], []
-            for at, found, _, _ in words.grams():
+            for at, found, _, _ in words.grams(longest):
                 at = at[open_ := _may_hold(places, found)]
                 found = found[open_]
                 spot = np.searchsorted(grams, found)
@@ -213,18 +301,19 @@ def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table,
             by_text = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + size)), batch.column(0), batch.column(1),
-                 pa.array(np.bincount(words.text, minlength=size)), *map(pa.array, (seen, base, score)), others,
+                 pa.array(np.bincount(words.text, minlength=size)), *map(pa.array, (seen, base, score)),
+                 _listed(words.text[rare], size, pa.array(words.hashes[rare].view(np.int64))),
                  _listed(owner, size, pa.array(found[by_text]))],
-                ["row", "doc_id", "held_out", "n_tokens", "seen", "base", "score", "others", "grams"])
+                ["row", "doc_id", "held_out", "n_tokens", "seen", "base", "score", "words", "grams"])
             row += size
 
     return marked.select("doc_id", "held_out", "text").mapInArrow(
-        summed, "row long, doc_id long, held_out boolean, n_tokens long, seen double, base double, "
-                "score double, others array<struct<word: string, times: long>>, grams array<long>")
+        summed, "row long, doc_id long, held_out boolean, n_tokens long, seen long, base double, "
+                "score double, words array<long>, grams array<long>")
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, context_count: int = 16,
-                gram_count: int = 2, divergence: float = 2.0) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, longest_context: int = 4,
+                context_count: int = 16, gram_count: int = 2, divergence: float = 2.0) -> DataFrame:
     """Score the ``text`` of all ``docs`` with a model of those that are not ``held_out``.
 
     One row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens`` (words and the
@@ -232,7 +321,8 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
     probability by word counts, 0.1 added to each) and ``score`` (by the suffix tree).
 
     The tree has the contexts seen ``context_count`` times or more that pass the test of
-    ``divergence``, and the words seen ``gram_count`` times or more after them.
+    ``divergence``, and the words seen ``gram_count`` times or more after them. Contexts
+    have at most ``longest_context`` words; each word more costs a pass over the texts.
     ``frequent_share`` of the training tokens makes a word or gram one that is sent to
     every task; it does not change the scores.
 
@@ -242,37 +332,36 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = saved(count_words(marked), "words")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    # A part of each word's count is left to unseen words.
-    share = F.when(F.col("n") > 0, F.col("n") - _DISCOUNT).otherwise(_DISCOUNT * kinds) / F.lit(float(max(total, 1)))
-    words = counts.withColumn("chance", F.log10(share) if total else F.lit(0.0))
-    contexts, tree = fit_tree(marked, words.where("n > 0").select("gram", "n", "chance"), context_count, gram_count,
-                              divergence)
+    training = marked.where("not held_out").select("text")
+    counts = saved(count_words(training), "words")
+    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = counts.withColumn("chance", F.log10((F.col("n") - _DISCOUNT) / F.lit(float(max(total, 1)))))
+    contexts, tree, longest = fit_tree(training, words, total, longest_context, context_count, gram_count, divergence)
 
+    # A part of each word's count is left to unseen words.
+    unseen = float(np.log10(_DISCOUNT * kinds / total)) if total else 0.0
+    smoothed = total + 0.1 * (kinds + 1)
     lexicon = saved(words.join(contexts.select("gram", "value"), "gram", "left").select(
-        "word", "n", (F.col("n") > 0).cast("double").alias("seen"),
-        F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (kinds + 1))).alias("base"),
+        "gram", "n", F.log10((F.col("n") + 0.1) / F.lit(smoothed)).alias("base"),
         (F.col("chance") + F.coalesce("value", F.lit(0.0))).alias("score")), "lexicon")
-    is_frequent = (F.col("n") > 0) & (F.col("n") >= frequent_share * total)
-    frequent = lexicon.where(is_frequent).select("word", "seen", "base", "score").toArrow()
+    is_frequent = F.col("n") >= frequent_share * total
+    frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
     frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
-    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree)), "texts")
-    other_words = (texts.select("row", F.explode("others").alias("other")).select("row", "other.*")
-                   .join(lexicon, "word")
-                   .select("row", *(F.col("times") * F.col(name) for name in ("seen", "base", "score"))))
+    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree), longest), "texts")
+    other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon, "gram", "left")
+                   .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
+                           F.coalesce("score", F.lit(unseen))))
     other_grams = (texts.select("row", F.explode("grams").alias("gram")).join(tree, "gram")
-                   .select("row", F.lit(0.0), F.lit(0.0), "value"))
+                   .select("row", F.lit(0).cast("long"), F.lit(0.0), "value"))
     others = (other_words.union(other_grams).toDF("row", "seen", "base", "score").groupBy("row")
               .agg(*(F.sum(name).alias(f"other_{name}") for name in ("seen", "base", "score"))))
 
     def both(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"other_{name}", F.lit(0.0))
+        return F.col(name) + F.coalesce(f"other_{name}", F.lit(0))
 
     return texts.join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", F.round(both("seen")).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), both("base").alias("base_score"),
-        both("score").alias("score"))
+        "doc_id", "held_out", "n_tokens", both("seen").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        both("base").alias("base_score"), both("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
