@@ -203,7 +203,7 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     contexts = shorter.where(f"grows and n >= {context_count}").select(F.col("gram").alias("context"), F.col("n").alias("total"))
     places = _places(contexts.select(F.col("context").alias("gram")))
     # Few grams need no telling apart before they are counted.
-    many = gram_count > 1 and contexts.agg(F.sum("total")).first()[0] > _MANY_GRAMS * n_words
+    many = gram_count > 1 and (contexts.agg(F.sum("total")).first()[0] or 0) > _MANY_GRAMS * n_words
     repeated = _repeated(texts, length, places) if many else np.full(1, 255, np.uint8)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
