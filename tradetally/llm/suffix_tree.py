@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from tradetally.llm.tables import WORD_BREAKS, saved, table
 
 _DISCOUNT = 0.75
-# A set of grams is sent to tasks as this many bits, which a gram's highest bits choose from.
+# A set of grams is sent to tasks as two to this power of bits at most, of which a gram's highest bits choose one.
 _PLACE_BITS = 27
-# The bits that tell grams seen once from others, and in how many parts they are worked out.
+# The same for the bits that tell grams seen once from others, and in how many parts they are worked out.
 _ONCE_BITS, _PART_BITS = 29, 6
 # They are told apart if the contexts make up this share of all words.
 _MANY_GRAMS = 0.1
@@ -120,12 +120,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _places(grams: DataFrame) -> np.ndarray:
-    """The set of ``gram`` as bits. Few others look like members, more as the set grows."""
-    place = F.shiftrightunsigned("gram", 64 - _PLACE_BITS) + 1
+def _power(least: int, wanted: int, most: int) -> int:
+    """The power of two that gives ``wanted`` bits, between the other two."""
+    return min(max(least, int(wanted).bit_length()), most)
+
+
+def _places(grams: DataFrame, n_words: int) -> np.ndarray:
+    """The set of ``gram`` as bits, about one per word of the texts.
+
+    Few others look like members, more once the texts have more words than there may be bits.
+    """
+    power = _power(15, n_words, _PLACE_BITS)
+    place = F.shiftrightunsigned("gram", 64 - power) + 1
     buckets = (grams.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
                .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    places = np.zeros(1 << _PLACE_BITS - 3, np.uint8)
+    places = np.zeros(1 << power - 3, np.uint8)
     for bucket, bits in buckets.collect():
         places[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return places
@@ -143,7 +152,7 @@ def _open_grams(texts: pa.Array, length: int, contexts: np.ndarray) -> list[np.n
     return [grams[open_], before[open_], after[open_]]
 
 
-def _repeated(texts: DataFrame, length: int, contexts: np.ndarray) -> np.ndarray:
+def _repeated(texts: DataFrame, length: int, contexts: np.ndarray, n_words: int) -> np.ndarray:
     """Bits that are set for all grams which occur more than once, and for few others.
 
     A task writes for each part of the bits where its grams fall, as steps from one to the
@@ -151,12 +160,13 @@ def _repeated(texts: DataFrame, length: int, contexts: np.ndarray) -> np.ndarray
     keeps only its bits. With far more grams than bits more single grams look repeated,
     which costs time but changes no result.
     """
-    part_size = 1 << _ONCE_BITS - _PART_BITS
+    power = _power(12, 4 * n_words, _ONCE_BITS)
+    part_size = 1 << power - _PART_BITS
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, *_ = _open_grams(batch.column(0), length, contexts)
-            places, times = np.unique(grams.view(np.uint64) >> np.uint64(64 - _ONCE_BITS), return_counts=True)
+            places, times = np.unique(grams.view(np.uint64) >> np.uint64(64 - power), return_counts=True)
             places = np.repeat(places.astype(np.int64), np.minimum(times, 2))
             cuts = np.searchsorted(places, np.arange(1, 1 << _PART_BITS) * part_size)
             steps = [np.diff(part % part_size, prepend=0).astype(np.uint32).tobytes() for part in np.split(places, cuts)]
@@ -182,7 +192,7 @@ def _repeated(texts: DataFrame, length: int, contexts: np.ndarray) -> np.ndarray
         return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(again, bitorder="little").tobytes()])],
                                           ["part", "bits"])
 
-    found = np.zeros(1 << _ONCE_BITS - 3, np.uint8)
+    found = np.zeros(1 << power - 3, np.uint8)
     parts = (texts.mapInArrow(placed, "part long, steps binary").repartition(1 << _PART_BITS, "part")
              .sortWithinPartitions("part").mapInArrow(merged, "part long, bits binary"))
     for part, values in parts.collect():
@@ -201,10 +211,10 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     what is left to shorter contexts.
     """
     contexts = shorter.where(f"grows and n >= {context_count}").select(F.col("gram").alias("context"), F.col("n").alias("total"))
-    places = _places(contexts.select(F.col("context").alias("gram")))
+    places = _places(contexts.select(F.col("context").alias("gram")), n_words)
     # Few grams need no telling apart before they are counted.
     many = gram_count > 1 and (contexts.agg(F.sum("total")).first()[0] or 0) > _MANY_GRAMS * n_words
-    repeated = _repeated(texts, length, places) if many else np.full(1, 255, np.uint8)
+    repeated = _repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -347,7 +357,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7,
     is_frequent = F.col("n") >= frequent_share * total
     frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
     frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
-    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree), longest), "texts")
+    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree, total), longest), "texts")
     other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon, "gram", "left")
                    .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
                            F.coalesce("score", F.lit(unseen))))
