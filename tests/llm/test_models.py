@@ -80,7 +80,7 @@ def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark, monkeypatch
     docs = spark.createDataFrame([(k, text, *[None] * 6) for k, text in enumerate([*texts, "ab cd unseen ab cd ef"])], SCHEMA)
     # Looked up with a join or sent to the tasks, the same words and contexts give the same scores.
     for share in (0.0, 1e-3, 1.0):
-        for row in suffix_tree.score_texts(docs, F.col("doc_id") == len(texts), frequent_share=share).collect():
+        for row in suffix_tree.score_texts(docs, F.col("doc_id") == len(texts), share, 4).collect():
             text = [None, *[*texts, "ab cd unseen ab cd ef"][row.doc_id].split(), None]
             longest = max(map(len, left))
             assert math.isclose(row.score, sum(

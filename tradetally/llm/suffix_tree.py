@@ -322,7 +322,7 @@ def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table,
                 "score double, words array<long>, grams array<long>")
 
 
-def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 3e-7, longest_context: int = 4,
+def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7, longest_context: int = 3,
                 context_count: int = 16, gram_count: int = 2, divergence: float = 2.0) -> DataFrame:
     """Score the ``text`` of all ``docs`` with a model of those that are not ``held_out``.
 
