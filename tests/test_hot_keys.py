@@ -63,7 +63,7 @@ def test_hot_trade_matches_sql(spark, hot_root, name, build):
 
 
 def test_copies_reach_the_matching_as_few_rows(spark, hot_root):
-    rows = jobs.Tables(spark, hot_root).broker_versions.filter(F.col("trade_id") == HOT).collect()
+    rows = jobs.Tables(spark, hot_root).versions("broker").filter(F.col("trade_id") == HOT).collect()
     assert len(rows) == 6 and sum(row.copies for row in rows) == 400
 
 

@@ -19,14 +19,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
+from tradetally.config import (
+    BROKER, DEFAULT_CONFIG, EXCHANGE, MISSING_FROM_BROKER, MISSING_FROM_EXCHANGE, ReconConfig,
+)
 from tradetally.operators import (
-    causes, risk, ledger as ledger_ops, matching, monitoring, positions, quality, resolution, staging, summaries, worklist,
+    assignment, causes, risk, ledger as ledger_ops, matching, monitoring, outcomes, pairing, positions, quality,
+    resolution, staging, summaries, worklist,
 )
 from tradetally.plans import daily, replay
-from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA
+from tradetally.schemas import LEDGER_SCHEMA, REPORT_SCHEMA, STAGED_SCHEMA, TRADE_SCHEMA
 from tradetally.sources import sinks
 from tradetally import streaming
+from tradetally.streaming.arrival_stream import arrivals, overdue_trades
 from tradetally.streaming.reconcile_stream import current_breaks, current_summary
 from tradetally.sources import feeds as sources
 from tradetally.sources.changes import staged_trades
@@ -52,11 +56,11 @@ class Tables:
 
     @property
     def broker_raw(self) -> DataFrame:
-        return sources.read_trades(self.spark, self.path("broker_trades"))
+        return sources.read_table(self.spark, self.path("broker_trades"), TRADE_SCHEMA)
 
     @property
     def exchange_raw(self) -> DataFrame:
-        return sources.read_trades(self.spark, self.path("exchange_trades"))
+        return sources.read_table(self.spark, self.path("exchange_trades"), TRADE_SCHEMA)
 
     @property
     def ledger(self) -> DataFrame:
@@ -70,15 +74,18 @@ class Tables:
     def instruments(self) -> DataFrame:
         return sources.read_instruments(self.spark, self.path("instruments"))
 
-    @property
-    def broker_versions(self) -> DataFrame:
-        """Staged broker feed with equal rows counted as ``copies``."""
-        return staging.latest_versions(staging.stage_batch(self.broker_raw, BROKER))
+    def versions(self, feed: str, keys=matching.DETAIL_KEYS) -> DataFrame:
+        """A staged feed with equal rows counted as ``copies``.
 
-    @property
-    def exchange_versions(self) -> DataFrame:
-        """Staged exchange feed with equal rows counted as ``copies``."""
-        return staging.latest_versions(staging.stage_batch(self.exchange_raw, EXCHANGE))
+        Rows count as equal if they agree on ``keys``, so what a job does not need is
+        neither read nor shuffled.
+        """
+        raw = self.broker_raw if feed == BROKER else self.exchange_raw
+        return staging.latest_versions(staging.stage_batch(raw, feed).select("trade_id", "ingested_at", *keys))
+
+    def counted(self) -> list[DataFrame]:
+        """Both staged feeds with only what match counts need."""
+        return [self.versions(feed, matching.COUNT_KEYS) for feed in (BROKER, EXCHANGE)]
 
     @property
     def broker(self) -> DataFrame:
@@ -92,7 +99,7 @@ class Tables:
 
     def pairs(self, keys=matching.DETAIL_KEYS) -> DataFrame:
         """The reconciled pairs of the staged feeds."""
-        return matching.reconcile_pairs(self.broker_versions, self.exchange_versions, keys)
+        return matching.reconcile_pairs(self.versions(BROKER, keys), self.versions(EXCHANGE, keys), keys)
 
     def report(self) -> DataFrame:
         return matching.report_from_pairs(self.pairs(), self.config)
@@ -123,8 +130,7 @@ class Tables:
         return summaries.counts_from_pairs(self.pairs(matching.COUNT_KEYS), self.config)
 
     def summary(self) -> DataFrame:
-        return summaries.reconciliation_summary(self.broker_versions, self.exchange_versions,
-                                                self.as_of, self.config)
+        return summaries.reconciliation_summary(*self.counted(), self.as_of, self.config)
 
     def inputs(self) -> daily.ReconInputs:
         return daily.ReconInputs(self.broker_raw, self.exchange_raw, self.ledger,
@@ -260,8 +266,8 @@ def land_trade_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_trade_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw broker feed read with its fixed schema."""
-    return Tables(spark, root).broker_raw
+    """The raw broker feed read with its fixed schema; files of other types are refused."""
+    return sources.read_trades(spark, Tables(spark, root).path("broker_trades"))
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -599,8 +605,7 @@ def latest_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     loads = t.broker_raw.select("ingested_at").unionByName(t.exchange_raw.select("ingested_at"))
     newest = loads.agg(F.max("ingested_at")).first()[0]
-    latest = summaries.reconciliation_summary(t.broker_versions, t.exchange_versions,
-                                              newest or t.as_of, t.config)
+    latest = summaries.reconciliation_summary(*t.counted(), newest or t.as_of, t.config)
     return latest if newest else latest.limit(0)
 
 
@@ -647,3 +652,52 @@ def breach_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each open ledger break breaches its SLA, learned from resolved ones."""
     t = Tables(spark, root)
     return risk.breach_risk_scores(t.ledger, t.as_of, t.config)
+
+
+# Patterns among breaks ----------------------------------------------------------------
+
+def pair_missing_trades(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided trades of both feeds that are probably one trade under two ids, each used once."""
+    t = Tables(spark, root)
+    # Read several times, so the feeds are joined once and published.
+    missing = t.publish(matching.missing_weighted(t.pairs()), "missing_trades")
+    return pairing.pair_missing_trades(*(missing.where(F.col("break_type") == kind) for kind in (
+        MISSING_FROM_EXCHANGE, MISSING_FROM_BROKER)))
+
+
+def likely_wrong_price(spark: SparkSession, root: str) -> DataFrame:
+    """Every price break beside the symbol's last agreed price, with the side that is further off."""
+    t = Tables(spark, root)
+    return matching.expand(outcomes.likely_wrong_price(t.publish(t.pairs(), "reconciled_pairs")))
+
+
+def break_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of symbol, side, hour and board that break clearly more often than usual."""
+    t = Tables(spark, root)
+    return outcomes.break_drivers(t.pairs(), t.instruments)
+
+
+def break_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The date on which each symbol's break rate shifted most, and whether that is more than chance."""
+    return outcomes.break_rate_changes(Tables(spark, root).pairs())
+
+
+def break_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Breaks opened, resolved, still open and overdue on every day up to the run's last one."""
+    t = Tables(spark, root)
+    return resolution.break_backlog_by_day(t.ledger, t.as_of.date() - dt.timedelta(days=1), t.config)
+
+
+def assign_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """All unassigned breaks, most urgent first, dealt to the operators with the least to do."""
+    t = Tables(spark, root)
+    return assignment.assign_breaks(t.report_weighted(), t.ledger)
+
+
+def unmatched_after_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Watch both feeds as file streams; the trades whose counterpart was not there in four hours."""
+    t = Tables(spark, root)
+    store = t.run_store
+    streaming.stream_arrivals(spark, t.path("broker_trades"), t.path("exchange_trades"), store,
+                              f"{store.base}/_checkpoints/arrivals").awaitTermination()
+    return overdue_trades(arrivals(store).current(), t.as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.config import DEFAULT_CONFIG, ReconConfig
@@ -157,3 +157,38 @@ def stale_ledger_entries(ledger: DataFrame, report: DataFrame) -> DataFrame:
     ids = report.select("trade_id").distinct()
     unresolved = ledger.filter(~F.coalesce(F.col("status") == "RESOLVED", F.lit(False)))
     return unresolved.join(ids, "trade_id", "left_anti").select(*LEDGER_COLUMNS)
+
+
+def break_backlog_by_day(ledger: DataFrame, last_day: dt.date, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every date up to ``last_day``: breaks opened, resolved, still open at its end, and past their deadline.
+
+    Only resolved rows close, at ``resolved_at``; those without one, and rows never
+    detected, are left out. Each row adds one on the date from which it counts and takes it
+    back on the date from which it no longer does, so the days follow from running sums.
+    """
+    resolved = F.coalesce(F.col("status") == "RESOLVED", F.lit(False))
+    target = F.coalesce(sla_target_hours("priority", config), F.lit(config.unknown_priority_sla_hours))
+    rows = ledger.where(F.col("detected_at").isNotNull() & ~(resolved & F.col("resolved_at").isNull())).select(
+        F.to_date("detected_at").alias("opens"), F.when(resolved, F.to_date("resolved_at")).alias("closes"),
+        F.to_date(F.timestamp_add("HOUR", target, F.col("detected_at"))).alias("late"))
+
+    def change(day: str, *counts: int):
+        return F.struct(F.col(day).alias("backlog_date"), *(
+            F.lit(count).alias(name) for name, count in zip(("opened", "resolved", "backlog", "overdue"), counts)))
+
+    never = F.col("closes").isNull()
+    changes = rows.select(F.explode(F.filter(F.array(
+        change("opens", 1, 0, 0, 0), F.when(~never, change("closes", 0, 1, 0, 0)),
+        *(F.when(never | (F.col("closes") > F.col(start)), change(day, 0, 0, *counts))
+          for start, up in (("opens", (1, 0)), ("late", (0, 1)))
+          for day, counts in ((start, up), ("closes", (-up[0], -up[1]))))),
+        lambda c: c.isNotNull() & c["backlog_date"].isNotNull())).alias("change")).select("change.*")
+    daily = changes.groupBy("backlog_date").agg(*(F.sum(name).alias(name) for name in ("opened", "resolved", "backlog", "overdue")))
+    last = F.lit(last_day)
+    days = (rows.agg(F.min("opens").alias("first")).where(F.col("first") <= last)
+            .select(F.explode(F.sequence("first", last)).alias("backlog_date")))
+    # One row per calendar date: a running sum over them is small.
+    so_far = Window.orderBy("backlog_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(daily, "backlog_date", "left").select(
+        "backlog_date", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("opened", "resolved")),
+        *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in ("backlog", "overdue")))

@@ -693,3 +693,137 @@ SELECT trade_id, o.d AS opened_on, c.d AS cleared_on, last_k - first_k + 1 AS lo
        CASE p WHEN 1 THEN 'HIGH' WHEN 2 THEN 'MEDIUM' ELSE 'LOW' END AS top_priority
 FROM spells JOIN days o ON o.k = first_k LEFT JOIN days c ON c.k = last_k + 1
 """
+
+# Patterns among breaks: outcomes are matched pairs and report rows.
+_OUTCOMES = """
+outcomes AS (
+    SELECT b.symbol, b.side, b.traded_at, 0 AS broken
+    FROM b JOIN e ON b.trade_id = e.trade_id AND b.price = e.price AND b.quantity = e.quantity
+    UNION ALL SELECT symbol, side, traded_at, 1 FROM break_report
+)"""
+
+LIKELY_WRONG_PRICE_SQL = _with(STAGED, """
+agreed AS (
+    SELECT b.symbol, b.traded_at, b.price,
+           row_number() OVER (PARTITION BY b.symbol, b.traded_at ORDER BY b.trade_id, b.price) AS k
+    FROM b JOIN e ON b.trade_id = e.trade_id AND b.price = e.price AND b.quantity = e.quantity
+),
+breaks AS (
+    SELECT b.trade_id, b.symbol, b.traded_at, b.price AS broker_price, e.price AS exchange_price
+    FROM b JOIN e ON b.trade_id = e.trade_id WHERE b.price <> e.price
+),
+found AS (
+    SELECT m.*, a.price AS reference_price, a.traded_at AS reference_at
+    FROM breaks m LEFT JOIN agreed a ON a.symbol = m.symbol AND a.k = 1 AND a.traded_at = (
+        SELECT max(o.traded_at) FROM agreed o WHERE o.symbol = m.symbol AND o.traded_at < m.traded_at)
+),
+gaps AS (
+    SELECT *, CAST(abs(broker_price - reference_price) AS DECIMAL(11,2)) AS broker_gap,
+           CAST(abs(exchange_price - reference_price) AS DECIMAL(11,2)) AS exchange_gap
+    FROM found
+)""") + """
+SELECT *, CASE WHEN broker_gap > exchange_gap THEN 'BROKER' WHEN broker_gap < exchange_gap THEN 'EXCHANGE'
+               ELSE 'UNCLEAR' END AS suspect
+FROM gaps
+"""
+
+BREAK_DRIVERS_SQL = _with(STAGED, REPORT, _OUTCOMES, """
+known AS (
+    SELECT o.symbol, o.side, CAST(hour(o.traded_at) AS INTEGER) AS trade_hour, i.board, o.broken
+    FROM outcomes o LEFT JOIN instruments i ON i.symbol = o.symbol
+),
+usual AS (SELECT count(*) AS n, sum(broken) AS k FROM known),
+combinations AS (
+    SELECT symbol, side, trade_hour, NULL AS board, count(*) AS outcomes, CAST(sum(broken) AS BIGINT) AS breaks
+    FROM known
+    GROUP BY GROUPING SETS ((symbol), (side), (trade_hour), (symbol, side), (symbol, trade_hour), (side, trade_hour),
+                            (symbol, side, trade_hour))
+    UNION ALL
+    SELECT NULL, side, trade_hour, board, count(*), CAST(sum(broken) AS BIGINT)
+    FROM known WHERE board IS NOT NULL
+    GROUP BY GROUPING SETS ((board), (side, board), (trade_hour, board), (side, trade_hour, board))
+)""") + """
+SELECT symbol, side, trade_hour, board, outcomes, breaks,
+       CAST(CAST((breaks * 20000 + outcomes) // (2 * outcomes) AS DOUBLE) / 100 AS DECIMAL(5,2)) AS break_rate,
+       CAST(CAST((breaks * n * 200 + outcomes * k) // (2 * outcomes * k) AS DOUBLE) / 100 AS DECIMAL(20,2)) AS lift
+FROM combinations, usual
+WHERE breaks >= 10 AND 2 * breaks * n >= 3 * outcomes * k
+"""
+
+# Each split is counted anew.
+_LIKELIHOOD = ("(CASE WHEN {k} > 0 THEN {k} * ln({k}::DOUBLE / {n}) ELSE 0 END"
+               " + CASE WHEN {n} > {k} THEN ({n} - {k}) * ln(({n} - {k})::DOUBLE / {n}) ELSE 0 END)")
+BREAK_RATE_CHANGES_SQL = _with(STAGED, REPORT, _OUTCOMES, f"""
+daily AS (
+    SELECT symbol, CAST(traded_at AS DATE) AS d, count(*) AS n, CAST(sum(broken) AS BIGINT) AS k
+    FROM outcomes GROUP BY ALL
+),
+splits AS (
+    SELECT s.symbol, s.d, sum(o.n) FILTER (o.d < s.d) AS n1, sum(o.k) FILTER (o.d < s.d) AS k1,
+           sum(o.n) FILTER (o.d >= s.d) AS n2, sum(o.k) FILTER (o.d >= s.d) AS k2
+    FROM daily s JOIN daily o USING (symbol) GROUP BY s.symbol, s.d
+),
+scored AS (
+    SELECT symbol, d AS changed_on, {_rate_decimal(_rate('k1', 'n1'))} AS rate_before,
+           {_rate_decimal(_rate('k2', 'n2'))} AS rate_after,
+           round(2 * ({_LIKELIHOOD.format(n='n1', k='k1')} + {_LIKELIHOOD.format(n='n2', k='k2')}
+                      - {_LIKELIHOOD.format(n='(n1 + n2)', k='(k1 + k2)')}), 4) AS score
+    FROM splits WHERE n1 IS NOT NULL
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY score DESC, changed_on) AS r FROM scored)""") + """
+SELECT symbol, changed_on, rate_before, rate_after, coalesce(score, 0) AS score, coalesce(score, 0) >= 20 AS changed
+FROM (SELECT DISTINCT symbol FROM daily) LEFT JOIN (SELECT * EXCLUDE (r) FROM best WHERE r = 1) USING (symbol)
+"""
+
+BREAK_BACKLOG_BY_DAY_SQL = f"""
+WITH rows AS (
+    SELECT detected_at, CASE WHEN status = 'RESOLVED' THEN resolved_at END AS closed_at,
+           CASE priority WHEN 'HIGH' THEN 4 WHEN 'MEDIUM' THEN 24 ELSE 72 END * 3600000000 AS target
+    FROM break_ledger
+    WHERE detected_at IS NOT NULL AND NOT (coalesce(status, '') = 'RESOLVED' AND resolved_at IS NULL)
+),
+days AS (
+    SELECT CAST(unnest(generate_series(CAST(min(detected_at) AS DATE), DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS d
+    FROM rows
+)
+SELECT d AS backlog_date, count(*) FILTER (CAST(detected_at AS DATE) = d) AS opened,
+       count(*) FILTER (CAST(closed_at AS DATE) = d) AS resolved,
+       count(*) FILTER (detected_at < d + 1 AND (closed_at IS NULL OR closed_at >= d + 1)) AS backlog,
+       count(*) FILTER (detected_at < d + 1 AND (closed_at IS NULL OR closed_at >= d + 1)
+                        AND {_us('detected_at', 'CAST(d + 1 AS TIMESTAMP)')} > target) AS overdue
+FROM days, rows GROUP BY d
+"""
+
+# Every operator's free places, lowest first, against the trades in line.
+ASSIGN_BREAKS_SQL = _with(STAGED, REPORT, """
+line AS (
+    SELECT trade_id, row_number() OVER (ORDER BY min(priority_order || epoch_us(traded_at)), trade_id) AS position
+    FROM break_report
+    WHERE trade_id NOT IN (SELECT trade_id FROM break_ledger WHERE status <> 'UNASSIGNED')
+    GROUP BY trade_id
+),
+loads AS (
+    SELECT resolved_by AS assignee, count(*) FILTER (status = 'IN_PROGRESS') AS load
+    FROM break_ledger WHERE resolved_by <> '' GROUP BY resolved_by
+),
+places AS (
+    SELECT assignee, height, row_number() OVER (ORDER BY height, assignee) AS position
+    FROM (SELECT assignee, unnest(generate_series(load + 1, (SELECT max(load) FROM loads) + 1
+                                                  + (SELECT count(*) FROM line))) AS height FROM loads)
+)""") + """
+SELECT position, trade_id, assignee, height AS assignee_load FROM line JOIN places USING (position)
+"""
+
+UNMATCHED_AFTER_DELAY_SQL = f"""
+WITH arrived AS (
+    SELECT trade_id, min(ingested_at) FILTER (feed = 'broker') AS b, min(ingested_at) FILTER (feed = 'exchange') AS e
+    FROM (SELECT 'broker' AS feed, * FROM broker_trades UNION ALL SELECT 'exchange', * FROM exchange_trades)
+    WHERE trade_id IS NOT NULL AND symbol IS NOT NULL AND quantity > 0 AND price > 0 AND ingested_at IS NOT NULL
+    GROUP BY trade_id
+)
+SELECT trade_id, 'broker' AS present_in, b AS arrived_at, e AS counterpart_at FROM arrived
+WHERE b + INTERVAL 4 HOUR <= {AS_OF} AND (e IS NULL OR e > b + INTERVAL 4 HOUR)
+UNION ALL
+SELECT trade_id, 'exchange', e, b FROM arrived
+WHERE e + INTERVAL 4 HOUR <= {AS_OF} AND (b IS NULL OR b > e + INTERVAL 4 HOUR)
+"""
