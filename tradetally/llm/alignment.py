@@ -34,7 +34,7 @@ _UNEVEN_SPACE = rf"\x00|^ | $|{_SPACE} | {_SPACE}"
 # What cannot stand between two spaces like a word.
 _NO_WORD = rf"[ \x00]|^{_SPACE}|{_SPACE}$|^$"
 # Bytes of text aligned together, and words a worker remembers; both bound its memory.
-_STEP_BYTES, _MEMO_WORDS = 3_000_000, 300_000
+_STEP_BYTES, _MEMO_WORDS = 1_500_000, 250_000
 # Larger groups list their different links with counts instead of each link.
 _LARGE_GROUP = 4_096
 # Links that make up this share of all are sent to every task: at most a million.
