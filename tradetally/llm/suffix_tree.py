@@ -145,6 +145,11 @@ def _may_hold(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (places[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does when the driver's JVM collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _open_grams(texts: pa.Array, length: int, contexts: np.ndarray) -> list[np.ndarray]:
     """The grams with contexts of ``length`` words that may be in the set, these contexts, and the shorter grams."""
     *_, (_, grams, before, after) = Words(texts).grams(length)
@@ -215,6 +220,7 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     # Few grams need no telling apart before they are counted.
     many = gram_count > 1 and (contexts.agg(F.sum("total")).first()[0] or 0) > _MANY_GRAMS * n_words
     repeated = _repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8)
+    _free_shuffles(texts.sparkSession)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,6 +270,7 @@ def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, con
         length += 1
         shorter, contexts = _longer_grams(texts, shorter, length, n_words, context_count, gram_count, divergence)
         parts += contexts, shorter.where("value is not null").select("gram", "n", "value")
+        _free_shuffles(texts.sparkSession)
     of_words, grams = parts[0], parts[1]
     for part in parts[2:]:
         grams = grams.union(part)
@@ -358,6 +365,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7,
     frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
     frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
     texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree, total), longest), "texts")
+    _free_shuffles(docs.sparkSession)
     other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon, "gram", "left")
                    .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
                            F.coalesce("score", F.lit(unseen))))
