@@ -283,6 +283,16 @@ def _listed(owner: np.ndarray, size: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
+def _small_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts with few bytes of text each, which bounds the memory for one."""
+    sizes = np.cumsum(pc.binary_length(batch.column(texts)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + 2 * _STEP_BYTES, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray, longest: int) -> DataFrame:
     """Sums over each text's frequent words and grams, and its other words and grams."""
     def lookup(found: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -296,7 +306,7 @@ def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table,
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in (part for batch in batches for part in _small_parts(batch, 2)):
             size, words = len(batch), Words(batch.column(2))
             distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
             spot = np.searchsorted(known, distinct)
