@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradetally.llm.tables import saved, table
+from tradetally.llm.tables import free_name, saved, table
 
 
 def simhash_value(text: str | None, shingle_words: int = 3) -> int:
@@ -128,13 +128,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
 
     Rows count by their texts alone: they may lack an id or share it with other texts.
     """
+    row = free_name(docs, "row")
     # Saved, so that every row keeps its number.
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
-    first = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-             .select("first._row"))
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_distance)
+    first = (numbered.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
+             .join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first"))
+             .select(F.col("first.number").alias(row)))
+    return numbered.join(first, row, "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

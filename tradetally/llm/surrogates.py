@@ -1,10 +1,12 @@
 """Replacing personal data and secrets by surrogates of the same kind.
 
-Detected entities are e-mail addresses, telephone numbers, payment card numbers with a
-valid check digit, IPv4 addresses, passwords and keys, full names with a known given name,
-and any names after a title or after "name:". Each is replaced by a made-up entity that looks alike: digits stay digits, vowels
-stay vowels of the same script and case, a card keeps a valid check digit, a known
-given name becomes another one of the same gender and script. All other names become
+Detected entities are e-mail addresses, telephone numbers, payment card and account
+numbers with valid check digits, social security numbers, network addresses, passwords and
+keys, full names with a known given name, and any names after a title or after "name:".
+Where a text names someone in full, the parts of that name are replaced in the rest of it
+too. Each entity is replaced by a made-up one that looks alike: digits stay digits, vowels
+stay vowels of the same script and case, cards and accounts keep valid check digits, a
+known given name becomes another one of the same gender and script. All other names become
 made-up words, which have no gender but for their endings.
 
 A surrogate depends only on the entity and a secret key, so an entity has the same
@@ -18,6 +20,7 @@ check repeated.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import chain
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.llm.given_names import GIVEN_NAMES
-from tradetally.llm.tables import saved, table
+from tradetally.llm.tables import free_name, saved, table
 
 # Characters are exchanged only within a line.
 ALPHABETS = (
@@ -53,10 +56,20 @@ _CAPITALISED = rf"{_CAPITAL}(?<!\w\w)(?:(?:[^\W\d_]|['’-](?={_CAPITAL}))++|\.(
 _TITLED = rf"(?P<titled>{_CAPITALISED}(?: {_CAPITALISED})*)"
 
 _PATTERNS = {
-    "key": re.compile(r"\b(?:AKIA|ASIA)(?P<key>[0-9A-Z]{16})\b|\b(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)(?P<key2>[\w-]{16,})"),
+    "private": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*(?P<private>[^-]+?)\s*-----END "),
+    "key": re.compile(r"\b(?:AKIA|ASIA)(?P<key>[0-9A-Z]{16})\b|\b(?:gh[pousr]_|sk-|sk_live_|xox[abp]-)(?P<key2>[\w-]{16,})"
+                      # Web tokens begin with an encoded brace and quotation mark.
+                      r"|\beyJ(?P<key3>[\w-]{8,}\.[\w-]{8,}(?:\.[\w-]+)?)"),
+    # Short passwords, and those in a sentence, are told from words by a digit.
+    "password": re.compile(r"(?i:(?:password|passwd|pwd)\b[\"']?\s*(?:[:=]|\bis\b:?)\s*[\"']?)"
+                           r"(?P<password>(?=[^\s\"',;]*[0-9])[^\s\"',;]{4,}(?<![.!?]))"),
     "secret": re.compile(r"(?i:(?:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)"
                          r"(?P<secret>[A-Za-z0-9+/_.~-]{8,})"),
     "email": re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"),
+    "account": re.compile(r"\b(?P<account>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+    "social": re.compile(r"(?<![\w-])(?P<social>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
+    "network": re.compile(r"(?<![\w:.])(?=[0-9A-Fa-f:]*::|(?:[0-9A-Fa-f]{1,4}:){7})"
+                          r"(?P<network>[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?![\w:])"),
     "card": re.compile(r"(?<![0-9.-])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9-])"),
     "phone": re.compile(r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?P<phone>\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4})(?![0-9])"
                         r"|(?<![\w.])\+[0-9]{1,3}[ .-](?P<phone2>[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
@@ -75,7 +88,9 @@ _PATTERNS = {
 # Cheap signs without which a pattern cannot match.
 _HINTS: dict[str, Callable[[str], object]] = {
     **dict.fromkeys(("card", "phone", "address"), re.compile(r"\d").search),
-    "key": re.compile(r"AKIA|ASIA|gh[pousr]_|sk-|sk_|xox").search,
+    "key": re.compile(r"AKIA|ASIA|gh[pousr]_|sk-|sk_|xox|eyJ").search, "private": re.compile("PRIVATE KEY").search,
+    "password": re.compile(r"(?i:passw|pwd)").search, "account": re.compile(r"[A-Z]{2}\d\d").search,
+    "social": re.compile(r"\d-\d\d-\d").search, "network": re.compile(r"[0-9A-Fa-f]:").search,
     "secret": re.compile(r"[:=]").search, "email": re.compile("@").search,
     "titled": re.compile(r"[Nn]ame|NAME|M[rsm]|Miss|Dr|Prof|Herr|Frau|Mad|Mons|Señ|Sr").search, "name": lambda text: True,
 }
@@ -162,6 +177,9 @@ def _name(value: str, key: bytes) -> str:
 
 
 def _name_part(part: str, key: bytes) -> str:
+    if len(part) > 2 and part.isupper() and part.title().upper() == part:
+        # Names in capitals get the same surrogate as others, in capitals.
+        return _name_part(part.title(), key).upper()
     if part in _NAMES_BY_NAME:
         # Every given name is followed by the next in a keyed order of its list.
         order = sorted(_NAMES_BY_NAME[part], key=lambda name: blake2b(name.encode(), key=key).digest())
@@ -184,7 +202,25 @@ def _can_change(text: str) -> bool:
     return any(char in alphabet for char in text for alphabet in ALPHABETS)
 
 
+def _account(value: str, key: bytes) -> str:
+    body = exchanged(value[4:], "account", key)
+    return value[:2] + f"{98 - _remainder(value[:2] + '00' + body):02}" + body
+
+
+def _remainder(account: str) -> int:
+    """By 97 of an account number as a number, which is one if its check digits are right."""
+    account = account.replace(" ", "")
+    return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
+
+
+def _private(value: str, key: bytes) -> str:
+    """Long secrets piece by piece, so that all of them changes."""
+    return "".join(exchanged(value[at:at + 32], f"private {at}", key) for at in range(0, len(value), 32))
+
+
 def _secret(value: str, key: bytes) -> str:
+    if len(value) > 64:
+        return _private(value, key)
     if _is_hex(value):
         return exchanged(value, "hex", key, _HEX)
     return exchanged(value, "secret", key, is_alike=lambda text: not _is_hex(text))
@@ -195,7 +231,10 @@ def _is_hex(text: str) -> bool:
 
 
 _SURROGATES: dict[str, Callable[[str, bytes], str]] = {
-    "key": _secret, "secret": _secret, "email": _email, "card": _card, "address": _address, "titled": _name, "name": _name,
+    "key": _secret, "secret": _secret, "password": _secret, "private": _private, "account": _account,
+    "network": lambda value, key: exchanged(value.lower(), "network", key, _HEX),
+    "social": lambda value, key: exchanged(value, "social", key),
+    "email": _email, "card": _card, "address": _address, "titled": _name, "name": _name,
     "phone": lambda value, key: _like(value, exchanged(re.sub(r"\D", "", value), "phone", key)),
 }
 
@@ -206,6 +245,8 @@ def _is_entity(kind: str, value: str) -> bool:
         return _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
     if kind == "address":
         return all(int(part) < 256 for part in value.split("."))
+    if kind == "account":
+        return _remainder(value) == 1
     # A row of dashes or underscores to fill in hides nothing.
     private = value.lower().rpartition(".")[0] if kind == "email" else value
     return _can_change(private)
@@ -222,13 +263,33 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             if kind == "name":
                 # The name begins with the first given name that another word follows.
                 words = text[begin:end].split(" ")
-                known = next((k for k, word in enumerate(words[:-1]) if word in _NAMES_BY_NAME), None)
+                known = next((k for k, word in enumerate(words[:-1]) if word in _NAMES_BY_NAME or (
+                    len(word) > 2 and word.isupper() and words[k + 1].isupper() and word.title() in _NAMES_BY_NAME)), None)
                 if known is None:
                     continue
                 begin += sum(len(word) + 1 for word in words[:known])
             if _is_entity(kind, text[begin:end]) and all(end <= a or b <= begin for a, b, _ in found):
                 found.append((begin, end, kind))
-    return sorted(found)
+    return sorted(found + _later_mentions(text, found))
+
+
+def _later_mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Where else the text has parts of the names that were found, as written there or in capitals."""
+    parts = {part for begin, end, kind in found if kind in ("name", "titled")
+             for part in text[begin:end].split(" ") if len(part.rstrip(".")) > 1}
+    if not parts:
+        return []
+    parts |= {part.upper() for part in parts} | {part.title() for part in parts if part.isupper()}
+    pattern = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, parts), key=len, reverse=True))})(?!\w)")
+    starts = sorted(found)
+    places = [begin for begin, *_ in starts]
+    mentions = []
+    for match in pattern.finditer(text):
+        before = bisect_right(places, match.start()) - 1
+        after = before + 1
+        if (before < 0 or starts[before][1] <= match.start()) and (after == len(starts) or match.end() <= places[after]):
+            mentions.append((*match.span(), "name"))
+    return mentions
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
@@ -244,7 +305,7 @@ def _canonical(kind: str, value: str) -> str:
     """The same for all spellings of an entity that get the same surrogate."""
     if kind == "address":
         return ".".join(str(int(part)) for part in value.split("."))
-    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind == "email" else value
+    return re.sub(r"\D", "", value) if kind in ("card", "phone") else value.lower() if kind in ("email", "network") else value
 
 
 def safe_key(docs: DataFrame, key: bytes) -> bytes:
@@ -276,11 +337,11 @@ def safe_key(docs: DataFrame, key: bytes) -> bytes:
     raise RuntimeError("no key gives all entities surrogates of their own")
 
 
-def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: bytes, count: str | None = "n_replaced") -> DataFrame:
     """``docs`` with personal data and secrets in ``text`` replaced.
 
-    All columns stay, and ``n_replaced`` is added with the number of replaced entities
-    (a column of that name is replaced). Null and empty texts stay as they are. Repeated
+    All columns stay, and one named ``count`` is added with the number of replaced entities
+    (a column of that name is replaced; with None there is no such column). Null and empty texts stay as they are. Repeated
     rows get equal texts. No rows give no rows. ``key`` has up to 64 bytes.
     """
     varied = safe_key(docs, key)
@@ -292,9 +353,9 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
             [pa.array([text for text, _ in found], pa.string()), pa.array([n for _, n in found], pa.int32())],
             ["text", "n_replaced"])
 
-    return (docs.withColumn("_replaced", replaced("text"))
-            .withColumns({"text": F.col("_replaced.text"), "n_replaced": F.col("_replaced.n_replaced")})
-            .drop("_replaced"))
+    result = free_name(docs, "replaced")
+    changed = {"text": F.col(f"{result}.text")} | ({count: F.col(f"{result}.n_replaced")} if count else {})
+    return docs.withColumn(result, replaced("text")).withColumns(changed).drop(result)
 
 
 def anonymised_documents(spark: SparkSession, sf_dir: str, key: bytes = b"corpus") -> DataFrame:
