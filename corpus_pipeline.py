@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets."""
-    replaced = surrogates.with_surrogates(docs, key=b"corpus")
+    replaced = surrogates.with_surrogates(docs, key=b"corpus", count=None)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
