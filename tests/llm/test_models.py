@@ -69,6 +69,7 @@ def test_scores_match_a_plain_tree_whose_probabilities_add_up(spark, monkeypatch
     # Few bits and short steps, so that grams share places and texts are cut in several parts.
     monkeypatch.setattr(suffix_tree, "_ONCE_BITS", 12)
     monkeypatch.setattr(suffix_tree, "_STEP_BYTES", 500)
+    monkeypatch.setattr(suffix_tree, "_STEP_WORDS", 100)
     monkeypatch.setattr(suffix_tree, "_MANY_GRAMS", 0.0)
     texts = [prose(k, 40 + k) + " ab cd ef" * (k % 3) for k in range(150)]
     # What follows "x" depends on the word three before it.

@@ -22,7 +22,7 @@ where in a large row of bits each gram falls; grams that are alone there are lef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetally.llm.tables import WORD_BREAKS, saved, table
+from tradetally.llm.tables import WORD_BREAKS, passing_tables, saved, table
 
 _DISCOUNT = 0.75
 # A set of grams is sent to tasks as two to this power of bits at most, of which a gram's highest bits choose one.
@@ -41,7 +41,9 @@ _ONCE_BITS, _PART_BITS = 29, 6
 # They are told apart if the contexts make up this share of all words.
 _MANY_GRAMS = 0.1
 # Bytes of text that are cut into words at once, which bounds the memory for it.
-_STEP_BYTES = 2_000_000
+_STEP_BYTES = 4_000_000
+# Words whose grams are worked out at once.
+_STEP_WORDS = 2_000_000
 
 _LETTER = np.array([byte + 33 if 65 <= byte <= 90 else byte + 1 for byte in range(256)], np.uint64)
 _BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
@@ -75,49 +77,69 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return _mixed(np.add.reduceat(letters, begins)), counts
 
 
+def _parts(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose rows have at most this size together, or are single, which bounds the memory for one."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def hash_words(texts: DataFrame) -> DataFrame:
+    """``texts`` with the column ``words``, the hashes of its words and its end, in place of the last column, ``text``."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for batch in batches for part in _parts(batch, pc.binary_length(batch.column(-1)), _STEP_BYTES)):
+            text = batch.column(batch.num_columns - 1).fill_null("").cast(pa.large_string())
+            offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
+            data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+            words, counts = _word_hashes(data, offsets[1:] - offsets[0])
+            words = np.insert(words, np.cumsum(counts), _END)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts + 1)), pa.int32()), pa.array(words.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names)
+
+    names = [*texts.columns[:-1], "words"]
+    kinds = [f"{name} {kind}" for name, kind in texts.dtypes[:-1]]
+    return texts.mapInArrow(hashed, ", ".join([*kinds, "words array<long>"]))
+
+
 class Words:
-    """The words of a batch of texts as hashes, each text followed by its end."""
-
-    def __init__(self, texts: pa.Array):
-        texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[:len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        parts, counts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _STEP_BYTES, side="right")) - 1)
-            words, numbers = _word_hashes(data[offsets[at]:offsets[end]], offsets[at + 1:end + 1] - offsets[at])
-            parts.append(words)
-            counts.append(numbers)
-            at = end
-        counts = np.concatenate(counts)
-        self.hashes = np.insert(np.concatenate(parts), np.cumsum(counts), _END)
-        # For each word and end the number of its text, and its place there.
-        self.text = np.repeat(np.arange(len(texts)), counts + 1)
-        self.place = np.arange(len(self.text)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
+    """The word hashes of some texts in one row, with all grams among them."""
+
+    def __init__(self, lists: pa.ListArray):
+        offsets = lists.offsets.to_numpy()
+        self.hashes = lists.values.to_numpy()[offsets[0]:offsets[-1]].view(np.uint64)
+        self.starts, self.counts = offsets[:-1] - offsets[0], np.diff(offsets)
 
     def grams(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For contexts of one word, two words and so on: where such a context exists, and
-        hashes of the gram there, of its context, and of the gram without its first word.
+        """For contexts of one word, two words and so on: at each word whether it has such a
+        context, and hashes of the gram there, of its context, and of the gram without its first word.
 
         A text's first word follows an end, and nothing before that counts.
         """
-        shorter = self.hashes
+        shorter, there = self.hashes, np.ones(len(self.hashes), bool)
         for length in range(1, longest + 1):
+            if length > 1:
+                there[self.starts[self.counts > length - 2] + length - 2] = False
             context = np.roll(shorter, 1)
             gram = _mixed((context ^ context >> np.uint64(32)) * _FACTOR + self.hashes)
-            at = np.flatnonzero(self.place >= length - 1)
-            yield at, *(values[at].view(np.int64) for values in (gram, context, shorter))
+            yield there, gram, context, shorter
             shorter = gram
 
 
+def _word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (part for batch in batches for part in _parts(batch, pc.list_value_length(batch.column("words")), _STEP_WORDS))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """``gram``, the hash of each word of the column ``text`` and of their ends, and its count ``n``."""
+    """``gram``, each hash in the column ``words``, and its count ``n``."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _word_parts(batches):
             words, n = np.unique(Words(batch.column(0)).hashes.view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["gram", "n"])
 
-    return texts.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("words").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _power(least: int, wanted: int, most: int) -> int:
@@ -141,7 +163,7 @@ def _places(grams: DataFrame, n_words: int) -> np.ndarray:
 
 
 def _may_hold(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = grams.view(np.uint64) >> np.uint64(62 - len(places).bit_length())
+    at = grams >> np.uint64(62 - len(places).bit_length())
     return (places[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -150,10 +172,10 @@ def _free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def _open_grams(texts: pa.Array, length: int, contexts: np.ndarray) -> list[np.ndarray]:
+def _open_grams(words: pa.ListArray, length: int, contexts: np.ndarray) -> list[np.ndarray]:
     """The grams with contexts of ``length`` words that may be in the set, these contexts, and the shorter grams."""
-    *_, (_, grams, before, after) = Words(texts).grams(length)
-    open_ = np.flatnonzero(_may_hold(contexts, before))
+    *_, (there, grams, before, after) = Words(words).grams(length)
+    open_ = np.flatnonzero(there & _may_hold(contexts, before))
     return [grams[open_], before[open_], after[open_]]
 
 
@@ -169,9 +191,9 @@ def _repeated(texts: DataFrame, length: int, contexts: np.ndarray, n_words: int)
     part_size = 1 << power - _PART_BITS
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _word_parts(batches):
             grams, *_ = _open_grams(batch.column(0), length, contexts)
-            places, times = np.unique(grams.view(np.uint64) >> np.uint64(64 - power), return_counts=True)
+            places, times = np.unique(grams >> np.uint64(64 - power), return_counts=True)
             places = np.repeat(places.astype(np.int64), np.minimum(times, 2))
             cuts = np.searchsorted(places, np.arange(1, 1 << _PART_BITS) * part_size)
             steps = [np.diff(part % part_size, prepend=0).astype(np.uint32).tobytes() for part in np.split(places, cuts)]
@@ -206,7 +228,7 @@ def _repeated(texts: DataFrame, length: int, contexts: np.ndarray, n_words: int)
 
 
 def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, context_count: int,
-                  gram_count: int, divergence: float) -> tuple[DataFrame, DataFrame]:
+                  gram_count: int, divergence: float, save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The grams with contexts of ``length`` words, and the kept ones of these contexts.
 
     ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n``,
@@ -222,53 +244,57 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     repeated = _repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8)
     _free_shuffles(texts.sparkSession)
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams, before, after = _open_grams(batch.column(0), length, places)
-            more = np.flatnonzero(_may_hold(repeated, grams))
-            distinct, first, counts = np.unique(grams[more], return_index=True, return_counts=True)
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _word_parts(batches):
+            found = _open_grams(batch.column(0), length, places)
+            more = np.flatnonzero(_may_hold(repeated, found[0]))
+            more = more[np.argsort(found[0][more])]
+            grams = found[0][more]
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct), pa.array(before[more[first]]), pa.array(after[more[first]]), pa.array(counts)],
+                [*(pa.array(values[more[first]].view(np.int64)) for values in found), pa.array(np.diff(first, append=len(grams)))],
                 ["gram", "context", "shorter", "n"])
 
-    counted = (texts.mapInArrow(found, "gram long, context long, shorter long, n long")
+    counted = (texts.mapInArrow(counts, "gram long, context long, shorter long, n long")
                .groupBy("gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= gram_count))
-    grams = saved(counted.join(contexts, "context").join(
-        shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter"), "grams")
-
-    # What exceeds the counts of a context's grams is left to shorter contexts.
-    others = F.col("total") - F.col("listed")
-    expected = F.greatest(1 - F.col("mass"), F.lit(1e-12))
-    ratio = F.col("ratio") + others * F.log(F.greatest(others, F.lit(1)) / F.col("total") / expected)
-    # The likelihood ratio must exceed what as many free choices give by chance.
-    kept = saved(
-        grams.groupBy("context", "total").agg(
-            F.count("*").alias("kinds"), F.sum("n").alias("listed"), F.sum(F.pow(F.lit(10.0), "less")).alias("mass"),
-            F.sum(F.col("n") * (F.log(F.col("n") / F.col("total")) - F.col("less") * float(np.log(10)))).alias("ratio"))
-        .where(ratio > divergence * F.col("kinds"))
-        .select("context", "total", ((others + _DISCOUNT * F.col("kinds")) / F.col("total")).alias("left")), "contexts")
-    chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
-    # A gram may become a context if it is a kept context with one more word before it.
-    suffixes = kept.select(F.col("context").alias("shorter"), F.lit(True).alias("suffix"))
-    longer = grams.join(kept.drop("total"), "context", "left").join(suffixes, "shorter", "left").select(
-        "gram", "n", F.coalesce(chance, "less").alias("chance"), F.coalesce("suffix", F.lit(False)).alias("grows"),
-        (chance - F.col("less") - F.log10("left")).alias("value"))
-    return saved(longer, "longer"), kept.select(
+    with passing_tables(texts.sparkSession) as save_grams:
+        grams = save_grams(counted.join(contexts, "context").join(
+            shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter"), "grams")
+
+        # What exceeds the counts of a context's grams is left to shorter contexts.
+        others = F.col("total") - F.col("listed")
+        expected = F.greatest(1 - F.col("mass"), F.lit(1e-12))
+        ratio = F.col("ratio") + others * F.log(F.greatest(others, F.lit(1)) / F.col("total") / expected)
+        # The likelihood ratio must exceed what as many free choices give by chance.
+        kept = save(
+            grams.groupBy("context", "total").agg(
+                F.count("*").alias("kinds"), F.sum("n").alias("listed"), F.sum(F.pow(F.lit(10.0), "less")).alias("mass"),
+                F.sum(F.col("n") * (F.log(F.col("n") / F.col("total")) - F.col("less") * float(np.log(10)))).alias("ratio"))
+            .where(ratio > divergence * F.col("kinds"))
+            .select("context", "total", ((others + _DISCOUNT * F.col("kinds")) / F.col("total")).alias("left")), "contexts")
+        chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
+        # A gram may become a context if it is a kept context with one more word before it.
+        suffixes = kept.select(F.col("context").alias("shorter"), F.lit(True).alias("suffix"))
+        longer = grams.join(kept.drop("total"), "context", "left").join(suffixes, "shorter", "left").select(
+            "gram", "n", F.coalesce(chance, "less").alias("chance"), F.coalesce("suffix", F.lit(False)).alias("grows"),
+            (chance - F.col("less") - F.log10("left")).alias("value"))
+        longer = save(longer, "longer")
+    return longer, kept.select(
         F.col("context").alias("gram"), F.col("total").alias("n"), F.log10("left").alias("value"))
 
 
 def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, context_count: int,
-             gram_count: int, divergence: float) -> tuple[DataFrame, DataFrame, int]:
-    """Learn from the column ``text``: values of words as contexts, of grams, and the longest context's length.
+             gram_count: int, divergence: float, save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame, int]:
+    """Learn from the column ``words`` of ``texts``: values of words as contexts, of grams, and the longest context's length.
 
     ``words`` has ``gram``, ``n`` and ``chance`` of the different words among the texts'
     ``n_words``. Both results have ``gram``, ``n`` and ``value``. Contexts grow as long as
-    any can be kept, at most to ``longest`` words.
+    any can be kept, at most to ``longest`` words. ``save`` writes the tables between the steps.
     """
     shorter, parts, length = words.withColumn("grows", F.lit(True)), [], 0
     while not length or length < longest and not shorter.where(f"grows and n >= {context_count}").isEmpty():
         length += 1
-        shorter, contexts = _longer_grams(texts, shorter, length, n_words, context_count, gram_count, divergence)
+        shorter, contexts = _longer_grams(texts, shorter, length, n_words, context_count, gram_count, divergence, save)
         parts += contexts, shorter.where("value is not null").select("gram", "n", "value")
         _free_shuffles(texts.sparkSession)
     of_words, grams = parts[0], parts[1]
@@ -283,58 +309,67 @@ def _listed(owner: np.ndarray, size: int, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
-def _small_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts with few bytes of text each, which bounds the memory for one."""
-    sizes = np.cumsum(pc.binary_length(batch.column(texts)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + 2 * _STEP_BYTES, side="right")))
-        yield batch.slice(at, end - at)
-        at = end
+class Lookup:
+    """Finds 64-bit hashes among others, given in order, by their highest bits."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.shift = keys, np.uint64(64 - max(len(keys).bit_length(), 1))
+        sizes = np.bincount((keys >> self.shift).view(np.int64), minlength=1 << 64 - int(self.shift))
+        self.begins = np.append(0, np.cumsum(sizes)).astype(np.int32)
+
+    def spots(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash is, or the number of keys if it is not there."""
+        bucket = (hashes >> self.shift).view(np.int64)
+        at, ends = self.begins[bucket], self.begins[bucket + 1]
+        spots, left = np.full(len(hashes), len(self.keys), np.int32), np.flatnonzero(at < ends)
+        while len(left):
+            hit = self.keys[at[left]] == hashes[left]
+            spots[left[hit]] = at[left[hit]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < ends[left]]
+        return spots
 
 
 def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray, longest: int) -> DataFrame:
     """Sums over each text's frequent words and grams, and its other words and grams."""
-    def lookup(found: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        order = np.argsort(found["gram"].to_numpy())
-        # The last place is for what is not frequent.
-        return (np.append(found["gram"].to_numpy()[order], np.iinfo(np.int64).max),
-                [np.append(found[name].to_numpy()[order], 0.0) for name in names])
+    def in_order(found: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys = found["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        # The last value is for what is not frequent.
+        return keys[order], [np.append(found[name].to_numpy()[order], 0.0) for name in names]
 
-    known, known_values = lookup(frequent, ["base", "score"])
-    grams, (gram_values,) = lookup(frequent_grams, ["value"])
+    known, known_values = in_order(frequent, ["base", "score"])
+    grams, (gram_values,) = in_order(frequent_grams, ["value"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
-        for batch in (part for batch in batches for part in _small_parts(batch, 2)):
+        row, known_words, known_grams = TaskContext.get().partitionId() << 36, Lookup(known), Lookup(grams)
+        for batch in _word_parts(batches):
             size, words = len(batch), Words(batch.column(2))
-            distinct, which = np.unique(words.hashes.view(np.int64), return_inverse=True)
-            spot = np.searchsorted(known, distinct)
-            spot[known[spot] != distinct] = len(known) - 1
-            spot = spot[which]
-            base, score = (np.bincount(words.text, value[spot], size) for value in known_values)
-            rare = np.flatnonzero(spot == len(known) - 1)
-            seen = np.bincount(words.text, minlength=size) - np.bincount(words.text[rare], minlength=size)
+            text = np.repeat(np.arange(size), words.counts)
+            spot = known_words.spots(words.hashes)
+            base, score = (np.bincount(text, value[spot], size) for value in known_values)
+            rare = np.flatnonzero(spot == len(known))
+            seen = words.counts - np.bincount(text[rare], minlength=size)
             owners, rest = [], []
-            for at, found, _, _ in words.grams(longest):
-                at = at[open_ := _may_hold(places, found)]
-                found = found[open_]
-                spot = np.searchsorted(grams, found)
-                hit = grams[spot] == found
-                score += np.bincount(words.text[at[hit]], gram_values[spot[hit]], size)
-                owners.append(words.text[at[~hit]])
-                rest.append(found[~hit])
+            for there, found, _, _ in words.grams(longest):
+                at = np.flatnonzero(there & _may_hold(places, found))
+                spot = known_grams.spots(found[at])
+                score += np.bincount(text[at], gram_values[spot], size)
+                at = at[spot == len(grams)]
+                owners.append(text[at])
+                rest.append(found[at])
             owner, found = np.concatenate(owners), np.concatenate(rest)
             by_text = np.argsort(owner, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + size)), batch.column(0), batch.column(1),
-                 pa.array(np.bincount(words.text, minlength=size)), *map(pa.array, (seen, base, score)),
-                 _listed(words.text[rare], size, pa.array(words.hashes[rare].view(np.int64))),
-                 _listed(owner, size, pa.array(found[by_text]))],
+                 *(pa.array(values) for values in (words.counts.astype(np.int64), seen, base, score)),
+                 _listed(text[rare], size, pa.array(words.hashes[rare].view(np.int64))),
+                 _listed(owner, size, pa.array(found[by_text].view(np.int64)))],
                 ["row", "doc_id", "held_out", "n_tokens", "seen", "base", "score", "words", "grams"])
             row += size
 
-    return marked.select("doc_id", "held_out", "text").mapInArrow(
+    return marked.select("doc_id", "held_out", "words").mapInArrow(
         summed, "row long, doc_id long, held_out boolean, n_tokens long, seen long, base double, "
                 "score double, words array<long>, grams array<long>")
 
@@ -357,24 +392,26 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7,
     Repeated rows count and score repeatedly; other columns are ignored; no rows give no
     rows. Without training rows every text scores 0.
     """
-    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = marked.where("not held_out").select("text")
-    counts = saved(count_words(training), "words")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = counts.withColumn("chance", F.log10((F.col("n") - _DISCOUNT) / F.lit(float(max(total, 1)))))
-    contexts, tree, longest = fit_tree(training, words, total, longest_context, context_count, gram_count, divergence)
-
-    # A part of each word's count is left to unseen words.
-    unseen = float(np.log10(_DISCOUNT * kinds / total)) if total else 0.0
-    smoothed = total + 0.1 * (kinds + 1)
-    lexicon = saved(words.join(contexts.select("gram", "value"), "gram", "left").select(
-        "gram", "n", F.log10((F.col("n") + 0.1) / F.lit(smoothed)).alias("base"),
-        (F.col("chance") + F.coalesce("value", F.lit(0.0))).alias("score")), "lexicon")
-    is_frequent = F.col("n") >= frequent_share * total
-    frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
-    frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
-    texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree, total), longest), "texts")
+    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    with passing_tables(docs.sparkSession) as save_words:
+        marked = save_words(hash_words(marked), "hashed")
+        with passing_tables(docs.sparkSession) as save:
+            training = marked.where("not held_out").select("words")
+            counts = save(count_words(training), "words")
+            total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+            words = counts.withColumn("chance", F.log10((F.col("n") - _DISCOUNT) / F.lit(float(max(total, 1)))))
+            contexts, tree, longest = fit_tree(training, words, total, longest_context, context_count, gram_count, divergence, save)
+
+            # A part of each word's count is left to unseen words.
+            unseen = float(np.log10(_DISCOUNT * kinds / total)) if total else 0.0
+            smoothed = total + 0.1 * (kinds + 1)
+            lexicon = saved(words.join(contexts.select("gram", "value"), "gram", "left").select(
+                "gram", "n", F.log10((F.col("n") + 0.1) / F.lit(smoothed)).alias("base"),
+                (F.col("chance") + F.coalesce("value", F.lit(0.0))).alias("score")), "lexicon")
+        is_frequent = F.col("n") >= frequent_share * total
+        frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
+        frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
+        texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree, total), longest), "texts")
     _free_shuffles(docs.sparkSession)
     other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon, "gram", "left")
                    .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
