@@ -22,12 +22,13 @@ where in a large row of bits each gram falls; grams that are alone there are lef
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +169,8 @@ def _may_hold(places: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does when the driver's JVM collects garbage."""
+    """Let Spark delete the shuffle files of finished steps, which it does once neither Python nor the JVM refers to them."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
@@ -179,7 +181,7 @@ def _open_grams(words: pa.ListArray, length: int, contexts: np.ndarray) -> list[
     return [grams[open_], before[open_], after[open_]]
 
 
-def _repeated(texts: DataFrame, length: int, contexts: np.ndarray, n_words: int) -> np.ndarray:
+def _repeated(texts: DataFrame, length: int, contexts: Broadcast, n_words: int) -> np.ndarray:
     """Bits that are set for all grams which occur more than once, and for few others.
 
     A task writes for each part of the bits where its grams fall, as steps from one to the
@@ -192,7 +194,7 @@ def _repeated(texts: DataFrame, length: int, contexts: np.ndarray, n_words: int)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _word_parts(batches):
-            grams, *_ = _open_grams(batch.column(0), length, contexts)
+            grams, *_ = _open_grams(batch.column(0), length, contexts.value)
             places, times = np.unique(grams >> np.uint64(64 - power), return_counts=True)
             places = np.repeat(places.astype(np.int64), np.minimum(times, 2))
             cuts = np.searchsorted(places, np.arange(1, 1 << _PART_BITS) * part_size)
@@ -238,16 +240,17 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     what is left to shorter contexts.
     """
     contexts = shorter.where(f"grows and n >= {context_count}").select(F.col("gram").alias("context"), F.col("n").alias("total"))
-    places = _places(contexts.select(F.col("context").alias("gram")), n_words)
+    share = texts.sparkSession.sparkContext.broadcast
+    places = share(_places(contexts.select(F.col("context").alias("gram")), n_words))
     # Few grams need no telling apart before they are counted.
     many = gram_count > 1 and (contexts.agg(F.sum("total")).first()[0] or 0) > _MANY_GRAMS * n_words
-    repeated = _repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8)
+    repeated = share(_repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8))
     _free_shuffles(texts.sparkSession)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _word_parts(batches):
-            found = _open_grams(batch.column(0), length, places)
-            more = np.flatnonzero(_may_hold(repeated, found[0]))
+            found = _open_grams(batch.column(0), length, places.value)
+            more = np.flatnonzero(_may_hold(repeated.value, found[0]))
             more = more[np.argsort(found[0][more])]
             grams = found[0][more]
             first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
@@ -260,6 +263,8 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     with passing_tables(texts.sparkSession) as save_grams:
         grams = save_grams(counted.join(contexts, "context").join(
             shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter"), "grams")
+        places.destroy()
+        repeated.destroy()
 
         # What exceeds the counts of a context's grams is left to shorter contexts.
         others = F.col("total") - F.col("listed")
@@ -331,18 +336,17 @@ class Lookup:
         return spots
 
 
-def _text_sums(marked: DataFrame, frequent: pa.Table, frequent_grams: pa.Table, places: np.ndarray, longest: int) -> DataFrame:
-    """Sums over each text's frequent words and grams, and its other words and grams."""
-    def in_order(found: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        keys = found["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        # The last value is for what is not frequent.
-        return keys[order], [np.append(found[name].to_numpy()[order], 0.0) for name in names]
+def _in_order(found: pa.Table, names: list[str]) -> tuple[np.ndarray, ...]:
+    """The hashes in ``gram`` in order, and the columns ``names``, with a last value for hashes not among them."""
+    keys = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], *(np.append(found[name].to_numpy()[order], 0.0) for name in names)
 
-    known, known_values = in_order(frequent, ["base", "score"])
-    grams, (gram_values,) = in_order(frequent_grams, ["value"])
 
+def _text_sums(marked: DataFrame, frequent: Broadcast, longest: int) -> DataFrame:
+    """Sums over each text's frequent words and grams, and its other words and grams."""
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, *known_values), (grams, gram_values), places = frequent.value
         row, known_words, known_grams = TaskContext.get().partitionId() << 36, Lookup(known), Lookup(grams)
         for batch in _word_parts(batches):
             size, words = len(batch), Words(batch.column(2))
@@ -409,14 +413,16 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7,
                 "gram", "n", F.log10((F.col("n") + 0.1) / F.lit(smoothed)).alias("base"),
                 (F.col("chance") + F.coalesce("value", F.lit(0.0))).alias("score")), "lexicon")
         is_frequent = F.col("n") >= frequent_share * total
-        frequent = lexicon.where(is_frequent).select("gram", "base", "score").toArrow()
-        frequent_grams = tree.where(is_frequent).select("gram", "value").toArrow()
-        texts = saved(_text_sums(marked, frequent, frequent_grams, _places(tree, total), longest), "texts")
+        frequent = docs.sparkSession.sparkContext.broadcast((
+            _in_order(lexicon.where(is_frequent).select("gram", "base", "score").toArrow(), ["base", "score"]),
+            _in_order(tree.where(is_frequent).select("gram", "value").toArrow(), ["value"]), _places(tree, total)))
+        texts = saved(_text_sums(marked, frequent, longest), "texts")
+        frequent.destroy()
     _free_shuffles(docs.sparkSession)
-    other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon, "gram", "left")
+    other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon.where(~is_frequent), "gram", "left")
                    .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
                            F.coalesce("score", F.lit(unseen))))
-    other_grams = (texts.select("row", F.explode("grams").alias("gram")).join(tree, "gram")
+    other_grams = (texts.select("row", F.explode("grams").alias("gram")).join(tree.where(~is_frequent), "gram")
                    .select("row", F.lit(0).cast("long"), F.lit(0.0), "value"))
     others = (other_words.union(other_grams).toDF("row", "seen", "base", "score").groupBy("row")
               .agg(*(F.sum(name).alias(f"other_{name}") for name in ("seen", "base", "score"))))
