@@ -149,6 +149,44 @@ def test_batch_equals_presses_property(spark, scenario):
     assert got == want
 
 
+def _check_history(history, ledger, report, actions):
+    """At any time the valid rows are the ledger after the presses up to then."""
+    top = max((r["break_id"] for r in ledger), default=0)
+
+    def without_new_ids(rows):
+        return _counter((r[0] if r[0] <= top else None, *r[1:9]) for r in rows)
+
+    moments = sorted({a["acted_at"] for a in actions})
+    for moment in [None, *moments[::max(1, len(moments) // 12)], *moments[-1:]]:
+        until = moment or dt.datetime.min
+        valid = [r for r in history if (r["valid_from"] or dt.datetime.min) <= until < (r["valid_to"] or dt.datetime.max)]
+        pressed = [a for a in actions if a["acted_at"] <= until]
+        assert without_new_ids(valid) == without_new_ids(press_one_at_a_time(ledger, report, pressed))
+    spans = {}
+    for r in sorted(history, key=lambda r: (r["break_id"], r["valid_from"] or dt.datetime.min)):
+        before = spans.get(r["break_id"])
+        assert before is None or before["valid_to"] == r["valid_from"] and tuple(before)[:9] != tuple(r)[:9]
+        spans[r["break_id"]] = r
+    assert all(r["valid_to"] is None for r in spans.values())
+    assert _counter(tuple(r)[:9] for r in spans.values()) == _counter(press_one_at_a_time(ledger, report, actions))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_on_tables(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    t = jobs.Tables(spark, root)
+    report, ledger, actions = ([r.asDict() for r in df.collect()] for df in (t.report_weighted(), t.ledger, t.actions))
+    _check_history(jobs.ledger_history(spark, root).collect(), ledger, report, actions)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scenarios())
+def test_history_property(spark, scenario):
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in zip(scenario, (REPORT_SCHEMA, LEDGER_SCHEMA, ACTION_SCHEMA))]
+    report, ledger, actions = ([r.asDict() for r in df.collect()] for df in frames)
+    _check_history(ledger_ops.ledger_history(frames[1], frames[0], frames[2]).collect(), ledger, report, actions)
+
+
 def test_fixture_sequences(spark):
     """The action cases: start with no ledger row and a LOW break."""
     rep = spark.createDataFrame([_report_row("X", "LOW"), _report_row("H", "HIGH")], REPORT_SCHEMA)

@@ -481,6 +481,12 @@ def apply_break_actions(spark: SparkSession, root: str) -> DataFrame:
                                                     t.config))
 
 
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each ledger entry has held under the operators' actions, and from when until when."""
+    t = Tables(spark, root)
+    return ledger_ops.ledger_history(t.ledger, t.report_weighted(), t.actions, t.config)
+
+
 def take_ownership(spark: SparkSession, root: str) -> DataFrame:
     """Apply only the take-ownership presses; publish the next ledger snapshot."""
     t = Tables(spark, root)

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.config import (
@@ -71,9 +71,8 @@ def _ord(*extra: Column) -> Column:
     return F.struct(F.col("acted_at").alias("a"), F.col("action_id").alias("i"), *extra)
 
 
-def _effects(report: DataFrame, ledger: DataFrame, actions: DataFrame,
-             config: ReconConfig) -> DataFrame:
-    """Per trade with at least one counted press: its target row and the fold inputs."""
+def _counted_presses(report: DataFrame, actions: DataFrame) -> DataFrame:
+    """The presses that count on a trade that was not resolved before, with its report row."""
     choice = report_choice(report)
     act = actions.join(choice, "trade_id", "inner")
     counted = (F.col("action").isin(TAKE_OWNERSHIP, RESOLVE)
@@ -83,13 +82,17 @@ def _effects(report: DataFrame, ledger: DataFrame, actions: DataFrame,
     # The first resolve ends the sequence.
     cut = (act.groupBy("trade_id")
            .agg(F.min(F.when(F.col("action") == RESOLVE, _ord())).alias("_cut")))
-    act = act.join(cut, "trade_id").filter(
+    return act.join(cut, "trade_id").filter(
         F.col("_cut").isNull() | (_ord() <= F.col("_cut")))
+
+
+def _folded(presses: DataFrame, *keys: str) -> DataFrame:
+    """The fold inputs of each trade, or of each of its groups by ``keys``."""
     is_take = F.col("action") == TAKE_OWNERSHIP
     is_resolve = F.col("action") == RESOLVE
     sets_assignee = ((is_take & F.col("assignee").isNotNull())
                      | (is_resolve & F.coalesce(F.col("assignee") != "", F.lit(False))))
-    folded = act.groupBy("trade_id").agg(
+    return presses.groupBy("trade_id", *keys).agg(
         F.first("r_break_type").alias("r_break_type"),
         F.first("r_priority").alias("r_priority"),
         F.min(_ord(F.col("action").alias("action"), F.col("assignee").alias("assignee"),
@@ -103,13 +106,17 @@ def _effects(report: DataFrame, ledger: DataFrame, actions: DataFrame,
         F.count_if(is_take & F.col("assignee").isNull()).alias("_takes_without_assignee"),
         F.count_if(F.col("action") == ESCALATE).alias("_escalations"),
     )
-    targets = _target_rows(ledger)
-    eff = folded.join(targets, "trade_id", "left")
+
+
+def _with_target(folded: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Fold inputs with the ledger row that they act on, if there is one."""
+    eff = folded.join(_target_rows(ledger), "trade_id", "left")
     # A resolved target ignores every press.
     return eff.filter(~F.coalesce(F.col("t_status") == "RESOLVED", F.lit(False)))
 
 
-def _new_values(eff: DataFrame, config: ReconConfig) -> DataFrame:
+def _new_values(eff: DataFrame, config: ReconConfig, *others: str) -> DataFrame:
+    """The ledger row that each row of fold inputs leads to, with the columns ``others``."""
     tag = config.escalation_tag
     exists = F.col("t_break_id").isNotNull()
     k = F.col("_escalations")
@@ -150,7 +157,7 @@ def _new_values(eff: DataFrame, config: ReconConfig) -> DataFrame:
         "trade_id", F.col("t_break_id").alias("break_id"),
         break_type.alias("break_type"), priority.alias("priority"),
         detected_at.alias("detected_at"), resolved_at.alias("resolved_at"),
-        resolved_by.alias("resolved_by"), note.alias("resolution_note"), status.alias("status"))
+        resolved_by.alias("resolved_by"), note.alias("resolution_note"), status.alias("status"), *others)
 
 
 def apply_actions(ledger: DataFrame, report: DataFrame, actions: DataFrame,
@@ -165,7 +172,8 @@ def apply_actions(ledger: DataFrame, report: DataFrame, actions: DataFrame,
     # One row per acted-on trade. Checkpointed once (in the session's
     # checkpoint folder) because both the updates and the inserts read it.
     store_root(ledger.sparkSession)
-    new_vals = _new_values(_effects(report, led, actions, config), config).checkpoint(eager=True)
+    folded = _folded(_counted_presses(report, actions))
+    new_vals = _new_values(_with_target(folded, led), config).checkpoint(eager=True)
     updates = new_vals.filter(F.col("break_id").isNotNull())
     upd = updates.select("break_id", *[F.col(c).alias(f"u_{c}") for c in LEDGER_COLUMNS
                                        if c not in ("break_id", "trade_id")])
@@ -179,6 +187,41 @@ def apply_actions(ledger: DataFrame, report: DataFrame, actions: DataFrame,
     return kept.unionByName(inserts.select(*LEDGER_COLUMNS))
 
 
+def ledger_history(ledger: DataFrame, report: DataFrame, actions: DataFrame,
+                   config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every state that each ledger entry has held, with the span of time in which it did.
+
+    The rows valid at a time are the ledger that ``apply_actions`` gives for the presses up to
+    then, and those with no ``valid_to`` are its ledger for all of them, with the same break
+    ids. The stored state has no ``valid_from``; an entry added by a press begins with it.
+    Presses of one moment count together, and those that change nothing begin no row.
+
+    The fold inputs of a trade up to a moment are running minima, maxima and sums of those
+    of its single moments, so presses are combined before a trade's moments are put in order.
+    """
+    led = ledger.select(*LEDGER_COLUMNS)
+    moments = _folded(_counted_presses(report, actions), "acted_at")
+    so_far = Window.partitionBy("trade_id").orderBy("acted_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = moments.select(
+        "trade_id", "acted_at", "r_break_type", "r_priority",
+        *[F.min(c).over(so_far).alias(c) for c in ("_first", "_resolve")],
+        *[F.max(c).over(so_far).alias(c) for c in ("_last_status", "_last_assignee")],
+        *[F.sum(c).over(so_far).alias(c) for c in ("_takes_without_assignee", "_escalations")])
+    # Checkpointed once, as the added entries are numbered apart.
+    store_root(ledger.sparkSession)
+    states = _new_values(_with_target(running, led), config, "acted_at").checkpoint(eager=True)
+    added = next_break_ids(states.filter(F.col("break_id").isNull()).select("trade_id").distinct(), led)
+    begun = states.join(added.withColumnRenamed("break_id", "_added_id"), "trade_id", "left").withColumn(
+        "break_id", F.coalesce("break_id", "_added_id"))
+    entries = led.withColumn("valid_from", F.lit(None).cast("timestamp_ntz")).unionByName(
+        begun.select(*LEDGER_COLUMNS, F.col("acted_at").alias("valid_from")))
+
+    in_time = Window.partitionBy("break_id").orderBy(F.col("valid_from").asc_nulls_first())
+    state = F.struct(*LEDGER_COLUMNS)
+    return (entries.withColumn("_same", F.lag(state).over(in_time).eqNullSafe(state)).filter(~F.col("_same")).drop("_same")
+            .withColumn("valid_to", F.lead("valid_from").over(in_time)))
+
+
 def take_ownership(ledger, report, actions, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """Apply only the TAKE_OWNERSHIP presses of a batch."""
     return apply_actions(ledger, report, actions.filter(F.col("action") == TAKE_OWNERSHIP), config)
