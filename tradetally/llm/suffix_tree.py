@@ -42,9 +42,9 @@ _ONCE_BITS, _PART_BITS = 29, 6
 # They are told apart if the contexts make up this share of all words.
 _MANY_GRAMS = 0.1
 # Bytes of text that are cut into words at once, which bounds the memory for it.
-_STEP_BYTES = 4_000_000
+_STEP_BYTES = 2_000_000
 # Words whose grams are worked out at once.
-_STEP_WORDS = 2_000_000
+_STEP_WORDS = 500_000
 
 _LETTER = np.array([byte + 33 if 65 <= byte <= 90 else byte + 1 for byte in range(256)], np.uint64)
 _BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
@@ -176,7 +176,8 @@ def _free_shuffles(spark: SparkSession) -> None:
 
 def _open_grams(words: pa.ListArray, length: int, contexts: np.ndarray) -> list[np.ndarray]:
     """The grams with contexts of ``length`` words that may be in the set, these contexts, and the shorter grams."""
-    *_, (there, grams, before, after) = Words(words).grams(length)
+    for there, grams, before, after in Words(words).grams(length):
+        pass  # only the longest are wanted
     open_ = np.flatnonzero(there & _may_hold(contexts, before))
     return [grams[open_], before[open_], after[open_]]
 
