@@ -18,7 +18,7 @@ from tradetally import jobs
 from tradetally.config import BROKER
 from tradetally.operators import matching, staging
 from tradetally.sources import changes
-from tradetally.sources.changes import staged_trades
+from tradetally.sources.changes import TouchedTrades, staged_trades
 from tradetally.sources.store import TableStore
 from tradetally.streaming import stream_reconcile_feeds, stream_stage_trades
 from tradetally.streaming.reconcile_stream import current_breaks, current_summary
@@ -86,6 +86,28 @@ def test_a_batch_leaves_what_is_staged_in_place(spark, data_root):
     assert rows_of(table.current()) == rows_of(staging.stage_trades(raw, BROKER))
 
 
+def test_a_batch_reads_only_the_buckets_it_touches(spark, data_root):
+    raw = jobs.Tables(spark, os.path.join(data_root, "sf0.001")).broker_raw
+    store = TableStore(spark, tempfile.mkdtemp(prefix="buckets-"))
+    table = staged_trades(store, "staged")
+    table.add(staging.stage_batch(raw, BROKER))
+    few = raw.filter(staging.is_valid()).orderBy("trade_id").limit(3)
+    touched = TouchedTrades.of(few)
+    want = rows_of(table.current().join(few.select("trade_id").distinct(), "trade_id", "left_semi")
+                   .select(*table.schema.names))
+    # Files that cannot be read stand in for all other buckets.
+    [whole] = store.parts("staged")
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(whole)
+             for name in names if name.endswith(".parquet")]
+    others = [path for path in files if int(path.split("bucket=")[1].split("/")[0]) not in touched.buckets]
+    assert 0 < len(files) - len(others) <= 3 < len(others)
+    for path in others:
+        with open(path, "wb") as file:
+            file.write(b"damaged on purpose for this test")
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+    assert rows_of(table.current(trades=touched)) == want
+
+
 def test_stream_reconcile_equals_break_report(spark, data_root, monkeypatch):
     # Write the tables whole every few batches.
     monkeypatch.setattr(changes, "COMPACT_AFTER", 4)

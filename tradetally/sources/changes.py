@@ -6,11 +6,17 @@ For every trade only the rows with its greatest order count: the load time of st
 trades, the batch number of breaks. Readers apply this rule, so a batch in any order
 leaves the same table. Once there are ``COMPACT_AFTER`` additions the table is written
 whole, which keeps the number of files down.
+
+Whole tables lie in buckets by hash of ``trade_id``, one folder each. Whoever asks for
+the trades of a batch reads only their buckets and the additions since, not the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradetally.operators.staging import latest_load_rows
@@ -18,6 +24,27 @@ from tradetally.schemas import STAGED_SCHEMA
 from tradetally.sources.store import TableStore
 
 COMPACT_AFTER = 50
+# Fixed for the life of a store. A batch spares reading only if it has fewer trades than
+# a few times this number, so a large store wants more.
+BUCKETS = 64
+_BUCKET = T.StructField("bucket", T.IntegerType())
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("trade_id"), F.lit(BUCKETS)).cast("int")
+
+
+@dataclass
+class TouchedTrades:
+    """The ids of some trades, and the buckets that hold them (at most ``BUCKETS``)."""
+
+    ids: DataFrame
+    buckets: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> TouchedTrades:
+        return cls(rows.select("trade_id").distinct(),
+                   sorted(row.bucket for row in rows.select(_bucket().alias("bucket")).distinct().collect()))
 
 
 class ChangeTable:
@@ -29,29 +56,51 @@ class ChangeTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self.store.parts(self.name, before))
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Everything added so far, also rows that no longer count; or all below a version."""
-        paths = self.store.parts(self.name, before)
-        if not paths:
-            return self.store.spark.createDataFrame([], self.schema)
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
-
-    def current(self, before: int | None = None, trades: DataFrame | None = None) -> DataFrame:
-        """The rows that count, of all trades or only of those in ``trades``."""
-        rows = self.rows(before)
-        if trades is not None:
-            rows = rows.join(trades, "trade_id", "left_semi")
+    def rows(self, before: int | None = None, trades: TouchedTrades | None = None) -> DataFrame:
+        """Everything added so far, also rows that no longer count; or all below a version.
+
+        With ``trades``, only the rows of these trades.
+        """
+        read = self.store.spark.read
+        whole, additions = self.store.whole_and_additions(self.name, before)
+        found = self.store.spark.createDataFrame([], self.schema)
+        if whole:
+            found = read.schema(T.StructType([*self.schema, _BUCKET])).parquet(whole)
+            if trades is not None:
+                found = found.filter(F.col("bucket").isin(trades.buckets))
+            found = found.select(*self.schema.names)
+        if additions:
+            added = read.schema(self.schema).parquet(*additions)
+            found = found.unionByName(added) if whole else added
+        return found if trades is None else found.join(trades.ids, "trade_id", "left_semi")
+
+    def current(self, before: int | None = None, trades: TouchedTrades | None = None) -> DataFrame:
+        """The rows that count, of all trades or only of ``trades``."""
+        rows = self.rows(before, trades)
         # Within one part only rows that count are left.
         if len(self.store.parts(self.name, before)) > 1:
             rows = latest_load_rows(rows, self.order)
         return rows.select(*self.schema.names)
 
-    def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a batch. The same explicit ``version`` again replaces that batch."""
-        version = self.store.add(latest_load_rows(rows.select(*self.schema.names), self.order),
-                                 self.name, version)
+    def add(self, rows: DataFrame, version: int | None = None, one_load: bool = False) -> None:
+        """Add a batch. The same explicit ``version`` again replaces that batch.
+
+        ``one_load`` says that all its rows have the same order, so all of them count.
+        """
+        rows = rows.select(*self.schema.names)
+        if not one_load:
+            rows = latest_load_rows(rows, self.order)
+        if not self.exists(before=version):
+            self._write_whole(rows, version)
+            return
+        version = self.store.add(rows, self.name, version)
         if len(self.store.parts(self.name)) > COMPACT_AFTER:
-            self.store.write(self.current(), self.name, version)
+            self._write_whole(self.current(), version)
+
+    def _write_whole(self, rows: DataFrame, version: int | None) -> None:
+        # Rebalancing gives most buckets one file and splits those that a busy trade swells.
+        self.store.write(rows.withColumn("bucket", _bucket()).hint("rebalance", F.col("bucket")),
+                         self.name, version, partition_by=["bucket"])
 
 
 def staged_trades(store: TableStore, name: str) -> ChangeTable:

@@ -122,14 +122,22 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(name, older[-1]))
 
-    def parts(self, name: str, before: int | None = None) -> list[str]:
-        """Folders that make up a growing table, or made it up before a version."""
+    def whole_and_additions(self, name: str, before: int | None = None) -> tuple[str | None, list[str]]:
+        """A growing table's newest whole version, if any, and the additions since.
+
+        With ``before``, what made up the table before that version.
+        """
         def published(kind: str) -> list[int]:
             return [v for v in self._version_dirs(name, True, kind) if before is None or v < before]
 
-        whole = published("v")[-1:]
-        return [self.version_path(name, v) for v in whole] + [
-            f"{self.table_dir(name)}/a{v:010d}" for v in published("a") if not whole or v > whole[0]]
+        whole = max(published("v"), default=None)
+        additions = [f"{self.table_dir(name)}/a{v:010d}" for v in published("a") if whole is None or v > whole]
+        return None if whole is None else self.version_path(name, whole), additions
+
+    def parts(self, name: str, before: int | None = None) -> list[str]:
+        """Folders that make up a growing table, or made it up before a version."""
+        whole, additions = self.whole_and_additions(name, before)
+        return [whole, *additions] if whole else additions
 
     def _next_version(self, name: str) -> int:
         # Past every folder, also one left unpublished by a failed write.
@@ -145,9 +153,12 @@ class TableStore:
         df.write.mode(mode).parquet(f"{self.table_dir(name)}/a{version:010d}")
         return version
 
-    def write(self, df: DataFrame, name: str, version: int | None = None) -> str:
+    def write(self, df: DataFrame, name: str, version: int | None = None,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and return its path.
 
+        ``partition_by`` names columns whose values get a folder each.
+
         The version is published by Spark's commit marker only after every
         task has finished. A new version never replaces an existing folder.
         An explicit ``version`` (a streaming batch id) rewrites that version,
@@ -160,5 +171,5 @@ class TableStore:
         else:
             mode = "overwrite"
         path = self.version_path(name, version)
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).parquet(path, partitionBy=partition_by)
         return path

@@ -46,7 +46,7 @@ def stream_arrivals(spark: SparkSession, broker_landing: str, exchange_landing:
         F.min("broker_at").alias("broker_at"), F.min("exchange_at").alias("exchange_at"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals(store).add(batch.withColumn("batch", F.lit(batch_id + 1).cast("long")), batch_id + 1)
+        arrivals(store).add(batch.withColumn("batch", F.lit(batch_id + 1).cast("long")), batch_id + 1, one_load=True)
 
     return (first.writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -25,7 +25,7 @@ from tradetally.operators.matching import break_report
 from tradetally.operators.staging import is_valid, stage_batch
 from tradetally.operators.summaries import match_counts, summary_from_counts
 from tradetally.schemas import REPORT_SCHEMA, SUMMARY_COLUMNS
-from tradetally.sources.changes import ChangeTable, staged_trades
+from tradetally.sources.changes import ChangeTable, TouchedTrades, staged_trades
 from tradetally.sources.store import TableStore
 from tradetally.streaming.staging_stream import read_landing
 
@@ -49,7 +49,7 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
             table.add(stage_batch(batch.filter(F.col("feed") == feed).drop("feed"), feed), version)
         # With nothing staged before this batch, it touched every trade.
         first = not any(table.exists(before=version) for table in staged.values())
-        touched = None if first else batch.filter(is_valid()).select("trade_id").distinct()
+        touched = None if first else TouchedTrades.of(batch.filter(is_valid()))
         now = [table.current(trades=touched) for table in staged.values()]
         counts, breaks = match_counts(*now), break_report(*now, config)
         if not first:
@@ -57,10 +57,10 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
             counts = (counts.unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
                       .unionByName(store.read_version_before(COUNTS, version))
                       .agg(*[F.sum(c).alias(c) for c in was.columns]))
-            old = break_table(store).rows(version).join(touched, "trade_id", "left_semi")
+            old = break_table(store).rows(version, touched)
             breaks = breaks.join(old.select("trade_id").distinct(), "trade_id", "full_outer")
         store.write(counts, COUNTS, version)
-        break_table(store).add(breaks.withColumn("batch", F.lit(version).cast("long")), version)
+        break_table(store).add(breaks.withColumn("batch", F.lit(version).cast("long")), version, one_load=True)
     finally:
         batch.unpersist()
 
