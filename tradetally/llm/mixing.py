@@ -19,6 +19,8 @@ from tradetally.llm.tables import WORD_PATTERN, saved, table
 
 _LEVEL_BITS = 12
 _HASH_BITS = 60
+# Plans of up to this many sources, some 10 MB, go to every task whole.
+_MOST_SOURCES_SENT = 100_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -98,7 +100,8 @@ def _copies() -> Column:
 def plan_mix(rows: DataFrame, **mix) -> DataFrame:
     """Per source its size, target, whole passes and the hash below which one more is taken.
 
-    The sources' totals pass through the driver, one row per source of the mix.
+    The sources' totals pass through the driver, one row per source of the mix. A plan of
+    few sources is marked to be sent to the rows, so that a large source stays spread out.
     """
     sizes = {row.source: row.size for row in
              rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
@@ -107,9 +110,10 @@ def plan_mix(rows: DataFrame, **mix) -> DataFrame:
               for source, target in targets.items()}
     below = _thresholds(rows, {source: round(targets[source] - passes[source] * sizes[source])
                                for source in sizes})
-    return rows.sparkSession.createDataFrame(
+    plan = rows.sparkSession.createDataFrame(
         [(source, sizes[source], float(targets[source]), passes[source], below[source]) for source in sizes],
         "plan_source string, source_size long, target double, passes int, below long")
+    return F.broadcast(plan) if len(sizes) <= _MOST_SOURCES_SENT else plan
 
 
 def mix_sources(docs: DataFrame, **mix) -> DataFrame:
@@ -130,7 +134,12 @@ def mix_sources(docs: DataFrame, **mix) -> DataFrame:
 
 
 def mixed_rows(docs: DataFrame, **mix) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it, or not at all."""
+    """``docs`` with every row as often as the mix takes it, or not at all.
+
+    Null texts have no words and are taken like others of their source; null sources are a
+    source of their own; rows with the same ``doc_id``, or none, are taken together. All
+    columns stay as they are. No rows give no rows.
+    """
     plan = plan_mix(_sizes(docs), **mix)
     return (docs.select(F.struct("*").alias("doc"), "doc_id", "source")
             .join(plan, F.col("source").eqNullSafe(F.col("plan_source")))

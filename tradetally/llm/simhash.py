@@ -132,11 +132,13 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     # Saved, so that every row keeps its number.
     numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_distance)
-    first = (numbered.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
-             .join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    groups = saved(groups.select(F.col("doc_id").alias("number"), "component_id"), "row-groups")
+    first = (numbered.select(F.col(row).alias("number"), F.col("doc_id").alias("id")).join(groups, "number")
              .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("first"))
-             .select(F.col("first.number").alias(row)))
-    return numbered.join(first, row, "left_semi").select(docs.columns)
+             .select("first.number"))
+    # A table of its own, so that Spark knows its size and sends it to the texts if it is small.
+    dropped = saved(groups.join(first, "number", "left_anti").select(F.col("number").alias(row)), "dropped")
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
