@@ -7,9 +7,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradetally.config import BROKER, EXCHANGE
-from tradetally.operators import matching, quality, resolution, risk, staging, summaries, worklist
+from tradetally.operators import matching, ordering, quality, resolution, risk, staging, summaries, worklist
 from tradetally.schemas import LEDGER_SCHEMA, TRADE_SCHEMA
 from tradetally.sources.feeds import land_trades, read_trades
 
@@ -294,3 +295,13 @@ def test_materialize_view_and_table(spark):
     first = materialize(df, "t", "table", store).collect()
     second = materialize(df.filter("k = 1"), "t", "table", store).collect()
     assert len(first) == 2 and len(second) == 1 and store.versions("t") == [1, 2]
+
+
+def test_late_pages_continue_the_early_ones(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS kind").repartition(5)
+    order = [F.desc("kind"), F.asc("id")]
+    want = [[tuple(row) for row in ordering.paginate(rows, order, page, 30).collect()] for page in (1, 20, 34, 35)]
+    assert [len(page) for page in want] == [30, 30, 10, 0]
+    monkeypatch.setattr(ordering, "MOST_GATHERED", 50)
+    assert [[tuple(row) for row in ordering.paginate(rows, order, page, 30).collect()]
+            for page in (1, 20, 34, 35)] == want

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tradetally.sources.store import store_root
 
 _LOCAL_BITS = 33
+# Rows that one task may sort to find a page.
+MOST_GATHERED = 100_000
 
 
 def sort_columns(df: DataFrame, keys: list[Column], tail_exclude=()) -> list[Column]:
@@ -64,14 +66,17 @@ def paginate(df: DataFrame, order: list[Column], page: int, page_size: int = 20,
              position: str = "position") -> DataFrame:
     """One page (1-based) of ``df`` in ``order``, with positions in the whole list.
 
-    Only the first ``page * page_size`` rows are ever gathered: each task keeps
-    its own top rows and the driver merges those (``TakeOrderedAndProject``).
+    Early pages gather only the first ``page * page_size`` rows: each task keeps its own
+    top rows and the driver merges those (``TakeOrderedAndProject``). Pages that lie behind
+    more than ``MOST_GATHERED`` rows are found by the positions of ``with_position``.
     """
     if page < 1:
         raise ValueError("pages start at 1")
     first = (page - 1) * page_size
-    top = df.orderBy(*order).limit(first + page_size)
-    # At most page * page_size rows: number them in one small window.
-    numbered = top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return (numbered.filter(F.col(position) > first)
+    if first + page_size > MOST_GATHERED:
+        numbered = with_position(df, order, position)
+    else:
+        numbered = (df.orderBy(*order).limit(first + page_size)
+                    .withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long")))
+    return (numbered.filter((F.col(position) > first) & (F.col(position) <= first + page_size))
             .select(position, *df.columns).orderBy(position))
