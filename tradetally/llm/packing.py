@@ -191,6 +191,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
     pieces.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are used again and may still hold memory of an earlier job.
+        pa.default_memory_pool().release_unused()
         encoder, first_sequence = piece_encoder(tokenizer), TaskContext.get().partitionId() << 36
         doc_ids, parts, counts, tokens = [], [], [], 0
 

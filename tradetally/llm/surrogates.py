@@ -312,8 +312,7 @@ def safe_key(docs: DataFrame, key: bytes) -> bytes:
     """``key``, varied until no two entities of ``docs`` share a surrogate and all change."""
     def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text.as_py() for text in batch.column(0)]
-            found = {(kind, _canonical(kind, text[begin:end])) for text in texts
+            found = {(kind, _canonical(kind, text[begin:end])) for text in (value.as_py() for value in batch.column(0))
                      for begin, end, kind in find_entities(text)}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([kind for kind, _ in found], pa.string()), pa.array([value for _, value in found], pa.string())],
@@ -348,6 +347,10 @@ def with_surrogates(docs: DataFrame, key: bytes, count: str | None = "n_replaced
 
     @F.arrow_udf("text string, n_replaced int")
     def replaced(texts: pa.Array) -> pa.Array:
+        # Few texts at once are held as Python strings.
+        return pa.concat_arrays([replaced_few(texts.slice(at, 500)) for at in range(0, max(len(texts), 1), 500)])
+
+    def replaced_few(texts: pa.Array) -> pa.Array:
         found = [replace_entities(text, varied) if text else (text, 0) for text in texts.to_pylist()]
         return pa.StructArray.from_arrays(
             [pa.array([text for text, _ in found], pa.string()), pa.array([n for _, n in found], pa.int32())],
