@@ -124,6 +124,12 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert impact_search.top_matches(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_sends_no_vectors_through_the_driver(spark):
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("parts"))
+    plan = impact_search.top_matches(vectors, vectors.where("vec_id % 20 = 0"))._jdf.queryExecution().toString()
+    assert "Broadcast" not in plan and "Join" not in plan, plan
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     # Invented abuse: the more of it, the higher the grade.
     rude = ["zork", "blarg", "snivel"]

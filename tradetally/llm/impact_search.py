@@ -11,7 +11,7 @@ can still be among the best are known. Once these are few, they are scored exact
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,13 +85,6 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, parts: list[np.ndar
     return query[rank < k], vector_ids[vector[rank < k]], exact[rank < k]
 
 
-def _blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Rows of ``id`` and ``parts`` gathered in blocks of about ``size``; and how many."""
-    count = max(1, -(-rows.count() // size))
-    return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias("block")).agg(
-        F.collect_list("id").alias("ids"), F.collect_list("parts").alias("vectors")), count
-
-
 def _matrix(vectors: pa.Scalar) -> np.ndarray:
     """The rows of one block; shorter vectors end in zeros."""
     lists = vectors.values
@@ -101,21 +94,28 @@ def _matrix(vectors: pa.Scalar) -> np.ndarray:
     return rows
 
 
-def build_index(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The impact-ordered index of ``id`` and ``parts``: a row per block; and the blocks."""
-    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(rows: DataFrame, size: int, split: Callable[[np.ndarray], list[np.ndarray]]) -> tuple[DataFrame, int]:
+    """Rows of ``id`` and ``parts`` in blocks of about ``size``, each ``split`` into matrices; and how many blocks."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 vectors = _matrix(batch.column(2)[k])
                 kind = "<i2" if np.abs(vectors).max(initial=0) < 1 << 14 else "<i8"
-                levels = [part.astype(kind).tobytes() for part in split_impacts(vectors)]
+                levels = [part.astype(kind).tobytes() for part in split(vectors)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(k, 1), batch.column(1).slice(k, 1), pa.array([kind]),
                      pa.array([levels], pa.list_(pa.binary()))], ["block", "ids", "kind", "levels"])
 
-    blocks, count = _blocks(rows, BLOCK_VECTORS)
-    return saved(blocks.mapInArrow(
-        indexed, "block long, ids array<long>, kind string, levels array<binary>"), "impacts"), count
+    count = max(1, -(-rows.count() // size))
+    return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias("block")).agg(
+        F.collect_list("id").alias("ids"), F.collect_list("parts").alias("vectors")).mapInArrow(
+        packed, "block long, ids array<long>, kind string, levels array<binary>"), count
+
+
+def build_index(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The impact-ordered index of ``id`` and ``parts``: a row per block; and the blocks."""
+    blocks, count = _blocks(rows, BLOCK_VECTORS, split_impacts)
+    return saved(blocks, "impacts"), count
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -133,26 +133,29 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
                 .groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("parts").alias("parts")))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
             for row in range(len(batch)):
                 value = {name: batch.column(name)[row] for name in batch.schema.names}
-                ids, query_ids = (value[name].values.to_numpy() for name in ("ids", "query_ids"))
-                parts = [np.frombuffer(level.as_buffer(), value["kind"].as_py())
-                         .reshape(len(ids), -1).astype(np.int64) for level in value["levels"]]
-                query, found, score = best_matches(_matrix(value["query_vectors"]), query_ids, parts, ids, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[query]), pa.array(found), pa.array(score)],
-                    ["query_id", "vec_id", "score"])
+                ids, block = value["ids"].values.to_numpy(), value["block"].as_py()
+                levels = [np.frombuffer(level.as_buffer(), value["kind"].as_py())
+                          .reshape(len(ids), -1).astype(np.int64) for level in value["levels"]]
+                if value["asked"].as_py() < 0:
+                    held, index_ids, parts = block, ids, levels
+                elif held == block:
+                    query, found, score = best_matches(levels[0], ids, parts, index_ids, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[query]), pa.array(found), pa.array(score)], ["query_id", "vec_id", "score"])
 
     index, index_blocks = build_index(prepared(vectors))
-    asked, asked_blocks = _blocks(saved(prepared(queries), "queries"), BLOCK_QUERIES)
-    # Every block of queries meets every block of the index once, each pair in a task of its own.
-    pairs = index.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)))).join(
-        asked.select(F.col("block").alias("asked"), F.col("ids").alias("query_ids"),
-                     F.col("vectors").alias("query_vectors"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(index_blocks - 1)))), ["asked", "block"])
+    asked, _ = _blocks(saved(prepared(queries), "queries"), BLOCK_QUERIES, lambda block: [block])
+    # Every block of the index is sent once, to a task of its own; the far smaller blocks of queries follow it there.
+    columns = ["block", "asked", "ids", "kind", "levels"]
+    pairs = index.withColumn("asked", F.lit(-1).cast("long")).select(columns).union(
+        asked.withColumnRenamed("block", "asked")
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index_blocks - 1).cast("long")))).select(columns))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.select("ids", "kind", "levels", "query_ids", "query_vectors")
+    return (pairs.repartitionById(index_blocks, F.col("block").cast("int")).sortWithinPartitions("block", "asked")
             .mapInArrow(searched, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
