@@ -90,16 +90,18 @@ def new_since(raw: DataFrame, staged: DataFrame | None) -> DataFrame:
 def latest_versions(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
     """Every distinct row of each trade's latest load, with its number as ``copies``.
 
-    ``order`` names the column by which a load is later than another.
+    ``order`` names the column by which a load is later than another. The rows may already
+    carry ``copies``.
 
     Equal rows are first counted, which starts before the shuffle. So a trade that was
     sent a great many times reaches the task that compares its loads as few rows.
     The result is partitioned on ``trade_id``; a join or aggregate keyed on it needs no
     new exchange.
     """
-    cols = rows.columns
+    cols = [c for c in rows.columns if c != "copies"]
+    copies = F.sum("copies") if "copies" in rows.columns else F.count(F.lit(1))
     latest = F.max(order).over(Window.partitionBy("trade_id"))
-    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (rows.groupBy(*cols).agg(copies.alias("copies"))
             .select("*", latest.alias("_latest_load"))
             .filter(F.col(order) == F.col("_latest_load")).select(*cols, "copies"))
 

@@ -50,10 +50,10 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         # With nothing staged before this batch, it touched every trade.
         first = not any(table.exists(before=version) for table in staged.values())
         touched = None if first else TouchedTrades.of(batch.filter(is_valid()))
-        now = [table.current(trades=touched) for table in staged.values()]
+        now = [table.by_trade(trades=touched) for table in staged.values()]
         counts, breaks = match_counts(*now), break_report(*now, config)
         if not first:
-            was = match_counts(*[table.current(version, touched) for table in staged.values()])
+            was = match_counts(*[table.by_trade(version, touched) for table in staged.values()])
             counts = (counts.unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
                       .unionByName(store.read_version_before(COUNTS, version))
                       .agg(*[F.sum(c).alias(c) for c in was.columns]))
@@ -96,6 +96,6 @@ def current_summary(store: TableStore, as_of: dt.datetime,
     """The one-row match summary of everything that has arrived, dated ``as_of``."""
     counts = store.read(COUNTS)
     if counts is None:
-        counts = match_counts(*[staged_trades(store, f"staged_{feed}").current() for feed in (BROKER, EXCHANGE)])
+        counts = match_counts(*[staged_trades(store, f"staged_{feed}").by_trade() for feed in (BROKER, EXCHANGE)])
     return summary_from_counts(counts.withColumn("summary_date", F.lit(as_of.date())), config).select(
         *SUMMARY_COLUMNS)
