@@ -2,8 +2,12 @@
 
 import os
 import re
+import tempfile
 
 from tradetally import jobs
+from tradetally.operators import matching
+from tradetally.plans import daily
+from tradetally.sources.store import TableStore
 
 
 def _formatted(df) -> str:
@@ -27,6 +31,22 @@ def test_break_report_shuffles_each_feed_once(spark, data_root):
     assert text.count("SortMergeJoin FullOuter") == 1, text
 
 
+def test_published_feeds_are_matched_with_one_shuffle_each(spark, data_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    t = _tables(spark, data_root)
+    staged = [daily.stage_into(store, raw, feed, feed) for raw, feed in ((t.broker_raw, "broker"), (t.exchange_raw, "exchange"))]
+    text = _formatted(matching.reconcile_pairs(*[table.by_trade() for table in staged]))
+    assert text.count("Arguments: hashpartitioning(") == 2 == _shuffles_on_trade_id(text), text
+
+
+def test_staged_copies_are_stored_once(spark, data_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    raw = _tables(spark, data_root).broker_raw.where("quantity > 0 and price > 0 and ingested_at is not null").limit(1)
+    table = daily.stage_into(store, raw.crossJoin(spark.range(1000)).drop("id"), "broker", "staged")
+    assert [row.copies for row in table.counted().collect()] == [1000]
+    assert table.current().count() == 1000
+
+
 def test_summary_needs_no_join(spark, data_root):
     text = _formatted(_tables(spark, data_root).summary())
     assert "Join" not in text, text

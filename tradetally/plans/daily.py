@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
 from tradetally.operators import matching, quality, resolution, staging, summaries
 from tradetally.schemas import LEDGER_SCHEMA
-from tradetally.sources.changes import staged_trades
+from tradetally.sources.changes import ChangeTable, staged_trades
 from tradetally.sources.store import TableStore
 
 
@@ -35,17 +35,17 @@ class ReconInputs:
     instruments: DataFrame
 
 
-def stage_into(store: TableStore, raw: DataFrame, source: str, name: str) -> DataFrame:
+def stage_into(store: TableStore, raw: DataFrame, source: str, name: str) -> ChangeTable:
     """Add the loads of a raw feed that are new to the store; the staged feed with them."""
     staged = staged_trades(store, name)
     new = staging.new_since(raw, staged.rows() if staged.exists() else None)
     staged.add(staging.stage_batch(new, source))
-    return staged.current()
+    return staged
 
 
-def publish_pairs(store: TableStore, b: DataFrame, e: DataFrame) -> DataFrame:
+def publish_pairs(store: TableStore, b: ChangeTable, e: ChangeTable) -> DataFrame:
     """Join the staged feeds once and publish the collapsed pairs."""
-    store.write(matching.reconcile_pairs(b, e), "reconciled_pairs")
+    store.write(matching.reconcile_pairs(b.by_trade(), e.by_trade()), "reconciled_pairs")
     return store.read("reconciled_pairs")
 
 
@@ -72,7 +72,7 @@ def publish_marts(inputs: ReconInputs, store: TableStore, as_of: dt.datetime,
     out: dict[str, DataFrame] = {}
     b = stage_into(store, inputs.broker_raw, BROKER, "staged_broker")
     e = stage_into(store, inputs.exchange_raw, EXCHANGE, "staged_exchange")
-    out["staged_broker"], out["staged_exchange"] = b, e
+    out["staged_broker"], out["staged_exchange"] = b.current(), e.current()
     pairs = publish_pairs(store, b, e)
     out["reconciled_pairs"] = pairs
     counts = summaries.counts_from_pairs(pairs, config)
