@@ -1,13 +1,16 @@
 """Text scores, toxicity grades and exact search on small rows."""
 
 import math
+import os
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import SCHEMA, prose
 from tradetally.llm import impact_search, suffix_tree, toxicity
+from tradetally.llm.tables import passing_tables
 
 
 def test_scores_match_word_counts_and_beat_them(spark, odd):
@@ -145,3 +148,12 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
     assert np.mean(severe) > np.mean(mild)
     assert not any(row.toxic for row in toxicity.grade_toxicity(odd, labels.limit(0)).collect())
     assert toxicity.grade_toxicity(empty, labels).count() == 0
+
+
+def test_passing_tables_store_repeated_numbers_once(spark):
+    # Like words: most are frequent, but there are too many different ones for a small dictionary.
+    number = F.when(F.col("id") % 4 == 0, F.col("id") % 600_000).otherwise(F.col("id") % 10_000)
+    numbers = spark.range(0, 2_000_000, 1, 1).select(F.xxhash64(number).alias("n"))
+    with passing_tables(spark) as save:
+        size = sum(os.path.getsize(urlparse(path).path) for path in save(numbers, "numbers").inputFiles())
+    assert size < 10_000_000

@@ -24,12 +24,14 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradetally.llm.tables import WORD_BREAKS, passing_tables, saved, table
@@ -38,13 +40,15 @@ _DISCOUNT = 0.75
 # A set of grams is sent to tasks as two to this power of bits at most, of which a gram's highest bits choose one.
 _PLACE_BITS = 27
 # The same for the bits that tell grams seen once from others, and in how many parts they are worked out.
-_ONCE_BITS, _PART_BITS = 29, 6
+_ONCE_BITS, _PART_BITS = 28, 6
 # They are told apart if the contexts make up this share of all words.
 _MANY_GRAMS = 0.1
 # Bytes of text that are cut into words at once, which bounds the memory for it.
 _STEP_BYTES = 2_000_000
 # Words whose grams are worked out at once.
 _STEP_WORDS = 500_000
+# Grams are counted in about one part for so many words, and in two to the second power parts at most.
+_PART_WORDS, _MOST_PARTS = 1_000_000, 14
 
 _LETTER = np.array([byte + 33 if 65 <= byte <= 90 else byte + 1 for byte in range(256)], np.uint64)
 _BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
@@ -225,22 +229,63 @@ def _repeated(texts: DataFrame, length: int, contexts: Broadcast, n_words: int)
     found = np.zeros(1 << power - 3, np.uint8)
     parts = (texts.mapInArrow(placed, "part long, steps binary").repartition(1 << _PART_BITS, "part")
              .sortWithinPartitions("part").mapInArrow(merged, "part long, bits binary"))
-    for part, values in parts.collect():
-        found[part * len(values):(part + 1) * len(values)] = np.frombuffer(values, np.uint8)
+    # As Arrow data the bits pass the driver with fewest copies.
+    table = parts.toArrow()
+    for part, values in zip(table["part"].to_pylist(), table["bits"]):
+        bytes_ = np.frombuffer(values.as_buffer(), np.uint8)
+        found[part * len(bytes_):(part + 1) * len(bytes_)] = bytes_
     return found
 
 
-def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: int, context_count: int,
-                  gram_count: int, divergence: float, save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The grams with contexts of ``length`` words, and the kept ones of these contexts.
+def _counted_grams(texts: DataFrame, length: int, contexts: Broadcast, repeated: Broadcast, n_words: int,
+                   gram_count: int) -> DataFrame:
+    """``gram``, ``context``, ``shorter`` and the count ``n`` of the grams that may be in both sets and occur often enough.
 
-    ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n``,
-    ``chance``, the log10 probability of its last word after the others, and ``grows``,
-    whether it may be a context here. The new grams have these too, and ``value``, by how
-    much a kept context changes it. Contexts have ``gram``, ``n`` and ``value``, the log10 of
-    what is left to shorter contexts.
+    As most rows would be different grams, tasks exchange them as columns of numbers, cut by the
+    grams' highest bits. There are more parts for more words, so one part always fits in a task.
+    """
+    power = _power(3, n_words // _PART_WORDS, _MOST_PARTS)
+
+    def summed(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Each gram once, in order, with its count, the last column, added up."""
+        order = np.argsort(columns[0], kind="stable")
+        grams = columns[0][order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        return *(values[order[first]] for values in columns[:-1]), np.add.reduceat(columns[-1][order], first)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _word_parts(batches):
+            found = _open_grams(batch.column(0), length, contexts.value)
+            more = np.flatnonzero(_may_hold(repeated.value, found[0]))
+            if len(more):
+                columns = np.stack(summed([*(values[more] for values in found), np.ones(len(more), np.uint64)]))
+                parts, begins = np.unique(columns[0] >> np.uint64(64 - power), return_index=True)
+                blocks = [part.tobytes() for part in np.split(columns, begins[1:], axis=1)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(blocks, pa.binary())], ["part", "block"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((number, block) for batch in batches for number, block in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for _, part in groupby(rows, key=itemgetter(0)):
+            columns = summed(list(np.concatenate(
+                [np.frombuffer(block.as_buffer(), np.uint64).reshape(4, -1) for _, block in part], axis=1)))
+            often = columns[-1] >= gram_count
+            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)) for values in columns],
+                                             ["gram", "context", "shorter", "n"])
+
+    return (texts.mapInArrow(cut, "part long, block binary").repartition(1 << power, "part").sortWithinPartitions("part")
+            .mapInArrow(merged, "gram long, context long, shorter long, n long"))
+
+
+def _longer_grams(texts: DataFrame, shorter: DataFrame, contexts: DataFrame, length: int, n_words: int, context_count: int,
+                  gram_count: int, divergence: float, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The grams with ``contexts`` of ``length`` words, which have ``context`` and its count ``total``.
+
+    ``shorter`` has the grams with contexts one word shorter: ``gram``, its count ``n`` and
+    ``chance``, the log10 probability of its last word after the others. The new grams have
+    these too, and ``value``, by how much a kept context changes it. Those that are frequent
+    enough for a context have ``shorter``, the gram without its first word. One gram of each
+    kept context has ``context``, ``total`` and ``left``, the share left to shorter contexts.
     """
-    contexts = shorter.where(f"grows and n >= {context_count}").select(F.col("gram").alias("context"), F.col("n").alias("total"))
     share = texts.sparkSession.sparkContext.broadcast
     places = share(_places(contexts.select(F.col("context").alias("gram")), n_words))
     # Few grams need no telling apart before they are counted.
@@ -248,45 +293,32 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, length: int, n_words: in
     repeated = share(_repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8))
     _free_shuffles(texts.sparkSession)
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _word_parts(batches):
-            found = _open_grams(batch.column(0), length, places.value)
-            more = np.flatnonzero(_may_hold(repeated.value, found[0]))
-            more = more[np.argsort(found[0][more])]
-            grams = found[0][more]
-            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(values[more[first]].view(np.int64)) for values in found), pa.array(np.diff(first, append=len(grams)))],
-                ["gram", "context", "shorter", "n"])
-
-    counted = (texts.mapInArrow(counts, "gram long, context long, shorter long, n long")
-               .groupBy("gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= gram_count))
-    with passing_tables(texts.sparkSession) as save_grams:
-        grams = save_grams(counted.join(contexts, "context").join(
-            shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter"), "grams")
-        places.destroy()
-        repeated.destroy()
-
-        # What exceeds the counts of a context's grams is left to shorter contexts.
-        others = F.col("total") - F.col("listed")
-        expected = F.greatest(1 - F.col("mass"), F.lit(1e-12))
-        ratio = F.col("ratio") + others * F.log(F.greatest(others, F.lit(1)) / F.col("total") / expected)
-        # The likelihood ratio must exceed what as many free choices give by chance.
-        kept = save(
-            grams.groupBy("context", "total").agg(
-                F.count("*").alias("kinds"), F.sum("n").alias("listed"), F.sum(F.pow(F.lit(10.0), "less")).alias("mass"),
-                F.sum(F.col("n") * (F.log(F.col("n") / F.col("total")) - F.col("less") * float(np.log(10)))).alias("ratio"))
-            .where(ratio > divergence * F.col("kinds"))
-            .select("context", "total", ((others + _DISCOUNT * F.col("kinds")) / F.col("total")).alias("left")), "contexts")
-        chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
-        # A gram may become a context if it is a kept context with one more word before it.
-        suffixes = kept.select(F.col("context").alias("shorter"), F.lit(True).alias("suffix"))
-        longer = grams.join(kept.drop("total"), "context", "left").join(suffixes, "shorter", "left").select(
-            "gram", "n", F.coalesce(chance, "less").alias("chance"), F.coalesce("suffix", F.lit(False)).alias("grows"),
-            (chance - F.col("less") - F.log10("left")).alias("value"))
-        longer = save(longer, "longer")
-    return longer, kept.select(
-        F.col("context").alias("gram"), F.col("total").alias("n"), F.log10("left").alias("value"))
+    grams = (_counted_grams(texts, length, places, repeated, n_words, gram_count)
+             .join(shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter")
+             .join(contexts, "context"))
+    # A context has at most as many grams as there are different words.
+    siblings = Window.partitionBy("context")
+    grams = grams.select(
+        "*", F.count("*").over(siblings).alias("kinds"), F.sum("n").over(siblings).alias("listed"),
+        F.sum(F.pow(F.lit(10.0), "less")).over(siblings).alias("mass"),
+        F.sum(F.col("n") * (F.log(F.col("n") / F.col("total")) - F.col("less") * float(np.log(10)))).over(siblings).alias("ratio"),
+        (F.min("gram").over(siblings) == F.col("gram")).alias("first"))
+    # What exceeds the counts of a context's grams is left to shorter contexts.
+    others = F.col("total") - F.col("listed")
+    expected = F.greatest(1 - F.col("mass"), F.lit(1e-12))
+    ratio = F.col("ratio") + others * F.log(F.greatest(others, F.lit(1)) / F.col("total") / expected)
+    # The likelihood ratio must exceed what as many free choices give by chance.
+    grams = grams.withColumn("left", F.when(
+        ratio > divergence * F.col("kinds"), (others + _DISCOUNT * F.col("kinds")) / F.col("total")))
+    chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
+    stands = F.col("first") & F.col("left").isNotNull()
+    longer = save(grams.select(
+        "gram", "n", F.coalesce(chance, "less").alias("chance"), (chance - F.col("less") - F.log10("left")).alias("value"),
+        F.when(F.col("n") >= context_count, F.col("shorter")).alias("shorter"),
+        *(F.when(stands, F.col(name)).alias(name) for name in ("context", "total", "left"))), "longer")
+    places.destroy()
+    repeated.destroy()
+    return longer
 
 
 def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, context_count: int,
@@ -297,11 +329,20 @@ def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, con
     ``n_words``. Both results have ``gram``, ``n`` and ``value``. Contexts grow as long as
     any can be kept, at most to ``longest`` words. ``save`` writes the tables between the steps.
     """
-    shorter, parts, length = words.withColumn("grows", F.lit(True)), [], 0
-    while not length or length < longest and not shorter.where(f"grows and n >= {context_count}").isEmpty():
+    shorter, parts, length = words, [], 0
+    while not length or length < longest:
+        contexts = shorter.where(f"n >= {context_count}")
+        if length:
+            # A gram may become a context if it is a kept context with one more word before it.
+            contexts = contexts.join(kept.select(F.col("context").alias("shorter")), "shorter", "left_semi")
+        contexts = save(contexts.select(F.col("gram").alias("context"), F.col("n").alias("total")), "open")
+        if length and contexts.isEmpty():
+            break
         length += 1
-        shorter, contexts = _longer_grams(texts, shorter, length, n_words, context_count, gram_count, divergence, save)
-        parts += contexts, shorter.where("value is not null").select("gram", "n", "value")
+        shorter = _longer_grams(texts, shorter, contexts, length, n_words, context_count, gram_count, divergence, save)
+        kept = shorter.where("context is not null")
+        parts += (kept.select(F.col("context").alias("gram"), F.col("total").alias("n"), F.log10("left").alias("value")),
+                  shorter.where("value is not null").select("gram", "n", "value"))
         _free_shuffles(texts.sparkSession)
     of_words, grams = parts[0], parts[1]
     for part in parts[2:]:

@@ -12,6 +12,7 @@ from tradetally.sources.store import new_run_dir
 # What counts as white space between words: space, tab, newline and their kin.
 WORD_BREAKS = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_DICTIONARY_BYTES = 8 << 20
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,13 +35,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """A function like ``saved`` for tables that only the steps inside the block read.
 
-    The folders that it made are removed at the end of the block.
+    The folders that it made are removed at the end of the block. Numbers that occur
+    often take about half the space, as a file's dictionary may hold a million of them.
     """
     folders = []
 
     def save(df: DataFrame, name: str) -> DataFrame:
         folders.append(new_run_dir(spark, name))
-        df.write.parquet(folders[-1])
+        df.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folders[-1])
         return spark.read.schema(df.schema).parquet(folders[-1])
 
     try:
