@@ -5,7 +5,7 @@ import re
 import tempfile
 
 from tradetally import jobs
-from tradetally.operators import matching
+from tradetally.operators import matching, summaries
 from tradetally.plans import daily
 from tradetally.sources.store import TableStore
 
@@ -39,6 +39,13 @@ def test_published_feeds_are_matched_with_one_shuffle_each(spark, data_root):
     assert text.count("Arguments: hashpartitioning(") == 2 == _shuffles_on_trade_id(text), text
 
 
+def test_matches_are_counted_without_a_table_of_trades(spark, data_root):
+    feeds = [spark.createDataFrame([], "trade_id string, price decimal(10,2), quantity int") for _ in range(2)]
+    text = _formatted(summaries.match_counts(*feeds))
+    # Only the totals are aggregates.
+    assert set(re.findall(r"HashAggregate\nInput.*\nKeys.*: \[(.*)\]", text)) == {""} and "Window" in text, text
+
+
 def test_staged_copies_are_stored_once(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
     raw = _tables(spark, data_root).broker_raw.where("quantity > 0 and price > 0 and ingested_at is not null").limit(1)

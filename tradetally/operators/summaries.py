@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradetally.config import (
@@ -40,6 +40,13 @@ def summary_from_counts(counts: DataFrame, config: ReconConfig = DEFAULT_CONFIG)
     return _with_rate(df, config)
 
 
+def pair_sums() -> list[Column]:
+    """``matched_count`` and ``total_breaks`` as aggregates over reconciled pairs."""
+    matched = F.col("outcome") == MATCHED
+    return [F.sum(F.when(matched, F.col("weight"))).alias("matched_count"),
+            F.sum(F.when(~matched, F.col("weight"))).alias("total_breaks")]
+
+
 def counts_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row from reconciled pairs: matched, breaks and breaks per priority."""
     matched = F.col("outcome") == MATCHED
@@ -52,8 +59,7 @@ def counts_from_pairs(pairs: DataFrame, config: ReconConfig = DEFAULT_CONFIG) ->
                           F.lit(0)).cast("long").alias(f"{p.lower()}_count")
 
     return pairs.agg(
-        F.sum(F.when(matched, F.col("weight"))).alias("matched_count"),
-        F.sum(F.when(~matched, F.col("weight"))).alias("total_breaks"),
+        *pair_sums(),
         *[breaks_of(p) for p in ("HIGH", "MEDIUM", "LOW")],
     )
 
@@ -78,17 +84,22 @@ def match_counts(b: DataFrame, e: DataFrame) -> DataFrame:
         copies = F.col("copies") if "copies" in feed.columns else F.lit(1).cast("long")
         return feed.select("trade_id", *COUNT_KEYS, copies.alias("copies"), F.lit(source).alias("source"))
 
-    side = [F.when(F.col("source") == feed, F.col("copies")).otherwise(0) for feed in (BROKER, EXCHANGE)]
-    versions = (rows(b, BROKER).unionByName(rows(e, EXCHANGE))
-                .groupBy("trade_id", *COUNT_KEYS)
-                .agg(F.sum(side[0]).alias("b"), F.sum(side[1]).alias("e")))
-    trades = versions.groupBy("trade_id").agg(
-        F.sum("b").alias("b"), F.sum("e").alias("e"), F.sum(F.col("b") * F.col("e")).alias("matched"))
+    def copies_of(source: str, window: WindowSpec) -> Column:
+        return F.sum(F.when(F.col("source") == source, F.col("copies")).otherwise(0)).over(window)
+
+    # Windows whose keys begin alike share one sort, which takes less memory than a table of all trades.
+    versions, trades = Window.partitionBy("trade_id", *COUNT_KEYS), Window.partitionBy("trade_id")
+    counted = (rows(b, BROKER).unionByName(rows(e, EXCHANGE))
+               .select("trade_id", "source", "copies", copies_of(EXCHANGE, versions).alias("equal"))
+               .select("source", "copies", "equal", copies_of(BROKER, trades).alias("b"),
+                       copies_of(EXCHANGE, trades).alias("e")))
+    # Each pair is counted at its broker row.
+    in_pair = (F.col("source") == BROKER) & (F.col("e") > 0)
     one_sided = (F.col("b") == 0) | (F.col("e") == 0)
-    return trades.agg(
-        F.sum("matched").alias("matched_count"),
-        F.sum(F.when(one_sided, F.col("b") + F.col("e")).otherwise(F.col("b") * F.col("e") - F.col("matched")))
-        .alias("total_breaks"))
+    return counted.agg(
+        F.sum(F.when(in_pair, F.col("copies") * F.col("equal")).otherwise(0)).alias("matched_count"),
+        F.sum(F.when(one_sided, F.col("copies"))
+              .when(in_pair, F.col("copies") * (F.col("e") - F.col("equal"))).otherwise(0)).alias("total_breaks"))
 
 
 def reconciliation_summary(b: DataFrame, e: DataFrame, as_of: dt.datetime,
