@@ -5,7 +5,7 @@ import re
 import tempfile
 
 from tradetally import jobs
-from tradetally.operators import matching, summaries
+from tradetally.operators import matching, staging, summaries
 from tradetally.plans import daily
 from tradetally.sources.store import TableStore
 
@@ -39,6 +39,11 @@ def test_published_feeds_are_matched_with_one_shuffle_each(spark, data_root):
     assert text.count("Arguments: hashpartitioning(") == 2 == _shuffles_on_trade_id(text), text
 
 
+def test_feeds_are_staged_with_one_shuffle(spark, data_root):
+    text = _formatted(staging.latest_versions_to_store(_tables(spark, data_root).broker_raw))
+    assert text.count("Arguments: hashpartitioning(") == 1 == _shuffles_on_trade_id(text), text
+
+
 def test_matches_are_counted_without_a_table_of_trades(spark, data_root):
     feeds = [spark.createDataFrame([], "trade_id string, price decimal(10,2), quantity int") for _ in range(2)]
     text = _formatted(summaries.match_counts(*feeds))

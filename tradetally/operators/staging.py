@@ -10,6 +10,9 @@ operation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +109,35 @@ def latest_versions(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
             .filter(F.col(order) == F.col("_latest_load")).select(*cols, "copies"))
 
 
+def count_in_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` with equal ones counted as ``copies``, each batch of a task for itself.
+
+    This needs no shuffle, and a trade that was sent a great many times leaves at most one
+    row a batch for each of its versions.
+    """
+    cols = [c for c in rows.columns if c != "copies"]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal = pa.Table.from_batches([batch]).group_by(cols, use_threads=False).aggregate([("copies", "sum")])
+            yield from equal.select([*cols, "copies_sum"]).rename_columns([*cols, "copies"]).to_batches()
+
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
+    rows = rows.select(*cols, copies.alias("copies"))
+    return rows.mapInArrow(counted, rows.schema)
+
+
+def latest_versions_to_store(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
+    """``latest_versions`` with one shuffle instead of two, for tables too large to shuffle twice.
+
+    The price is that all rows pass through Python once, to be counted in batches.
+    """
+    latest = F.max(order).over(Window.partitionBy("trade_id"))
+    found = (count_in_batches(rows).select("*", latest.alias("_latest_load"))
+             .filter(F.col(order) == F.col("_latest_load")).drop("_latest_load"))
+    return found.groupBy(*[c for c in found.columns if c != "copies"]).agg(F.sum("copies").alias("copies"))
+
+
 def latest_load_rows(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
     """For each trade_id, every row of its latest load; repeated rows stay repeated."""
     return expand(latest_versions(rows, order), "copies")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradetally.operators.matching import expand
-from tradetally.operators.staging import latest_versions
+from tradetally.operators.staging import latest_versions, latest_versions_to_store
 from tradetally.schemas import STAGED_SCHEMA
 from tradetally.sources.store import TableStore
 
@@ -105,7 +105,7 @@ class ChangeTable:
         """
         rows = rows.select(*self.schema.names)
         if not one_load:
-            rows = latest_versions(rows, self.order)
+            rows = latest_versions_to_store(rows, self.order)
         if not self.exists(before=version):
             self._write_whole(rows, version)
             return
