@@ -1,9 +1,12 @@
 """Physical plans: no Python UDFs, one exchange per feed for the report, pushed-down filters."""
 
+import glob
 import os
 import re
 import tempfile
 
+import pyarrow.parquet as pq
+
 from tradetally import jobs
 from tradetally.operators import matching, staging, summaries
 from tradetally.plans import daily
@@ -51,6 +54,13 @@ def test_matches_are_counted_without_a_table_of_trades(spark, data_root):
     assert set(re.findall(r"HashAggregate\nInput.*\nKeys.*: \[(.*)\]", text)) == {""} and "Window" in text, text
 
 
+def test_stored_tables_are_compressed_well(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
+    store.write(spark.range(9), "numbers")
+    file, = glob.glob(store.latest_path("numbers") + "/*0000*.parquet")[:1]
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_staged_copies_are_stored_once(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
     raw = _tables(spark, data_root).broker_raw.where("quantity > 0 and price > 0 and ingested_at is not null").limit(1)

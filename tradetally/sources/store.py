@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Ids make up most of a trade table, and Spark's default hardly shortens them.
+_COMPRESSION = "zstd"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -150,7 +152,7 @@ class TableStore:
         """
         mode = "errorifexists" if version is None else "overwrite"
         version = version or self._next_version(name)
-        df.write.mode(mode).parquet(f"{self.table_dir(name)}/a{version:010d}")
+        df.write.mode(mode).parquet(f"{self.table_dir(name)}/a{version:010d}", compression=_COMPRESSION)
         return version
 
     def write(self, df: DataFrame, name: str, version: int | None = None,
@@ -171,5 +173,5 @@ class TableStore:
         else:
             mode = "overwrite"
         path = self.version_path(name, version)
-        df.write.mode(mode).parquet(path, partitionBy=partition_by)
+        df.write.mode(mode).parquet(path, partitionBy=partition_by, compression=_COMPRESSION)
         return path
