@@ -6,11 +6,13 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tradetally import jobs
 from tradetally.operators import matching, staging, summaries
 from tradetally.plans import daily
 from tradetally.sources.store import TableStore
+from tradetally.streaming import reconcile_stream
 
 
 def _formatted(df) -> str:
@@ -61,6 +63,14 @@ def test_stored_tables_are_compressed_well(spark):
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_a_first_batch_is_matched_and_counted_in_one_pass(spark, data_root, monkeypatch):
+    monkeypatch.setattr(reconcile_stream, "match_counts", None)
+    store, t = TableStore(spark, tempfile.mkdtemp(prefix="plans-")), _tables(spark, data_root)
+    feeds = [raw.withColumn("feed", F.lit(feed)) for raw, feed in ((t.broker_raw, "broker"), (t.exchange_raw, "exchange"))]
+    reconcile_stream.reconcile_micro_batch(store, feeds[0].unionByName(feeds[1]), 0)
+    assert reconcile_stream.current_summary(store, t.as_of).collect() == t.summary().collect()
+
+
 def test_staged_copies_are_stored_once(spark, data_root):
     store = TableStore(spark, tempfile.mkdtemp(prefix="plans-"))
     raw = _tables(spark, data_root).broker_raw.where("quantity > 0 and price > 0 and ingested_at is not null").limit(1)

@@ -15,15 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetally.config import BROKER, DEFAULT_CONFIG, EXCHANGE, ReconConfig
-from tradetally.operators.matching import break_report
+from tradetally.operators.matching import break_report, reconcile_pairs, report_from_pairs
 from tradetally.operators.staging import is_valid, stage_batch
-from tradetally.operators.summaries import match_counts, summary_from_counts
+from tradetally.operators.summaries import match_counts, pair_sums, summary_from_counts
 from tradetally.schemas import REPORT_SCHEMA, SUMMARY_COLUMNS
 from tradetally.sources.changes import ChangeTable, TouchedTrades, staged_trades
 from tradetally.sources.store import TableStore
@@ -51,16 +51,21 @@ def reconcile_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         first = not any(table.exists(before=version) for table in staged.values())
         touched = None if first else TouchedTrades.of(batch.filter(is_valid()))
         now = [table.by_trade(trades=touched) for table in staged.values()]
-        counts, breaks = match_counts(*now), break_report(*now, config)
-        if not first:
+        if first:
+            # One pass over the feeds writes the breaks and counts what matches.
+            counted = Observation()
+            breaks = report_from_pairs(reconcile_pairs(*now).observe(counted, *pair_sums()), config)
+        else:
             was = match_counts(*[table.by_trade(version, touched) for table in staged.values()])
-            counts = (counts.unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
+            counts = (match_counts(*now).unionByName(was.select(*[(-F.col(c)).alias(c) for c in was.columns]))
                       .unionByName(store.read_version_before(COUNTS, version))
                       .agg(*[F.sum(c).alias(c) for c in was.columns]))
             old = break_table(store).rows(version, touched)
-            breaks = breaks.join(old.select("trade_id").distinct(), "trade_id", "full_outer")
-        store.write(counts, COUNTS, version)
+            breaks = break_report(*now, config).join(old.select("trade_id").distinct(), "trade_id", "full_outer")
         break_table(store).add(breaks.withColumn("batch", F.lit(version).cast("long")), version, one_load=True)
+        if first:
+            counts = store.spark.createDataFrame([counted.get], "matched_count long, total_breaks long")
+        store.write(counts, COUNTS, version)
     finally:
         batch.unpersist()
 
