@@ -109,6 +109,11 @@ def hash_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(hashed, ", ".join([*kinds, "words array<long>"]))
 
 
+def _gram_hashes(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of grams from those of their contexts and of the grams without their first words."""
+    return _mixed((contexts ^ contexts >> np.uint64(32)) * _FACTOR + shorter)
+
+
 class Words:
     """The word hashes of some texts in one row, with all grams among them."""
 
@@ -128,7 +133,7 @@ class Words:
             if length > 1:
                 there[self.starts[self.counts > length - 2] + length - 2] = False
             context = np.roll(shorter, 1)
-            gram = _mixed((context ^ context >> np.uint64(32)) * _FACTOR + self.hashes)
+            gram = _gram_hashes(context, shorter)
             yield there, gram, context, shorter
             shorter = gram
 
@@ -243,6 +248,7 @@ def _counted_grams(texts: DataFrame, length: int, contexts: Broadcast, repeated:
 
     As most rows would be different grams, tasks exchange them as columns of numbers, cut by the
     grams' highest bits. There are more parts for more words, so one part always fits in a task.
+    The grams' own hashes follow from the other columns and are left out.
     """
     power = _power(3, n_words // _PART_WORDS, _MOST_PARTS)
 
@@ -258,16 +264,16 @@ def _counted_grams(texts: DataFrame, length: int, contexts: Broadcast, repeated:
             found = _open_grams(batch.column(0), length, contexts.value)
             more = np.flatnonzero(_may_hold(repeated.value, found[0]))
             if len(more):
-                columns = np.stack(summed([*(values[more] for values in found), np.ones(len(more), np.uint64)]))
-                parts, begins = np.unique(columns[0] >> np.uint64(64 - power), return_index=True)
-                blocks = [part.tobytes() for part in np.split(columns, begins[1:], axis=1)]
+                grams, *columns = summed([*(values[more] for values in found), np.ones(len(more), np.uint64)])
+                parts, begins = np.unique(grams >> np.uint64(64 - power), return_index=True)
+                blocks = [part.tobytes() for part in np.split(np.stack(columns), begins[1:], axis=1)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(blocks, pa.binary())], ["part", "block"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((number, block) for batch in batches for number, block in zip(batch.column(0).to_pylist(), batch.column(1)))
         for _, part in groupby(rows, key=itemgetter(0)):
-            columns = summed(list(np.concatenate(
-                [np.frombuffer(block.as_buffer(), np.uint64).reshape(4, -1) for _, block in part], axis=1)))
+            columns = np.concatenate([np.frombuffer(block.as_buffer(), np.uint64).reshape(3, -1) for _, block in part], axis=1)
+            columns = summed([_gram_hashes(columns[0], columns[1]), *columns])
             often = columns[-1] >= gram_count
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)) for values in columns],
                                              ["gram", "context", "shorter", "n"])
@@ -293,8 +299,18 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, contexts: DataFrame, len
     repeated = share(_repeated(texts, length, places, n_words) if many else np.full(1, 255, np.uint8))
     _free_shuffles(texts.sparkSession)
 
-    grams = (_counted_grams(texts, length, places, repeated, n_words, gram_count)
-             .join(shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter")
+    with passing_tables(texts.sparkSession) as save_counted:
+        # Once they are written, the much larger shuffle before it can go.
+        counted = save_counted(_counted_grams(texts, length, places, repeated, n_words, gram_count), "counted")
+        places.destroy()
+        repeated.destroy()
+        _free_shuffles(texts.sparkSession)
+        return save(_smoothed(counted, shorter, contexts, context_count, divergence), "longer")
+
+
+def _smoothed(counted: DataFrame, shorter: DataFrame, contexts: DataFrame, context_count: int, divergence: float) -> DataFrame:
+    """The table that ``_longer_grams`` describes, from its grams as ``_counted_grams`` has them."""
+    grams = (counted.join(shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("less")), "shorter")
              .join(contexts, "context"))
     # A context has at most as many grams as there are different words.
     siblings = Window.partitionBy("context")
@@ -312,13 +328,10 @@ def _longer_grams(texts: DataFrame, shorter: DataFrame, contexts: DataFrame, len
         ratio > divergence * F.col("kinds"), (others + _DISCOUNT * F.col("kinds")) / F.col("total")))
     chance = F.log10((F.col("n") - _DISCOUNT) / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "less"))
     stands = F.col("first") & F.col("left").isNotNull()
-    longer = save(grams.select(
+    return grams.select(
         "gram", "n", F.coalesce(chance, "less").alias("chance"), (chance - F.col("less") - F.log10("left")).alias("value"),
         F.when(F.col("n") >= context_count, F.col("shorter")).alias("shorter"),
-        *(F.when(stands, F.col(name)).alias(name) for name in ("context", "total", "left"))), "longer")
-    places.destroy()
-    repeated.destroy()
-    return longer
+        *(F.when(stands, F.col(name)).alias(name) for name in ("context", "total", "left")))
 
 
 def fit_tree(texts: DataFrame, words: DataFrame, n_words: int, longest: int, context_count: int,
