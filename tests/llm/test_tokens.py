@@ -1,13 +1,17 @@
 """Token counts, records and packing against the tokenizer's own encoding of whole texts."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
+from tradetally.llm import packing
 from tradetally.llm.packing import nonnegative_least_squares, pack_documents
 from tradetally.llm.token_counts import count_in_chunks, token_count
 from tradetally.llm.token_records import frame, read_records, record_at, write_records
@@ -91,3 +95,32 @@ def test_no_rows(spark, empty, tokenizer):
     assert write_records(empty, new_run_dir(spark, "records-test"), tokenizer).count() == 0
     assert pack_documents(empty, tokenizer).count() == 0
     assert empty.select(token_count("text", tokenizer)).count() == 0
+
+
+def test_packing_holds_the_ids_of_a_group_once(spark, monkeypatch):
+    class Encoder:
+        """Twenty runs of made-up ids, each for a hundred texts."""
+
+        def encode(self, texts, *_):
+            for _ in range(20):
+                yield np.ones(200_000, np.uint32), np.arange(1, 101) * 2_000
+
+    class Task:
+        partitionId = staticmethod(lambda: 0)
+        get = classmethod(lambda cls: cls)
+
+    class Documents:
+        select = lambda self, *_: self
+        mapInArrow = lambda self, function, _: function
+
+    monkeypatch.setattr(packing, "piece_encoder", lambda _: Encoder())
+    monkeypatch.setattr(packing, "TaskContext", Task)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2_000)), pa.array(["x"] * 2_000)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        n_ids = sum(pc.sum(piece["length"]).as_py() for piece in packing.pack_documents(Documents(), "")([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_ids == 20 * 200_100
+    assert peak < 1.5 * 4 * n_ids

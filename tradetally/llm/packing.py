@@ -31,6 +31,8 @@ from tradetally.llm.tokens import piece_encoder, tokenizer_path
 
 _SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
            "offset long, ids binary")
+# Bytes of text encoded at once, next to which a task holds the ids of a group.
+_STEP_BYTES = 2_000_000
 
 
 def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -200,21 +202,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
             nonlocal first_sequence
             count = np.concatenate(counts)
             document, start, length, sequence, offset = _pack_group(count, window)
-            ends = np.concatenate([[0], np.cumsum(length)]) * 4
-            ids = pa.Array.from_buffers(pa.binary(), len(length), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.concatenate(parts))])
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()).take(pa.array(document)),
-                 *map(pa.array, (start, length, count[document], sequence + first_sequence, offset)),
-                 ids],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            columns = [pa.array(doc_ids, pa.int64()).take(pa.array(document)),
+                       *map(pa.array, (start, length, count[document], sequence + first_sequence, offset))]
             first_sequence += int(sequence.max()) + 1
-            for at in range(0, len(length), 5_000):
-                yield batch.slice(at, 5_000)
+            # Pieces are in the order of the ids, so each run of ids is sent as it is, without a copy of all.
+            at = 0
+            for end, ids in zip(np.searchsorted(document, np.cumsum([len(part) for part in counts])), parts):
+                ends = np.append(0, np.cumsum(length[at:end])) * 4
+                pieces = pa.Array.from_buffers(pa.binary(), end - at, [
+                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+                batch = pa.RecordBatch.from_arrays(
+                    [*(column.slice(at, end - at) for column in columns), pieces],
+                    ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                for first in range(0, len(batch), 5_000):
+                    yield batch.slice(first, 5_000)
+                at = end
 
         for batch in batches:
             seen = 0
-            for ids, ends in encoder.encode(batch.column(1)):
+            for ids, ends in encoder.encode(batch.column(1), _STEP_BYTES):
+                # Arrow would keep what the encoder needed on the way.
+                pa.default_memory_pool().release_unused()
                 doc_ids += batch.column(0).slice(seen, len(ends)).to_pylist()
                 seen += len(ends)
                 parts.append(np.insert(ids, ends, end_id))

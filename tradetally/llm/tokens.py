@@ -58,18 +58,20 @@ class PieceEncoder:
         self._memo: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.Array, step_bytes: int = _STEP_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yields ``(ids, ends)`` for consecutive runs of texts.
 
         ``ids`` holds the ids of a run's texts one after the other as unsigned
-        32-bit integers, ``ends`` where each text's ids end.
+        32-bit integers, ``ends`` where each text's ids end. A run has ``step_bytes``
+        of text or a single one; smaller runs take less memory and a little more time.
         """
-        texts = texts.fill_null("")
+        if texts.null_count:
+            texts = texts.fill_null("")
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(texts):
             before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + _STEP_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(sizes, before + step_bytes, side="right")))
             yield self._encode_run(texts.slice(at, end - at))
             at = end
 
