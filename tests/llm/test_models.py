@@ -101,6 +101,14 @@ def test_contexts_stay_however_large_the_corpus(spark):
     assert all(score > math.log10(0.2) for score in scores.values())
 
 
+def test_scoring_passes_few_texts_at_once_to_python(spark, odd, monkeypatch):
+    limit, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, hash_words = spark.conf.get(limit), suffix_tree.hash_words
+    monkeypatch.setattr(suffix_tree, "hash_words", lambda texts: seen.append(int(spark.conf.get(limit))) or hash_words(texts))
+    suffix_tree.score_texts(odd, F.col("doc_id") % 5 == 0)
+    assert 0 < seen[0] <= 2_000 and spark.conf.get(limit) == before
+
+
 def test_scores_without_training_or_rows(odd, empty):
     assert {row.score for row in suffix_tree.score_texts(odd, F.lit(True)).collect()} == {0}
     assert suffix_tree.score_texts(empty, F.lit(False)).count() == 0

@@ -34,7 +34,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradetally.llm.tables import WORD_BREAKS, passing_tables, saved, table
+from tradetally.llm.tables import WORD_BREAKS, passing_tables, saved, small_batches, table
 
 _DISCOUNT = 0.75
 # A set of grams is sent to tasks as two to this power of bits at most, of which a gram's highest bits choose one.
@@ -44,7 +44,9 @@ _ONCE_BITS, _PART_BITS = 28, 6
 # They are told apart if the contexts make up this share of all words.
 _MANY_GRAMS = 0.1
 # Bytes of text that are cut into words at once, which bounds the memory for it.
-_STEP_BYTES = 2_000_000
+_STEP_BYTES = 1_000_000
+# Texts, or lists of their words, that are passed to Python at once.
+_BATCH_ROWS = 2_000
 # Words whose grams are worked out at once.
 _STEP_WORDS = 500_000
 # Grams are counted in about one part for so many words, and in two to the second power parts at most.
@@ -452,7 +454,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7,
     rows. Without training rows every text scores 0.
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    with passing_tables(docs.sparkSession) as save_words:
+    with small_batches(docs.sparkSession, _BATCH_ROWS), passing_tables(docs.sparkSession) as save_words:
         marked = save_words(hash_words(marked), "hashed")
         with passing_tables(docs.sparkSession) as save:
             training = marked.where("not held_out").select("words")

@@ -53,6 +53,23 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside the block pass at most this many rows at once to Python.
+
+    A batch of wide rows is held by Spark and by the Python worker, several times over
+    while it grows. The session's own limit holds again after the block.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    # A limit of 0 or less means none.
+    spark.conf.set(limit, str(min(int(before), rows) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {column.lower() for column in df.columns}
