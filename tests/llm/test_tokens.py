@@ -15,7 +15,7 @@ from tradetally.llm import packing
 from tradetally.llm.packing import nonnegative_least_squares, pack_documents
 from tradetally.llm.token_counts import count_in_chunks, token_count
 from tradetally.llm.token_records import frame, read_records, record_at, write_records
-from tradetally.llm.tokens import tokenizer_path
+from tradetally.llm.tokens import PieceEncoder, tokenizer_path
 from tradetally.sources.store import new_run_dir
 
 
@@ -124,3 +124,27 @@ def test_packing_holds_the_ids_of_a_group_once(spark, monkeypatch):
         tracemalloc.stop()
     assert n_ids == 20 * 200_100
     assert peak < 1.5 * 4 * n_ids
+
+
+def test_new_words_are_encoded_as_few_texts(tokenizer):
+    encoder = PieceEncoder(tokenizer)
+    library, texts = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, part, **options):
+            texts.extend(part)
+            return library.encode_batch_fast(part, **options)
+
+    encoder.tokenizer = Counting()
+    # Made-up words, among them a special string, the mark of a space, and white space within a piece.
+    docs = [" ".join(f"w{k * 7919}x" for k in range(start, start + 500)) for start in (0, 400)]
+    docs += ["a <|endoftext|> b", "one\ntwo three\n", "c \u0120\u0120d \u0120 e", " \u3000f g", "h's i\u00a0j k\x00l m", "n " * 9, ""]
+    (ids, ends), = encoder.encode(pa.array(docs))
+    wanted = [library.encode(text, add_special_tokens=False).ids for text in docs]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == wanted
+    assert len(texts) < 50
+
+    texts.clear()
+    (ids, _), = encoder.encode(pa.array([docs[1] + " new1 new2 new3"]))
+    assert ids.tolist() == library.encode(docs[1] + " new1 new2 new3", add_special_tokens=False).ids
+    assert len(texts) == 1

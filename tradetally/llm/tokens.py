@@ -26,10 +26,16 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # White space beside a space, a space at either end, or the mark used for cutting.
 _UNSAFE_SPACE = r"(\x00|^ | $|[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}])"
+# What nearly all pieces look like: their only space comes first, and what follows it begins and ends visibly.
+_SPACE_FIRST = r"^ V([^ \x00]*V)?$".replace("V", r"[^\x00\s\x0b\x1c-\x1f\x{85}\p{Z}]")
 # Bytes of text encoded together; bounds the memory of one step.
 _STEP_BYTES = 4_000_000
-# Pieces a worker remembers before it forgets those not in use; about 100 MB.
-_MEMO_PIECES = 300_000
+# How byte-level tokenizers write a space in their tokens.
+_SPACE_BYTE = "\u0120"
+# Pieces a worker remembers before it forgets those not in use, and bytes of them.
+_MEMO_PIECES, _MEMO_BYTES = 300_000, 16 << 20
+# Pieces handed to the tokenizer at once.
+_STEP_PIECES = 20_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -52,11 +58,16 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
-            self.cuts_at_spaces = _cuts_at_spaces(json.load(file))
+            spec = json.load(file)
+        self.cuts_at_spaces = _cuts_at_spaces(spec)
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self._begins_with_space = None
+        if self.cuts_at_spaces and _is_byte_level(spec):
+            tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+            self._begins_with_space = np.zeros(max(tokens.values()) + 1, bool)
+            self._begins_with_space[[id_ for token, id_ in tokens.items() if token.startswith(_SPACE_BYTE)]] = True
         self._memo_pieces = memo_pieces
-        self._memo: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array, step_bytes: int = _STEP_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yields ``(ids, ends)`` for consecutive runs of texts.
@@ -85,36 +96,74 @@ class PieceEncoder:
         last = np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False), dtype=np.int64)
         words = pc.dictionary_encode(cut.flatten())
         which = words.indices.to_numpy(zero_copy_only=False)
-        ids, lengths = self._piece_ids(words.dictionary.to_pylist())
-        starts = (np.cumsum(lengths, dtype=np.int32) - lengths)[which]
+        ids, starts, lengths = self._piece_ids(words.dictionary)
         lengths = lengths[which]
-        ends = np.cumsum(lengths, dtype=np.int32)
-        take = np.repeat(starts - (ends - lengths), lengths)
-        take += np.arange(len(take), dtype=np.int32)
-        return ids[take], ends[last - 1].astype(np.int64)
-
-    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct pieces one after the other, and how many each has."""
-        memo = self._memo
-        if len(memo) > self._memo_pieces:
-            # Pieces that were in use lately move on, the others are forgotten.
-            self._older, memo = memo, {}
-            self._memo = memo
-        older, new = self._older, []
-        for piece in pieces:
-            if piece not in memo:
-                if piece in older:
-                    memo[piece] = older[piece]
+        return ids[_spans(starts[which], lengths)], np.cumsum(lengths, dtype=np.int64)[last - 1]
+
+    def _forget(self) -> None:
+        """Start without known pieces: their texts, their ids one after the other, and how many each has."""
+        self._pieces = pa.array([], pa.string())
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where among them those of each of the distinct pieces start and how many it has."""
+        if pieces.type != self._pieces.type:
+            self._pieces = self._pieces.cast(pieces.type)
+        spots = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = np.flatnonzero(spots < 0)
+        if len(new):
+            parts = list(self._encoded(pieces.take(pa.array(new))))
+            new = new[np.concatenate([at for at, _, _ in parts])]
+            spots[new] = np.arange(len(self._pieces), len(self._pieces) + len(new))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(pa.array(new))])
+            self._ids = np.concatenate([self._ids, *(ids for _, ids, _ in parts)])
+            self._lengths = np.concatenate([self._lengths, *(lengths for _, _, lengths in parts)])
+        ids, lengths = self._ids, self._lengths[spots]
+        starts = (np.cumsum(self._lengths, dtype=np.int32) - self._lengths)[spots]
+        if len(self._pieces) > self._memo_pieces or self._pieces.nbytes > _MEMO_BYTES:
+            # Pieces in use now are kept, unless they alone are too much.
+            self._forget()
+            if pieces.nbytes <= _MEMO_BYTES:
+                self._pieces, self._ids, self._lengths = pieces, ids[_spans(starts, lengths)], lengths
+        return ids, starts, lengths
+
+    def _encoded(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Which pieces were encoded, their ids one after the other, and how many each has, until all are.
+
+        Pieces with just a space in front are encoded as one text. Of a piece's tokens only the
+        first begins with a space, which tells the pieces apart.
+        """
+        alone = np.arange(len(pieces))
+        if self._begins_with_space is not None:
+            joins = pc.match_substring_regex(pieces, _SPACE_FIRST).to_numpy(zero_copy_only=False)
+            alone, together = np.flatnonzero(~joins), np.flatnonzero(joins)
+            for at in range(0, len(together), _STEP_PIECES):
+                part = together[at:at + _STEP_PIECES]
+                text = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], pieces.take(pa.array(part))), "")[0].as_py()
+                encoding, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+                ids = np.array(encoding.ids, np.uint32)
+                begins = np.flatnonzero(self._begins_with_space[ids])
+                if len(begins) == len(part):
+                    yield part, ids, np.diff(begins, append=len(ids)).astype(np.int32)
                 else:
-                    new.append(piece)
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for piece, encoding in zip(
-                    part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                memo[piece] = array("I", encoding.ids).tobytes()
-        found = list(map(memo.__getitem__, pieces))
-        lengths = np.fromiter(map(len, found), np.int32, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.uint32), lengths
+                    # Some token only looks as if it began with a space.
+                    alone = np.append(alone, part)
+        for at in range(0, len(alone), _STEP_PIECES):
+            part = alone[at:at + _STEP_PIECES]
+            found = [array("I", encoding.ids) for encoding in self.tokenizer.encode_batch_fast(
+                pieces.take(pa.array(part)).to_pylist(), add_special_tokens=False)]
+            yield part, np.concatenate(found, dtype=np.uint32), np.fromiter(map(len, found), np.int32, len(found))
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its length says."""
+    places = np.repeat(starts - (np.cumsum(lengths, dtype=np.int32) - lengths), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return places
+
+
+def _is_byte_level(spec: dict) -> bool:
+    return (spec.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
 
 
 def _cuts_at_spaces(spec: dict) -> bool:
