@@ -74,18 +74,23 @@ class Tables:
     def instruments(self) -> DataFrame:
         return sources.read_instruments(self.spark, self.path("instruments"))
 
-    def versions(self, feed: str, keys=matching.DETAIL_KEYS) -> DataFrame:
+    def versions(self, feed: str, keys=matching.DETAIL_KEYS, parts: int | None = None) -> DataFrame:
         """A staged feed with equal rows counted as ``copies``.
 
         Rows count as equal if they agree on ``keys``, so what a job does not need is
         neither read nor shuffled.
         """
         raw = self.broker_raw if feed == BROKER else self.exchange_raw
-        return staging.latest_versions(staging.stage_batch(raw, feed).select("trade_id", "ingested_at", *keys))
+        return staging.latest_versions(staging.stage_batch(raw, feed).select("trade_id", "ingested_at", *keys),
+                                       parts=parts)
 
     def counted(self) -> list[DataFrame]:
-        """Both staged feeds with only what match counts need."""
-        return [self.versions(feed, matching.COUNT_KEYS) for feed in (BROKER, EXCHANGE)]
+        """Both staged feeds with only what match counts need.
+
+        Counting sorts the trades of a task several times, so its tasks are not merged.
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return [self.versions(feed, matching.COUNT_KEYS, parts) for feed in (BROKER, EXCHANGE)]
 
     @property
     def broker(self) -> DataFrame:

@@ -90,11 +90,12 @@ def new_since(raw: DataFrame, staged: DataFrame | None) -> DataFrame:
     return raw.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
 
 
-def latest_versions(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
+def latest_versions(rows: DataFrame, order: str = "ingested_at", parts: int | None = None) -> DataFrame:
     """Every distinct row of each trade's latest load, with its number as ``copies``.
 
     ``order`` names the column by which a load is later than another. The rows may already
-    carry ``copies``.
+    carry ``copies``. The trades are compared in just as many tasks as ``parts`` says; by
+    default Spark merges small ones, whose rows then have to fit in memory together.
 
     Equal rows are first counted, which starts before the shuffle. So a trade that was
     sent a great many times reaches the task that compares its loads as few rows.
@@ -104,8 +105,10 @@ def latest_versions(rows: DataFrame, order: str = "ingested_at") -> DataFrame:
     cols = [c for c in rows.columns if c != "copies"]
     copies = F.sum("copies") if "copies" in rows.columns else F.count(F.lit(1))
     latest = F.max(order).over(Window.partitionBy("trade_id"))
-    return (rows.groupBy(*cols).agg(copies.alias("copies"))
-            .select("*", latest.alias("_latest_load"))
+    counted = rows.groupBy(*cols).agg(copies.alias("copies"))
+    if parts:
+        counted = counted.repartition(parts, "trade_id")
+    return (counted.select("*", latest.alias("_latest_load"))
             .filter(F.col(order) == F.col("_latest_load")).select(*cols, "copies"))
 
 
