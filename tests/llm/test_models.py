@@ -165,3 +165,16 @@ def test_passing_tables_store_repeated_numbers_once(spark):
     with passing_tables(spark) as save:
         size = sum(os.path.getsize(urlparse(path).path) for path in save(numbers, "numbers").inputFiles())
     assert size < 10_000_000
+
+
+def test_rare_grams_are_looked_up_part_by_part(spark, odd, monkeypatch):
+    def scores():
+        rows = suffix_tree.score_texts(odd, F.col("doc_id") % 10 == 0, frequent_share=0.01, context_count=4).collect()
+        return sorted((row.doc_id, row.n_known, round(row.base_score, 6), round(row.score, 6)) for row in rows)
+
+    tables, save = [], suffix_tree.saved
+    monkeypatch.setattr(suffix_tree, "saved", lambda df, name: tables.append(name) or save(df, name))
+    at_once = scores()
+    assert tables.count("others") == 1
+    monkeypatch.setattr(suffix_tree, "_LOOKUP_WORDS", 5_000)
+    assert scores() == at_once and tables.count("others") > 2

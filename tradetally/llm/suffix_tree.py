@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -51,6 +52,8 @@ _BATCH_ROWS = 2_000
 _STEP_WORDS = 500_000
 # Grams are counted in about one part for so many words, and in two to the second power parts at most.
 _PART_WORDS, _MOST_PARTS = 1_000_000, 14
+# What is not frequent is looked up in one part for so many training words, and in so many parts at most.
+_LOOKUP_WORDS, _MOST_LOOKUPS = 16_000_000, 8
 
 _LETTER = np.array([byte + 33 if 65 <= byte <= 90 else byte + 1 for byte in range(256)], np.uint64)
 _BREAK = np.isin(np.arange(256), list(WORD_BREAKS.encode()))
@@ -435,6 +438,30 @@ def _text_sums(marked: DataFrame, frequent: Broadcast, longest: int) -> DataFram
                 "score double, words array<long>, grams array<long>")
 
 
+def _other_sums(texts: DataFrame, lexicon: DataFrame, tree: DataFrame, unknown: tuple[float, float], parts: int) -> DataFrame:
+    """Sums by ``row`` over the words and grams that ``_text_sums`` left, with the values ``unknown`` for words not in ``lexicon``.
+
+    They are shuffled twice, which takes several times the space of their hashes. So one part of
+    them is looked up after the other, and only each part's sums are kept.
+    """
+    def of_part(rows: DataFrame, part: int) -> DataFrame:
+        return rows.where(F.pmod("gram", F.lit(parts)) == part)
+
+    sums = []
+    for part in range(parts):
+        words = (of_part(texts.select("row", F.explode("words").alias("gram")), part).join(of_part(lexicon, part), "gram", "left")
+                 .select("row", F.col("n").isNotNull().cast("long"), *(F.coalesce(name, F.lit(value)) for name, value in
+                                                                       zip(("base", "score"), unknown))))
+        grams = (of_part(texts.select("row", F.explode("grams").alias("gram")), part).join(of_part(tree, part), "gram")
+                 .select("row", F.lit(0).cast("long"), F.lit(0.0), "value"))
+        sums.append(saved(words.union(grams).toDF("row", "seen", "base", "score").groupBy("row")
+                          .agg(*(F.sum(name).alias(name) for name in ("seen", "base", "score"))), "others"))
+        del words, grams
+        _free_shuffles(texts.sparkSession)
+    return (reduce(DataFrame.union, sums).groupBy("row")
+            .agg(*(F.sum(name).alias(f"other_{name}") for name in ("seen", "base", "score"))))
+
+
 def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7, longest_context: int = 3,
                 context_count: int = 16, gram_count: int = 2, divergence: float = 2.0) -> DataFrame:
     """Score the ``text`` of all ``docs`` with a model of those that are not ``held_out``.
@@ -476,13 +503,9 @@ def score_texts(docs: DataFrame, held_out: Column, frequent_share: float = 1e-7,
         texts = saved(_text_sums(marked, frequent, longest), "texts")
         frequent.destroy()
     _free_shuffles(docs.sparkSession)
-    other_words = (texts.select("row", F.explode("words").alias("gram")).join(lexicon.where(~is_frequent), "gram", "left")
-                   .select("row", F.col("n").isNotNull().cast("long"), F.coalesce("base", F.lit(float(np.log10(0.1 / smoothed)))),
-                           F.coalesce("score", F.lit(unseen))))
-    other_grams = (texts.select("row", F.explode("grams").alias("gram")).join(tree.where(~is_frequent), "gram")
-                   .select("row", F.lit(0).cast("long"), F.lit(0.0), "value"))
-    others = (other_words.union(other_grams).toDF("row", "seen", "base", "score").groupBy("row")
-              .agg(*(F.sum(name).alias(f"other_{name}") for name in ("seen", "base", "score"))))
+    unknown = float(np.log10(0.1 / smoothed)), unseen
+    others = _other_sums(texts, lexicon.where(~is_frequent), tree.where(~is_frequent), unknown,
+                         min(1 + total // _LOOKUP_WORDS, _MOST_LOOKUPS))
 
     def both(name: str) -> Column:
         return F.col(name) + F.coalesce(f"other_{name}", F.lit(0))
