@@ -58,7 +58,7 @@ def test_matches_are_counted_without_a_table_of_trades(spark, data_root):
 
 def test_tasks_that_count_matches_are_not_merged(spark, tmp_path):
     for feed in ("broker", "exchange"):
-        (spark.range(50).selectExpr("string(id) trade_id", "'ABC' symbol", "'BUY' side", "1 quantity", "decimal(2) price",
+        (spark.range(50).selectExpr("string(id) trade_id", "'ABC' symbol", "'BUY' side", "1 quantity", "cast(2 as decimal(10,2)) price",
                                     "timestamp_ntz'2026-06-01 10:00:00' traded_at", "timestamp_ntz'2026-06-02 00:00:00' ingested_at")
          .write.parquet(f"{tmp_path}/{feed}_trades.parquet"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
